@@ -31,9 +31,8 @@ HABITS = {"p_monto": "MONTO", "p_hora": "HORA", "p_destino": "DESTINO"}
 def flag_unusual_transfers(spark: SparkSession, data_dir: str, level: float = 0.01) -> DataFrame:
     """Score every request against its origin's history, and flag those with a ``probabilidad`` below ``level``.
 
-    The three probabilities are combined by Fisher's method, so about ``level`` of ordinary requests or
-    fewer are flagged. ``motivos`` names the habits that a flagged request breaks. A request without a
-    positive amount is judged by hour and partner alone.
+    About ``level`` of ordinary requests, or fewer, are flagged. ``motivos`` names the habits that a flagged
+    request breaks. A request without a positive amount is judged by hour and partner alone.
     """
     requests, log, accounts = read_tables(spark, data_dir, "solicitudes", "transacciones_log", "cuentas")
     history = materialize(past_transfers(log, accounts), "history")
@@ -49,15 +48,25 @@ def flag_unusual_transfers(spark: SparkSession, data_dir: str, level: float = 0.
         .fillna(0, ["sent", "mean", "squares", "paired", "one_offs"])
         .withColumns(_probabilities(_bank_habits(habits)))
     )
-    surprise = -sum(F.log(F.greatest(name, F.lit(1e-300))) for name in HABITS)
-    combined = F.least(F.exp(-surprise) * (1 + surprise + surprise**2 / 2), F.lit(1.0))
     unusual = F.col("probabilidad") < level
     reasons = (F.when(unusual & (F.col(name) < REASON_LEVEL), label) for name, label in HABITS.items())
-    return scored.select(*TRANSFER_COLUMNS, "ts", *HABITS, combined.alias("probabilidad")).withColumns(
+    return scored.select(*TRANSFER_COLUMNS, "ts", *HABITS, _combined().alias("probabilidad")).withColumns(
         {"inusual": unusual, "motivos": F.array_compact(F.array(*reasons))}
     )
 
 
+def _combined() -> Column:
+    """One probability from the three.
+
+    Fisher's method notices several mild departures, and the smallest probability a single strong one.
+    The stricter of the two counts, multiplied by the number of chances taken.
+    """
+    surprise = -sum(F.log(F.greatest(name, F.lit(1e-300))) for name in HABITS)
+    several_mild = F.exp(-surprise) * (1 + surprise + surprise**2 / 2)
+    one_strong = len(HABITS) * F.least(*HABITS)
+    return F.least(2 * several_mild, 2 * one_strong, F.lit(1.0))
+
+
 def past_transfers(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per committed transaction and sender, with amount, hour and, if it is clear, the recipient."""
     committed = log.where((F.col("estado") == terms.LEG_COMMITTED) & is_positive(F.col("monto")))
@@ -88,12 +97,14 @@ def _habits(history: DataFrame, partners: DataFrame) -> DataFrame:
 
 def _bank_habits(habits: DataFrame) -> dict:
     """The priors, with neutral values where the log is too short to give any."""
+    # A busy account has more say in the bank's hours than a quiet one, but not in proportion.
+    say = 1 / F.sqrt("sent")
     mean, between, within, one_offs, hours = habits.agg(
         F.avg("mean"),
         F.var_samp("mean"),
         F.try_divide(F.sum("squares"), F.sum(F.col("sent") - 1)),
         (F.sum("one_offs") + 1) / (F.sum("paired") + 1),
-        F.array(*(F.coalesce(F.sum(F.col("hours")[h] / F.col("sent")), F.lit(0.0)) + 1 / 24 for h in HOURS)),
+        F.array(*(F.coalesce(F.sum(F.col("hours")[h] * say), F.lit(0.0)) + 1 / 24 for h in HOURS)),
     ).first()
     return {
         "mean": mean or 0.0,

@@ -44,7 +44,7 @@ def segment_customers(
         array_to_vector(F.array(*map(F.avg, axes))).alias("features"), F.count("*").alias("weight")
     )
     cells = materialize(cells.sortWithinPartitions("cell"), "cells")
-    if cells.isEmpty():
+    if cells.count() < 2:
         return customers.withColumn("segmento", F.lit(0))
 
     trainer = KMeans(k=segments, weightCol="weight", predictionCol="segmento", maxIter=100, tol=0.01)

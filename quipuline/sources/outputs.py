@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from quipuline.sources import files
 from quipuline.sources.scratch import scratch_path
-from quipuline.sources.tables import seed_table
 
 REASON = "motivo"
 CONCURRENT_WRITES = 4
@@ -75,8 +74,6 @@ class Tables:
         return self._tables.get(name)
 
     def _load(self, table: StoredTable) -> DataFrame:
-        if not table.folders:
-            return seed_table(self.spark, [], table.schema)
         base = f"{self.path}/{table.base}"
         schema = StructType.fromDDL(table.schema)
         reader = self.spark.read.schema(schema).option("basePath", base)

@@ -42,3 +42,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if progress not in folder.notes:
+        # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
+        with folder.publish() as out:
+            write_batch(out, folder.spark.createDataFrame([], stream.schema))
+            out.notes[progress] = -1
