@@ -12,7 +12,7 @@ END_MARK = "end of payload"
 
 
 def parse_object(text: Column) -> Column:
-    """The fields of a JSON object as a map of variants; null for any other text."""
+    """The fields of a JSON object as a map of variants; null for any other text, or if a key repeats."""
     # Spark's parser stops after the first value. Inside a list it has to read on to the mark, so
     # anything trailing the object is an error.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))

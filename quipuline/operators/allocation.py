@@ -9,11 +9,11 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quipuline.operators.hot_groups import BLOCK, GROUP, earlier_blocks, split_hot_groups
+from quipuline.operators.hot_groups import BLOCK, earlier_blocks, join_block_summary, split_hot_groups
 from quipuline.operators.relational import stack
 from quipuline.settings import task_rows
 from quipuline.sources.scratch import materialize
@@ -37,7 +37,8 @@ def allocate_in_order(
     groups = split_hot_groups(rows, [key], [order], census)
     rows = groups.whole
     if groups.blocks is not None:
-        blocks = groups.blocks.join(F.broadcast(_spent_before_blocks(groups.blocks, order)), [GROUP, BLOCK])
+        spent = _spent_before_blocks(groups.blocks, key, order)
+        blocks = join_block_summary(groups.blocks, spent, [key, BLOCK])
         rows = rows.unionByName(blocks.withColumn(_BUDGET, F.col(_BUDGET) - F.col("_spent")).drop("_spent"))
 
     known = F.when(F.col(_BUDGET).isNotNull(), F.col(AVAILABLE))
@@ -46,51 +47,53 @@ def allocate_in_order(
     return folded.select(*claims.columns, known.alias(AVAILABLE), granted.alias(GRANTED))
 
 
-def _spent_before_blocks(blocks: DataFrame, order: str) -> DataFrame:
+def _spent_before_blocks(blocks: DataFrame, key: str, order: str) -> DataFrame:
     """``_spent`` by the earlier blocks of each block of a hot key, so that all can be folded at once.
 
     Each pass settles a run of blocks. Claims above the budget left are refused wherever they stand,
-    and once the budget has run out that is nearly all of them, so two passes are usual.
+    and once the budget has run out that is nearly all of them, so one or two passes are usual.
     """
     affordable = F.col(_AMOUNT) <= F.col(_BUDGET)
-    claims = blocks.select(GROUP, BLOCK, order, _AMOUNT, _BUDGET)
-    spending = [claims.select(GROUP, BLOCK, F.lit(0).cast("bigint").alias("_spent")).distinct()]
+    claims = blocks.select(key, BLOCK, order, _AMOUNT, _BUDGET)
+    spending = [claims.select(key, BLOCK, F.lit(0).cast("bigint").alias("_spent"))]
     unsettled = claims.where(affordable)
     while not unsettled.isEmpty():
-        settled = materialize(_settle_next_blocks(unsettled, order), "settled-blocks")
+        settled = materialize(_settle_next_blocks(unsettled, key, order), "settled-blocks")
         spending.append(settled.drop(_BUDGET))
-        progress = settled.groupBy(GROUP).agg(
+        progress = settled.groupBy(key).agg(
             F.max(BLOCK).alias("_settled"), (F.max(_BUDGET) - F.sum("_spent")).alias(_BUDGET)
         )
-        remaining = claims.drop(_BUDGET).join(F.broadcast(progress), GROUP)
+        remaining = join_block_summary(claims.drop(_BUDGET), progress, [key])
         unsettled = remaining.where((F.col(BLOCK) > F.col("_settled")) & affordable).drop("_settled")
 
-    spent = stack(spending).groupBy(GROUP, BLOCK).agg(F.sum("_spent").alias("_spent"))
-    return spent.withColumn("_spent", F.coalesce(F.sum("_spent").over(earlier_blocks()), F.lit(0)))
+    spent = stack(spending).groupBy(key, BLOCK).agg(F.sum("_spent").alias("_spent"))
+    return spent.withColumn("_spent", F.coalesce(F.sum("_spent").over(earlier_blocks(key)), F.lit(0)))
 
 
-def _settle_next_blocks(claims: DataFrame, order: str) -> DataFrame:
+def _settle_next_blocks(claims: DataFrame, key: str, order: str) -> DataFrame:
     """``_spent`` in the leading blocks whose whole demand fits, and in one task's worth after them."""
-    demand = claims.groupBy(GROUP, BLOCK, _BUDGET).agg(
+    demand = claims.groupBy(key, BLOCK, _BUDGET).agg(
         F.sum(F.col(_AMOUNT).cast("decimal(20,0)")).alias("_demand"), F.count("*").alias("_claims")
     )
-    demand_before = F.coalesce(F.sum("_demand").over(earlier_blocks()), F.lit(0))
-    fitting = F.when(F.col("_fits"), F.col("_demand")).otherwise(0).cast("bigint")
-    queued = F.sum(F.when(~F.col("_fits"), F.col("_claims"))).over(earlier_blocks())
+    fits = F.col("_fits")
+
+    def before(value: Column) -> Column:
+        return F.coalesce(F.sum(value).over(earlier_blocks(key)), F.lit(0))
+
     plan = (
-        demand.withColumn("_fits", demand_before + F.col("_demand") <= F.col(_BUDGET))
-        .withColumn("_left", F.col(_BUDGET) - F.sum(fitting).over(Window.partitionBy(GROUP)))
-        .withColumn("_queued", F.coalesce(queued, F.lit(0)))
+        demand.withColumn("_fits", before(F.col("_demand")) + F.col("_demand") <= F.col(_BUDGET))
+        .withColumn("_spent", F.when(fits, F.col("_demand")).otherwise(0).cast("bigint"))
+        .withColumn("_left", F.col(_BUDGET) - before(F.col("_spent")))
+        .withColumn("_queued", before(F.when(~fits, F.col("_claims"))))
         .where(F.col("_queued") < task_rows(claims.sparkSession))
     )
     plan = materialize(plan, "block-plan")
 
-    contested = plan.where(~F.col("_fits")).select(GROUP, BLOCK, F.col("_left").alias(_BUDGET))
-    folded = _fold(claims.drop(_BUDGET).join(F.broadcast(contested), [GROUP, BLOCK]), [GROUP], order)
+    contested = plan.where(~fits).select(key, BLOCK, F.col("_left").alias(_BUDGET))
+    folded = _fold(join_block_summary(claims.drop(_BUDGET), contested, [key, BLOCK]), [key], order)
     granted = folded.where(F.col(_AMOUNT) <= F.col(AVAILABLE))
-    taken = granted.groupBy(GROUP, BLOCK).agg(F.sum(_AMOUNT).alias("_taken"))
-    spent = F.coalesce("_taken", fitting).alias("_spent")
-    return plan.join(taken, [GROUP, BLOCK], "left").select(GROUP, BLOCK, _BUDGET, spent)
+    taken = granted.groupBy(key, BLOCK).agg(F.sum(_AMOUNT).alias("_spent"))
+    return plan.select(key, BLOCK, _BUDGET, "_spent").unionByName(taken, allowMissingColumns=True)
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

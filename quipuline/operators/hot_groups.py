@@ -15,7 +15,6 @@ from quipuline.operators.relational import join_null_safe
 from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import materialize
 
-GROUP = "_group"
 BLOCK = "_block"
 UNSPLIT = -1
 BLOCKS_PER_PARTITION = 4
@@ -26,50 +25,53 @@ SAMPLED_ROWS_PER_TASK = 1000
 class SplitGroups:
     """Rows of groups that fit a task, and rows of hot groups if there are any.
 
-    Both carry ``_group`` and ``_block``: -1 in ``whole``; in ``blocks``, a number for the group and
-    one that rises along its order. There are at most eight (group, block) pairs per shuffle partition
-    however large the data is, so a table with a row per pair is always safe to broadcast.
+    Both carry ``_block``: -1 in ``whole``, and in ``blocks`` a number that rises along a group's order.
     """
 
     whole: DataFrame
     blocks: DataFrame | None
 
 
-def earlier_blocks() -> WindowSpec:
-    """The blocks before the current one, in a table with one row per group and block."""
-    return Window.partitionBy(GROUP).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def split_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], census: DataFrame | None = None
 ) -> SplitGroups:
     """Separate the groups that are too large for one task and cut them into blocks along ``order``.
 
-    Sizes are estimated from a sample of ``census``: a cheaper table with the same keys and about the
-    same rows, such as the source that ``rows`` derive from. The estimate decides only where the work
-    runs, never its result. Without keys, all rows are one group.
+    A group is hot if it exceeds both ``task_rows`` and a quarter of an average shuffle partition. Sizes
+    are estimated from a sample of ``census``: a cheaper table with the same keys and about the same rows,
+    such as the source that ``rows`` derive from. The estimate decides only where the work runs, never
+    its result. Without keys, all rows are one group.
     """
     spark = rows.sparkSession
-    unsplit = {GROUP: F.lit(UNSPLIT).cast("bigint"), BLOCK: F.lit(UNSPLIT)}
-
+    # Hot keys are picked by a plain filter on their hash, which Spark pushes below joins and shuffles.
+    # A group that merely shares the hash is split as well, which does no harm.
+    key_hash = F.xxhash64(F.lit(0), *keys)
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows(spark))
     sample = (rows if census is None else census).select(*keys).sample(fraction, seed=0)
-    sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
-    all_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    sizes = sample.groupBy(key_hash.alias("hash")).agg((F.count("*") / fraction).alias("size"))
+
+    all_rows, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     block_rows = max(task_rows(spark), (all_rows or 0) / (BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
     if (largest or 0) <= block_rows:
-        return SplitGroups(rows.withColumns(unsplit), None)
-
-    if keys:
-        hot = sizes.where(F.col("_rows") > block_rows).withColumn(GROUP, F.monotonically_increasing_id())
-        hot = materialize(hot, "hot-keys")
-        hot_rows = hot.agg(F.sum("_rows")).first()[0] or largest
-        whole = join_null_safe(rows, F.broadcast(hot), keys, "left_anti")
-        oversized = join_null_safe(rows, F.broadcast(hot.drop("_rows")), keys)
-    else:
-        hot_rows, whole, oversized = all_rows, rows.limit(0), rows.withColumn(GROUP, F.lit(0).cast("bigint"))
+        return SplitGroups(rows.withColumn(BLOCK, F.lit(UNSPLIT)), None)
 
+    hashes, hot_rows = sizes.where(F.col("size") > block_rows).agg(F.collect_list("hash"), F.sum("size")).first()
+    is_hot = key_hash.isin(hashes)
+    ranged = rows.where(is_hot).repartitionByRange(math.ceil((hot_rows or largest) / block_rows), *keys, *order)
     # Range bounds are sampled anew by each query, so the blocks are written down to fix them.
-    ranged = oversized.repartitionByRange(math.ceil(hot_rows / block_rows), GROUP, *order)
     blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "hot-blocks")
-    return SplitGroups(whole.withColumns(unsplit), blocks)
+    return SplitGroups(rows.where(~is_hot).withColumn(BLOCK, F.lit(UNSPLIT)), blocks)
+
+
+def earlier_blocks(*keys: str) -> WindowSpec:
+    """The blocks before the current one, in a table with one row per hot group and block."""
+    return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def join_block_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join a table with at most one row per hot group and block.
+
+    There are at most four hot groups and four blocks per shuffle partition, however large the data
+    is, so such a table is always small enough to broadcast.
+    """
+    return join_null_safe(rows, F.broadcast(summary), on)

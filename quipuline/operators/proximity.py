@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.times import MICROSECOND, epoch_micros, micros_between
 
+REACHES_PER_CELL = 4
+
 
 def join_within(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str, reach: timedelta
 ) -> DataFrame:
     """The pairs with equal ``keys`` whose times differ by at most ``reach`` either way.
 
-    Time is cut into cells as long as the reach, and the cell joins the key. A row is compared only
-    with its own cell and the two beside it, and a hot key spreads over as many tasks as it has cells.
+    Time is cut into cells a few reaches long, and the cell joins the key. A row is compared only with
+    the one or two cells that it can reach, and a hot key spreads over as many tasks as it has cells.
     """
     reach_micros = reach // MICROSECOND
 
-    def cell(moment: str) -> Column:
-        return F.call_function("div", epoch_micros(F.col(moment)), F.lit(max(reach_micros, 1)))
+    def cell(moment: str, shift: int = 0) -> Column:
+        length = F.lit(max(REACHES_PER_CELL * reach_micros, 1))
+        return F.call_function("div", epoch_micros(F.col(moment)) + shift, length)
 
-    around = F.explode(F.array(*(cell(right_time) + step for step in (-1, 0, 1))))
-    pairs = left.withColumn("_cell", cell(left_time)).join(right.withColumn("_cell", around), [*keys, "_cell"])
-    return pairs.where(F.abs(micros_between(F.col(left_time), F.col(right_time))) <= reach_micros).drop("_cell")
+    reachable = F.explode(F.sequence(cell(right_time, -reach_micros), cell(right_time, reach_micros)))
+    pairs = left.withColumn("_cell", cell(left_time)).join(right.withColumn("_cell", reachable), [*keys, "_cell"])
+    apart = F.abs(micros_between(F.col(left_time), F.col(right_time)))
+    return pairs.where(apart <= reach_micros).drop("_cell")

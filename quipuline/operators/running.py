@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quipuline.operators.hot_groups import BLOCK, GROUP, earlier_blocks, split_hot_groups
+from quipuline.operators.hot_groups import BLOCK, earlier_blocks, join_block_summary, split_hot_groups
 from quipuline.operators.relational import join_null_safe
 
 ID_RANGE_BITS = 18
@@ -32,17 +32,16 @@ def running_totals(
         return rows.withColumns({name: F.sum(value).over(so_far(*keys)) for name, value in totals.items()})
 
     carried = {name: f"_carried_{name}" for name in totals}
-    block_totals = groups.blocks.groupBy(GROUP, BLOCK).agg(*(F.sum(v).alias(n) for n, v in totals.items()))
-    starts = block_totals.select(
-        GROUP, BLOCK, *(F.sum(name).over(earlier_blocks()).alias(carried[name]) for name in totals)
-    )
-    blocks = groups.blocks.join(F.broadcast(starts), [GROUP, BLOCK])
+    block = [*keys, BLOCK]
+    block_totals = groups.blocks.groupBy(*block).agg(*(F.sum(v).alias(n) for n, v in totals.items()))
+    before = (F.sum(name).over(earlier_blocks(*keys)).alias(carried[name]) for name in totals)
+    blocks = join_block_summary(groups.blocks, block_totals.select(*block, *before), block)
     sums = {
-        name: F.sum(value).over(so_far(*keys, BLOCK)) + F.coalesce(carried[name], F.lit(0))
+        name: F.sum(value).over(so_far(*block)) + F.coalesce(carried[name], F.lit(0))
         for name, value in totals.items()
     }
     together = groups.whole.unionByName(blocks, allowMissingColumns=True)
-    return together.withColumns(sums).drop(GROUP, BLOCK, *carried.values())
+    return together.withColumns(sums).drop(BLOCK, *carried.values())
 
 
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipuline.operators.hot_groups import BLOCK, GROUP, UNSPLIT, earlier_blocks, split_hot_groups
+from quipuline.operators.hot_groups import BLOCK, UNSPLIT, earlier_blocks, split_hot_groups
 from quipuline.settings import task_rows
 from quipuline.sources.scratch import discard, materialize
 
@@ -28,7 +28,7 @@ from quipuline.sources.scratch import discard, materialize
 _UNIT = ["slot", BLOCK]
 # ``start`` is the unit's assumed first balance. ``shorts`` counts the short legs of the whole
 # transaction; ``short``, ``applied`` (both 0 or 1) and ``after`` come from the leg's last replay.
-_STATE = ["seq", *_UNIT, GROUP, "opening", "start", "delta", "shorts", "short", "applied", "after"]
+_STATE = ["seq", *_UNIT, "opening", "start", "delta", "shorts", "short", "applied", "after"]
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -86,7 +86,7 @@ def _replay_legs(legs: Iterator[tuple]) -> Iterator[tuple]:
     for _, transaction in groupby(legs, itemgetter(0)):
         checked, changes = [], 0
         for leg in transaction:
-            _, slot, block, _, _, start, delta, shorts, was_short = leg
+            _, slot, block, _, start, delta, shorts, was_short = leg
             short = int(balances.setdefault((slot, block), start) + delta < 0 and delta < 0)
             changes += short - was_short
             checked.append((leg[:-1], (slot, block), delta, short, short - was_short))
@@ -111,7 +111,7 @@ def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
         return stale
 
     taken = (F.col("applied") == 1) & (F.col("delta") < 0)
-    blocks = state.where(F.col(BLOCK) != UNSPLIT).groupBy(*_UNIT, GROUP, "opening", "start")
+    blocks = state.where(F.col(BLOCK) != UNSPLIT).groupBy(*_UNIT, "opening", "start")
     summary = blocks.agg(
         F.bool_or(misjudged).alias("misjudged"),
         F.sum(F.col("delta") * F.col("applied")).alias("net"),
@@ -119,8 +119,8 @@ def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
     )
     # A block starts where the one before it ends. Had that one started lower by more than its lowest
     # balance, it would have refused something rather than gone below zero: its end has a floor.
-    net_before = F.coalesce(F.sum(F.col("net").cast("decimal(20,0)")).over(earlier_blocks()), F.lit(0))
-    floor = F.max(F.col("start") - F.col("lowest") - F.col("net_before")).over(earlier_blocks())
+    net_before = F.coalesce(F.sum(F.col("net").cast("decimal(20,0)")).over(earlier_blocks("slot")), F.lit(0))
+    floor = F.max(F.col("start") - F.col("lowest") - F.col("net_before")).over(earlier_blocks("slot"))
     chained = summary.withColumn("net_before", net_before).withColumn(
         "due", (F.col("net_before") + F.greatest("opening", floor)).cast("bigint")
     )

@@ -8,7 +8,7 @@ ranking finds the exact best without scoring every product for every customer.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipuline.operators.relational import first_per_group, join_summary
@@ -35,10 +35,7 @@ def recommend_products(
 
     shelved = owned.withColumn("shelf", F.explode(F.array("category", F.lit(WHOLE_SHOP))))
     tastes = shelved.groupBy("cliente_id", "shelf").agg(F.count("*").alias("bought"))
-    browsed = _with_places(tastes, F.col("bought") + suggestions).join(_rank_shelves(owned), ["shelf", "place"])
-
-    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("bought") * F.col("category_share")).otherwise(0.0)
-    offers = browsed.select("cliente_id", "producto_id", (own_taste + PRIOR_PURCHASES * F.col("shop_share")).alias("score"))
+    offers = _offers(tastes, _rank_shelves(owned), suggestions)
     # Purchases enter without a score, so that one shuffle both merges the offers and strikes out what is owned.
     scored = (
         offers.unionByName(owned.drop("category"), allowMissingColumns=True)
@@ -50,6 +47,20 @@ def recommend_products(
     return best.select("cliente_id", "posicion", "producto_id")
 
 
+def _offers(tastes: DataFrame, shelves: DataFrame, suggestions: int) -> DataFrame:
+    """Each customer's scored candidates: the top of each shelf, less what another shelf is sure to beat."""
+    own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("bought") * F.col("category_share")).otherwise(0.0)
+    score = own_taste + PRIOR_PURCHASES * F.col("shop_share")
+    depth = F.col("bought") + suggestions
+
+    # Down to that depth a shelf holds enough new products, so its score there is a floor for all shelves.
+    deepest = tastes.withColumn("place", depth).join(shelves, ["shelf", "place"], "left")
+    floor = F.coalesce(F.max(score).over(Window.partitionBy("cliente_id")), F.lit(0.0))
+    floored = deepest.select(*tastes.columns, floor.alias("floor"))
+    browsed = _with_places(floored, depth).join(shelves, ["shelf", "place"])
+    return browsed.where(score >= F.col("floor")).select("cliente_id", "producto_id", score.alias("score"))
+
+
 def _rank_shelves(owned: DataFrame) -> DataFrame:
     """Each product's ``place`` by buyers on its two shelves, and its share of the buyers on each."""
     buyers = materialize(owned.groupBy("producto_id", "category").agg(F.count("*").alias("buyers")), "buyers")
