@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -42,6 +43,13 @@ class _NamedValues(argparse.Action):
         setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except ArithmeticError:
+        raise argparse.ArgumentTypeError(f"not an amount: {text}") from None
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if get_origin(kind) is UnionType:
@@ -51,7 +59,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif get_origin(kind) is tuple:
         shape = {"nargs": "+", "type": get_args(kind)[0]}
     else:
-        shape = {"type": date.fromisoformat if kind is date else kind}
+        shape = {"type": {date: date.fromisoformat, Decimal: _amount}.get(kind, kind)}
     if parameter.default is parameter.empty:
         shape["required"] = True
     else:

@@ -2,7 +2,7 @@
 
 The edges are kept in parts that no cycle leaves, at first one per graph. A part that fits a task is
 searched there. A larger one is first trimmed of dead ends and then split: every node learns the
-lowest-drawn node that reaches it and the lowest that it reaches. Nodes on a common cycle agree in
+lowest node, in a random order, that reaches it and that it reaches. Nodes on a common cycle agree in
 both, and where the two are the same node, its component has been found.
 """
 
@@ -12,10 +12,10 @@ from collections.abc import Iterable, Iterator
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quipuline.operators.relational import stack
+from quipuline.operators.relational import join_summary, stack
 from quipuline.settings import task_rows
 from quipuline.sources.scratch import discard, materialize
 
@@ -36,12 +36,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         sizes = open_edges.groupBy("part").count()
         too_large = F.col("count") > limit
-        small, large = (
-            edge_count or 0
-            for edge_count in sizes.agg(*(F.sum(F.when(c, F.col("count"))) for c in (~too_large, too_large))).first()
-        )
+        edges_in = (F.sum(F.when(parts, F.col("count"))) for parts in (~too_large, too_large))
+        small, large = sizes.agg(*edges_in).first()
         if not large:
-            return stack([*found, _search_small_parts(open_edges, small)])
+            return stack([*found, _search_small_parts(open_edges, small or 0)])
 
         large_parts = materialize(sizes.where(too_large).select("part"), "large-parts")
         if small:
@@ -54,58 +52,66 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def _trim(edges: DataFrame) -> DataFrame:
     """Drop the edges that leave a node which nothing enters, or enter one which nothing leaves."""
-    entered = edges.select("graph", F.col("dst").alias("src")).distinct()
-    left = edges.select("graph", F.col("src").alias("dst")).distinct()
-    inner = materialize(entered.intersect(left), "inner-nodes")
+    ends = edges.select("graph", F.posexplode(F.array("src", "dst")).alias("end", "src"))
+    passable = ends.groupBy("graph", "src").agg((F.min("end") < F.max("end")).alias("passable"))
+    inner = materialize(passable.where("passable"), "inner-nodes")
     kept = edges.join(inner, ["graph", "src"], "left_semi")
     return kept.join(inner.withColumnRenamed("src", "dst"), ["graph", "dst"], "left_semi")
 
 
 def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The components that one labelling finds, and the other edges that may lie on a cycle, in new parts."""
-
-    def label(forward: bool):
-        return F.min(F.when(F.col("forward") == forward, F.col("label.id")))
-
-    reached = _lowest_reaching(edges, seed).groupBy("graph", "node")
-    labels = materialize(reached.agg(label(True).alias("above"), label(False).alias("below")), "labels")
+    labels = materialize(_label_nodes(edges, seed), "labels")
 
     members = labels.where(F.col("above") == F.col("below"))
-    names = members.groupBy("graph", "above").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    names = materialize(names.where(F.col("size") > 1), "components")
-    components = members.join(names, ["graph", "above"]).select("graph", "node", "component", "size")
+    names = members.groupBy("above").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    components = join_summary(members, names.where(F.col("size") > 1), ["above"])
 
     others = labels.where(F.col("above") != F.col("below"))
     alike = edges.join(others.withColumnRenamed("node", "src"), ["graph", "src"]).join(
         others.withColumnRenamed("node", "dst"), ["graph", "dst", "above", "below"], "left_semi"
     )
-    rest = alike.select("graph", "src", "dst", F.xxhash64("graph", "above", "below").alias("part"))
-    return components, materialize(rest, "arrows")
+    rest = alike.select("graph", "src", "dst", F.xxhash64("above", "below").alias("part"))
+    return components.select("graph", "node", "component", "size"), materialize(rest, "arrows")
+
+
+def _label_nodes(edges: DataFrame, seed: int) -> DataFrame:
+    """Number the nodes at random, and give each the lowest number ``above`` it and ``below`` it along the edges."""
+    nodes = edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
+    shuffled = nodes.sortWithinPartitions(F.xxhash64(F.lit(seed), "node"))
+    nodes = materialize(shuffled.withColumn("number", F.monotonically_increasing_id()), "nodes")
+    numbered = edges.join(nodes.toDF("graph", "src", "tail"), ["graph", "src"]).join(
+        nodes.toDF("graph", "dst", "head"), ["graph", "dst"]
+    )
 
+    # Both directions spread in the same passes: even vertices form the graph, odd ones its mirror image.
+    tail, head = F.col("tail") * 2, F.col("head") * 2
+    steps = numbered.select(F.stack(F.lit(2), tail, head, head + 1, tail + 1).alias("source", "vertex"))
+    vertices = nodes.select(F.explode(F.array(F.col("number") * 2, F.col("number") * 2 + 1)).alias("vertex"))
+    lowest = _lowest_reaching(materialize(steps, "steps"), vertices)
 
-def _lowest_reaching(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``label``, the lowest-drawn node that reaches it, along (``forward``) and against the edges.
+    def label(mirrored: int) -> Column:
+        return F.min(F.when(F.col("vertex") % 2 == mirrored, F.shiftright("label", 1)))
 
-    A node takes over its neighbours' labels and also its label's label, so a long ring takes far
-    fewer passes than it has nodes.
+    by_node = lowest.groupBy(F.shiftright("vertex", 1).alias("number"))
+    return nodes.join(by_node.agg(label(0).alias("above"), label(1).alias("below")), "number").drop("number")
+
+
+def _lowest_reaching(steps: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Each vertex's ``label``: the lowest vertex that reaches it.
+
+    A vertex takes over its neighbours' labels and also its label's label, so a long ring takes far
+    fewer passes than it has nodes. Only labels that have just changed are passed on.
     """
-    side = ["graph", "forward"]
-    steps = stack(
-        edges.select("graph", F.lit(forward).alias("forward"), F.col(a).alias("source"), F.col(b).alias("node"))
-        for forward, a, b in [(True, "src", "dst"), (False, "dst", "src")]
-    )
-    nodes = steps.select(*side, F.explode(F.array("source", "node")).alias("node")).distinct()
-    own = F.struct(F.xxhash64(F.lit(seed), "node").alias("draw"), F.col("node").alias("id"))
-    labels = materialize(nodes.withColumns({"label": own, "changed": F.lit(True)}), "reach")
+    labels = vertices.withColumns({"label": F.col("vertex"), "changed": F.lit(True)})
     while not labels.where("changed").isEmpty():
-        known = labels.withColumnRenamed("node", "source")
-        shortcuts = labels.select(*side, F.col("label.id").alias("source"), "node")
-        offers = stack(
-            [steps.join(known.where("changed"), [*side, "source"]), shortcuts.join(known, [*side, "source"])]
-        )
-        candidates = labels.withColumn("held", F.col("label")).unionByName(offers, allowMissingColumns=True)
-        lowest = candidates.groupBy(*side, "node").agg(
-            F.min("label").alias("label"), (F.min("label") != F.min("held")).alias("changed")
+        known = labels.withColumnRenamed("vertex", "source")
+        from_neighbours = steps.join(known.where("changed"), "source")
+        from_labels = labels.select(F.col("label").alias("source"), "vertex").join(known, "source")
+        held = labels.withColumn("held", F.col("label"))
+        candidates = held.unionByName(from_neighbours.unionByName(from_labels), allowMissingColumns=True)
+        lowest = candidates.groupBy("vertex").agg(
+            F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("changed")
         )
         previous, labels = labels, materialize(lowest, "reach")
         discard(previous)

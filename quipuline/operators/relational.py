@@ -1,5 +1,6 @@
 """Small relational building blocks that the DataFrame API lacks."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -36,7 +37,7 @@ def explode_cases(rows: DataFrame, keep: Sequence[Column | str], cases: Iterable
     conditions, structs = zip(*cases, strict=True)
     found = F.array(*(F.when(condition, struct) for condition, struct in zip(conditions, structs)))
     return (
-        rows.where(reduce(lambda either, other: either | other, conditions))
+        rows.where(reduce(operator.or_, conditions))
         .select(*keep, F.explode(found).alias("_case"))
         .where(F.col("_case").isNotNull())
         .select("*", "_case.*")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quipuline.operators.hot_groups import BLOCK, earlier_blocks, join_block_summary, split_hot_groups
 from quipuline.operators.relational import join_null_safe
+from quipuline.sources.scratch import materialize
 
 ID_RANGE_BITS = 18
 
@@ -51,7 +52,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str)
     once; store it first if it is costly.
     """
     ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    counted = running_totals(ties, keys, [F.desc_nulls_first(value)], {"_reached": F.col("_tied")})
+    counted = running_totals(ties, keys, [F.desc_nulls_first(value)], {"_reached": F.col("_tied")}, census=rows)
     ranks = counted.select(*keys, value, (F.col("_reached") - F.col("_tied") + 1).alias(rank))
     return join_null_safe(rows, ranks, [*keys, value])
 
@@ -63,7 +64,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     """
     present = rows.where(F.col(value).isNotNull())
     ties = present.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    counted = running_totals(ties, keys, [value], {"_reached": F.col("_tied")})
+    counted = running_totals(ties, keys, [value], {"_reached": F.col("_tied")}, census=present)
     sized = join_null_safe(counted, present.groupBy(*keys).agg(F.count("*").alias("_values")), keys)
 
     def smallest_reaching(percent: int) -> Column:
@@ -79,7 +80,7 @@ def assign_ids(rows: DataFrame, order_by: str, name: str, after: int = 0) -> Dat
     counted from that one column, and the full rows are shuffled once. A rerun gives the same ids.
     """
     ranged = rows.withColumn("_range", F.shiftright(order_by, ID_RANGE_BITS))
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("_size"))
+    sizes = materialize(ranged.groupBy("_range").agg(F.count("*").alias("_size")), "id-ranges")
     counted = running_totals(sizes, [], ["_range"], {"_reached": F.col("_size")})
     starts = counted.select("_range", (F.col("_reached") - F.col("_size") + after).alias("_start"))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))

@@ -11,7 +11,7 @@ from quipuline.operators.changes import apply_deltas, update_where
 from quipuline.operators.checks import IntegrityError
 from quipuline.sources.outputs import OutputFolder, Publication, Tables
 from quipuline.sources.schemas import columns_of
-from quipuline.sources.tables import read_table, read_tables
+from quipuline.sources.tables import read_table
 
 ACCOUNTS = "cuentas"
 # A snapshot carries, beside the declared columns, what the job that wrote it did to each account.
@@ -23,9 +23,10 @@ def current_tables(folder: OutputFolder, data_dir: str, *tables: str) -> list[Da
     return [folder.read_or(table, read_table(folder.spark, data_dir, table)) for table in tables]
 
 
-def next_batch(folder: OutputFolder, data_dir: str, outcomes: str) -> tuple[DataFrame, DataFrame]:
-    """The requests that table ``outcomes`` has not decided yet, and the accounts that they start from."""
-    requests, accounts = read_tables(folder.spark, data_dir, "solicitudes", ACCOUNTS)
+def resume(
+    folder: OutputFolder, outcomes: str, requests: DataFrame, accounts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The requests that the folder's table ``outcomes`` has not decided, and the accounts to start from."""
     if not folder.has(outcomes):
         return requests, accounts
     return requests.join(folder.read(outcomes), "seq", "left_anti"), folder.read_or(ACCOUNTS, accounts)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.plans.bank.requests import not_cancelled, request_id
+from quipuline.plans.bank.requests import not_cancelled, read_batch, request_id
 from quipuline.plans.bank.sagas import to_payload
-from quipuline.sources.tables import read_table, read_tables
+from quipuline.sources.tables import read_table
 
 
 def transfer_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def transfer_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uncancelled request's participating branches and its JSON payload."""
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     origins = accounts.select(F.col("numero_cuenta").alias("cuenta_origen"), "sucursal")
     located = requests.where(not_cancelled()).drop("ts").distinct().join(origins, "cuenta_origen", "left")
     branches = F.array(F.upper("sucursal"), F.upper("db_destino"))

@@ -10,8 +10,8 @@ from quipuline.functions.times import floor_time, micros_between
 from quipuline.operators.components import connected_components
 from quipuline.operators.cycles import strong_components
 from quipuline.operators.proximity import join_within
-from quipuline.plans.bank.requests import not_cancelled, with_accounts
-from quipuline.sources.tables import read_table, read_tables
+from quipuline.plans.bank.requests import not_cancelled, read_batch, with_accounts
+from quipuline.sources.tables import read_table
 
 ENDS = ["cuenta_origen", "cuenta_destino"]
 
@@ -49,7 +49,7 @@ def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def independent_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's group, such that no requested transfer links two groups and each can be settled alone."""
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     wanted = requests.where(not_cancelled() & is_positive(F.col("monto")))
     links = with_accounts(wanted, accounts, "inner").select(*ENDS).toDF("src", "dst")
     groups = connected_components(links).withColumnRenamed("node", "numero_cuenta")

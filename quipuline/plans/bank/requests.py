@@ -19,6 +19,11 @@ from quipuline.sources.tables import read_tables
 TRANSFER_COLUMNS = ["seq", "cuenta_origen", "cuenta_destino", "monto"]
 
 
+def read_batch(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """A data folder's requests and accounts."""
+    return read_tables(spark, data_dir, "solicitudes", "cuentas")
+
+
 def not_cancelled() -> Column:
     return ~F.col("cancelada").eqNullSafe(True)
 
@@ -94,7 +99,7 @@ def check_both_sides(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sides of requests whose account does not exist, or for a destination, not in the branch named."""
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
 
     def finding(side: str) -> Column:
         reason = F.when(F.col(f"sucursal_{side}").isNull(), "NO_EXISTE").otherwise("OTRA_SUCURSAL")

@@ -14,12 +14,11 @@ from quipuline.functions.money import AMOUNT
 from quipuline.functions.times import instant
 from quipuline.operators.relational import children_of_latest
 from quipuline.plans.bank import ledger, terms
-from quipuline.plans.bank.requests import check_both_sides, completed_transfers, request_id
+from quipuline.plans.bank.requests import check_both_sides, completed_transfers, read_batch, request_id
 from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.scratch import materialize
-from quipuline.sources.tables import read_tables
 
 ORDERS, STEPS, EVENTS = "saga_ordenes", "saga_pasos", "saga_eventos"
 PAYLOAD = {"cuenta_origen": "string", "cuenta_destino": "string", "monto": AMOUNT, "db_destino": "string"}
@@ -161,9 +160,14 @@ def _accounts_after(accounts: DataFrame, completed: DataFrame, as_of: date) -> D
     return ledger.record_changes(ledger.move_money(accounts, completed), F.col("debitos"), as_of)
 
 
-def _run(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> OutputFolder:
-    folder = OutputFolder(spark, output_dir)
-    requests, accounts = ledger.next_batch(folder, data_dir, ORDERS)
+def run_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None, as_of: date) -> OutputFolder:
+    """Publish a batch's saga orders, steps, events and new accounts together.
+
+    A later batch on the same output folder continues from those accounts and skips the requests already
+    run, so a rerun runs no saga twice.
+    """
+    folder = OutputFolder(requests.sparkSession, output_dir)
+    requests, accounts = ledger.resume(folder, ORDERS, requests, accounts)
     outcomes = materialize(saga_outcomes(requests, accounts), "sagas")
     with folder.publish() as out:
         out.append(ORDERS, saga_orders(outcomes, as_of))
@@ -178,10 +182,9 @@ def run_sagas(
 ) -> DataFrame:
     """Run a batch of transfers as sagas, and return each one's final state, message and payload.
 
-    Orders, steps, events and the new accounts are published together. A later run on the same output
-    folder continues from those accounts and skips the requests already run.
+    Orders, steps, events and the new accounts are published together, once per request and output folder.
     """
-    orders = _run(spark, data_dir, output_dir, as_of).read(ORDERS)
+    orders = run_batch(*read_batch(spark, data_dir), output_dir, as_of).read(ORDERS)
     return orders.select("seq", "orden_id", "estado", "paso_actual", "exito", "mensaje", "datos")
 
 
@@ -191,7 +194,7 @@ def latest_saga_events(
     """The event trail of the output folder's newest saga. If it holds no sagas, the batch is run first."""
     folder = OutputFolder(spark, output_dir)
     if not (folder.has(ORDERS) and folder.has(EVENTS)):
-        folder = _run(spark, data_dir, folder.path, as_of)
+        folder = run_batch(*read_batch(spark, data_dir), folder.path, as_of)
     trail = children_of_latest(folder.read(ORDERS), folder.read(EVENTS), "orden_id", "timestamp_inicio")
     return trail.select("orden_id", "numero_evento", "tipo_evento", "descripcion").orderBy("numero_evento")
 
@@ -200,7 +203,7 @@ def run_sagas_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
     """Every account's balance, version and change time after ``run_sagas``. Writes only the accounts."""
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     after = _accounts_after(accounts, completed_transfers(requests, accounts, check_branch=True), as_of)
     stored = ledger.save_conserved_accounts(OutputFolder(spark, output_dir), after)
     return stored.select("numero_cuenta", "saldo", "version", "ultima_modificacion")
@@ -210,7 +213,7 @@ def run_sagas_steps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
     """The step records of ``run_sagas``, with action, compensation and error. Appends only the new steps."""
-    steps = saga_steps(saga_outcomes(*read_tables(spark, data_dir, "solicitudes", "cuentas")), as_of)
+    steps = saga_steps(saga_outcomes(*read_batch(spark, data_dir)), as_of)
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
         out.append_new(STEPS, ledger.with_new_ids(steps, out, STEPS), ["seq"])
@@ -222,7 +225,7 @@ def run_sagas_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
     """The ordered event trails of ``run_sagas``. Appends only those that the event journal lacks."""
-    events = saga_events(saga_outcomes(*read_tables(spark, data_dir, "solicitudes", "cuentas")), as_of)
+    events = saga_events(saga_outcomes(*read_batch(spark, data_dir)), as_of)
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
         out.append_new(EVENTS, events, ["seq"])

@@ -11,13 +11,13 @@ from quipuline.plans.bank import ledger, terms
 from quipuline.plans.bank.requests import (
     TRANSFER_COLUMNS,
     completed_transfers,
+    read_batch,
     valid_transfers,
     with_accounts,
     with_funds,
 )
 from quipuline.sources.outputs import REASON, OutputFolder, Publication
 from quipuline.sources.scratch import materialize
-from quipuline.sources.tables import read_tables
 
 OUTCOMES = "resultados_transferencias"
 JOURNAL = "movimientos"
@@ -69,9 +69,14 @@ def _rejects(outcomes: DataFrame) -> DataFrame:
     return refused.select(*TRANSFER_COLUMNS, "ts", F.col("resultado").alias(REASON))
 
 
-def _post(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputFolder:
-    folder = OutputFolder(spark, output_dir)
-    requests, accounts = ledger.next_batch(folder, data_dir, OUTCOMES)
+def post_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None) -> OutputFolder:
+    """Publish a batch's outcomes, journal (``movimientos``), rejects and new balances together.
+
+    A later batch on the same output folder continues from those balances and skips the requests already
+    decided, so a rerun posts nothing twice.
+    """
+    folder = OutputFolder(requests.sparkSession, output_dir)
+    requests, accounts = ledger.resume(folder, OUTCOMES, requests, accounts)
     with folder.publish() as out:
         completed = record_outcomes(out, decide_transfers(requests, accounts))
         ledger.write_conserved_accounts(out, ledger.move_money(accounts, completed))
@@ -79,22 +84,18 @@ def _post(spark: SparkSession, data_dir: str, output_dir: str | None) -> OutputF
 
 
 def post_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Post a batch of transfers, and return every request's outcome.
-
-    The new balances, the journal ``movimientos`` and the rejects are published together. A later run on
-    the same output folder continues from those balances and skips the requests already decided.
-    """
-    return _post(spark, data_dir, output_dir).read(OUTCOMES).drop("ts")
+    """Post a batch of transfers, each at most once per output folder, and return every request's outcome."""
+    return post_batch(*read_batch(spark, data_dir), output_dir).read(OUTCOMES).drop("ts")
 
 
 def post_transfers_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post a batch of transfers, and return the journal: one entry per completed request."""
-    return _post(spark, data_dir, output_dir).read(JOURNAL)
+    return post_batch(*read_batch(spark, data_dir), output_dir).read(JOURNAL)
 
 
 def post_transfers_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every account's debits, credits and balance after ``post_transfers``. Writes only the accounts."""
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     moved = ledger.move_money(accounts, completed_transfers(requests, accounts))
     stored = ledger.save_conserved_accounts(OutputFolder(spark, output_dir), moved)
     return stored.select("numero_cuenta", "saldo_inicial", "debitado", "acreditado", "saldo")
@@ -106,7 +107,7 @@ def post_transfers_serially(spark: SparkSession, data_dir: str, output_dir: str
     Returns each valid request's success and the origin's balance just after it. The final accounts and
     the invalid and refused requests are published together.
     """
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     screened = materialize(screen_transfers(requests, accounts), "screened")
     legs = _legs(screened.where(F.col("resultado").isNull()), to_cents(F.col("monto")))
     balances = accounts.select(F.col("numero_cuenta").alias("key"), to_cents(F.col("saldo")).alias("opening"))
@@ -144,7 +145,7 @@ def retry_transfers_until_stable(spark: SparkSession, data_dir: str, output_dir:
     Returns each valid request's success and the batch, ``ronda``, in which it completed. The final
     accounts and the requests left over are published together.
     """
-    requests, accounts = read_tables(spark, data_dir, "solicitudes", "cuentas")
+    requests, accounts = read_batch(spark, data_dir)
     valid = materialize(valid_transfers(requests, accounts), "valid")
     payments = valid.select(
         "seq",

@@ -1,0 +1,25 @@
+"""Looking into an output folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quipuline.operators.statistics import count_tables
+from quipuline.sources.outputs import OutputFolder
+from quipuline.sources.tables import seed_table
+
+
+def list_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The published tables of an output folder, with their rows."""
+    folder = OutputFolder(spark, output_dir)
+    if not folder.names:
+        raise KeyError(f"Nothing has been published in {output_dir}")
+    return count_tables({name: folder.read(name) for name in folder.names})
+
+
+def read_output(spark: SparkSession, output_dir: str, table: str, version: int | None = None) -> DataFrame:
+    """A published table, as it is now or as it was at an earlier version of its folder."""
+    return OutputFolder(spark, output_dir, version).read(table)
+
+
+def list_unused_folders(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The folders that no current table reads, for the storage's owner to remove. No job deletes them."""
+    return seed_table(spark, zip(OutputFolder(spark, output_dir).unused_folders()), "carpeta string")

@@ -1,4 +1,4 @@
-"""Loading the retail extracts, and storing orders for lookups by customer."""
+"""Loading the retail extracts, and storing them in the orders that reports and lookups read fastest."""
 
 import math
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quipuline.functions.text import first_match
 from quipuline.operators.checks import width_of
 from quipuline.operators.relational import stack
-from quipuline.sources.clustering import clustered
+from quipuline.operators.statistics import count_tables
+from quipuline.sources.clustering import bloom_filter_options, clustered
 from quipuline.sources.outputs import REASON, OutputFolder, Tables, quarantine_of
 from quipuline.sources.schemas import FOREIGN_KEYS, WIDTHS
 from quipuline.sources.tables import read_table
@@ -18,6 +19,14 @@ RETAIL_TABLES = ("clientes", "productos", "pedidos", "detalle_pedidos")
 TOO_WIDE = "DEMASIADO_ANCHO"
 ORPHAN = "HUERFANA"
 
+# For each table, the columns that reports filter or join it by, and others that are looked up by value.
+REPORT_LAYOUTS = {
+    "clientes": (["ciudad", "cliente_id"], ["email"]),
+    "productos": (["producto_id"], []),
+    "pedidos": (["estado", "fecha_pedido", "pedido_id"], ["cliente_id"]),
+    "detalle_pedidos": (["pedido_id", "producto_id", "detalle_id"], []),
+}
+
 
 def load_retail_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four retail extracts, and count per table the rows read, loaded and set aside.
@@ -58,6 +67,19 @@ def _load_counts(folder: OutputFolder, table: str) -> DataFrame:
     )
 
 
+def cluster_retail_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the retail tables sorted by what the reports filter on, and count each one's rows.
+
+    Reports that take the output folder as their data folder skip the files of other cities, states and dates.
+    """
+    folder = OutputFolder(spark, output_dir)
+    with folder.publish() as out:
+        for table, (order, looked_up) in REPORT_LAYOUTS.items():
+            rows = read_table(spark, data_dir, table)
+            out.replace(table, clustered(rows, order), **bloom_filter_options(looked_up))
+    return count_tables({table: folder.read(table) for table in REPORT_LAYOUTS})
+
+
 def cluster_orders(
     spark: SparkSession,
     data_dir: str,

@@ -42,8 +42,8 @@ class PricedOrders:
     @property
     def needs(self) -> DataFrame:
         """The units, ``cantidad``, that each valid order needs of each of its products."""
-        valid = self.lines.join(self.headers.where(F.col("resultado").isNull()), "pedido_id", "left_semi")
-        return valid.groupBy("pedido_id", "producto_id", "stock").agg(F.sum("cantidad").alias("cantidad"))
+        units = self.lines.groupBy("pedido_id", "producto_id", "stock").agg(F.sum("cantidad").alias("cantidad"))
+        return units.join(self.headers.where(F.col("resultado").isNull()), "pedido_id", "left_semi")
 
     def outcomes(self, short: DataFrame) -> DataFrame:
         """The headers with their final ``resultado``, given the ids of the orders that are short of stock."""
@@ -96,15 +96,24 @@ def _write_stock(out: Publication, products: DataFrame, lines: DataFrame, outcom
         raise IntegrityError(f"{oversold} products would be oversold")
 
 
-def _place(
-    spark: SparkSession,
-    data_dir: str,
+def read_shop(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """A data folder's orders, lines and products."""
+    return read_tables(spark, data_dir, "pedidos", "detalle_pedidos", "productos")
+
+
+def place_batch(
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
     output_dir: str | None,
-    find_short: Callable[[PricedOrders], DataFrame],
-) -> DataFrame:
-    """Place the orders that the output folder has not seen against its stock, and return all its outcomes."""
-    orders, lines, products = read_tables(spark, data_dir, "pedidos", "detalle_pedidos", "productos")
-    folder = OutputFolder(spark, output_dir)
+    find_short: Callable[[PricedOrders], DataFrame] = short_by_running_demand,
+) -> OutputFolder:
+    """Publish the outcomes, the confirmed orders, their priced lines, the rejects and the new stock together.
+
+    A later batch on the same output folder continues from that stock and skips the orders already
+    decided, so a rerun takes no stock twice.
+    """
+    folder = OutputFolder(orders.sparkSession, output_dir)
     if folder.has(OUTCOMES):
         orders = orders.join(folder.read(OUTCOMES), "pedido_id", "left_anti")
         products = folder.read_or(STOCK, products)
@@ -120,7 +129,10 @@ def _place(
         out.append("detalle_pedidos", sold.select(*columns_of("detalle_pedidos"), "subtotal"))
         out.append("pedidos_rechazados", refused)
         _write_stock(out, products, priced.lines, outcomes)
+    return folder
+
 
+def _outcomes(folder: OutputFolder) -> DataFrame:
     charged = F.when(F.col("resultado") == CONFIRMED, F.col("total")).alias("total")
     return folder.read(OUTCOMES).select("pedido_id", "lineas", "resultado", charged)
 
@@ -130,10 +142,9 @@ def place_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     An order is confirmed if, for each of its products, the demand of all valid orders up to it fits
     the stock. That never oversells, but may refuse an order that ``place_orders_serially`` accepts.
-    Confirmed orders, their priced lines, the rejects and the new stock are published together. A later
-    run on the same output folder continues from that stock and skips the orders already decided.
+    Confirmed orders, their priced lines, the rejects and the new stock are published together.
     """
-    return _place(spark, data_dir, output_dir, short_by_running_demand)
+    return _outcomes(place_batch(*read_shop(spark, data_dir), output_dir))
 
 
 def place_orders_serially(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,20 +152,18 @@ def place_orders_serially(spark: SparkSession, data_dir: str, output_dir: str |
 
     A refused order holds no stock, so later ones may use those units. Writes what ``place_orders`` does.
     """
-    outcomes = _place(spark, data_dir, output_dir, short_one_by_one)
+    outcomes = _outcomes(place_batch(*read_shop(spark, data_dir), output_dir, short_one_by_one))
     return outcomes.where(F.col("resultado").isin(CONFIRMED, NO_STOCK)).drop("lineas")
 
 
 def place_orders_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the pending orders, and return the confirmed ones' lines with list price and subtotal."""
-    path = OutputFolder(spark, output_dir).path
-    place_orders(spark, data_dir, path)
-    return OutputFolder(spark, path).read("detalle_pedidos")
+    return place_batch(*read_shop(spark, data_dir), output_dir).read("detalle_pedidos")
 
 
 def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's demand, units sold and stock left after ``place_orders``. Writes only the stock."""
-    orders, lines, products = read_tables(spark, data_dir, "pedidos", "detalle_pedidos", "productos")
+    orders, lines, products = read_shop(spark, data_dir)
     priced = price_orders(orders, lines, products)
     outcomes = materialize(priced.outcomes(short_by_running_demand(priced)), "outcomes")
     folder = OutputFolder(spark, output_dir)

@@ -66,10 +66,10 @@ def top_products_by_city_month(
 def products_bought_together(spark: SparkSession, data_dir: str, state: str = COMPLETED) -> DataFrame:
     """Product pairs found in two or more orders, and how much more often than by chance (``elevacion``)."""
     orders, lines = read_tables(spark, data_dir, "pedidos", "detalle_pedidos")
-    bought = lines.where((F.col("cantidad") > 0) & F.col("producto_id").isNotNull()).join(
-        orders.where(F.col("estado") == state), "pedido_id", "left_semi"
-    )
-    baskets = materialize(bought.select("pedido_id", "producto_id").toDF("basket", "item").distinct(), "baskets")
+    bought = lines.where((F.col("cantidad") > 0) & F.col("producto_id").isNotNull())
+    contents = bought.select("pedido_id", "producto_id").distinct()
+    selected = contents.join(orders.where(F.col("estado") == state), "pedido_id", "left_semi")
+    baskets = materialize(selected.toDF("basket", "item"), "baskets")
     all_baskets = baskets.agg(F.count_distinct("basket").cast("double")).scalar()
     return repeated_pairs(baskets).select(
         F.col("a").alias("producto_a"),

@@ -97,6 +97,11 @@ FROM unnest(['clientes', 'productos', 'pedidos', 'detalle_pedidos']) t(tabla) LE
 GROUP BY tabla
 """
 
+RETAIL_TABLE_COUNTS = """
+SELECT 'clientes' AS tabla, count(*) AS registros FROM clientes UNION ALL SELECT 'productos', count(*) FROM productos
+UNION ALL SELECT 'pedidos', count(*) FROM pedidos UNION ALL SELECT 'detalle_pedidos', count(*) FROM detalle_pedidos
+"""
+
 GENERATED_ORDER_LINES = """
 WITH sizes AS (
     SELECT nullif((SELECT count(*) FROM clientes), 0) AS c, nullif((SELECT count(*) FROM productos), 0) AS p,

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from quipuline.sources.layout import Layout, month, within, years
+from quipuline.sources.layout import Layout, month, years
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.tables import read_table
@@ -27,7 +27,6 @@ def stored_copy(
     """A partitioned sales table of the output folder. If it is not there yet, it is copied from the flat one."""
     table = PartitionedTable(OutputFolder(spark, output_dir), name)
     if not table.exists:
-        covered = within(layout.date_column, layout.ranges[0].start, layout.ranges[-1].end)
         with table.folder.publish() as out:
-            table.rebuild(out, read_table(spark, data_dir, "ventas").where(covered), layout)
+            table.rebuild(out, read_table(spark, data_dir, "ventas").where(layout.fits()), layout)
     return table

@@ -35,7 +35,7 @@ def migrate_sales_to_ranges(spark: SparkSession, data_dir: str, output_dir: str
     id. The table is published only if every partition holds as many rows as the source has for it.
     """
     sales = read_table(spark, data_dir, "ventas")
-    fits = YEARLY.partition_name().isNotNull()
+    fits = YEARLY.fits()
     renumbered = assign_ids(sales.where(fits), order_by="id", name="id")
     table = PartitionedTable(OutputFolder(spark, output_dir), RANGED)
     with table.folder.publish() as out:

@@ -1,5 +1,6 @@
 """Keeping up the partitioned sales tables: new months, retention, and reports on what is stored."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.money import or_zero
 from quipuline.operators.relational import stack
-from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, YEARLY_AND_JANUARY, stored_copy
+from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, YEARLY_AND_JANUARY, stored_copy
 from quipuline.plans.sales.loading import bucket_report
 from quipuline.settings import BUSINESS_DAY
-from quipuline.sources.layout import PARTITION, month, years
+from quipuline.sources.layout import PARTITION, DateRange, month, years
+from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.tables import read_table, seed_table
 
@@ -75,6 +77,19 @@ def expire_old_partitions(
     return apply_retention(stored_copy(spark, data_dir, output_dir, layout=YEARLY_AND_JANUARY), keep_months, as_of)
 
 
+def compact_sales_partitions(
+    spark: SparkSession, output_dir: str, table: str = RANGED, file_megabytes: int = 32
+) -> DataFrame:
+    """Merge the small files that streams and late sales leave in a stored table, and report on its partitions."""
+    stored = PartitionedTable(OutputFolder(spark, output_dir), table)
+    stored.compact(file_megabytes * 2**20)
+    return _storage_report(stored, stored.layout.ranges)
+
+
+def _storage_report(table: PartitionedTable, expected: Sequence[DateRange]) -> DataFrame:
+    return table.storage_report(seed_table(table.folder.spark, [(r.name,) for r in expected], f"{PARTITION} string"))
+
+
 def partition_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How the partitioned sales are spread: rows per partition."""
     return stored_copy(spark, data_dir, output_dir).row_counts().orderBy(PARTITION)
@@ -84,9 +99,7 @@ def sales_storage_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_year: int = 2019, last_year: int = 2025
 ) -> DataFrame:
     """Verify a load: existence, rows, files and size of each expected yearly partition, from what is stored."""
-    expected = [(r.name,) for r in years("ventas", first_year, last_year)]
-    table = stored_copy(spark, data_dir, output_dir)
-    return table.storage_report(seed_table(spark, expected, f"{PARTITION} string"))
+    return _storage_report(stored_copy(spark, data_dir, output_dir), years("ventas", first_year, last_year))
 
 
 def hybrid_bucket_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

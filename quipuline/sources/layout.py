@@ -1,9 +1,11 @@
 """How a dated table is split: named date ranges, optional hash buckets, and the order inside files."""
 
+import operator
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -79,6 +81,11 @@ class Layout:
     def overlapping(self, start: date | None, end: date | None) -> list[DateRange]:
         return [r for r in self.ranges if r.overlaps(start, end)]
 
+    def fits(self) -> Column:
+        """Whether a row's date has a partition, as comparisons that Parquet can skip row groups by."""
+        inside = (within(self.date_column, r.start, r.end) for r in self.ranges)
+        return reduce(operator.or_, inside, F.lit(False))
+
     def partition_name(self) -> Column:
         """The name of a row's partition; null if its date fits none."""
         cases = ((within(self.date_column, r.start, r.end), r.name) for r in self.ranges)

@@ -13,6 +13,7 @@ from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -115,6 +116,23 @@ class OutputFolder(Tables):
             out.replace(name, rows)
         return self.read(name)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not read: replaced, expired, or left by a stopped job.
+
+        Whoever owns the storage may remove them once no job is writing and no earlier version is needed.
+        """
+        used = {f"{table.base}/{folder}".rstrip("/") for table in self._tables.values() for folder in table.folders}
+        above_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for name in files.partition_folders(self.spark, f"{self.path}/{parent}", depth=1):
+                if (folder := f"{parent}/{name}") in above_used:
+                    yield from unused_below(folder)
+                elif folder not in used:
+                    yield f"{self.path}/{folder}"
+
+        return [path for base in sorted({t.base for t in self._tables.values()}) for path in unused_below(base)]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_published/{version:010d}.json"
 

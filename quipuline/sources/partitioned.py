@@ -80,6 +80,20 @@ class PartitionedTable:
             out.drop_partitions(self.name, PARTITION, [r.name for r in partitions])
             out.notes[self._layout_note] = remaining.to_note()
 
+    def compact(self, file_bytes: int) -> None:
+        """Rewrite the partitions that have over twice as many files as their size calls for."""
+        layout = self.layout
+        needed = F.ceil(F.col("bytes") / file_bytes)
+        scattered = self._stored_files(layout.partition_columns).where(F.col("archivos") > 2 * needed)
+        names = scattered.agg(F.collect_set(PARTITION)).first()[0]
+        if not names:
+            return
+        rows = self.scan().where(F.col(PARTITION).isin(names))
+        with self.folder.publish() as out:
+            out.drop_partitions(self.name, PARTITION, names)
+            # A rebalance gathers a small partition in one task and splits a large one by size.
+            self.append(out, rows if layout.cluster_by else rows.hint("rebalance", *layout.partition_columns), layout)
+
     def scan(self, start: date | None = None, end: date | None = None, key: object = None) -> DataFrame:
         """The rows of a half-open date range, and of one bucket key if given.
 
@@ -108,15 +122,8 @@ class PartitionedTable:
     def storage_report(self, expected: DataFrame) -> DataFrame:
         """Existence, rows, files and size of each partition, or bucket, that ``expected`` lists."""
         keys = expected.columns
-        located = self.scan().select(*keys, "_metadata.file_path", "_metadata.file_size")
-        files = located.groupBy(*located.columns).count()
-        stored = files.groupBy(*keys).agg(
-            F.sum("count").alias("registros"),
-            F.count("*").alias("archivos"),
-            F.sum("file_size").alias("bytes"),
-        )
         measures = ["registros", "archivos", "bytes"]
-        report = expected.join(stored, keys, "left").fillna(0, measures)
+        report = expected.join(self._stored_files(keys), keys, "left").fillna(0, measures)
         return report.select(
             *keys,
             (F.col("registros") > 0).alias("existe"),
@@ -124,6 +131,13 @@ class PartitionedTable:
             readable_size(F.col("bytes")).alias("tamano"),
         ).orderBy(*keys)
 
+    def _stored_files(self, keys: Sequence[str]) -> DataFrame:
+        located = self.scan().select(*keys, "_metadata.file_path", "_metadata.file_size")
+        files = located.groupBy(*located.columns).count()
+        return files.groupBy(*keys).agg(
+            F.sum("count").alias("registros"), F.count("*").alias("archivos"), F.sum("file_size").alias("bytes")
+        )
+
 
 def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
     """Route rows for writing.

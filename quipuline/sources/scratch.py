@@ -5,6 +5,9 @@ a true size by which to choose joins.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,6 +19,7 @@ from quipuline.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_short_lived: ContextVar[list[DataFrame]] = ContextVar("short-lived scratch tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +56,7 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized[table] = path
+    _short_lived.get([]).append(table)
     return table
 
 
@@ -61,3 +66,15 @@ def discard(*tables: DataFrame) -> None:
         if table in _materialized:
             system, location = files.locate(table.sparkSession, _materialized.pop(table))
             system.delete(location, True)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Discard, when the block ends, the tables materialized within it."""
+    tables = []
+    token = _short_lived.set(tables)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        discard(*tables)

@@ -1,4 +1,8 @@
-"""Typed readers. A data folder holds each table as ``<name>.parquet``, a file or a folder of files."""
+"""Typed readers.
+
+A data folder holds each table as ``<name>.parquet``, a file or a folder of files. One job's output
+folder can also serve as the next batch job's data folder.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quipuline.sources import files
+from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.schemas import COLUMNS, columns_of, key_of, schema_of
 
 NUMBER = "_number"
@@ -25,7 +31,10 @@ def scan_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder, with its declared schema."""
-    return scan_table(spark, table_path(data_dir, table), schema_of(table))
+    path = table_path(data_dir, table)
+    if not files.exists(spark, path) and (published := OutputFolder(spark, data_dir)).has(table):
+        return published.read(table).select(*(F.col(name).cast(kind) for name, kind in COLUMNS[table].items()))
+    return scan_table(spark, path, schema_of(table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

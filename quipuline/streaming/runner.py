@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from quipuline.sources.outputs import OutputFolder, Publication
+from quipuline.sources.scratch import short_lived_scratch
 
 
 def run_stream(
@@ -21,14 +22,17 @@ def run_stream(
     """
     progress = f"last batch of {name}"
 
+    def publish(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(), folder.publish() as out:
+            write_batch(out, batch)
+            out.notes[progress] = number
+
     def publish_once(batch: DataFrame, number: int) -> None:
-        if number <= folder.notes.get(progress, -1):
+        if number > folder.notes.get(progress, -1):
+            publish(batch, number)
+        else:
             # Stateful operators save their state only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        with folder.publish() as out:
-            write_batch(out, batch)
-            out.notes[progress] = number
 
     trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     query = (
@@ -44,6 +48,4 @@ def run_stream(
         query.stop()
     if progress not in folder.notes:
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        with folder.publish() as out:
-            write_batch(out, folder.spark.createDataFrame([], stream.schema))
-            out.notes[progress] = -1
+        publish(folder.spark.createDataFrame([], stream.schema), -1)

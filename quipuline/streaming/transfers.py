@@ -38,8 +38,7 @@ def stream_post_transfers(
         funds = accounts
         if out.has(OUTCOMES):
             requests = _undecided(requests, out)
-            funds = accounts.join(FUNDS.read(out), "numero_cuenta", "left")
-            funds = funds.withColumn("saldo", F.coalesce("restante", "saldo"))
+            funds = _remaining_funds(accounts, requests, out)
         completed = record_outcomes(out, decide_transfers(requests, funds))
         left = F.min(F.col("disponible") - F.col("monto")).cast(AMOUNT).alias("restante")
         FUNDS.upsert(out, completed.groupBy(F.col("cuenta_origen").alias("numero_cuenta")).agg(left))
@@ -56,6 +55,14 @@ def _undecided(requests: DataFrame, stored: Tables) -> DataFrame:
     return materialize(requests.join(decided, "seq", "left_anti"), "undecided")
 
 
+def _remaining_funds(accounts: DataFrame, requests: DataFrame, stored: Tables) -> DataFrame:
+    """The accounts that a batch names, with what each has left to spend as its ``saldo``."""
+    named = requests.select(F.explode(F.array("cuenta_origen", "cuenta_destino")).alias("numero_cuenta")).distinct()
+    involved = accounts.join(named, "numero_cuenta", "left_semi")
+    spent_from = involved.join(FUNDS.read(stored, only=named), "numero_cuenta", "left")
+    return materialize(spent_from.withColumn("saldo", F.coalesce("restante", "saldo")), "funds")
+
+
 def stream_request_bursts(
     spark: SparkSession,
     data_dir: str,

@@ -47,6 +47,7 @@ JOBS_AND_SQL = [
     (customer_reports.rank_customers, retail_sql.CUSTOMER_RANKING),
     (customer_reports.customer_value_summary, retail_sql.CUSTOMER_VALUE_SUMMARY),
     (retail_loading.load_retail_tables, retail_sql.LOAD_COUNTS),
+    (retail_loading.cluster_retail_tables, retail_sql.RETAIL_TABLE_COUNTS),
     (retail_generate.generate_retail_data, retail_sql.GENERATED_ORDER_LINES),
     (customer_intake.append_new_customers, retail_sql.CUSTOMERS_AFTER_APPEND),
     (customer_intake.merge_customer_changes, retail_sql.CUSTOMERS_AFTER_MERGE),

@@ -2,7 +2,6 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
-from decimal import Decimal
 from pathlib import Path
 from statistics import correlation, fmean
 
@@ -134,6 +133,21 @@ def test_retention_rewrites_nothing_and_a_second_run_drops_nothing(spark, odd_di
     assert [(row.desde.year, row.eliminada) for row in again] == [(2023, False), (2024, False), (2025, False)]
     assert data_files(out) == before
     assert stored(spark, out).scan().where("fecha_venta < '2023-01-01'").isEmpty()
+    unused = OutputFolder(spark, out).unused_folders()
+    assert unused and set().union(*map(data_files, unused)) == data_files(out, "ventas_202[012]")
+
+
+def test_compaction_merges_only_scattered_partitions_and_keeps_every_row(spark, odd_dir, out):
+    table = layouts.stored_copy(spark, odd_dir, out)
+    late = table.scan(date(2024, 1, 1)).drop("particion")
+    for batch in "ab":
+        loading.load_sales_batch(table, batch, late)
+    rows, older = bag(table.scan()), data_files(out, "ventas_202[0-3]")
+
+    report = upkeep.compact_sales_partitions(spark, out)
+    assert {row.archivos for row in report.collect() if row.existe} == {1}
+    assert bag(stored(spark, out).scan()) == rows
+    assert data_files(out, "ventas_202[0-3]") == older
 
 
 def test_the_storage_report_tells_what_is_on_disk(spark, any_dir, out):

@@ -95,6 +95,14 @@ def test_scratch_tables_live_in_the_shared_folder_and_only_they_are_discarded(sp
     assert ids(foreign) == [0, 1, 2]
 
 
+def test_short_lived_scratch_ends_with_its_block(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived_scratch():
+        passing = Path(urlparse(scratch.materialize(lasting).inputFiles()[0]).path)
+    assert not passing.exists()
+    assert ids(lasting) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
