@@ -26,7 +26,11 @@ PAYLOAD = {"cuenta_origen": "string", "cuenta_destino": "string", "monto": AMOUN
 # The texts recorded for each step: its name, its action on an amount and an account, and its event.
 STEP_NAMES = {1: "Bloquear Fondos Origen", 2: "Transferir a Destino", 3: "Confirmar Débito Origen"}
 STEP_ACTIONS = {1: "Bloqueados $%s en cuenta %s", 2: "Acreditados $%s en cuenta %s", 3: "Debitados $%s de cuenta %s"}
-STEP_EVENTS = {1: "Paso 1: Fondos bloqueados", 2: "Paso 2: Fondos acreditados en destino", 3: "Paso 3: Débito confirmado"}
+STEP_EVENTS = {
+    1: "Paso 1: Fondos bloqueados",
+    2: "Paso 2: Fondos acreditados en destino",
+    3: "Paso 3: Débito confirmado",
+}
 # A saga's final state and the start of its message, by the last step that it reached.
 ENDINGS = {
     1: (terms.SAGA_FAILED, "Fallo en paso 1: "),

@@ -3,7 +3,7 @@
 The committed debits in the log give each account's usual amounts, hours and partners. A request gets
 one probability for each: that of seeing something at least as unusual from this account. Habits
 start from the whole bank's and move towards the account's own as its history grows, so an account with
-little history is judged leniently.
+little history is scored leniently.
 """
 
 import math
@@ -32,7 +32,7 @@ def flag_unusual_transfers(spark: SparkSession, data_dir: str, level: float = 0.
     """Score every request against its origin's history, and flag those with a ``probabilidad`` below ``level``.
 
     About ``level`` of ordinary requests, or fewer, are flagged. ``motivos`` names the habits that a flagged
-    request breaks. A request without a positive amount is judged by hour and partner alone.
+    request breaks. A request without a positive amount is scored by hour and partner alone.
     """
     requests, log, accounts = read_tables(spark, data_dir, "solicitudes", "transacciones_log", "cuentas")
     history = materialize(past_transfers(log, accounts), "history")
@@ -119,7 +119,8 @@ def _probabilities(bank: dict) -> dict[str, Column]:
     sent = F.col("sent")
 
     # Amount: a normal model of the logarithm, read off the logistic curve, whose tails are heavier.
-    variance = (F.col("squares") + PRIOR_TRANSFERS * bank["within"]) / (F.greatest(sent - 1, F.lit(0)) + PRIOR_TRANSFERS)
+    evidence = F.greatest(sent - 1, F.lit(0)) + PRIOR_TRANSFERS
+    variance = (F.col("squares") + PRIOR_TRANSFERS * bank["within"]) / evidence
     doubt = 1 / (sent / variance + 1 / bank["between"])
     usual = doubt * (sent * F.col("mean") / variance + bank["mean"] / bank["between"])
     distance = F.abs(F.log("monto") - usual) / F.sqrt(variance + doubt)

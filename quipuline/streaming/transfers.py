@@ -44,7 +44,8 @@ def stream_post_transfers(
         FUNDS.upsert(out, completed.groupBy(F.col("cuenta_origen").alias("numero_cuenta")).agg(left))
 
     folder = OutputFolder(spark, output_dir)
-    run_stream(stream_table(spark, data_dir, "solicitudes", files_per_batch), folder, OUTCOMES, authorize, every_seconds)
+    arriving = stream_table(spark, data_dir, "solicitudes", files_per_batch)
+    run_stream(arriving, folder, OUTCOMES, authorize, every_seconds)
     return folder.read(OUTCOMES).select("seq", "disponible", "resultado")
 
 

@@ -40,6 +40,16 @@ def test_one_jobs_output_folder_feeds_the_next(spark, odd_dir, tmp_path, out, ca
     assert "|detalle_pedidos|      700|" in capsys.readouterr().out
 
 
+def test_a_replaced_table_stays_readable_and_is_listed_as_unused(spark, tmp_path, out):
+    for rows in ("3", "5"):
+        cli.main(["write_random_sales", "--output-dir", out, "--rows", rows])
+    earlier, unused = str(tmp_path / "earlier"), str(tmp_path / "unused")
+    cli.main(f"read_output --output-dir {out} --table ventas_sin_particion --version 1 --result {earlier}".split())
+    cli.main(["list_unused_folders", "--output-dir", out, "--result", unused])
+    [(folder,)] = spark.read.parquet(unused).collect()
+    assert spark.read.parquet(earlier).count() == spark.read.parquet(folder).count() == 3
+
+
 def test_branches_are_consolidated_from_their_own_folders(spark, tmp_path):
     for branch, legs in [("Lima", 2), ("Cusco", 0)]:
         (tmp_path / branch).mkdir()
@@ -55,5 +65,6 @@ def test_any_two_snapshots_can_be_compared(spark, tmp_path):
     before = write_tables(tmp_path / "before", ventas=[sale(1, "2024-01-01"), sale(2, "2024-01-01")])
     after = write_tables(tmp_path / "after", ventas=[sale(2, "2024-01-02"), sale(3, "2024-01-01")])
     result = str(tmp_path / "changes")
-    cli.main(f"compare_snapshots --before {before}/ventas.parquet --after {after}/ventas.parquet --result {result}".split())
+    snapshots = ["--before", f"{before}/ventas.parquet", "--after", f"{after}/ventas.parquet"]
+    cli.main(["compare_snapshots", *snapshots, "--result", result])
     assert bag(spark.read.parquet(result)) == bag([(1, 1, 1, 0)])

@@ -73,7 +73,8 @@ def test_a_giant_basket_counts_without_its_billions_of_pairs_being_formed(spark)
 
 def test_join_within_is_exact_to_the_microsecond_on_both_sides_of_the_epoch(spark):
     reach = timedelta(seconds=5)
-    moments = [datetime(1970, 1, 1) + timedelta(seconds=s, microseconds=m) for s in range(-15, 16, 5) for m in (-1, 0, 1)]
+    offsets = [timedelta(seconds=s, microseconds=m) for s in range(-45, 46, 5) for m in (-1, 0, 1)]
+    moments = [datetime(1970, 1, 1) + offset for offset in offsets]
     left, right = (seed_table(spark, [(1, m) for m in moments], f"key int, {side} timestamp_ntz") for side in "ab")
     expected = [(1, a, b) for a in moments for b in moments if abs(a - b) <= reach]
     assert bag(join_within(left, right, ["key"], "a", "b", reach)) == bag(expected)

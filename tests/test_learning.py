@@ -67,7 +67,8 @@ def test_without_both_outcomes_the_answer_is_their_share(spark, tmp_path, past_s
 @pytest.mark.parametrize(("tables", "allowed"), [("medium_dir", 1.0), ("large_dir", 0.8)])
 def test_forecast_beats_a_twelfth_of_last_year(spark, request, tables, allowed):
     data = request.getfixturevalue(tables)
-    guess = dict(sql_rows(data, "SELECT sucursal_id, sum(total) / 12 FROM ventas WHERE year(fecha_venta) = 2023 GROUP BY 1"))
+    twelfths = "SELECT sucursal_id, sum(total) / 12 FROM ventas WHERE year(fecha_venta) = 2023 GROUP BY 1"
+    guess = dict(sql_rows(data, twelfths))
     rows = forecast_branch_sales(spark, data).collect()
     error = sum(abs(row.pronostico - float(row.ventas_reales)) for row in rows)
     assert error < allowed * sum(abs(guess.get(row.sucursal_id, 0) - float(row.ventas_reales)) for row in rows)
@@ -83,7 +84,8 @@ def test_every_store_gets_twelve_finite_forecasts_that_ignore_other_years(spark,
         GROUP BY ALL"""
     assert_matches_sql(forecast.where("abs(pronostico) < 1e30").drop("pronostico"), any_dir, actual)
 
-    history = write_tables(tmp_path, ventas=[s for s in load(any_dir, "ventas") if 2020 <= s["fecha_venta"].year < 2024])
+    training_sales = [s for s in load(any_dir, "ventas") if 2020 <= s["fecha_venta"].year < 2024]
+    history = write_tables(tmp_path, ventas=training_sales)
     assert bag(forecast_branch_sales(spark, history).drop("ventas_reales")) == bag(forecast.drop("ventas_reales"))
 
 
@@ -130,7 +132,8 @@ def test_suggestions_get_more_hits_than_the_best_sellers(spark, ample_dir):
     before, after = purchases(ample_dir, "< 2024"), purchases(ample_dir, ">= 2024")
     buyers = Counter(product for owned in before.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(len(after[c].intersection(islice((p for p in popular if p not in owned), 10))) for c, owned in before.items())
+    best_sellers = {c: set(islice((p for p in popular if p not in owned), 10)) for c, owned in before.items()}
+    baseline = sum(len(after[customer] & offered) for customer, offered in best_sellers.items())
     hits = sum(row.producto_id in after[row.cliente_id] for row in recommend_products(spark, ample_dir).collect())
     assert hits >= 1.2 * baseline
 
@@ -181,7 +184,8 @@ def test_inflated_amounts_are_flagged_far_more_often_than_real_ones(spark, mediu
     def flagged_share(data_dir: str) -> float:
         return np.mean([row.inusual for row in flag_unusual_transfers(spark, data_dir).collect()])
 
-    inflated = [{**r, "monto": r["monto"] * 100} for r in load(medium_dir, "solicitudes") if 0 < (r["monto"] or 0) < 1e9]
+    ordinary = [r for r in load(medium_dir, "solicitudes") if 0 < (r["monto"] or 0) < 1e9]
+    inflated = [{**r, "monto": r["monto"] * 100} for r in ordinary]
     history = {table: load(medium_dir, table) for table in ("cuentas", "transacciones_log")}
     assert flagged_share(medium_dir) < 0.05
     assert flagged_share(write_tables(tmp_path, solicitudes=inflated, **history)) > 0.7

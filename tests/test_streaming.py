@@ -136,7 +136,8 @@ def test_compaction_keeps_current_rows_and_forgets_removed_ones(spark, out, monk
     table, folder = keyed.KeyedTable("t", ["key"]), OutputFolder(spark, out)
     steps = [([(1, "a"), (2, "a"), (None, "a")], []), ([(None, "b")], [(2,)]), ([(3, "c")], []), ([(1, "d")], [])]
     for changed, removed in steps:
+        rows, keys = seed_table(spark, changed, "key int, v string"), seed_table(spark, removed, "key int")
         with folder.publish() as publication:
-            table.upsert(publication, seed_table(spark, changed, "key int, v string"), seed_table(spark, removed, "key int"))
+            table.upsert(publication, rows, keys)
     assert bag(table.read(folder)) == bag([(1, "d"), (None, "b"), (3, "c")])
     assert folder.count_writes("t") == 2

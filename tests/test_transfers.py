@@ -43,7 +43,9 @@ def test_posting_survives_a_stop_and_the_next_batch_continues_from_it(spark, tmp
     assert bag(folder.read(jobs.OUTCOMES).select("disponible")) == bag([(5000,), (2000,), (3500,)])
 
 
-@pytest.mark.parametrize(("move", "complaint"), [(("L1", "nowhere", 5), "held by -5"), (("L1", "L2", 11), "overdraw 1")])
+@pytest.mark.parametrize(
+    ("move", "complaint"), [(("L1", "nowhere", 5), "held by -5"), (("L1", "L2", 11), "overdraw 1")]
+)
 def test_a_snapshot_that_loses_money_or_overdraws_is_not_published(spark, tmp_path, out, move, complaint):
     data = write_tables(tmp_path, cuentas=accounts(L1=10, L2=0), solicitudes=transfers(move))
     unchecked = ledger.move_money(*read_tables(spark, data, "cuentas", "solicitudes"))
