@@ -20,6 +20,8 @@ YEARLY_DECAY = 0.8
 SEASON_PRIOR_SALES = 200
 # Growth from one year to the next is believed within these factors.
 GROWTH_BOUNDS = (0.6, 2.0)
+# A month is a one-off if it stands out from its year this many times more than that month usually does.
+ONE_OFF_FACTOR = 3.0
 
 
 def forecast_branch_sales(spark: SparkSession, data_dir: str, year: int = 2024, history_years: int = 4) -> DataFrame:
@@ -37,7 +39,7 @@ def forecast_branch_sales(spark: SparkSession, data_dir: str, year: int = 2024,
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """``pronostico`` per store and month of ``year``, from earlier months' ``total`` and number of ``sales``."""
-    history = _open_months(monthly, date(year - 1, 12, 1))
+    history = _open_months(_without_one_offs(monthly), date(year - 1, 12, 1))
     history = materialize(history.join(_yearly_levels(history), "year"), "history")
     seasons = _seasons(history)
 
@@ -55,6 +57,16 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _without_one_offs(monthly: DataFrame) -> DataFrame:
+    """Scale the chain's freak months down to their usual height, so that they pass for neither season nor growth."""
+    chain = monthly.groupBy("mes").agg(F.sum("total").cast("double").alias("sold"))
+    height = F.try_divide("sold", F.median("sold").over(Window.partitionBy(F.year("mes"))))
+    excess = F.try_divide("height", F.median("height").over(Window.partitionBy(F.month("mes"))))
+    months = chain.withColumn("height", height).select("mes", excess.alias("excess"))
+    scale = F.when(F.col("excess") > ONE_OFF_FACTOR, F.col("excess")).otherwise(1.0)
+    return monthly.join(months, "mes").withColumn("total", F.col("total") / scale)
+
+
 def _open_months(monthly: DataFrame, last_month: date) -> DataFrame:
     """Every month from a store's first sale on, with zero ``sold`` where it had none."""
     since_opening = F.sequence(F.min("mes"), F.lit(last_month), F.make_ym_interval(months=F.lit(1)))

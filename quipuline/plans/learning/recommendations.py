@@ -77,7 +77,10 @@ def _rank_shelves(owned: DataFrame) -> DataFrame:
 
 
 def _with_places(rows: DataFrame, depth: Column) -> DataFrame:
-    """Each row once for every ``place`` from 1 to ``depth``, expanded in two steps to keep arrays short."""
+    """Each row once for every ``place`` from 1 to ``depth``.
+
+    The walk-in customer has bought most of the catalogue, so long runs are cut up and spread first.
+    """
     starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_ROW).cast("bigint"))))
-    end = F.least(F.col("start") + PLACES_PER_ROW - 1, depth)
-    return starts.withColumn("place", F.explode(F.sequence("start", end))).drop("start")
+    places = F.sequence("start", F.least(F.col("start") + PLACES_PER_ROW - 1, depth))
+    return starts.repartition("cliente_id", "start").withColumn("place", F.explode(places)).drop("start")

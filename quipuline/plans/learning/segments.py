@@ -15,7 +15,6 @@ from quipuline.sources.tables import read_table
 MEASURES = ("recencia", "frecuencia", "gasto")
 # The side of a training cell, in standard deviations: far finer than any segment.
 CELL_SIDE = 0.05
-SEEDS = (1, 2, 3)
 
 
 def segment_customers(
@@ -24,6 +23,7 @@ def segment_customers(
     segments: int = 5,
     start: date = date(2020, 1, 1),
     end: date = date(2025, 1, 1),
+    seed: int = 1,
 ) -> DataFrame:
     """Cluster the customers who bought from ``start`` up to ``end`` by recency, frequency and spending.
 
@@ -47,9 +47,8 @@ def segment_customers(
     if cells.count() < 2:
         return customers.withColumn("segmento", F.lit(0))
 
-    trainer = KMeans(k=segments, weightCol="weight", predictionCol="segmento", maxIter=100, tol=0.01)
-    best = min((trainer.setSeed(seed).fit(cells) for seed in SEEDS), key=lambda m: m.summary.trainingCost)
-    labelled = best.transform(points.withColumn("features", array_to_vector(F.col("point"))))
+    trainer = KMeans(k=segments, weightCol="weight", predictionCol="segmento", maxIter=100, tol=0.01, seed=seed)
+    labelled = trainer.fit(cells).transform(points.withColumn("features", array_to_vector(F.col("point"))))
     return labelled.select(*customers.columns, "segmento")
 
 

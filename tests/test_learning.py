@@ -96,6 +96,12 @@ def test_a_newly_opened_store_is_not_mistaken_for_growth_or_a_season(spark, tmp_
     assert [row.pronostico for row in forecast.collect()] == pytest.approx([10.0] * 24)
 
 
+def test_one_freak_month_changes_no_forecast(spark, tmp_path):
+    steady = [sale(100 * year + m, f"{year}-{m:02d}-15") for year in range(2020, 2024) for m in range(1, 13)]
+    data = write_tables(tmp_path, ventas=[*steady, sale(1, "2023-12-25", total=Decimal(5000))])
+    assert [row.pronostico for row in forecast_branch_sales(spark, data).collect()] == pytest.approx([10.0] * 12)
+
+
 def test_segments_are_tight_and_customers_sit_nearest_their_own(spark, ample_dir):
     customers = segment_customers(spark, ample_dir).toPandas()
     logs = np.log1p(customers[["recencia", "frecuencia", "gasto"]].to_numpy(float))
