@@ -6,10 +6,9 @@ sorted by Spark and streamed through a small Arrow fold that holds one number at
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,6 +21,7 @@ AVAILABLE = "available"
 GRANTED = "granted"
 _AMOUNT = "_amount"
 _BUDGET = "_budget"
+_FIRST = "_first"
 
 
 def allocate_in_order(
@@ -35,15 +35,15 @@ def allocate_in_order(
     """
     rows = claims.withColumns({_AMOUNT: amount.cast("bigint"), _BUDGET: budget.cast("bigint")})
     groups = split_hot_groups(rows, [key], [order], census)
-    rows = groups.whole
+    folded = _fold(groups.whole, [key], order)
     if groups.blocks is not None:
         spent = _spent_before_blocks(groups.blocks, key, order)
         blocks = join_block_summary(groups.blocks, spent, [key, BLOCK])
-        rows = rows.unionByName(blocks.withColumn(_BUDGET, F.col(_BUDGET) - F.col("_spent")).drop("_spent"))
+        opened = blocks.withColumn(_BUDGET, F.col(_BUDGET) - F.col("_spent")).drop("_spent")
+        folded = folded.unionByName(_fold(opened, [key, BLOCK], order))
 
     known = F.when(F.col(_BUDGET).isNotNull(), F.col(AVAILABLE))
     granted = F.coalesce(F.col(_AMOUNT) <= known, F.lit(False))
-    folded = _fold(rows, [key, BLOCK], order)
     return folded.select(*claims.columns, known.alias(AVAILABLE), granted.alias(GRANTED))
 
 
@@ -97,21 +97,24 @@ def _settle_next_blocks(claims: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    # The window is what holds a group together. Spark drops a ``repartition`` that repeats an earlier
+    # join's, and may then split that join's hot partition; a window reuses the shuffle but forbids that.
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
+    in_order = rows.withColumn(_FIRST, first).sortWithinPartitions(*keys, order)
     schema = StructType([*rows.schema.fields, StructField(AVAILABLE, LongType())])
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, order)
-    return in_order.mapInArrow(partial(_track_budget, keys), schema)
+    return in_order.mapInArrow(_track_budget, schema)
 
 
-def _track_budget(keys: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, left = None, 0
+def _track_budget(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    left = 0
     for batch in batches:
-        groups = zip(*(batch[key].to_pandas(integer_object_nulls=True).tolist() for key in keys))
+        firsts = batch[_FIRST].to_numpy(zero_copy_only=False).tolist()
         budgets, amounts = (batch[name].fill_null(0).to_numpy().tolist() for name in (_BUDGET, _AMOUNT))
         available = []
-        for group, budget, amount in zip(groups, budgets, amounts):
-            if group != current:
-                current, left = group, budget
+        for first, budget, amount in zip(firsts, budgets, amounts):
+            if first:
+                left = budget
             available.append(left)
             if amount <= left:
                 left -= amount
-        yield batch.append_column(AVAILABLE, pa.array(available, pa.int64()))
+        yield batch.drop_columns(_FIRST).append_column(AVAILABLE, pa.array(available, pa.int64()))

@@ -70,7 +70,8 @@ def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
 def _replay(legs: DataFrame, count: int) -> DataFrame:
     # Tasks are filled to their bound: legs that meet in a task need no assumption about each other.
     tasks = math.ceil(count / task_rows(legs.sparkSession))
-    in_order = legs.select(*_STATE[:-2]).repartition(tasks, *_UNIT).sortWithinPartitions("seq")
+    # Spark would drop a shuffle by the unit's own columns after a join on them, and might then split a unit.
+    in_order = legs.select(*_STATE[:-2]).repartition(tasks, F.xxhash64(*_UNIT)).sortWithinPartitions("seq")
     return in_order.mapInArrow(_replay_batches, ", ".join(f"{name} bigint" for name in [*_STATE, "change"]))
 
 

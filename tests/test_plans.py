@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from quipuline.operators.allocation import allocate_in_order
 from quipuline.operators.relational import join_summary
 from quipuline.plans.bank import log_reports, network, requests, transactions
 from quipuline.plans.quality import integrity
@@ -87,3 +88,11 @@ def test_the_partition_of_a_hot_account_is_split(spark, skewed):
 
 def test_a_join_to_a_summary_can_be_split(spark, skewed):
     assert "skew=true" in executed_plan(join_summary(skewed, skewed.groupBy("key").count(), ["key"]))
+
+
+def test_allocation_reuses_the_joins_shuffle_and_keeps_a_skewed_key_together(spark, skewed):
+    budgets = spark.range(1000).select(F.col("id").cast("string").alias("key"), F.lit(3).alias("budget"))
+    claims = skewed.toDF("key", "turn").join(budgets, "key")
+    granted = allocate_in_order(claims, "key", "turn", F.lit(1), F.col("budget")).where("granted")
+    assert executed_plan(granted).count("Exchange hashpartitioning") == 2
+    assert granted.count() == 3000
