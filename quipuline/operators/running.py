@@ -1,4 +1,4 @@
-"""Running totals, ranks, exact percentiles and gapless ids that never put a large group in one task."""
+"""Running totals and maxima, ranks, exact percentiles and gapless ids that never put a large group in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -45,6 +45,28 @@ def running_totals(
     return together.withColumns(sums).drop(BLOCK, *carried.values())
 
 
+def highest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the highest ``value`` among the group's earlier rows; null on its first.
+
+    With a struct as the value this finds a whole earlier row, without joining the group to itself.
+    """
+
+    def among_earlier(*groups: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+
+    groups = split_hot_groups(rows, keys, order)
+    whole = groups.whole.withColumn(name, among_earlier(*keys))
+    if groups.blocks is None:
+        return whole.drop(BLOCK)
+
+    block = [*keys, BLOCK]
+    highest = groups.blocks.groupBy(*block).agg(F.max(value).alias(name))
+    blocks = join_block_summary(groups.blocks, highest.withColumn(name, F.max(name).over(earlier_blocks(*keys))), block)
+    return whole.unionByName(blocks.withColumn(name, F.greatest(name, among_earlier(*block)))).drop(BLOCK)
+
+
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
     """Rank each group by ``value``, largest first and nulls before all. Ties share a rank and leave a gap.
 

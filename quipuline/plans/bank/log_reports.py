@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import TOTAL, total
-from quipuline.functions.times import epoch_micros
 from quipuline.operators.relational import filter_like, first_per_group, newest_first
 from quipuline.operators.running import running_totals
 from quipuline.plans.bank import terms
@@ -95,28 +94,3 @@ def interbranch_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame
     branches = ["sucursal_origen", "sucursal_destino"]
     both_ways = F.sum("enviado").over(Window.partitionBy("fecha", F.least(*branches), F.greatest(*branches)))
     return sent.withColumn("neto", (F.col("enviado") - (both_ways - F.col("enviado"))).cast(TOTAL))
-
-
-def account_lock_contention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far finished legs overlapped on each account: the most at once, those that waited, the time held.
-
-    A sweep over starts and ends counts the legs holding the account, so no two legs are ever compared.
-    """
-    log = read_table(spark, data_dir, LOG)
-    finished = log.where(F.col("cuenta_id").isNotNull() & (F.col("timestamp_final") > F.col("timestamp_inicio")))
-    ends = (
-        F.struct(epoch_micros(F.col(moment)).alias("at"), F.lit(change).alias("change"))
-        for moment, change in [("timestamp_inicio", 1), ("timestamp_final", -1)]
-    )
-    events = finished.select(*ACCOUNT_KEY, "id", F.inline(F.array(*ends)))
-    # At one instant ends sort before starts: a leg no longer holds the account at its final time.
-    swept = running_totals(events, ACCOUNT_KEY, ["at", "change", "id"], {"holding": F.col("change")})
-
-    starts, at = F.col("change") == 1, F.col("at").cast("decimal(20,0)")
-    busy_edge = F.when(F.col("holding") == 0, at).when(starts & (F.col("holding") == 1), -at)
-    return swept.groupBy(*ACCOUNT_KEY).agg(
-        F.count_if(starts).alias("operaciones"),
-        F.max("holding").alias("max_simultaneas"),
-        F.count_if(starts & (F.col("holding") > 1)).alias("con_espera"),
-        F.sum(busy_edge).cast("bigint").alias("microsegundos_ocupada"),
-    )

@@ -10,10 +10,13 @@ from quipuline.functions.times import floor_time, micros_between
 from quipuline.operators.components import connected_components
 from quipuline.operators.cycles import strong_components
 from quipuline.operators.proximity import join_within
+from quipuline.operators.relational import join_summary
 from quipuline.plans.bank.requests import not_cancelled, read_batch, with_accounts
+from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_table
 
 ENDS = ["cuenta_origen", "cuenta_destino"]
+MINUTE = timedelta(minutes=1)
 
 
 def crossing_transfers(spark: SparkSession, data_dir: str, within_seconds: float = 5.0) -> DataFrame:
@@ -41,12 +44,32 @@ def deadlock_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Accounts that all reach each other form a knot, ``nudo``, named by its lowest account.
     """
-    minute = floor_time(F.col("ts"), timedelta(minutes=1))
+    minute = floor_time(F.col("ts"), MINUTE)
     arrows = read_table(spark, data_dir, "solicitudes").select(minute, *ENDS).toDF("graph", "src", "dst")
     knots = strong_components(arrows).select("graph", "node", "component", "size")
     return knots.toDF("minuto", "numero_cuenta", "nudo", "num_cuentas")
 
 
+def deadlock_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to hold back so that no minute has a ring left.
+
+    Every ring has a transfer to a higher account number and one to a lower. Holding back whichever
+    kind is rarer within a knot, the downward ones on a tie, breaks all its rings at the cost of half its
+    requests at most.
+    """
+    knots = materialize(deadlock_cycles(spark, data_dir).drop("num_cuentas"), "knots")
+    tied = read_table(spark, data_dir, "solicitudes").where(F.col("cuenta_origen") != F.col("cuenta_destino"))
+    tied = tied.withColumn("minuto", floor_time(F.col("ts"), MINUTE))
+    tied = tied.join(knots.withColumnRenamed("numero_cuenta", "cuenta_origen"), ["minuto", "cuenta_origen"])
+    tied = tied.join(knots.withColumnRenamed("numero_cuenta", "cuenta_destino"), ["minuto", "cuenta_destino", "nudo"])
+    tied = materialize(tied.select("minuto", "nudo", "seq", *ENDS).distinct(), "tied-requests")
+
+    downward = F.col("cuenta_origen") > F.col("cuenta_destino")
+    choice = tied.groupBy("minuto", "nudo").agg((2 * F.count_if(downward) <= F.count("*")).alias("hold_downward"))
+    chosen = join_summary(tied, choice, ["minuto", "nudo"])
+    return chosen.where(downward == F.col("hold_downward")).select(*tied.columns)
+
+
 def independent_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's group, such that no requested transfer links two groups and each can be settled alone."""
     requests, accounts = read_batch(spark, data_dir)

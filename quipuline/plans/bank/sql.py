@@ -385,3 +385,26 @@ WITH RECURSIVE arrows AS (
 SELECT a.minuto, a.src AS numero_cuenta, min(a.dst) AS nudo, count(*) AS num_cuentas
 FROM reach a JOIN reach b ON a.minuto = b.minuto AND a.src = b.dst AND a.dst = b.src GROUP BY ALL
 """
+
+DEADLOCK_VICTIMS = f"""
+WITH knots AS ({DEADLOCK_CYCLES}), tied AS (
+    SELECT DISTINCT a.minuto, a.nudo, seq, cuenta_origen, cuenta_destino
+    FROM solicitudes JOIN knots a ON a.minuto = date_trunc('minute', ts) AND a.numero_cuenta = cuenta_origen
+                     JOIN knots b ON b.minuto = a.minuto AND b.nudo = a.nudo AND b.numero_cuenta = cuenta_destino
+    WHERE cuenta_origen <> cuenta_destino
+)
+FROM tied
+QUALIFY (cuenta_origen > cuenta_destino)
+        = (avg((cuenta_origen > cuenta_destino)::INT) OVER (PARTITION BY minuto, nudo) <= 0.5)
+"""
+
+BLOCKED_LEGS = """
+WITH legs AS (
+    SELECT *, epoch_us(timestamp_inicio) AS began, epoch_us(timestamp_final) AS ended
+    FROM transacciones_log WHERE timestamp_final > timestamp_inicio
+)
+SELECT sucursal, cuenta_id, a.id, a.transaccion_id, b.transaccion_id AS bloqueada_por,
+       least(a.ended, b.ended) - a.began AS microsegundos
+FROM legs a JOIN legs b USING (sucursal, cuenta_id) WHERE (b.began, b.id) < (a.began, a.id) AND b.ended > a.began
+QUALIFY row_number() OVER (PARTITION BY sucursal, a.id ORDER BY b.ended DESC, b.id DESC) = 1
+"""

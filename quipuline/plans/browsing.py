@@ -1,10 +1,16 @@
-"""Looking into an output folder."""
+"""Looking into data and output folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quipuline.operators.statistics import count_tables
 from quipuline.sources.outputs import OutputFolder
-from quipuline.sources.tables import seed_table
+from quipuline.sources.tables import register_tables, seed_table
+
+
+def run_sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Answer a Spark SQL query over a data folder's tables, for lookups that no job covers."""
+    register_tables(spark, data_dir)
+    return spark.sql(query)
 
 
 def list_outputs(spark: SparkSession, output_dir: str) -> DataFrame:

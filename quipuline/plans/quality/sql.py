@@ -68,3 +68,28 @@ COLUMN_PROFILES = "\nUNION ALL ".join(
     for table in ("clientes", "productos", "pedidos", "detalle_pedidos")
     for column in COLUMNS[table]
 )
+
+DUPLICATE_CUSTOMERS = """
+SELECT email, cliente_id, min(cliente_id) OVER person AS id_principal, count(*) OVER person AS num_ids
+FROM (SELECT lower(trim(email, ' ')) AS email, cliente_id FROM clientes) WHERE email <> ''
+WINDOW person AS (PARTITION BY email) QUALIFY num_ids > 1
+"""
+
+REPEATED_SALES = """
+SELECT id, lag(id) OVER alike AS repite_a, fecha_venta, total FROM ventas WHERE created_at IS NOT NULL
+WINDOW alike AS (
+    PARTITION BY fecha_venta, cliente_id, producto_id, cantidad, precio_unitario, total, sucursal_id, vendedor_id
+    ORDER BY created_at, id
+)
+QUALIFY created_at <= lag(created_at) OVER alike + INTERVAL 10 SECOND
+"""
+
+MISTYPED_TRANSACTIONS = """
+WITH lone AS (FROM transacciones_log QUALIFY count(*) OVER (PARTITION BY transaccion_id) = 1)
+SELECT d.transaccion_id AS transaccion_debito, c.transaccion_id AS transaccion_credito, monto
+FROM lone d JOIN lone c USING (monto)
+WHERE d.tipo_operacion = 'DEBITO' AND c.tipo_operacion = 'CREDITO'
+  AND abs(epoch_us(d.timestamp_inicio) - epoch_us(c.timestamp_inicio)) <= 60000000
+  AND levenshtein(d.transaccion_id, c.transaccion_id) = 1
+QUALIFY count(*) OVER (PARTITION BY d.transaccion_id) + count(*) OVER (PARTITION BY c.transaccion_id) = 2
+"""

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.money import from_cents
 from quipuline.functions.times import instant
-from quipuline.plans.sales.layouts import FLAT
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import NUMBER, numbered_table, read_table
@@ -61,10 +60,7 @@ def write_random_sales(
     as_of: date = BUSINESS_DAY,
 ) -> DataFrame:
     """Generate and store a flat table of random sales, repeatably from a seed."""
-    folder = OutputFolder(spark, output_dir)
-    with folder.publish() as out:
-        out.replace(FLAT, make_sales(spark, rows, seed, as_of))
-    return folder.read(FLAT)
+    return OutputFolder(spark, output_dir).save("ventas", make_sales(spark, rows, seed, as_of))
 
 
 def generate_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:

@@ -95,22 +95,24 @@ class PartitionedTable:
             self.append(out, rows if layout.cluster_by else rows.hint("rebalance", *layout.partition_columns), layout)
 
     def scan(self, start: date | None = None, end: date | None = None, key: object = None) -> DataFrame:
-        """The rows of a half-open date range, and of one bucket key if given.
+        """The rows of a half-open date range, and of one bucket key if given."""
+        layout = self.layout
+        rows = self.partitions_for(start, end, key).where(within(layout.date_column, start, end))
+        return rows if key is None else rows.where(F.col(layout.bucket_key) == key)
+
+    def partitions_for(self, start: date | None, end: date | None, key: object = None) -> DataFrame:
+        """All rows of the partitions and buckets that ``scan`` opens.
 
-        Spark prunes by partition columns only, so the conditions on the date and the key are repeated
-        on the partition name and the bucket.
+        Spark prunes by partition columns only, so the dates and the key are translated into those.
         """
         layout = self.layout
-        rows = self.folder.read(self.name)
-        if start or end:
-            names = [r.name for r in layout.overlapping(start, end)]
-            rows = rows.where(F.col(PARTITION).isin(names) & within(layout.date_column, start, end))
+        names = [r.name for r in layout.overlapping(start, end)]
+        rows = self.folder.read(self.name).where(F.col(PARTITION).isin(names))
         if key is None:
             return rows
         if not layout.bucket_key:
             raise ValueError(f"{self.name} is not bucketed by a key")
-        value = F.lit(key).cast(rows.schema[layout.bucket_key].dataType)
-        return rows.where((F.col(BUCKET) == layout.bucket_of(value)) & (F.col(layout.bucket_key) == value))
+        return rows.where(F.col(BUCKET) == layout.bucket_of(F.lit(key).cast(rows.schema[layout.bucket_key].dataType)))
 
     def quarantined(self) -> DataFrame:
         return self.folder.read(quarantine_of(self.name)).drop(*self.layout.partition_columns)

@@ -41,6 +41,16 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make each declared table that a data folder has a temporary view, and drop the views of the others."""
+    published = OutputFolder(spark, data_dir)
+    for table in COLUMNS:
+        if published.has(table) or files.exists(spark, table_path(data_dir, table)):
+            read_table(spark, data_dir, table).createOrReplaceTempView(table)
+        else:
+            spark.catalog.dropTempView(table)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

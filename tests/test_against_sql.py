@@ -4,6 +4,7 @@ import pytest
 
 from quipuline.plans.bank import (
     compensation,
+    contention,
     log_reports,
     messages,
     network,
@@ -16,7 +17,7 @@ from quipuline.plans.bank import (
     transfers,
 )
 from quipuline.plans.bank import sql as bank_sql
-from quipuline.plans.quality import integrity, profiles
+from quipuline.plans.quality import duplicates, integrity, profiles
 from quipuline.plans.quality import sql as quality_sql
 from quipuline.plans.retail import customer_intake, customer_reports, orders, product_reports
 from quipuline.plans.retail import generate as retail_generate
@@ -99,14 +100,19 @@ JOBS_AND_SQL = [
     (log_reports.reconcile_branches, bank_sql.BRANCH_RECONCILIATION),
     (log_reports.account_statements, bank_sql.ACCOUNT_STATEMENTS),
     (log_reports.interbranch_daily_positions, bank_sql.INTERBRANCH_DAILY_POSITIONS),
-    (log_reports.account_lock_contention, bank_sql.ACCOUNT_LOCK_CONTENTION),
+    (contention.account_lock_contention, bank_sql.ACCOUNT_LOCK_CONTENTION),
+    (contention.blocked_legs, bank_sql.BLOCKED_LEGS),
     (network.crossing_transfers, bank_sql.CROSSING_TRANSFERS),
+    (network.deadlock_victims, bank_sql.DEADLOCK_VICTIMS),
     (network.deadlock_cycles, bank_sql.DEADLOCK_CYCLES),
     (integrity.check_required_values, quality_sql.MISSING_VALUES),
     (integrity.check_value_rules, quality_sql.BROKEN_RULES),
     (integrity.check_unique_keys, quality_sql.REPEATED_KEYS),
     (integrity.check_references, quality_sql.ORPHANS),
     (integrity.check_widths, quality_sql.OVERWIDE_VALUES),
+    (duplicates.find_duplicate_customers, quality_sql.DUPLICATE_CUSTOMERS),
+    (duplicates.find_repeated_sales, quality_sql.REPEATED_SALES),
+    (duplicates.find_mistyped_transactions, quality_sql.MISTYPED_TRANSACTIONS),
     (profiles.table_counts, quality_sql.TABLE_COUNTS),
     (profiles.profile_columns, quality_sql.COLUMN_PROFILES),
     (sales_streams.stream_sales_into_partitions, sales_sql.PARTITIONED_SALES),
@@ -127,7 +133,8 @@ JOBS_THAT_SPLIT_HOT_GROUPS = [
     compensation.compensate_sagas,
     saga_reports.saga_step_report,
     log_reports.account_statements,
-    log_reports.account_lock_contention,
+    contention.account_lock_contention,
+    contention.blocked_legs,
     network.deadlock_cycles,
 ]
 

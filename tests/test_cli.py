@@ -40,11 +40,18 @@ def test_one_jobs_output_folder_feeds_the_next(spark, odd_dir, tmp_path, out, ca
     assert "|detalle_pedidos|      700|" in capsys.readouterr().out
 
 
+def test_sql_runs_over_the_tables_that_a_folder_has(spark, tmp_path, out):
+    result = str(tmp_path / "answer")
+    cli.main(["write_random_sales", "--output-dir", out, "--rows", "10"])
+    cli.main(["run_sql", "--data-dir", out, "--query", "SELECT id FROM ventas WHERE id IN (2, 11)", "--result", result])
+    assert bag(spark.read.parquet(result)) == bag([(2,)])
+
+
 def test_a_replaced_table_stays_readable_and_is_listed_as_unused(spark, tmp_path, out):
     for rows in ("3", "5"):
         cli.main(["write_random_sales", "--output-dir", out, "--rows", rows])
     earlier, unused = str(tmp_path / "earlier"), str(tmp_path / "unused")
-    cli.main(f"read_output --output-dir {out} --table ventas_sin_particion --version 1 --result {earlier}".split())
+    cli.main(f"read_output --output-dir {out} --table ventas --version 1 --result {earlier}".split())
     cli.main(["list_unused_folders", "--output-dir", out, "--result", unused])
     [(folder,)] = spark.read.parquet(unused).collect()
     assert spark.read.parquet(earlier).count() == spark.read.parquet(folder).count() == 3

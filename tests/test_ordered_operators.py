@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quipuline.operators.allocation import allocate_in_order
 from quipuline.operators.hot_groups import BLOCK, split_hot_groups
 from quipuline.operators.resubmission import resubmit_until_stable
-from quipuline.operators.running import assign_ids, exact_percentiles, rank_descending, running_totals
+from quipuline.operators.running import assign_ids, exact_percentiles, highest_before, rank_descending, running_totals
 from quipuline.operators.serial import failing_transactions
 from quipuline.sources.tables import seed_table
 from tests.support import bag, session_settings
@@ -35,6 +35,14 @@ def test_running_totals(spark, any_task_size):
     assert bag(running_totals(table, ["key"], [F.desc("n")], {"total": F.col("value")})) == bag(expected)
 
 
+def test_highest_before(spark, any_task_size):
+    draw = random.Random(1)
+    rows = [(draw.choice([None, "hot", f"k{n % 40}"]), n, draw.randrange(n + 1)) for n in range(300)]
+    expected = [(k, n, v, max((w for j, _, w in rows[:n] if j == k), default=None)) for k, n, v in rows]
+    table = seed_table(spark, rows, "key string, n int, value int")
+    assert bag(highest_before(table, ["key"], ["n"], F.col("value"), "highest")) == bag(expected)
+
+
 def test_ties_share_a_rank_and_nulls_come_first(spark, any_task_size):
     values = [None, None, *[0] * 50, *range(-40, 40)]
     expected = [(v, 1 if v is None else 1 + sum(w is None or w > v for w in values)) for v in values]

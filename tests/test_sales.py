@@ -178,6 +178,17 @@ def test_a_customer_lookup_opens_only_one_bucket(spark, small_dir, out):
     assert files_read(sales) == len(data_files(out, f"cubeta={sales.first().cubeta}")) < len(data_files(out))
 
 
+def test_partitioned_layouts_open_fewer_rows_for_the_same_answers(spark, any_dir):
+    costs = lookups.compare_sales_layouts(spark, any_dir).collect()
+    flat = {row.consulta: row for row in costs if row.tabla == layouts.FLAT}
+    years = Counter(row["fecha_venta"].year for row in load(any_dir, "ventas"))
+    assert len(costs) == 6 and {row.filas_abiertas for row in flat.values()} == {years.total()}
+    for row in costs:
+        assert row.filas_utiles == flat[row.consulta].filas_utiles
+        assert row.tabla != layouts.RANGED or row.filas_abiertas == years[2023]
+        assert row.tabla != layouts.HYBRID or row.filas_abiertas <= 0.7 * years[2024]
+
+
 def close_enough(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact) and (estimate == 0) == (exact == 0)
 

@@ -85,3 +85,9 @@ def test_account_groups_equal_a_plain_search(spark, any_dir):
     groups = one_by_one.mutually_reachable([*alone, *links, *((b, a) for a, b in links)])
     expected = [(number, min(group), len(group)) for number, group in groups.items()]
     assert bag(network.independent_account_groups(spark, any_dir)) == bag(expected)
+
+
+def test_no_ring_is_left_without_the_deadlock_victims(spark, odd_dir, tmp_path):
+    held_back = {row.seq for row in network.deadlock_victims(spark, odd_dir).collect()}
+    others = [request for request in one_by_one.distinct_requests(odd_dir) if request["seq"] not in held_back]
+    assert held_back and network.deadlock_cycles(spark, write_tables(tmp_path, solicitudes=others)).isEmpty()
