@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.plans.bank.ledger import ACCOUNTS
-from quipuline.plans.bank.settlement import LOG
+from quipuline.plans.bank.ledger import ACCOUNTS, LOG
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import read_branches
 

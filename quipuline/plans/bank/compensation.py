@@ -87,13 +87,13 @@ def _compensated_orders(orders: DataFrame, plan: DataFrame, as_of: date) -> Data
     ).select(*orders.columns)
 
 
-def _write_compensated_accounts(out: Publication, accounts: DataFrame, plan: DataFrame) -> None:
+def _write_compensated_accounts(out: Publication, accounts: DataFrame, plan: DataFrame, table: str) -> None:
     """Take back credits, undo the version that each released reservation added, and list what is still owed."""
     reversals = plan.where("credito_revertido").select("cuenta_destino", -F.col("monto"))
     releases = plan.where("fondos_desbloqueados").groupBy(F.col("cuenta_origen").alias("numero_cuenta")).count()
     debited = ledger.apply_legs(accounts, reversals.toDF("numero_cuenta", "delta"))
     lowered = F.col("version") - F.coalesce("count", F.lit(0))
-    ledger.write_accounts(out, debited.join(releases, "numero_cuenta", "left").withColumn("version", lowered))
+    ledger.write_accounts(out, debited.join(releases, "numero_cuenta", "left").withColumn("version", lowered), table)
     out.replace("creditos_sin_revertir", plan.where("credito_pendiente").select("orden_id", "cuenta_destino", "monto"))
 
 
@@ -111,7 +111,7 @@ def compensate_sagas(
     with folder.publish() as out:
         out.replace(STEPS, _compensated_steps(steps, plan, as_of))
         out.replace(ORDERS, _compensated_orders(orders, plan, as_of))
-        _write_compensated_accounts(out, accounts, plan)
+        _write_compensated_accounts(out, accounts, plan, ACCOUNTS)
     return plan.select("orden_id", "credito_revertido", "fondos_desbloqueados", "estado")
 
 
@@ -121,8 +121,9 @@ def compensate_sagas_balances(spark: SparkSession, data_dir: str, output_dir: st
     plan = materialize(plan_compensations(orders, steps, accounts), "compensations")
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        _write_compensated_accounts(out, accounts, plan)
-    return folder.read(ACCOUNTS).select("numero_cuenta", F.col("debitado").alias("revertido"), "saldo", "version")
+        _write_compensated_accounts(out, accounts, plan, ledger.ACCOUNTS_AFTER_BATCH)
+    stored = folder.read(ledger.ACCOUNTS_AFTER_BATCH)
+    return stored.select("numero_cuenta", F.col("debitado").alias("revertido"), "saldo", "version")
 
 
 def plan_saga_restarts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.times import epoch_micros, micros_between
 from quipuline.operators.running import highest_before, running_totals
+from quipuline.plans.bank.ledger import LOG
 from quipuline.plans.bank.log_reports import ACCOUNT_KEY
-from quipuline.plans.bank.settlement import LOG
 from quipuline.sources.tables import read_table
 
 

@@ -1,4 +1,8 @@
-"""Account snapshots: moving money in bulk, proving that none was lost, and continuing from a stored state."""
+"""Account snapshots: moving money in bulk, proving that none was lost, and continuing from a stored state.
+
+An output folder is one ledger. Whichever job posts a batch to it starts from the folder's accounts and
+skips the requests that any job has decided there, so no request takes effect twice.
+"""
 
 from datetime import date
 
@@ -11,9 +15,22 @@ from quipuline.operators.changes import apply_deltas, update_where
 from quipuline.operators.checks import IntegrityError
 from quipuline.sources.outputs import OutputFolder, Publication, Tables
 from quipuline.sources.schemas import columns_of
+from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_table
 
 ACCOUNTS = "cuentas"
+LOG = "transacciones_log"
+CONTROL = "control_2pc"
+# Jobs that only work out a batch's balances write them here, and leave the ledger as it is.
+ACCOUNTS_AFTER_BATCH = "cuentas_tras_lote"
+
+# Each way of posting records its decisions, by ``seq``, in a table of its own.
+POSTED = "resultados_transferencias"
+POSTED_SERIALLY = "resultados_en_serie"
+RESUBMITTED = "resultados_reintentos"
+SETTLED = "resultados_liquidacion"
+RUN_AS_SAGAS = "resultados_sagas"
+
 # A snapshot carries, beside the declared columns, what the job that wrote it did to each account.
 SNAPSHOT_COLUMNS = [*columns_of(ACCOUNTS), "saldo_inicial", "debitado", "acreditado", "aplicadas"]
 
@@ -23,13 +40,18 @@ def current_tables(folder: OutputFolder, data_dir: str, *tables: str) -> list[Da
     return [folder.read_or(table, read_table(folder.spark, data_dir, table)) for table in tables]
 
 
-def resume(
-    folder: OutputFolder, outcomes: str, requests: DataFrame, accounts: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The requests that the folder's table ``outcomes`` has not decided, and the accounts to start from."""
-    if not folder.has(outcomes):
-        return requests, accounts
-    return requests.join(folder.read(outcomes), "seq", "left_anti"), folder.read_or(ACCOUNTS, accounts)
+def resume(folder: OutputFolder, requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that the ledger has not decided yet, and the accounts to start from."""
+    for outcomes in filter(folder.has, (POSTED, POSTED_SERIALLY, RESUBMITTED, SETTLED, RUN_AS_SAGAS)):
+        requests = undecided(requests, folder.read(outcomes))
+    return requests, folder.read_or(ACCOUNTS, accounts)
+
+
+def undecided(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The requests without an outcome. Outcomes below the batch's lowest ``seq``, most of them, are not read."""
+    lowest = requests.agg(F.min("seq")).first()[0]
+    recent = outcomes.where(F.col("seq") >= F.lit(lowest))
+    return materialize(requests.join(recent, "seq", "left_anti"), "undecided")
 
 
 def with_new_ids(rows: DataFrame, stored: Tables, table: str) -> DataFrame:
@@ -63,23 +85,22 @@ def record_changes(accounts: DataFrame, changes: Column, as_of: date) -> DataFra
     return update_where(accounts, changes > 0, stamped)
 
 
-def write_accounts(out: Publication, accounts: DataFrame) -> None:
-    """Write the account snapshot, in one ``sede=<branch>`` folder per branch."""
-    snapshot = accounts.select(*SNAPSHOT_COLUMNS, F.col("sucursal").alias("sede"))
-    out.replace(ACCOUNTS, snapshot, partition_by=["sede"])
+def write_accounts(out: Publication, accounts: DataFrame, table: str = ACCOUNTS) -> None:
+    """Write an account snapshot, in one ``sede=<branch>`` folder per branch."""
+    out.replace(table, accounts.select(*SNAPSHOT_COLUMNS, F.col("sucursal").alias("sede")), partition_by=["sede"])
 
 
-def write_conserved_accounts(out: Publication, accounts: DataFrame) -> None:
-    """Write the snapshot, and stop its publication unless money is conserved and no balance turned negative."""
-    write_accounts(out, accounts)
+def write_conserved_accounts(out: Publication, accounts: DataFrame, table: str = ACCOUNTS) -> None:
+    """Write a snapshot, and stop its publication unless money is conserved and no balance turned negative."""
+    write_accounts(out, accounts, table)
     change = F.col("saldo") - F.col("saldo_inicial")
-    created, overdrawn = out.read(ACCOUNTS).agg(F.sum(change), F.count_if((F.col("saldo") < 0) & (change < 0))).first()
+    created, overdrawn = out.read(table).agg(F.sum(change), F.count_if((F.col("saldo") < 0) & (change < 0))).first()
     if created or overdrawn:
         raise IntegrityError(f"The batch would change the money held by {created} and overdraw {overdrawn} accounts")
 
 
-def save_conserved_accounts(folder: OutputFolder, accounts: DataFrame) -> DataFrame:
-    """Publish a verified snapshot on its own, and return the stored table."""
+def save_batch_balances(folder: OutputFolder, accounts: DataFrame) -> DataFrame:
+    """Publish a verified snapshot beside the ledger, and return the stored table."""
     with folder.publish() as out:
-        write_conserved_accounts(out, accounts)
-    return folder.read(ACCOUNTS)
+        write_conserved_accounts(out, accounts, ACCOUNTS_AFTER_BATCH)
+    return folder.read(ACCOUNTS_AFTER_BATCH)

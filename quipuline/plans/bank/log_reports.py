@@ -7,7 +7,7 @@ from quipuline.functions.money import TOTAL, total
 from quipuline.operators.relational import filter_like, first_per_group, newest_first
 from quipuline.operators.running import running_totals
 from quipuline.plans.bank import terms
-from quipuline.plans.bank.settlement import LOG
+from quipuline.plans.bank.ledger import LOG
 from quipuline.plans.bank.transactions import moves_money, signed_amount
 from quipuline.sources.tables import read_table, read_tables
 

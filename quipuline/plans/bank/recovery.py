@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from quipuline.functions.times import instant
 from quipuline.operators.changes import update_where
 from quipuline.plans.bank import ledger, terms, transactions
-from quipuline.plans.bank.ledger import ACCOUNTS
-from quipuline.plans.bank.settlement import CONTROL, LOG
+from quipuline.plans.bank.ledger import ACCOUNTS, CONTROL, LOG
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder, Publication
 from quipuline.sources.scratch import materialize

@@ -59,18 +59,15 @@ def with_funds(transfers: DataFrame, eligible: Column, requests: DataFrame) -> D
     return allocated.withColumn("disponible", available).withColumnRenamed(GRANTED, "exito").drop(AVAILABLE)
 
 
-def valid_transfers(requests: DataFrame, accounts: DataFrame, check_branch: bool = False) -> DataFrame:
-    """The requests that only lack of funds could refuse, with the origin's balance as ``saldo_origen``."""
-    wanted = requests.where(not_cancelled() & is_positive(F.col("monto")))
-    once = wanted.select(*TRANSFER_COLUMNS, *(["db_destino"] if check_branch else [])).distinct()
-    known = with_accounts(once, accounts, "inner")
-    return (known.where(in_named_branch()) if check_branch else known).select(*TRANSFER_COLUMNS, "saldo_origen")
-
-
 def completed_transfers(requests: DataFrame, accounts: DataFrame, check_branch: bool = False) -> DataFrame:
     """The transfers that move money. Cheaper than deciding every request when only balances are wanted."""
-    valid = valid_transfers(requests, accounts, check_branch)
-    return with_funds(valid, F.lit(True), requests).where("exito").select(*TRANSFER_COLUMNS)
+    wanted = requests.where(not_cancelled() & is_positive(F.col("monto")))
+    once = wanted.select(*TRANSFER_COLUMNS, *(["db_destino"] if check_branch else [])).distinct()
+    valid = with_accounts(once, accounts, "inner")
+    if check_branch:
+        valid = valid.where(in_named_branch())
+    funded = with_funds(valid.select(*TRANSFER_COLUMNS, "saldo_origen"), F.lit(True), requests)
+    return funded.where("exito").select(*TRANSFER_COLUMNS)
 
 
 def check_both_sides(requests: DataFrame, accounts: DataFrame) -> DataFrame:

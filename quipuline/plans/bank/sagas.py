@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quipuline.functions import payloads
 from quipuline.functions.money import AMOUNT
+from quipuline.functions.text import first_match
 from quipuline.functions.times import instant
 from quipuline.operators.relational import children_of_latest
 from quipuline.plans.bank import ledger, terms
@@ -18,7 +19,6 @@ from quipuline.plans.bank.requests import check_both_sides, completed_transfers,
 from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
-from quipuline.sources.scratch import materialize
 
 ORDERS, STEPS, EVENTS = "saga_ordenes", "saga_pasos", "saga_eventos"
 PAYLOAD = {"cuenta_origen": "string", "cuenta_destino": "string", "monto": AMOUNT, "db_destino": "string"}
@@ -32,11 +32,8 @@ STEP_EVENTS = {
     3: "Paso 3: Débito confirmado",
 }
 # A saga's final state and the start of its message, by the last step that it reached.
-ENDINGS = {
-    1: (terms.SAGA_FAILED, "Fallo en paso 1: "),
-    2: (terms.SAGA_COMPENSATED, "Fallo en paso 2 (compensado): "),
-    3: (terms.SAGA_COMPLETED, "Transferencia SAGA completada"),
-}
+FINAL_STATES = {1: terms.SAGA_FAILED, 2: terms.SAGA_COMPENSATED, 3: terms.SAGA_COMPLETED}
+MESSAGES = {1: "Fallo en paso 1: ", 2: "Fallo en paso 2 (compensado): ", 3: "Transferencia SAGA completada"}
 # Event types, spelled as they are stored.
 STEP_DONE, STEP_FAILED, COMPENSATED = "PASO COMPLETADO", "PASO_FALLIDO", "COMPENSACION_EJECUTADA"
 
@@ -53,10 +50,8 @@ def with_payload(sagas: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("datos")
 
 
-def _by_last_step(values: dict[int, Column]) -> Column:
-    first, second, third = values.values()
-    reached = F.col("paso_actual")
-    return F.when(reached == RESERVE_STEP, first).when(reached == CREDIT_STEP, second).otherwise(third)
+def _by_last_step(values: dict[int, Column | str]) -> Column:
+    return first_match((F.col("paso_actual") == step, value) for step, value in values.items())
 
 
 def _cause_of_failure() -> Column:
@@ -91,19 +86,15 @@ def saga_outcomes(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def saga_orders(outcomes: DataFrame, as_of: date) -> DataFrame:
-    """The order row of each saga, with its request's ``seq`` and the answer given to the caller."""
-    message = _by_last_step({step: F.lit(opening) for step, (_, opening) in ENDINGS.items()})
+    """The order row of each saga."""
     return outcomes.select(
         "orden_id",
         F.lit(terms.TRANSFER).alias("tipo"),
-        _by_last_step({step: F.lit(state) for step, (state, _) in ENDINGS.items()}).alias("estado"),
+        _by_last_step(FINAL_STATES).alias("estado"),
         to_payload().alias("datos"),
         "paso_actual",
         F.col("ts").alias("timestamp_inicio"),
         instant(as_of).alias("timestamp_final"),
-        "seq",
-        "exito",
-        F.concat_ws("", message, "causa").alias("mensaje"),
     )
 
 
@@ -165,18 +156,15 @@ def _accounts_after(accounts: DataFrame, completed: DataFrame, as_of: date) -> D
 
 
 def run_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None, as_of: date) -> OutputFolder:
-    """Publish a batch's saga orders, steps, events and new accounts together.
-
-    A later batch on the same output folder continues from those accounts and skips the requests already
-    run, so a rerun runs no saga twice.
-    """
+    """Run the requests that a ledger has not seen: orders, steps, events and accounts appear together."""
     folder = OutputFolder(requests.sparkSession, output_dir)
-    requests, accounts = ledger.resume(folder, ORDERS, requests, accounts)
-    outcomes = materialize(saga_outcomes(requests, accounts), "sagas")
+    requests, accounts = ledger.resume(folder, requests, accounts)
     with folder.publish() as out:
+        out.append(ledger.RUN_AS_SAGAS, saga_outcomes(requests, accounts))
+        outcomes = out.written(ledger.RUN_AS_SAGAS)
         out.append(ORDERS, saga_orders(outcomes, as_of))
-        out.append_new(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of), out, STEPS), ["seq"])
-        out.append_new(EVENTS, saga_events(outcomes, as_of), ["seq"])
+        out.append_new(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of), out, STEPS), ["orden_id"])
+        out.append_new(EVENTS, saga_events(outcomes, as_of), ["orden_id"])
         ledger.write_conserved_accounts(out, _accounts_after(accounts, outcomes.where("exito"), as_of))
     return folder
 
@@ -188,8 +176,16 @@ def run_sagas(
 
     Orders, steps, events and the new accounts are published together, once per request and output folder.
     """
-    orders = run_batch(*read_batch(spark, data_dir), output_dir, as_of).read(ORDERS)
-    return orders.select("seq", "orden_id", "estado", "paso_actual", "exito", "mensaje", "datos")
+    outcomes = run_batch(*read_batch(spark, data_dir), output_dir, as_of).read(ledger.RUN_AS_SAGAS)
+    return outcomes.select(
+        "seq",
+        "orden_id",
+        _by_last_step(FINAL_STATES).alias("estado"),
+        "paso_actual",
+        "exito",
+        F.concat_ws("", _by_last_step(MESSAGES), "causa").alias("mensaje"),
+        to_payload().alias("datos"),
+    )
 
 
 def latest_saga_events(
@@ -209,7 +205,7 @@ def run_sagas_balances(
     """Every account's balance, version and change time after ``run_sagas``. Writes only the accounts."""
     requests, accounts = read_batch(spark, data_dir)
     after = _accounts_after(accounts, completed_transfers(requests, accounts, check_branch=True), as_of)
-    stored = ledger.save_conserved_accounts(OutputFolder(spark, output_dir), after)
+    stored = ledger.save_batch_balances(OutputFolder(spark, output_dir), after)
     return stored.select("numero_cuenta", "saldo", "version", "ultima_modificacion")
 
 
@@ -220,7 +216,7 @@ def run_sagas_steps(
     steps = saga_steps(saga_outcomes(*read_batch(spark, data_dir)), as_of)
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        out.append_new(STEPS, ledger.with_new_ids(steps, out, STEPS), ["seq"])
+        out.append_new(STEPS, ledger.with_new_ids(steps, out, STEPS), ["orden_id"])
     texts = ["accion_ejecutada", "compensacion_ejecutada", "error_mensaje"]
     return folder.read(STEPS).select("seq", "numero_paso", "nombre_paso", "estado", *texts)
 
@@ -232,5 +228,5 @@ def run_sagas_events(
     events = saga_events(saga_outcomes(*read_batch(spark, data_dir)), as_of)
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        out.append_new(EVENTS, events, ["seq"])
+        out.append_new(EVENTS, events, ["orden_id"])
     return folder.read(EVENTS).select("seq", "numero_evento", "tipo_evento", "descripcion", "causa")

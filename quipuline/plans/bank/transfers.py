@@ -8,20 +8,13 @@ from quipuline.operators.resubmission import resubmit_until_stable
 from quipuline.operators.running import running_totals
 from quipuline.operators.serial import failing_transactions
 from quipuline.plans.bank import ledger, terms
-from quipuline.plans.bank.requests import (
-    TRANSFER_COLUMNS,
-    completed_transfers,
-    read_batch,
-    valid_transfers,
-    with_accounts,
-    with_funds,
-)
+from quipuline.plans.bank.requests import TRANSFER_COLUMNS, completed_transfers, read_batch, with_accounts, with_funds
 from quipuline.sources.outputs import REASON, OutputFolder, Publication
 from quipuline.sources.scratch import materialize
 
-OUTCOMES = "resultados_transferencias"
 JOURNAL = "movimientos"
 REJECTED = "solicitudes_rechazadas"
+SERIAL_BALANCES = "saldos_en_serie"
 
 
 def screen_transfers(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -47,10 +40,10 @@ def _final_result(succeeded: Column) -> Column:
     return F.coalesce("resultado", by_funds).alias("resultado")
 
 
-def record_outcomes(out: Publication, decided: DataFrame) -> DataFrame:
-    """Append decisions to the outcomes, the journal and the rejects. Returns the completed ones as stored."""
-    out.append(OUTCOMES, decided)
-    outcomes = out.written(OUTCOMES)
+def record_outcomes(out: Publication, table: str, decided: DataFrame) -> DataFrame:
+    """Append decisions to ``table``, the journal and the rejects. Returns the completed ones as stored."""
+    out.append(table, decided)
+    outcomes = out.written(table)
     completed = outcomes.where(F.col("resultado") == terms.COMPLETED)
     entries = completed.select(
         *TRANSFER_COLUMNS,
@@ -59,33 +52,32 @@ def record_outcomes(out: Publication, decided: DataFrame) -> DataFrame:
         F.col("ts").alias("fecha_hora"),
         F.col("resultado").alias("estado"),
     )
+    refused = outcomes.where(F.col("resultado") != terms.COMPLETED)
     out.append(JOURNAL, entries)
-    out.append(REJECTED, _rejects(outcomes))
+    out.append(REJECTED, refused.select(*TRANSFER_COLUMNS, "ts", F.col("resultado").alias(REASON)))
     return completed
 
 
-def _rejects(outcomes: DataFrame) -> DataFrame:
-    refused = outcomes.where(F.col("resultado") != terms.COMPLETED)
-    return refused.select(*TRANSFER_COLUMNS, "ts", F.col("resultado").alias(REASON))
-
-
 def post_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None) -> OutputFolder:
-    """Publish a batch's outcomes, journal (``movimientos``), rejects and new balances together.
-
-    A later batch on the same output folder continues from those balances and skips the requests already
-    decided, so a rerun posts nothing twice.
-    """
+    """Post the requests that a ledger has not seen: outcomes, journal, rejects and accounts appear together."""
     folder = OutputFolder(requests.sparkSession, output_dir)
-    requests, accounts = ledger.resume(folder, OUTCOMES, requests, accounts)
+    requests, accounts = ledger.resume(folder, requests, accounts)
     with folder.publish() as out:
-        completed = record_outcomes(out, decide_transfers(requests, accounts))
-        ledger.write_conserved_accounts(out, ledger.move_money(accounts, completed))
+        _post(out, ledger.POSTED, decide_transfers(requests, accounts), accounts)
     return folder
 
 
+def _post(out: Publication, table: str, decided: DataFrame, accounts: DataFrame) -> None:
+    ledger.write_conserved_accounts(out, ledger.move_money(accounts, record_outcomes(out, table, decided)))
+
+
 def post_transfers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Post a batch of transfers, each at most once per output folder, and return every request's outcome."""
-    return post_batch(*read_batch(spark, data_dir), output_dir).read(OUTCOMES).drop("ts")
+    """Post a batch of transfers, and return every request's outcome.
+
+    The journal ``movimientos``, the rejects with their reasons and the new accounts are published together,
+    once per request and output folder.
+    """
+    return post_batch(*read_batch(spark, data_dir), output_dir).read(ledger.POSTED).drop("ts")
 
 
 def post_transfers_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,32 +89,40 @@ def post_transfers_balances(spark: SparkSession, data_dir: str, output_dir: str
     """Every account's debits, credits and balance after ``post_transfers``. Writes only the accounts."""
     requests, accounts = read_batch(spark, data_dir)
     moved = ledger.move_money(accounts, completed_transfers(requests, accounts))
-    stored = ledger.save_conserved_accounts(OutputFolder(spark, output_dir), moved)
+    stored = ledger.save_batch_balances(OutputFolder(spark, output_dir), moved)
     return stored.select("numero_cuenta", "saldo_inicial", "debitado", "acreditado", "saldo")
 
 
 def post_transfers_serially(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post transfers exactly as if one by one, so that money received can be spent at once.
 
-    Returns each valid request's success and the origin's balance just after it. The final accounts and
-    the invalid and refused requests are published together.
+    Returns each valid request's success and the origin's balance just after it. Publishes the journal, the
+    invalid and refused requests and the final accounts as ``post_transfers`` does.
     """
-    requests, accounts = read_batch(spark, data_dir)
+    folder = OutputFolder(spark, output_dir)
+    requests, accounts = ledger.resume(folder, *read_batch(spark, data_dir))
     screened = materialize(screen_transfers(requests, accounts), "screened")
     legs = _legs(screened.where(F.col("resultado").isNull()), to_cents(F.col("monto")))
     balances = accounts.select(F.col("numero_cuenta").alias("key"), to_cents(F.col("saldo")).alias("opening"))
-    failing = failing_transactions(legs, balances).withColumn("_short", F.lit(True))
-    decided = screened.join(failing, "seq", "left")
-    outcomes = materialize(decided.withColumn("resultado", _final_result(F.col("_short").isNull())), "outcomes")
-
-    succeeded = F.col("resultado") == terms.COMPLETED
-    with OutputFolder(spark, output_dir).publish() as out:
-        out.replace(REJECTED, _rejects(outcomes))
-        ledger.write_conserved_accounts(out, ledger.move_money(accounts, outcomes.where(succeeded)))
-
-    valid = outcomes.where(succeeded | (F.col("resultado") == terms.INSUFFICIENT_FUNDS))
-    moves = _legs(valid, F.when(succeeded, F.col("monto")).otherwise(0))
-    moves = moves.select("seq", "key", "sent", "delta", "saldo_origen", succeeded.alias("exito"))
+    failing = failing_transactions(legs, balances).withColumn("short", F.lit(True))
+    decided = screened.join(failing, "seq", "left").withColumn("resultado", _final_result(F.col("short").isNull()))
+
+    with folder.publish() as out:
+        _post(out, ledger.POSTED_SERIALLY, decided.drop("short"), accounts)
+        out.append(SERIAL_BALANCES, _origin_balances(_valid(out.written(ledger.POSTED_SERIALLY))))
+    return folder.read(SERIAL_BALANCES)
+
+
+def _valid(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that the funds decided, with ``exito``."""
+    by_funds = outcomes.where(F.col("resultado").isin(terms.COMPLETED, terms.INSUFFICIENT_FUNDS))
+    return by_funds.withColumn("exito", F.col("resultado") == terms.COMPLETED)
+
+
+def _origin_balances(outcomes: DataFrame) -> DataFrame:
+    """Each origin's balance just after its request: the opening one plus all that has moved so far."""
+    moves = _legs(outcomes, F.when(F.col("exito"), F.col("monto")).otherwise(0))
+    moves = moves.select("seq", "key", "sent", "delta", "saldo_origen", "exito")
     # The credit of a transfer to oneself sorts before its debit, whose row then shows the final balance.
     running = running_totals(moves, ["key"], ["seq", "sent"], {"net": F.col("delta")})
     balance = (F.col("saldo_origen") + F.col("net")).cast(TOTAL)
@@ -142,22 +142,21 @@ def _legs(transfers: DataFrame, amount: Column) -> DataFrame:
 def retry_transfers_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resubmit the transfers refused for lack of funds, batch after batch, until one completes nothing.
 
-    Returns each valid request's success and the batch, ``ronda``, in which it completed. The final
-    accounts and the requests left over are published together.
+    Returns each valid request's success and the batch, ``ronda``, in which it completed. Publishes the
+    journal and the final accounts as ``post_transfers`` does, with the requests left over among the rejects.
     """
-    requests, accounts = read_batch(spark, data_dir)
-    valid = materialize(valid_transfers(requests, accounts), "valid")
-    payments = valid.select(
+    folder = OutputFolder(spark, output_dir)
+    requests, accounts = ledger.resume(folder, *read_batch(spark, data_dir))
+    screened = materialize(screen_transfers(requests, accounts), "screened")
+    payments = screened.where(F.col("resultado").isNull()).select(
         "seq",
         F.col("cuenta_origen").alias("payer"),
         F.col("cuenta_destino").alias("payee"),
         to_cents(F.col("monto")).alias("amount"),
         to_cents(F.col("saldo_origen")).alias("balance"),
     )
-    outcomes = materialize(valid.join(resubmit_until_stable(payments), "seq", "left"), "outcomes")
-
-    succeeded = F.col("attempt").isNotNull()
-    with OutputFolder(spark, output_dir).publish() as out:
-        out.replace("solicitudes_pendientes", outcomes.where(~succeeded).select(*TRANSFER_COLUMNS))
-        ledger.write_conserved_accounts(out, ledger.move_money(accounts, outcomes.where(succeeded)))
-    return outcomes.select("seq", succeeded.alias("exito"), F.col("attempt").alias("ronda"))
+    attempts = screened.join(resubmit_until_stable(payments).withColumnRenamed("attempt", "ronda"), "seq", "left")
+    decided = attempts.withColumn("resultado", _final_result(F.col("ronda").isNotNull()))
+    with folder.publish() as out:
+        _post(out, ledger.RESUBMITTED, decided, accounts)
+    return _valid(folder.read(ledger.RESUBMITTED)).select("seq", "exito", "ronda")

@@ -26,6 +26,8 @@ NO_STOCK = "SIN_STOCK"
 
 OUTCOMES = "resultados_pedidos"
 STOCK = "productos"
+STOCK_AFTER_BATCH = "productos_tras_lote"
+SOLD_LINES = "lineas_confirmadas"
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def short_one_by_one(priced: PricedOrders) -> DataFrame:
     return failing_transactions(legs, stock).toDF("pedido_id")
 
 
-def _write_stock(out: Publication, products: DataFrame, lines: DataFrame, outcomes: DataFrame) -> None:
+def _write_stock(out: Publication, table: str, products: DataFrame, lines: DataFrame, outcomes: DataFrame) -> None:
     """Write the catalogue less the units sold, and refuse to publish it if that oversells a product."""
     valid = outcomes.where(F.col("resultado").isin(CONFIRMED, NO_STOCK)).select("pedido_id", "resultado")
     units = lines.join(valid, "pedido_id").groupBy("producto_id").agg(
@@ -91,8 +93,8 @@ def _write_stock(out: Publication, products: DataFrame, lines: DataFrame, outcom
     )
     counted = products.join(units, "producto_id", "left").fillna(0, ["demandado", "vendido"])
     left = (F.col("stock") - F.col("vendido")).cast("int")
-    out.replace(STOCK, counted.withColumns({"stock_inicial": F.col("stock"), "stock": left}))
-    if oversold := out.read(STOCK).where((F.col("stock") < 0) & (F.col("vendido") > 0)).count():
+    out.replace(table, counted.withColumns({"stock_inicial": F.col("stock"), "stock": left}))
+    if oversold := out.read(table).where((F.col("stock") < 0) & (F.col("vendido") > 0)).count():
         raise IntegrityError(f"{oversold} products would be oversold")
 
 
@@ -116,7 +118,7 @@ def place_batch(
     folder = OutputFolder(orders.sparkSession, output_dir)
     if folder.has(OUTCOMES):
         orders = orders.join(folder.read(OUTCOMES), "pedido_id", "left_anti")
-        products = folder.read_or(STOCK, products)
+    products = folder.read_or(STOCK, products)
     priced = price_orders(orders, lines, products)
 
     with folder.publish() as out:
@@ -125,10 +127,10 @@ def place_batch(
         confirmed = outcomes.where(F.col("resultado") == CONFIRMED).withColumnRenamed("resultado", "estado")
         refused = outcomes.where(F.col("resultado") != CONFIRMED).withColumnRenamed("resultado", REASON)
         sold = priced.lines.join(confirmed, "pedido_id", "left_semi")
-        out.append("pedidos", confirmed.select(*columns_of("pedidos")))
-        out.append("detalle_pedidos", sold.select(*columns_of("detalle_pedidos"), "subtotal"))
+        out.append("pedidos_confirmados", confirmed.select(*columns_of("pedidos")))
+        out.append(SOLD_LINES, sold.select(*columns_of("detalle_pedidos"), "subtotal"))
         out.append("pedidos_rechazados", refused)
-        _write_stock(out, products, priced.lines, outcomes)
+        _write_stock(out, STOCK, products, priced.lines, outcomes)
     return folder
 
 
@@ -158,7 +160,7 @@ def place_orders_serially(spark: SparkSession, data_dir: str, output_dir: str |
 
 def place_orders_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the pending orders, and return the confirmed ones' lines with list price and subtotal."""
-    return place_batch(*read_shop(spark, data_dir), output_dir).read("detalle_pedidos")
+    return place_batch(*read_shop(spark, data_dir), output_dir).read(SOLD_LINES)
 
 
 def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -168,8 +170,8 @@ def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | Non
     outcomes = materialize(priced.outcomes(short_by_running_demand(priced)), "outcomes")
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        _write_stock(out, products, priced.lines, outcomes)
-    return folder.read(STOCK).select("producto_id", "stock_inicial", "demandado", "vendido", "stock")
+        _write_stock(out, STOCK_AFTER_BATCH, products, priced.lines, outcomes)
+    return folder.read(STOCK_AFTER_BATCH).select("producto_id", "stock_inicial", "demandado", "vendido", "stock")
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

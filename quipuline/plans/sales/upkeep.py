@@ -43,13 +43,16 @@ def add_month_partition(
 
     Stored partitions are not rewritten. A month added earlier overlaps itself, so a rerun adds nothing.
     """
+    first_days = [date.fromisoformat(f"{text}-01") for text in months]
     table = stored_copy(spark, data_dir, output_dir)
     sales = read_table(spark, data_dir, "ventas")
-    return stack([add_month(table, sales, *map(int, text.split("-"))) for text in months])
+    return stack([add_month(table, sales, day.year, day.month) for day in first_days])
 
 
 def apply_retention(table: PartitionedTable, keep_months: int, as_of: date) -> DataFrame:
     """Drop the partitions that lie wholly before the year of the cutoff, and report on every partition."""
+    if keep_months < 0:
+        raise ValueError("The months to keep cannot be negative")
     cutoff_year = (as_of.year * 12 + as_of.month - 1 - keep_months) // 12
     declared = table.layout.ranges
     expired = [r for r in declared if r.end <= date(cutoff_year, 1, 1)]

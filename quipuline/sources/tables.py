@@ -55,6 +55,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table of a data folder as a stream of its files, oldest first."""
+    if not files.exists(spark, table_path(data_dir, table)):
+        raise FileNotFoundError(table_path(data_dir, table))
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

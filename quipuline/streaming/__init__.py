@@ -3,4 +3,5 @@
 Each job takes what has arrived since its last run on the same ``output_dir``, at most
 ``files_per_batch`` files at a time, and then returns its table. With ``every_seconds`` it instead keeps
 watching until its query is stopped. No job has a watermark: a row counts however late it comes.
+Give each stream an output folder of its own.
 """

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.money import AMOUNT, total
 from quipuline.functions.times import floor_time
-from quipuline.plans.bank.transfers import OUTCOMES, decide_transfers, record_outcomes
+from quipuline.plans.bank.ledger import POSTED, undecided
+from quipuline.plans.bank.transfers import decide_transfers, record_outcomes
 from quipuline.sources.outputs import OutputFolder, Publication, Tables
 from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_table, stream_table
@@ -36,24 +37,17 @@ def stream_post_transfers(
 
     def authorize(out: Publication, requests: DataFrame) -> None:
         funds = accounts
-        if out.has(OUTCOMES):
-            requests = _undecided(requests, out)
+        if out.has(POSTED):
+            requests = undecided(requests, out.read(POSTED))
             funds = _remaining_funds(accounts, requests, out)
-        completed = record_outcomes(out, decide_transfers(requests, funds))
+        completed = record_outcomes(out, POSTED, decide_transfers(requests, funds))
         left = F.min(F.col("disponible") - F.col("monto")).cast(AMOUNT).alias("restante")
         FUNDS.upsert(out, completed.groupBy(F.col("cuenta_origen").alias("numero_cuenta")).agg(left))
 
     folder = OutputFolder(spark, output_dir)
     arriving = stream_table(spark, data_dir, "solicitudes", files_per_batch)
-    run_stream(arriving, folder, OUTCOMES, authorize, every_seconds)
-    return folder.read(OUTCOMES).select("seq", "disponible", "resultado")
-
-
-def _undecided(requests: DataFrame, stored: Tables) -> DataFrame:
-    """Drop redeliveries. Only decisions from the batch's lowest ``seq`` on are read, which skips most files."""
-    lowest = requests.agg(F.min("seq")).first()[0]
-    decided = stored.read(OUTCOMES).where(F.col("seq") >= F.lit(lowest))
-    return materialize(requests.join(decided, "seq", "left_anti"), "undecided")
+    run_stream(arriving, folder, POSTED, authorize, every_seconds)
+    return folder.read(POSTED).select("seq", "disponible", "resultado")
 
 
 def _remaining_funds(accounts: DataFrame, requests: DataFrame, stored: Tables) -> DataFrame:

@@ -148,8 +148,9 @@ def test_an_order_is_placed_whole_or_not_at_all_and_only_once(spark, tmp_path, o
     assert bag(orders.place_orders(spark, data, out)) == bag([(1, 3, "CONFIRMADO", 2770), (2, 2, "SIN_STOCK", None)])
     assert stored_stock(spark, out) == {1: 14, 2: 48, 3: 29, 4: 10, 5: 20}
     folder = OutputFolder(spark, out)
-    assert bag(folder.read("detalle_pedidos").select("subtotal")) == bag([(2500,), (90,), (180,)])
-    assert bag(folder.read("pedidos").select("pedido_id", "total", "estado")) == bag([(1, 2770, "CONFIRMADO")])
+    assert bag(folder.read(orders.SOLD_LINES).select("subtotal")) == bag([(2500,), (90,), (180,)])
+    confirmed = folder.read("pedidos_confirmados")
+    assert bag(confirmed.select("pedido_id", "total", "estado")) == bag([(1, 2770, "CONFIRMADO")])
     assert bag(folder.read("pedidos_rechazados").select("pedido_id", "motivo")) == bag([(2, "SIN_STOCK")])
 
 

@@ -137,6 +137,15 @@ def test_retention_rewrites_nothing_and_a_second_run_drops_nothing(spark, odd_di
     assert unused and set().union(*map(data_files, unused)) == data_files(out, "ventas_202[012]")
 
 
+def test_wrong_upkeep_requests_change_nothing(spark, odd_dir, out):
+    version = layouts.stored_copy(spark, odd_dir, out).folder.version
+    with pytest.raises(ValueError, match="negative"):
+        upkeep.expire_old_partitions(spark, odd_dir, out, keep_months=-1)
+    with pytest.raises(ValueError, match="month"):
+        upkeep.add_month_partition(spark, odd_dir, out, ("2025-01", "2025-13"))
+    assert OutputFolder(spark, out).version == version
+
+
 def test_compaction_merges_only_scattered_partitions_and_keeps_every_row(spark, odd_dir, out):
     table = layouts.stored_copy(spark, odd_dir, out)
     late = table.scan(date(2024, 1, 1)).drop("particion")

@@ -78,6 +78,11 @@ def test_a_stream_that_has_received_no_file_has_an_empty_table(spark, empty_dir,
     assert_matches_sql(job(spark, Inbox(tmp_path / "inbox", table, empty_dir).path), empty_dir, expected)
 
 
+def test_a_mistyped_data_folder_is_an_error_rather_than_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        transactions.stream_vote_decisions(spark, str(tmp_path / "nowhere"))
+
+
 def test_every_streamed_sale_is_in_the_table_or_its_quarantine(spark, odd_dir, out):
     stored = sales.stream_sales_into_partitions(spark, odd_dir, out).select("id")
     set_aside = OutputFolder(spark, out).read("ventas_particionada_cuarentena").select("id")

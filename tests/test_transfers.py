@@ -3,7 +3,7 @@ from itertools import pairwise
 import pytest
 
 from quipuline.operators.checks import IntegrityError
-from quipuline.plans.bank import ledger, network
+from quipuline.plans.bank import compensation, ledger, network, sagas, settlement
 from quipuline.plans.bank import transfers as jobs
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import read_tables
@@ -40,7 +40,24 @@ def test_posting_survives_a_stop_and_the_next_batch_continues_from_it(spark, tmp
     folder = OutputFolder(spark, out)
     assert bag(folder.read(jobs.JOURNAL).select("seq", "monto")) == bag([(1, 500), (3, 3500)])
     assert bag(folder.read(jobs.REJECTED).select("seq", "motivo")) == bag([(2, "CANCELADA")])
-    assert bag(folder.read(jobs.OUTCOMES).select("disponible")) == bag([(5000,), (2000,), (3500,)])
+    assert bag(folder.read(ledger.POSTED).select("disponible")) == bag([(5000,), (2000,), (3500,)])
+
+
+def test_all_ways_of_posting_share_one_ledger(spark, tmp_path, out):
+    ways = [
+        sagas.run_sagas,
+        jobs.post_transfers,
+        settlement.settle_transfers,
+        jobs.post_transfers_serially,
+        jobs.retry_transfers_until_stable,
+    ]
+    for day, post in enumerate(ways, 1):
+        so_far = transfers(*[("L1", "C1", 10)] * day)
+        data = write_tables(tmp_path / f"day{day}", cuentas=accounts(L1=100, C1=0), solicitudes=so_far)
+        post(spark, data, out)
+    for harmless in (compensation.compensate_sagas, compensation.compensate_sagas_balances, sagas.run_sagas):
+        harmless(spark, data, out)
+    assert balances(spark, out) == {"L1": 50, "C1": 50}
 
 
 @pytest.mark.parametrize(
@@ -50,7 +67,7 @@ def test_a_snapshot_that_loses_money_or_overdraws_is_not_published(spark, tmp_pa
     data = write_tables(tmp_path, cuentas=accounts(L1=10, L2=0), solicitudes=transfers(move))
     unchecked = ledger.move_money(*read_tables(spark, data, "cuentas", "solicitudes"))
     with pytest.raises(IntegrityError, match=complaint):
-        ledger.save_conserved_accounts(OutputFolder(spark, out), unchecked)
+        ledger.save_batch_balances(OutputFolder(spark, out), unchecked)
     assert OutputFolder(spark, out).names == []
 
 
@@ -74,7 +91,7 @@ def test_resubmission_equals_a_plain_loop(spark, any_dir, any_task_size, out):
     outcomes, final = one_by_one.retry_until_stable(any_dir)
     assert bag(jobs.retry_transfers_until_stable(spark, any_dir, out)) == bag(outcomes)
     assert balances(spark, out) == final
-    left_over = OutputFolder(spark, out).read("solicitudes_pendientes").collect()
+    left_over = OutputFolder(spark, out).read(jobs.REJECTED).where("motivo = 'SALDO_INSUFICIENTE'").collect()
     assert {row.seq for row in left_over} == {seq for seq, succeeded, _ in outcomes if not succeeded}
     assert all(row.monto > final[row.cuenta_origen] for row in left_over)
 
