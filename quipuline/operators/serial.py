@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quipuline.operators.hot_groups import BLOCK, UNSPLIT, earlier_blocks, split_hot_groups
-from quipuline.settings import task_rows
+from quipuline.operators.hot_groups import BLOCK, BLOCKS_PER_PARTITION, UNSPLIT, earlier_blocks, split_hot_groups
+from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import discard, materialize
 
 # A balance, or one block of a hot balance, is the unit that is replayed.
@@ -68,8 +68,9 @@ def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def _replay(legs: DataFrame, count: int) -> DataFrame:
-    # Tasks are filled to their bound: legs that meet in a task need no assumption about each other.
-    tasks = math.ceil(count / task_rows(legs.sparkSession))
+    """Replay ``count`` legs in well-filled tasks: legs that meet in one need no assumption about each other."""
+    spark = legs.sparkSession
+    tasks = min(math.ceil(count / task_rows(spark)), BLOCKS_PER_PARTITION * shuffle_partitions(spark))
     # Spark would drop a shuffle by the unit's own columns after a join on them, and might then split a unit.
     in_order = legs.select(*_STATE[:-2]).repartition(tasks, F.xxhash64(*_UNIT)).sortWithinPartitions("seq")
     return in_order.mapInArrow(_replay_batches, ", ".join(f"{name} bigint" for name in [*_STATE, "change"]))
@@ -83,6 +84,7 @@ def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _replay_legs(legs: Iterator[tuple]) -> Iterator[tuple]:
+    """Check a transaction's legs that are here, and apply them if none is short, here or by last news elsewhere."""
     balances = {}
     for _, transaction in groupby(legs, itemgetter(0)):
         checked, changes = [], 0
@@ -115,6 +117,7 @@ def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
     blocks = state.where(F.col(BLOCK) != UNSPLIT).groupBy(*_UNIT, "opening", "start")
     summary = blocks.agg(
         F.bool_or(misjudged).alias("misjudged"),
+        F.bool_or(F.col("short") == 1).alias("ran_short"),
         F.sum(F.col("delta") * F.col("applied")).alias("net"),
         F.min(F.when(taken, F.col("after"))).alias("lowest"),
     )
@@ -125,5 +128,7 @@ def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
     chained = summary.withColumn("net_before", net_before).withColumn(
         "due", (F.col("net_before") + F.greatest("opening", floor)).cast("bigint")
     )
-    moved = chained.where(F.col("misjudged") | (F.col("due") != F.col("start")))
+    shift = F.col("due") - F.col("start")
+    same_decisions = (shift == 0) | (~F.col("ran_short") & F.coalesce(F.col("lowest") + shift >= 0, F.lit(True)))
+    moved = chained.where(F.col("misjudged") | ~same_decisions)
     return stale.unionByName(moved.select(*_UNIT, F.col("due").alias("start")))

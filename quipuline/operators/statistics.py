@@ -1,110 +1,48 @@
-"""Table statistics: exact profiles, and one-pass estimates from mergeable sketches of fixed size."""
+"""Exact table statistics."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quipuline.operators.relational import stack
 
-# 2**14 registers estimate a distinct count with a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
-# A quantile sketch of this size is off by under 0.02% of the rows in rank.
-QUANTILE_SKETCH_SIZE = 16384
-# A frequent-items sketch of this size is off by under 0.1% of the rows in any count.
-FREQUENT_SKETCH_SIZE = 4096
+Aggregate = Callable[[Column], Column]
 
 
 def count_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: its name, ``tabla``, and its rows, ``registros``."""
-    return stack(
-        rows.agg(F.lit(name).alias("tabla"), F.count("*").alias("registros")) for name, rows in tables.items()
-    )
-
-
-def _per_column(rows: DataFrame, columns: Sequence[str], measures: Mapping, groups: Sequence[str] = ()):
-    """One pass that gives a row per group and ``columna``, with each measure applied to that column."""
-    structs = (
-        F.struct(F.lit(column).alias("columna"), *(of(F.col(column)).alias(n) for n, of in measures.items()))
-        for column in columns
-    )
-    return rows.groupBy(*groups).agg(F.array(*structs).alias("_columns")).select(*groups, F.inline("_columns"))
-
-
-_ROWS_AND_NULLS = {"filas": lambda _: F.count("*"), "nulos": lambda value: F.count_if(value.isNull())}
-
-
-def profile(rows: DataFrame) -> DataFrame:
-    """Exact rows, nulls, distinct values, and lowest and highest value as text, for every column."""
-    extremes = {"minimo": lambda v: F.min(v).cast("string"), "maximo": lambda v: F.max(v).cast("string")}
-    # Text extremes would force the distinct counts from a hash into a sort aggregation, so they run apart.
-    plain = _per_column(rows, rows.columns, {**_ROWS_AND_NULLS, **extremes})
-    distinct = _per_column(rows, rows.columns, {"distintos": F.count_distinct})
-    return plain.join(distinct, "columna").select("columna", "filas", "nulos", "distintos", "minimo", "maximo")
-
+    return stack(rows.agg(F.lit(name).alias("tabla"), F.count("*").alias("registros")) for name, rows in tables.items())
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregates the non-null values of any type into a sketch for ``estimate_distinct``."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
 
+def count_rows(_: Column) -> Column:
+    return F.count("*")
 
-def estimate_distinct(sketch: Column | str) -> Column:
-    """Aggregates sketches into the estimated number of values found in any of them."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
+def count_nulls(value: Column) -> Column:
+    return F.count_if(value.isNull())
 
-def distinct_estimates(rows: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """Exact ``filas`` and ``nulos`` and estimated ``distintos`` per column and non-null ``group``.
 
-    Rows with a null group cover the whole table, even an empty one. They merge the groups' sketches,
-    so the data is read once.
-    """
-    measures = {**_ROWS_AND_NULLS, "sketch": distinct_sketch}
-    sketches = _per_column(rows, columns, measures, [group])
-    both_levels = sketches.withColumn(group, F.explode(F.array(group, F.lit(None))))
-    padded = both_levels.unionByName(_per_column(rows.limit(0), columns, measures), allowMissingColumns=True)
-    return padded.groupBy("columna", group).agg(
-        F.sum("filas").alias("filas"), F.sum("nulos").alias("nulos"), estimate_distinct("sketch").alias("distintos")
-    )
-
-
-def histogram_bounds(rows: DataFrame, columns: Sequence[str], buckets: int) -> DataFrame:
-    """The ``buckets + 1`` bounds of equally filled buckets for whole-number columns that have values.
-
-    Gives ``columna``, ``filas``, ``posicion`` and ``limite``. Every bound is a value of the column,
-    and the outer ones are exact.
-    """
-    measures = {
-        "filas": F.count,
-        "lowest": F.min,
-        "highest": F.max,
-        "sketch": lambda value: F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE),
-    }
-    ranks = F.lit([step / buckets for step in range(buckets + 1)])
-    bounds = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", ranks)).alias("posicion", "estimate")
-    exact_ends = F.when(F.col("posicion") == 0, F.col("lowest")).when(F.col("posicion") == buckets, F.col("highest"))
-    return (
-        _per_column(rows, columns, measures)
-        .where(F.col("filas") > 0)
-        .select("columna", "filas", "lowest", "highest", bounds)
-        .select("columna", "filas", "posicion", exact_ends.otherwise(F.col("estimate")).alias("limite"))
+def measure_columns(
+    rows: DataFrame, columns: Sequence[str], measures: Mapping[str, Aggregate], groups: Sequence[str] = ()
+) -> DataFrame:
+    """In one pass, a row per group and ``columna`` with every measure applied to that column."""
+    structs = (
+        F.struct(F.lit(column).alias("columna"), *(of(F.col(column)).alias(name) for name, of in measures.items()))
+        for column in columns
     )
+    return rows.groupBy(*groups).agg(F.array(*structs).alias("_columns")).select(*groups, F.inline("_columns"))
 
 
-def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    """The values of equally typed columns that fill at least ``share`` of the rows.
-
-    The cut is made at three quarters of the share, so that no such value is lost to the sketch's
-    error, and none below half the share gets in.
-    """
-    most = int(2 / share)
-    size = max(FREQUENT_SKETCH_SIZE, 20 * most)
+def profile(rows: DataFrame) -> DataFrame:
+    """Rows, nulls, distinct values, and lowest and highest value as text, for every column."""
     measures = {
-        "filas_tabla": lambda _: F.count("*"),
-        "top": lambda value: F.call_function("approx_top_k", value, F.lit(most), F.lit(size)),
+        "filas": count_rows,
+        "nulos": count_nulls,
+        "minimo": lambda value: F.min(value).cast("string"),
+        "maximo": lambda value: F.max(value).cast("string"),
     }
-    return (
-        _per_column(rows, columns, measures)
-        .select("columna", F.inline("top").alias("valor", "filas_estimadas"), "filas_tabla")
-        .where(F.col("filas_estimadas") >= 0.75 * share * F.col("filas_tabla"))
-    )
+    # Text extremes would force the distinct counts from a hash into a sort aggregation, so they run apart.
+    plain = measure_columns(rows, rows.columns, measures)
+    distinct = measure_columns(rows, rows.columns, {"distintos": F.count_distinct})
+    return plain.join(distinct, "columna").select("columna", "filas", "nulos", "distintos", "minimo", "maximo")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import from_cents, to_cents
-from quipuline.operators import statistics
+from quipuline.operators import sketches
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import read_table
 
@@ -18,14 +18,14 @@ def approx_distinct_counts(
 ) -> DataFrame:
     """Store rows, nulls and estimated distinct values per column, for each year and (null year) overall."""
     sales = read_table(spark, data_dir, "ventas").withColumn("anio", F.year("fecha_venta"))
-    estimates = statistics.distinct_estimates(sales, columns, "anio")
+    estimates = sketches.distinct_estimates(sales, columns, "anio")
     return OutputFolder(spark, output_dir).save("ventas_valores_distintos", estimates)
 
 
 def approx_sales_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the estimated percentiles 0 to 100 of the sales' totals and unit prices."""
     cents = read_table(spark, data_dir, "ventas").select(*(to_cents(F.col(c)).alias(c) for c in AMOUNT_COLUMNS))
-    bounds = statistics.histogram_bounds(cents, AMOUNT_COLUMNS, buckets=100).select(
+    bounds = sketches.histogram_bounds(cents, AMOUNT_COLUMNS, buckets=100).select(
         "columna",
         F.col("posicion").alias("percentil"),
         "filas",
@@ -36,20 +36,18 @@ def approx_sales_histogram(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_most_common_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The key values found in at least ``share`` of the sales, to foresee skew before choosing a layout."""
-    return statistics.frequent_values(read_table(spark, data_dir, "ventas"), KEY_COLUMNS, share)
+    return sketches.frequent_values(read_table(spark, data_dir, "ventas"), KEY_COLUMNS, share)
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's estimated distinct buyers per month, and over the twelve months up to it."""
-    sales = read_table(spark, data_dir, "ventas")
-    monthly = sales.groupBy("sucursal_id", F.trunc("fecha_venta", "month").alias("mes")).agg(
-        F.count("*").alias("registros"), statistics.distinct_sketch(F.col("cliente_id")).alias("buyers")
-    )
+    sales = read_table(spark, data_dir, "ventas").withColumn("mes", F.trunc("fecha_venta", "month"))
+    monthly = sketches.distinct_sketches(sales, ["cliente_id"], ["sucursal_id", "mes"])
     twelve_months = Window.partitionBy("sucursal_id").orderBy(F.year("mes") * 12 + F.month("mes")).rangeBetween(-11, 0)
     return monthly.select(
         "sucursal_id",
         "mes",
-        "registros",
-        F.hll_sketch_estimate("buyers").alias("clientes_mes"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(twelve_months)).alias("clientes_12_meses"),
+        F.col("filas").alias("registros"),
+        F.hll_sketch_estimate("sketch").alias("clientes_mes"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(twelve_months)).alias("clientes_12_meses"),
     )

@@ -8,7 +8,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -18,6 +17,7 @@ from quipuline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[tuple[str, str], str] = {}
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _short_lived: ContextVar[list[DataFrame]] = ContextVar("short-lived scratch tables")
 
@@ -34,19 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    """A new folder for this session's scratch data, removed when the application ends."""
-    path = f"{shared_folder(spark)}/quipuline-{uuid4().hex}"
-    system, location = files.locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in a folder that this application makes for itself and removes when it ends."""
+    parent = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, parent)
+    if application not in _own_folders:
+        path = _own_folders[application] = f"{parent}/quipuline-{uuid4().hex}"
+        system, location = files.locate(spark, path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return f"{_own_folders[application]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
