@@ -29,7 +29,10 @@ POSTED = "resultados_transferencias"
 POSTED_SERIALLY = "resultados_en_serie"
 RESUBMITTED = "resultados_reintentos"
 SETTLED = "resultados_liquidacion"
+PREPARED = "resultados_preparacion"
 RUN_AS_SAGAS = "resultados_sagas"
+# A note that is true from the first phase of a batch until the second has applied its debits.
+FUNDS_RESERVED = "funds reserved"
 
 # A snapshot carries, beside the declared columns, what the job that wrote it did to each account.
 SNAPSHOT_COLUMNS = [*columns_of(ACCOUNTS), "saldo_inicial", "debitado", "acreditado", "aplicadas"]
@@ -42,8 +45,10 @@ def current_tables(folder: OutputFolder, data_dir: str, *tables: str) -> list[Da
 
 def resume(folder: OutputFolder, requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The requests that the ledger has not decided yet, and the accounts to start from."""
-    for outcomes in filter(folder.has, (POSTED, POSTED_SERIALLY, RESUBMITTED, SETTLED, RUN_AS_SAGAS)):
+    for outcomes in filter(folder.has, (POSTED, POSTED_SERIALLY, RESUBMITTED, SETTLED, PREPARED, RUN_AS_SAGAS)):
         requests = undecided(requests, folder.read(outcomes))
+    if folder.notes.get(FUNDS_RESERVED) and not requests.isEmpty():
+        raise IntegrityError("A prepared batch has reserved funds; confirm or recover it before the next batch")
     return requests, folder.read_or(ACCOUNTS, accounts)
 
 

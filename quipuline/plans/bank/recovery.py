@@ -49,6 +49,7 @@ def _apply_committed_legs(out: Publication, accounts: DataFrame, as_of: date) ->
     deltas = legs.select("sucursal", F.col("cuenta_id").alias("id"), transactions.signed_amount().alias("delta"))
     ledger.write_accounts(out, ledger.record_changes(ledger.apply_legs(accounts, deltas), F.col("aplicadas"), as_of))
     out.replace("cuentas_en_sobregiro", out.read(ACCOUNTS).where(F.col("saldo") < 0))
+    out.notes[ledger.FUNDS_RESERVED] = False
 
 
 def _same_action(decided: DataFrame, action: str) -> DataFrame:

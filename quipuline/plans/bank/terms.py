@@ -9,7 +9,8 @@ LEG_PREPARED = "PREPARED"
 LEG_COMMITTED = "COMMITTED"
 LEG_ABORTED = "ABORTED"
 
-# Final states of a control row.
+# States of a control row. The last two are final.
+PREPARING = "PREPARANDO"
 CONFIRMED = "CONFIRMADA"
 ABORTED = "ABORTADA"
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import AMOUNT, total
@@ -16,8 +16,10 @@ from quipuline.streaming.keyed import KeyedTable
 from quipuline.streaming.runner import run_stream
 
 FUNDS = KeyedTable("fondos_restantes", ["numero_cuenta"])
-ACTIVITY = KeyedTable("actividad_por_tramo", ["cuenta_origen", "tramo"])
-BURSTS = KeyedTable("rafagas", ["cuenta_origen", "inicio"])
+SEEN_REQUESTS = "solicitudes_vistas"
+# Runs of any length, since a short one may still grow, and those long enough to be alerts.
+RUNS = KeyedTable("rachas", ["cuenta_origen", "inicio"])
+BURSTS = KeyedTable("rafagas", RUNS.key)
 
 
 def stream_post_transfers(
@@ -69,47 +71,63 @@ def stream_request_bursts(
 ) -> DataFrame:
     """Keep an alert for every run of ``at_least`` requests from one origin with no gap over ``gap_seconds``.
 
-    The stream sums requests into time slots as long as the gap, and no burst can end inside a slot.
-    An origin's rows are thus bounded by time, not by its traffic. The bursts of the origins in a batch
-    are rebuilt from their slots, since a late request can extend a burst or join two.
+    A batch's new requests are summed into time slots as long as the gap, inside which no run can end,
+    so a hot origin shrinks to one row per slot before anything is ordered. The slots are then merged with
+    the stored runs near them: a late request can extend a burst or join two.
     """
     gap = timedelta(seconds=gap_seconds)
-    slots = (
-        stream_table(spark, data_dir, "solicitudes", files_per_batch)
-        .where(F.col("cuenta_origen").isNotNull())
-        .dropDuplicates(["seq"])
-        .groupBy("cuenta_origen", floor_time(F.col("ts"), gap).alias("tramo"))
-        .agg(
-            F.min("ts").alias("inicio"),
-            F.max("ts").alias("fin"),
-            F.count("*").alias("num_solicitudes"),
-            F.sum(F.greatest("monto", F.lit(0))).alias("monto"),
-        )
-    )
+    is_burst = F.col("num_solicitudes") >= at_least
+
+    def update_alerts(out: Publication, requests: DataFrame) -> None:
+        if out.has(SEEN_REQUESTS):
+            requests = undecided(requests, out.read(SEEN_REQUESTS))
+        out.append(SEEN_REQUESTS, requests.distinct())
+        slots = _slots(out.written(SEEN_REQUESTS), gap)
+        nearby = _stored_runs_near(slots, out, gap) if out.has(RUNS.name) else slots.limit(0)
 
-    def update_alerts(out: Publication, changed_slots: DataFrame) -> None:
-        origins = ACTIVITY.upsert(out, changed_slots).select("cuenta_origen").distinct()
-        bursts = join_slots(ACTIVITY.read(out, only=origins), gap).where(F.col("num_solicitudes") >= at_least)
-        if out.has(BURSTS.name):
-            bursts, known = materialize(bursts, "bursts"), BURSTS.read(out, only=origins)
-            BURSTS.upsert(out, bursts.subtract(known), removed=known.join(bursts, BURSTS.key, "left_anti"))
-        else:
-            BURSTS.upsert(out, bursts)
+        runs = materialize(_merge_runs(slots.unionByName(nearby), gap), "runs")
+        absorbed = nearby.join(runs, RUNS.key, "left_anti")
+        RUNS.upsert(out, runs, removed=absorbed)
+        BURSTS.upsert(out, runs.where(is_burst), removed=absorbed.where(is_burst))
 
     folder = OutputFolder(spark, output_dir)
-    run_stream(slots, folder, BURSTS.name, update_alerts, every_seconds)
+    arriving = stream_table(spark, data_dir, "solicitudes", files_per_batch)
+    attributed = arriving.select("seq", "ts", "cuenta_origen", "monto").dropna(subset="cuenta_origen")
+    run_stream(attributed, folder, BURSTS.name, update_alerts, every_seconds)
     return BURSTS.read(folder)
 
 
-def join_slots(slots: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge each origin's consecutive slots into runs wherever the pause between them is at most ``gap``."""
-    in_time = Window.partitionBy("cuenta_origen").orderBy("inicio")
-    after_pause = F.col("inicio") > F.lag("fin").over(in_time) + F.lit(gap)
-    numbered = slots.withColumn("after_pause", after_pause).withColumn("run", F.count_if("after_pause").over(in_time))
-    runs = numbered.groupBy("cuenta_origen", "run").agg(
+def _combine(pieces: DataFrame, run: Column) -> DataFrame:
+    """One row for the pieces of each origin that share the value of ``run``."""
+    combined = pieces.withColumn("run", run).groupBy("cuenta_origen", "run")
+    return combined.agg(
         F.min("inicio").alias("inicio"),
         F.max("fin").alias("fin"),
         F.sum("num_solicitudes").alias("num_solicitudes"),
         total("monto").alias("monto"),
+    ).drop("run")
+
+
+def _slots(requests: DataFrame, gap: timedelta) -> DataFrame:
+    at = F.col("ts")
+    alone = {"inicio": at, "fin": at, "num_solicitudes": F.lit(1), "monto": F.greatest("monto", F.lit(0))}
+    return _combine(requests.withColumns(alone), floor_time(at, gap))
+
+
+def _stored_runs_near(slots: DataFrame, stored: Tables, gap: timedelta) -> DataFrame:
+    """The stored runs that lie within ``gap`` of the stretch of time that their origin's slots cover."""
+    reach = slots.groupBy("cuenta_origen").agg(
+        (F.min("inicio") - F.lit(gap)).alias("desde"), (F.max("fin") + F.lit(gap)).alias("hasta")
     )
-    return runs.drop("run")
+    reach = materialize(reach, "reach")
+    runs = RUNS.read(stored, only=reach.select("cuenta_origen"))
+    touching = (F.col("fin") >= F.col("desde")) & (F.col("inicio") <= F.col("hasta"))
+    return materialize(runs.join(reach, "cuenta_origen").where(touching).select(*runs.columns), "nearby-runs")
+
+
+def _merge_runs(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge each origin's stretches of time wherever they overlap or the pause between them is at most ``gap``."""
+    in_time = Window.partitionBy("cuenta_origen").orderBy("inicio")
+    last_heard = F.max("fin").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", F.col("inicio") > last_heard + F.lit(gap))
+    return _combine(marked, F.count_if("after_pause").over(in_time))

@@ -1,9 +1,10 @@
 import pytest
 
-from quipuline.plans.bank import recovery, settlement, transactions
+from quipuline.operators.checks import IntegrityError
+from quipuline.plans.bank import recovery, settlement, sql, transactions
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.schemas import columns_of
-from tests.support import TODAY, accounts, bag, stopped_at_publication, transfers, write_tables
+from tests.support import TODAY, accounts, bag, query, stopped_at_publication, transfers, write_tables
 
 
 def test_settlement_writes_control_rows_legs_and_accounts_once(spark, tmp_path, out):
@@ -33,17 +34,37 @@ def test_settlement_writes_control_rows_legs_and_accounts_once(spark, tmp_path,
     assert recovery.plan_recovery(log, control).isEmpty()
 
 
-def test_preparing_logs_each_yes_vote_once_under_its_own_id(spark, tmp_path, out):
-    opening, moves = accounts(L1=5000, C1=0), transfers(("L1", "C1", 500), ("L1", "C1", 50_000), ("L1", "C9", 5))
-    for name, batch in [("first", moves[:1]), ("second", moves), ("third", moves)]:
-        settlement.prepare_transfers(spark, write_tables(tmp_path / name, cuentas=opening, solicitudes=batch), out)
+def test_preparing_logs_each_yes_vote_once_and_holds_its_funds_until_confirmed(spark, tmp_path, out):
+    opening, moves = accounts(L1=5000, C1=0), transfers(("L1", "C1", 500), ("L1", "C1", 4501), ("L1", "C9", 5))
+    first = write_tables(tmp_path / "first", cuentas=opening, solicitudes=moves[:1])
+    second = write_tables(tmp_path / "second", cuentas=opening, solicitudes=moves)
+    settlement.prepare_transfers(spark, first, out)
+    with pytest.raises(IntegrityError, match="reserved funds"):
+        settlement.prepare_transfers(spark, second, out)
+    recovery.confirm_transactions(spark, first, out)
+    for _ in range(2):
+        settlement.prepare_transfers(spark, second, out)
 
     log = OutputFolder(spark, out).read("transacciones_log")
-    legs = [("DEBITO", 500), ("CREDITO", 500), ("CREDITO", 50_000), ("DEBITO", 5)]
-    assert bag(log.select("tipo_operacion", "monto", "estado")) == bag((*leg, "PREPARED") for leg in legs)
+    committed = [("DEBITO", 500, "COMMITTED"), ("CREDITO", 500, "COMMITTED")]
+    prepared = [("CREDITO", 4501, "PREPARED"), ("DEBITO", 5, "PREPARED")]
+    assert bag(log.select("tipo_operacion", "monto", "estado")) == bag(committed + prepared)
     assert log.select("id").distinct().count() == 4
 
 
+def test_preparing_confirming_and_aborting_give_what_settling_does(spark, odd_dir, out):
+    for phase in (settlement.prepare_transfers, recovery.confirm_transactions, recovery.abort_transactions):
+        phase(spark, odd_dir, out)
+    folder = OutputFolder(spark, out)
+    for table, expected in [
+        ("cuentas", sql.BALANCES_AFTER_SETTLEMENT),
+        ("transacciones_log", sql.SETTLEMENT_LOG),
+        ("control_2pc", sql.SETTLEMENT_CONTROL),
+    ]:
+        columns, rows = query(odd_dir, expected)
+        assert bag(folder.read(table).select(*columns)) == bag(rows)
+
+
 def stored_state(spark, out) -> list:
     folder = OutputFolder(spark, out)
     tables = [table for table in ("cuentas", "transacciones_log", "control_2pc") if folder.has(table)]
