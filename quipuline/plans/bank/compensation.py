@@ -1,40 +1,24 @@
-"""Cleaning up after stored sagas that failed or stopped midway."""
+"""Undoing what stored sagas left standing when they failed."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.functions.money import AMOUNT, is_positive, to_cents
-from quipuline.functions.text import first_match
+from quipuline.functions.money import is_positive, to_cents
 from quipuline.functions.times import instant
 from quipuline.operators.allocation import GRANTED, allocate_in_order
 from quipuline.operators.changes import update_where
 from quipuline.plans.bank import ledger, terms
 from quipuline.plans.bank.ledger import ACCOUNTS
 from quipuline.plans.bank.requests import in_named_branch, with_accounts
-from quipuline.plans.bank.sagas import ORDERS, STEPS, with_payload
-from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
+from quipuline.plans.bank.saga_tables import ORDERS, STEPS, executed, step_progress, with_payload
+from quipuline.plans.bank.terms import CREDIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder, Publication
 from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_tables
 
-ALL_STEPS = (RESERVE_STEP, CREDIT_STEP, DEBIT_STEP)
-
-
-def _executed(step: int) -> Column:
-    return F.coalesce(f"executed_{step}", F.lit(False))
-
-
-def _progress(steps: DataFrame) -> DataFrame:
-    """Per saga: whether any step ``failed``, and which are executed. Repeated step rows count once."""
-    executed = F.col("estado") == terms.STEP_EXECUTED
-    return steps.groupBy("orden_id").agg(
-        (F.count_if(F.col("estado") == terms.STEP_FAILED) > 0).alias("failed"),
-        *(F.bool_or(executed & (F.col("numero_paso") == step)).alias(f"executed_{step}") for step in ALL_STEPS),
-    )
-
 
 def plan_compensations(orders: DataFrame, steps: DataFrame, accounts: DataFrame) -> DataFrame:
     """For each failed saga with a reservation or credit still standing: what can be undone, and its new state.
@@ -42,8 +26,8 @@ def plan_compensations(orders: DataFrame, steps: DataFrame, accounts: DataFrame)
     Credits are taken back from a destination in ``orden_id`` order as far as its balance covers them.
     A saga with anything left standing remains ``COMPENSANDO``.
     """
-    reserved, credited = _executed(RESERVE_STEP), _executed(CREDIT_STEP)
-    broken = _progress(steps).where(F.col("failed") & (reserved | credited))
+    reserved, credited = executed(RESERVE_STEP), executed(CREDIT_STEP)
+    broken = step_progress(steps).where(F.col("failed") & (reserved | credited))
     sagas = materialize(with_payload(orders.select("orden_id", "datos").join(broken, "orden_id")), "failed-sagas")
 
     claim = F.when(credited & is_positive(F.col("monto")) & in_named_branch(), to_cents(F.col("monto")))
@@ -124,25 +108,3 @@ def compensate_sagas_balances(spark: SparkSession, data_dir: str, output_dir: st
         _write_compensated_accounts(out, accounts, plan, ledger.ACCOUNTS_AFTER_BATCH)
     stored = folder.read(ledger.ACCOUNTS_AFTER_BATCH)
     return stored.select("numero_cuenta", F.col("debitado").alias("revertido"), "saldo", "version")
-
-
-def plan_saga_restarts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store, for each unfinished saga, where it must resume and the money credited but not yet debited.
-
-    A saga with a failed step is compensated from its last executed one; any other goes on with its
-    first missing step. With nothing left to do, it is only closed.
-    """
-    orders, steps = read_tables(spark, data_dir, ORDERS, STEPS)
-    finished = F.col("estado").isin(terms.SAGA_COMPLETED, terms.SAGA_FAILED, terms.SAGA_COMPENSATED)
-    unfinished = with_payload(orders.where(F.col("estado").isNull() | ~finished))
-    progress = _progress(steps.where(F.col("numero_paso").isin(*ALL_STEPS)))
-
-    to_undo = first_match((_executed(step), step) for step in reversed(ALL_STEPS))
-    to_run = first_match((~_executed(step), step) for step in ALL_STEPS)
-    next_step = F.when(F.col("failed"), to_undo).otherwise(to_run)
-    action = F.when(next_step.isNull(), "CERRAR").when(F.col("failed"), "COMPENSAR").otherwise("EJECUTAR")
-    in_flight = F.when(_executed(CREDIT_STEP) & ~_executed(DEBIT_STEP), F.col("monto")).otherwise(0)
-    restarts = unfinished.join(progress, "orden_id", "left").select(
-        "orden_id", action.alias("accion"), next_step.alias("paso"), in_flight.cast(AMOUNT).alias("monto_en_vuelo")
-    )
-    return OutputFolder(spark, output_dir).save("sagas_por_reanudar", restarts)

@@ -13,7 +13,7 @@ from quipuline.functions.money import TOTAL
 from quipuline.functions.times import instant
 from quipuline.operators.changes import apply_deltas, update_where
 from quipuline.operators.checks import IntegrityError
-from quipuline.sources.outputs import OutputFolder, Publication, Tables
+from quipuline.sources.outputs import OutputFolder, Publication
 from quipuline.sources.schemas import columns_of
 from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_table
@@ -59,9 +59,9 @@ def undecided(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     return materialize(requests.join(recent, "seq", "left_anti"), "undecided")
 
 
-def with_new_ids(rows: DataFrame, stored: Tables, table: str) -> DataFrame:
-    """Give rows an ``id`` above all of a stored table's. The ids have gaps, which spares a shuffle."""
-    highest = stored.read(table).agg(F.max("id")).first()[0] if stored.has(table) else None
+def with_new_ids(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Give rows an ``id`` above all ``existing`` ones. The ids have gaps, which spares a shuffle."""
+    highest = None if existing is None else existing.agg(F.max("id")).first()[0]
     return rows.select((F.monotonically_increasing_id() + (highest or 0) + 1).alias("id"), "*")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuline.plans.bank.requests import not_cancelled, read_batch, request_id
-from quipuline.plans.bank.sagas import to_payload
+from quipuline.plans.bank.saga_tables import to_payload
 from quipuline.sources.tables import read_table
 
 

@@ -8,7 +8,7 @@ from quipuline.operators.relational import children_of_latest, join_null_safe, s
 from quipuline.operators.running import exact_percentiles
 from quipuline.plans.bank import terms
 from quipuline.plans.bank.requests import in_named_branch
-from quipuline.plans.bank.sagas import ORDERS, STEPS, with_payload
+from quipuline.plans.bank.saga_tables import ORDERS, STEPS, with_payload
 from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_tables
 

@@ -9,20 +9,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.functions import payloads
-from quipuline.functions.money import AMOUNT
 from quipuline.functions.text import first_match
 from quipuline.functions.times import instant
 from quipuline.operators.relational import children_of_latest
 from quipuline.plans.bank import ledger, terms
 from quipuline.plans.bank.requests import check_both_sides, completed_transfers, read_batch, request_id
+from quipuline.plans.bank.saga_tables import EVENTS, ORDERS, PAYLOAD, STEPS, to_payload
 from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
 
-ORDERS, STEPS, EVENTS = "saga_ordenes", "saga_pasos", "saga_eventos"
-PAYLOAD = {"cuenta_origen": "string", "cuenta_destino": "string", "monto": AMOUNT, "db_destino": "string"}
-
 # The texts recorded for each step: its name, its action on an amount and an account, and its event.
 STEP_NAMES = {1: "Bloquear Fondos Origen", 2: "Transferir a Destino", 3: "Confirmar Débito Origen"}
 STEP_ACTIONS = {1: "Bloqueados $%s en cuenta %s", 2: "Acreditados $%s en cuenta %s", 3: "Debitados $%s de cuenta %s"}
@@ -38,18 +34,6 @@ MESSAGES = {1: "Fallo en paso 1: ", 2: "Fallo en paso 2 (compensado): ", 3: "Tra
 STEP_DONE, STEP_FAILED, COMPENSATED = "PASO COMPLETADO", "PASO_FALLIDO", "COMPENSACION_EJECUTADA"
 
 
-def to_payload() -> Column:
-    """A request as the JSON object that its saga stores. Null fields are kept."""
-    return F.to_json(F.struct(*PAYLOAD), {"ignoreNullFields": "false"})
-
-
-def with_payload(sagas: DataFrame) -> DataFrame:
-    """Stored sagas with their payload's fields in place of ``datos``; null where missing or unreadable."""
-    parsed = sagas.withColumn("datos", payloads.parse_object(F.col("datos")))
-    fields = {name: payloads.field(F.col("datos"), name, kind) for name, kind in PAYLOAD.items()}
-    return parsed.withColumns(fields).drop("datos")
-
-
 def _by_last_step(values: dict[int, Column | str]) -> Column:
     return first_match((F.col("paso_actual") == step, value) for step, value in values.items())
 
@@ -98,16 +82,20 @@ def saga_orders(outcomes: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def step_action(number: int) -> Column:
+    """What an executed step did, in words."""
+    account = "cuenta_destino" if number == CREDIT_STEP else "cuenta_origen"
+    return F.format_string(STEP_ACTIONS[number], F.col("monto").cast("string"), account)
+
+
 def saga_steps(outcomes: DataFrame, as_of: date) -> DataFrame:
     """The three step rows of each saga. Steps before a failed one are compensated, later ones stay pending."""
 
     def step(number: int) -> Column:
-        account = "cuenta_destino" if number == CREDIT_STEP else "cuenta_origen"
-        before, between, _ = (F.lit(part) for part in STEP_ACTIONS[number].split("%s"))
         return F.struct(
             F.lit(number).alias("numero_paso"),
             F.lit(STEP_NAMES[number]).alias("nombre_paso"),
-            F.concat(before, F.col("monto").cast("string"), between, account).alias("accion"),
+            step_action(number).alias("accion"),
         )
 
     state = (
@@ -163,7 +151,7 @@ def run_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None,
         out.append(ledger.RUN_AS_SAGAS, saga_outcomes(requests, accounts))
         outcomes = out.written(ledger.RUN_AS_SAGAS)
         out.append(ORDERS, saga_orders(outcomes, as_of))
-        out.append_new(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of), out, STEPS), ["orden_id"])
+        out.append_new(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of), out.get(STEPS)), ["orden_id"])
         out.append_new(EVENTS, saga_events(outcomes, as_of), ["orden_id"])
         ledger.write_conserved_accounts(out, _accounts_after(accounts, outcomes.where("exito"), as_of))
     return folder
@@ -216,7 +204,7 @@ def run_sagas_steps(
     steps = saga_steps(saga_outcomes(*read_batch(spark, data_dir)), as_of)
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        out.append_new(STEPS, ledger.with_new_ids(steps, out, STEPS), ["orden_id"])
+        out.append_new(STEPS, ledger.with_new_ids(steps, out.get(STEPS)), ["orden_id"])
     texts = ["accion_ejecutada", "compensacion_ejecutada", "error_mensaje"]
     return folder.read(STEPS).select("seq", "numero_paso", "nombre_paso", "estado", *texts)
 

@@ -273,6 +273,18 @@ SELECT orden_id, CASE WHEN paso IS NULL THEN 'CERRAR' WHEN undo THEN 'COMPENSAR'
 FROM unfinished
 """
 
+FINISHED_SAGAS = f"""
+WITH RECURSIVE {_SAGAS},
+claims AS (
+    SELECT orden_id AS turn, cuenta_origen AS payer, monto, saldo AS budget, if(monto > 0, monto, NULL) AS claim
+    FROM sagas LEFT JOIN cuentas ON numero_cuenta = cuenta_origen
+    WHERE coalesce(estado, '') NOT IN ('COMPLETADA', 'FALLIDA', 'COMPENSADA') AND NOT list_has_any(failed, [1, 2, 3])
+      AND list_contains(executed, 2) AND NOT list_contains(executed, 3)
+),
+{_FUNDS}
+SELECT turn AS orden_id, payer AS cuenta_origen, monto, if(exito, 'COMPLETADA', 'COMPENSANDO') AS estado FROM funded
+"""
+
 SAGA_MONEY_FINDINGS = f"""
 WITH {_SAGAS}
 SELECT orden_id, 'DINERO_PERDIDO' AS hallazgo, cuenta_destino, monto

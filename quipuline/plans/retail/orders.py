@@ -53,6 +53,10 @@ class PricedOrders:
         return marked.withColumn("resultado", F.coalesce("resultado", "_short", F.lit(CONFIRMED))).drop("_short")
 
 
+# Gives the ids of the valid orders that must be refused for lack of stock.
+ShortageRule = Callable[[PricedOrders], DataFrame]
+
+
 def price_orders(orders: DataFrame, lines: DataFrame, products: DataFrame) -> PricedOrders:
     """Price the pending orders. A valid one has lines, each for some units of a priced, stocked product."""
     pending = orders.where(F.col("estado") == PENDING).drop("total", "estado")
@@ -103,38 +107,39 @@ def read_shop(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "pedidos", "detalle_pedidos", "productos")
 
 
-def place_batch(
-    orders: DataFrame,
-    lines: DataFrame,
-    products: DataFrame,
-    output_dir: str | None,
-    find_short: Callable[[PricedOrders], DataFrame] = short_by_running_demand,
-) -> OutputFolder:
-    """Publish the outcomes, the confirmed orders, their priced lines, the rejects and the new stock together.
+def record_placement(
+    out: Publication, orders: DataFrame, lines: DataFrame, products: DataFrame, find_short: ShortageRule
+) -> None:
+    """Write the outcomes, the confirmed orders, their priced lines, the rejects and the new stock.
 
-    A later batch on the same output folder continues from that stock and skips the orders already
-    decided, so a rerun takes no stock twice.
+    A batch continues from the output folder's stock and skips the orders decided there before, so a rerun
+    takes no stock twice. To resubmit a reject, enter it under a new id.
     """
-    folder = OutputFolder(orders.sparkSession, output_dir)
-    if folder.has(OUTCOMES):
-        orders = orders.join(folder.read(OUTCOMES), "pedido_id", "left_anti")
-    products = folder.read_or(STOCK, products)
+    if out.has(OUTCOMES):
+        orders = orders.join(out.read(OUTCOMES), "pedido_id", "left_anti")
+    products = out.read_or(STOCK, products)
     priced = price_orders(orders, lines, products)
 
+    out.append(OUTCOMES, priced.outcomes(find_short(priced)))
+    outcomes = out.written(OUTCOMES)
+    confirmed = outcomes.where(F.col("resultado") == CONFIRMED).withColumnRenamed("resultado", "estado")
+    refused = outcomes.where(F.col("resultado") != CONFIRMED).withColumnRenamed("resultado", REASON)
+    sold = priced.lines.join(confirmed, "pedido_id", "left_semi")
+    out.append("pedidos_confirmados", confirmed.select(*columns_of("pedidos")))
+    out.append(SOLD_LINES, sold.select(*columns_of("detalle_pedidos"), "subtotal"))
+    out.append("pedidos_rechazados", refused)
+    _write_stock(out, STOCK, products, priced.lines, outcomes)
+
+
+def _place(spark: SparkSession, data_dir: str, output_dir: str | None, find_short: ShortageRule) -> OutputFolder:
+    folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        out.append(OUTCOMES, priced.outcomes(find_short(priced)))
-        outcomes = out.written(OUTCOMES)
-        confirmed = outcomes.where(F.col("resultado") == CONFIRMED).withColumnRenamed("resultado", "estado")
-        refused = outcomes.where(F.col("resultado") != CONFIRMED).withColumnRenamed("resultado", REASON)
-        sold = priced.lines.join(confirmed, "pedido_id", "left_semi")
-        out.append("pedidos_confirmados", confirmed.select(*columns_of("pedidos")))
-        out.append(SOLD_LINES, sold.select(*columns_of("detalle_pedidos"), "subtotal"))
-        out.append("pedidos_rechazados", refused)
-        _write_stock(out, STOCK, products, priced.lines, outcomes)
+        record_placement(out, *read_shop(spark, data_dir), find_short)
     return folder
 
 
-def _outcomes(folder: OutputFolder) -> DataFrame:
+def stored_outcomes(folder: OutputFolder) -> DataFrame:
+    """Every decided order's lines, outcome and, if it was confirmed, total."""
     charged = F.when(F.col("resultado") == CONFIRMED, F.col("total")).alias("total")
     return folder.read(OUTCOMES).select("pedido_id", "lineas", "resultado", charged)
 
@@ -146,7 +151,7 @@ def place_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
     the stock. That never oversells, but may refuse an order that ``place_orders_serially`` accepts.
     Confirmed orders, their priced lines, the rejects and the new stock are published together.
     """
-    return _outcomes(place_batch(*read_shop(spark, data_dir), output_dir))
+    return stored_outcomes(_place(spark, data_dir, output_dir, short_by_running_demand))
 
 
 def place_orders_serially(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -154,13 +159,13 @@ def place_orders_serially(spark: SparkSession, data_dir: str, output_dir: str |
 
     A refused order holds no stock, so later ones may use those units. Writes what ``place_orders`` does.
     """
-    outcomes = _outcomes(place_batch(*read_shop(spark, data_dir), output_dir, short_one_by_one))
+    outcomes = stored_outcomes(_place(spark, data_dir, output_dir, short_one_by_one))
     return outcomes.where(F.col("resultado").isin(CONFIRMED, NO_STOCK)).drop("lineas")
 
 
 def place_orders_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the pending orders, and return the confirmed ones' lines with list price and subtotal."""
-    return place_batch(*read_shop(spark, data_dir), output_dir).read(SOLD_LINES)
+    return _place(spark, data_dir, output_dir, short_by_running_demand).read(SOLD_LINES)
 
 
 def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

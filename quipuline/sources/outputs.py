@@ -63,6 +63,9 @@ class Tables:
             raise KeyError(f"{self.path} has no table {name}")
         return self._load(self._entry(name))
 
+    def get(self, name: str) -> DataFrame | None:
+        return self.read(name) if self.has(name) else None
+
     def read_or(self, name: str, initial: DataFrame) -> DataFrame:
         """The state a job continues from: its stored table, or ``initial`` on the first run."""
         return self.read(name).select(*initial.columns) if self.has(name) else initial

@@ -60,7 +60,7 @@ def stream_match_legs(
     )
 
     def match(out: Publication, arrived: DataFrame) -> None:
-        earlier = out.read(SEEN_LEGS) if out.has(SEEN_LEGS) else None
+        earlier = out.get(SEEN_LEGS)
         out.append(SEEN_LEGS, arrived.sortWithinPartitions("dia"))
         new = out.written(SEEN_LEGS)
         old = new.limit(0) if earlier is None else materialize(_possible_partners(earlier, new, reach), "partners")

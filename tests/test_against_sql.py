@@ -10,6 +10,7 @@ from quipuline.plans.bank import (
     network,
     recovery,
     requests,
+    restarts,
     saga_reports,
     sagas,
     settlement,
@@ -90,7 +91,8 @@ JOBS_AND_SQL = [
     (sagas.run_sagas_balances, bank_sql.BALANCES_AFTER_SAGAS),
     (compensation.compensate_sagas, bank_sql.COMPENSATED_SAGAS),
     (compensation.compensate_sagas_balances, bank_sql.BALANCES_AFTER_COMPENSATION),
-    (compensation.plan_saga_restarts, bank_sql.SAGA_RESTARTS),
+    (restarts.plan_saga_restarts, bank_sql.SAGA_RESTARTS),
+    (restarts.finish_interrupted_sagas, bank_sql.FINISHED_SAGAS),
     (saga_reports.latest_saga_steps, bank_sql.LATEST_SAGA_STEPS),
     (saga_reports.audit_saga_money, bank_sql.SAGA_MONEY_FINDINGS),
     (saga_reports.saga_step_report, bank_sql.SAGA_STEP_REPORT),

@@ -1,7 +1,7 @@
 import json
 from decimal import Decimal
 
-from quipuline.plans.bank import compensation, messages, sagas, sql
+from quipuline.plans.bank import compensation, messages, restarts, sagas, sql
 from quipuline.sources.outputs import OutputFolder
 from tests import one_by_one
 from tests.support import (
@@ -140,3 +140,25 @@ def test_compensation_undoes_what_the_balance_allows_and_only_once(spark, tmp_pa
         ("EJECUTADO", None, None): 2,
         ("FALLIDO", None, None): 3,
     }
+
+
+def test_a_final_debit_that_fails_is_compensated_and_no_money_stays_in_flight(spark, tmp_path, out):
+    payload = json.dumps({"cuenta_origen": "L1", "cuenta_destino": "C1", "db_destino": "cusco", "monto": 60})
+    steps = [{"orden_id": saga, "numero_paso": n, "estado": "EJECUTADO"} for saga in ("S1", "S2") for n in (1, 2)]
+    data = write_tables(
+        tmp_path,
+        cuentas=accounts(L1=100, C1=120),
+        saga_ordenes=[{"orden_id": saga, "estado": "EN PROGRESO", "datos": payload} for saga in ("S1", "S2")],
+        saga_pasos=[{"id": n, **step} for n, step in enumerate(steps)],
+    )
+    restarts.finish_interrupted_sagas(spark, data, out)
+    assert restarts.finish_interrupted_sagas(spark, data, out).isEmpty()
+    compensation.compensate_sagas(spark, data, out)
+
+    folder = OutputFolder(spark, out)
+    assert bag(folder.read("cuentas").select("numero_cuenta", "saldo")) == bag([("L1", 40), ("C1", 60)])
+    assert bag(folder.read("saga_ordenes").select("orden_id", "estado", "paso_actual")) == bag(
+        [("S1", "COMPLETADA", 3), ("S2", "COMPENSADA", 3)]
+    )
+    second = folder.read("saga_pasos").where("orden_id = 'S2'").orderBy("id")
+    assert [step.estado for step in second.collect()] == ["COMPENSADO", "COMPENSADO", "FALLIDO"]

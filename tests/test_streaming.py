@@ -13,7 +13,8 @@ import pytest
 from quipuline.plans.sales.sql import PARTITIONED_SALES
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import seed_table
-from quipuline.streaming import keyed, sales, sql, transactions, transfers
+from quipuline.streaming import keyed, orders, sales, sql, transactions, transfers
+from tests import one_by_one
 from tests.support import assert_matches_sql, bag, load, sale, stopped_at_publication, to_arrow
 
 STREAMS = {
@@ -89,6 +90,19 @@ def test_every_streamed_sale_is_in_the_table_or_its_quarantine(spark, odd_dir, o
     assert_matches_sql(stored.union(set_aside), odd_dir, "SELECT id FROM ventas")
 
 
+def test_streamed_orders_are_placed_as_one_by_one_across_a_stop(spark, odd_dir, tmp_path, out):
+    headers = sorted(load(odd_dir, "pedidos"), key=lambda order: order["pedido_id"])
+    inbox = Inbox(tmp_path / "inbox", "pedidos", odd_dir)
+    inbox.deliver(headers[:30], headers[30:])
+    with stopped_at_publication(2):
+        orders.stream_place_orders(spark, inbox.path, out, files_per_batch=1)
+    placed = orders.stream_place_orders(spark, inbox.path, out, files_per_batch=1)
+
+    outcomes, stock = one_by_one.place_serially(odd_dir)
+    assert bag(placed.where("resultado IN ('CONFIRMADO', 'SIN_STOCK')").drop("lineas")) == bag(outcomes)
+    assert bag(OutputFolder(spark, out).read("productos").select("producto_id", "stock")) == bag(stock.items())
+
+
 def test_a_late_request_joins_two_bursts(spark, empty_dir, tmp_path, out):
     start = datetime(2025, 11, 1, 12)
     inbox = Inbox(tmp_path / "inbox", "solicitudes", empty_dir)
