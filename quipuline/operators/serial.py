@@ -8,19 +8,23 @@ short. Its outcome can depend on any earlier transaction, so no key splits the w
 3. Where that proves wrong, the balances concerned are replayed with what is now known.
 
 The earliest wrong assumption is always corrected and stays right, so this ends, and ends with
-exactly the serial outcome. A pass shuffles only the balances that it has to replay.
+exactly the serial outcome. A pass replays only the balances that it has to.
+
+News moves one task per pass, which is slow along a chain of dependent transactions. If passes drag on,
+each circle of balances that deal only with each other is brought together and settled at once.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quipuline.operators.components import connected_components
 from quipuline.operators.hot_groups import BLOCK, BLOCKS_PER_PARTITION, UNSPLIT, earlier_blocks, split_hot_groups
+from quipuline.operators.relational import join_summary
 from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import discard, materialize
 
@@ -28,8 +32,12 @@ from quipuline.sources.scratch import discard, materialize
 _UNIT = ["slot", BLOCK]
 # ``start`` is the unit's assumed first balance. ``shorts`` counts the short legs of the whole
 # transaction; ``short``, ``applied`` (both 0 or 1) and ``after`` come from the leg's last replay.
-_STATE = ["seq", *_UNIT, "opening", "start", "delta", "shorts", "short", "applied", "after"]
+_GIVEN = ["seq", *_UNIT, "opening", "start", "delta", "shorts", "short"]
+_STATE = [*_GIVEN, "applied", "after"]
+# A replay also reports the ``change`` in ``short``.
+_REPLAYED = [*_STATE, "change"]
 _OUTPUT_BATCH_ROWS = 10_000
+PASSES_BEFORE_GATHERING = 10
 
 
 def failing_transactions(legs: DataFrame, balances: DataFrame) -> DataFrame:
@@ -43,19 +51,19 @@ def failing_transactions(legs: DataFrame, balances: DataFrame) -> DataFrame:
     units = groups.whole if groups.blocks is None else groups.whole.unionByName(groups.blocks)
     untried = dict.fromkeys(["shorts", "short", "applied", "after"], F.lit(0).cast("bigint"))
     doubtful = units.withColumns({"start": F.col("opening"), **untried}).select(*_STATE)
-    state = trusted = doubtful.limit(0)
-    doubtful_legs = contended.count()
+    state = _replay(doubtful, trusted=doubtful.limit(0), together=_UNIT)
 
-    while doubtful_legs:
-        replayed = materialize(_replay(doubtful, doubtful_legs), "replayed")
-        previous, state = state, materialize(_share_findings(trusted, replayed), "legs")
-        discard(previous, replayed)
+    for passes in count(1):
+        previous = state
         stale = materialize(_stale_units(state, groups.blocks is not None), "stale")
-        trusted = state.join(stale, _UNIT, "left_anti")
-        doubtful = state.drop("start").join(stale, _UNIT)
-        doubtful_legs = doubtful.count()
-
-    return state.where(F.col("short") == 1).select("seq").distinct()
+        if stale.isEmpty():
+            return state.where(F.col("short") == 1).select("seq").distinct()
+        if passes == PASSES_BEFORE_GATHERING:
+            circles = _small_circles(state)
+            state = _replay(state.join(circles, "slot"), state.join(circles, "slot", "left_anti"), ["circle"])
+        else:
+            state = _replay(state.drop("start").join(stale, _UNIT), state.join(stale, _UNIT, "left_anti"), _UNIT)
+        discard(previous)
 
 
 def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
@@ -67,20 +75,37 @@ def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
     return legs.join(slots, "key").select("seq", "slot", "opening", "delta")
 
 
-def _replay(legs: DataFrame, count: int) -> DataFrame:
-    """Replay ``count`` legs in well-filled tasks: legs that meet in one need no assumption about each other."""
-    spark = legs.sparkSession
-    tasks = min(math.ceil(count / task_rows(spark)), BLOCKS_PER_PARTITION * shuffle_partitions(spark))
-    # Spark would drop a shuffle by the unit's own columns after a join on them, and might then split a unit.
-    in_order = legs.select(*_STATE[:-2]).repartition(tasks, F.xxhash64(*_UNIT)).sortWithinPartitions("seq")
-    return in_order.mapInArrow(_replay_batches, ", ".join(f"{name} bigint" for name in [*_STATE, "change"]))
+def _small_circles(legs: DataFrame) -> DataFrame:
+    """Each ``slot``'s ``circle``, the balances linked to it by shared transactions, where that fits a task."""
+    firsts = legs.groupBy("seq").agg(F.min("slot").alias("dst"))
+    links = join_summary(legs, firsts, ["seq"]).select(F.col("slot").alias("src"), "dst")
+    members = connected_components(links).select("node", "component").toDF("slot", "circle")
+    sizes = legs.groupBy("slot").count().join(members, "slot").groupBy("circle").agg(F.sum("count").alias("legs"))
+    small = sizes.where(F.col("legs") <= task_rows(legs.sparkSession)).drop("legs")
+    return materialize(join_summary(members, small, ["circle"]), "circles")
+
+
+def _replay(doubtful: DataFrame, trusted: DataFrame, together: list[str]) -> DataFrame:
+    """All legs after replaying the doubtful ones, of which those equal in ``together`` share a task.
+
+    Tasks are well filled, since legs that meet in one need no assumption about each other.
+    """
+    spark = doubtful.sparkSession
+    tasks = min(doubtful.count() // task_rows(spark) + 1, BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+    # Spark would drop a shuffle by the columns themselves after a join on them, and might then split a unit.
+    in_order = doubtful.repartition(tasks, F.xxhash64(*together)).sortWithinPartitions("seq")
+    schema = ", ".join(f"{name} bigint" for name in _REPLAYED)
+    replayed = materialize(in_order.select(*_GIVEN).mapInArrow(_replay_batches, schema), "replayed")
+    state = materialize(_share_findings(trusted, replayed), "legs")
+    discard(replayed)
+    return state
 
 
 def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     legs = (leg for batch in batches for leg in zip(*(column.to_numpy().tolist() for column in batch.columns)))
     replayed = _replay_legs(legs)
     while chunk := list(islice(replayed, _OUTPUT_BATCH_ROWS)):
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], [*_STATE, "change"])
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*chunk)], _REPLAYED)
 
 
 def _replay_legs(legs: Iterator[tuple]) -> Iterator[tuple]:

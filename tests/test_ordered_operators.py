@@ -1,17 +1,20 @@
 """The operators that depend on row order, against plain loops, with groups whole and split."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quipuline.operators import serial
 from quipuline.operators.allocation import allocate_in_order
 from quipuline.operators.hot_groups import BLOCK, split_hot_groups
 from quipuline.operators.resubmission import resubmit_until_stable
 from quipuline.operators.running import assign_ids, exact_percentiles, highest_before, rank_descending, running_totals
 from quipuline.operators.serial import failing_transactions
+from quipuline.settings import TASK_ROWS_SETTING
 from quipuline.sources.tables import seed_table
 from tests.support import bag, session_settings
 
@@ -122,6 +125,23 @@ def test_transactions_of_many_legs_fail_as_they_would_one_by_one(spark, any_task
     assert bag(found) == bag(failing)
 
 
+def test_broken_chains_that_span_many_tasks_do_not_cost_a_pass_per_link(spark, monkeypatch):
+    links = [1000 * chain + link for chain in range(10) for link in range(400)]
+    legs = [leg for n in links for leg in [(n, n, -10), (n, n + 1, 10)]]
+    openings = [(n, 10 if n == 0 else 0) for n in range(10_000)]
+    replay = Mock(wraps=serial._replay)
+    monkeypatch.setattr(serial, "_replay", replay)
+    monkeypatch.setattr(serial, "PASSES_BEFORE_GATHERING", 2)
+
+    with session_settings(spark, {TASK_ROWS_SETTING: "1000"}):
+        found = failing_transactions(
+            seed_table(spark, legs, "seq bigint, key int, delta bigint"),
+            seed_table(spark, openings, "key int, opening bigint"),
+        )
+    assert bag(found) == bag((n,) for n in links if n >= 1000)
+    assert replay.call_count == 3
+
+
 def test_money_travels_one_link_of_a_long_chain_per_attempt(spark):
     chain = [(-n, n, n + 1, 10, 0 if n else 10) for n in range(2000)]
     payments = seed_table(spark, chain, "seq bigint, payer int, payee int, amount bigint, balance bigint")
