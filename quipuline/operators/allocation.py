@@ -53,47 +53,52 @@ def _spent_before_blocks(blocks: DataFrame, key: str, order: str) -> DataFrame:
     Each pass settles a run of blocks. Claims above the budget left are refused wherever they stand,
     and once the budget has run out that is nearly all of them, so one or two passes are usual.
     """
-    affordable = F.col(_AMOUNT) <= F.col(_BUDGET)
     claims = blocks.select(key, BLOCK, order, _AMOUNT, _BUDGET)
     spending = [claims.select(key, BLOCK, F.lit(0).cast("bigint").alias("_spent"))]
-    unsettled = claims.where(affordable)
-    while not unsettled.isEmpty():
-        settled = materialize(_settle_next_blocks(unsettled, key, order), "settled-blocks")
-        spending.append(settled.drop(_BUDGET))
+    postponed = True
+    while postponed:
+        affordable = claims.where(F.col(_AMOUNT) <= F.col(_BUDGET))
+        plan = materialize(_plan_pass(affordable, key), "block-plan")
+        contested, postponed = plan.agg(F.count_if(~F.col("_fits")), F.count_if("_postponed")).first()
+        settled = plan.where(~F.col("_postponed"))
+        if contested:
+            taken = materialize(_fold_contested(affordable, settled, key, order), "contested-blocks")
+            settled = settled.unionByName(taken, allowMissingColumns=True)
+        spending.append(settled.select(key, BLOCK, "_spent"))
+
         progress = settled.groupBy(key).agg(
             F.max(BLOCK).alias("_settled"), (F.max(_BUDGET) - F.sum("_spent")).alias(_BUDGET)
         )
-        remaining = join_block_summary(claims.drop(_BUDGET), progress, [key])
-        unsettled = remaining.where((F.col(BLOCK) > F.col("_settled")) & affordable).drop("_settled")
+        resumed = join_block_summary(blocks.select(key, BLOCK, order, _AMOUNT), progress, [key])
+        claims = resumed.where(F.col(BLOCK) > F.col("_settled")).drop("_settled")
 
     spent = stack(spending).groupBy(key, BLOCK).agg(F.sum("_spent").alias("_spent"))
-    return spent.withColumn("_spent", F.coalesce(F.sum("_spent").over(earlier_blocks(key)), F.lit(0)))
+    return spent.withColumn("_spent", _sum_before(F.col("_spent"), key))
+
+
+def _sum_before(value: Column, key: str) -> Column:
+    return F.coalesce(F.sum(value).over(earlier_blocks(key)), F.lit(0))
 
 
-def _settle_next_blocks(claims: DataFrame, key: str, order: str) -> DataFrame:
-    """``_spent`` in the leading blocks whose whole demand fits, and in one task's worth after them."""
+def _plan_pass(claims: DataFrame, key: str) -> DataFrame:
+    """Sort blocks into three runs: those whose whole demand ``_fits``, one task's worth, and the ``_postponed``."""
     demand = claims.groupBy(key, BLOCK, _BUDGET).agg(
         F.sum(F.col(_AMOUNT).cast("decimal(20,0)")).alias("_demand"), F.count("*").alias("_claims")
     )
     fits = F.col("_fits")
-
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier_blocks(key)), F.lit(0))
-
-    plan = (
-        demand.withColumn("_fits", before(F.col("_demand")) + F.col("_demand") <= F.col(_BUDGET))
+    return (
+        demand.withColumn("_fits", _sum_before(F.col("_demand"), key) + F.col("_demand") <= F.col(_BUDGET))
         .withColumn("_spent", F.when(fits, F.col("_demand")).otherwise(0).cast("bigint"))
-        .withColumn("_left", F.col(_BUDGET) - before(F.col("_spent")))
-        .withColumn("_queued", before(F.when(~fits, F.col("_claims"))))
-        .where(F.col("_queued") < task_rows(claims.sparkSession))
+        .withColumn("_left", F.col(_BUDGET) - _sum_before(F.col("_spent"), key))
+        .withColumn("_postponed", _sum_before(F.when(~fits, F.col("_claims")), key) >= task_rows(claims.sparkSession))
     )
-    plan = materialize(plan, "block-plan")
 
-    contested = plan.where(~fits).select(key, BLOCK, F.col("_left").alias(_BUDGET))
+
+def _fold_contested(claims: DataFrame, plan: DataFrame, key: str, order: str) -> DataFrame:
+    """``_spent`` in the planned blocks whose demand does not fit, folded from what the fitting ones leave."""
+    contested = plan.where(~F.col("_fits")).select(key, BLOCK, F.col("_left").alias(_BUDGET))
     folded = _fold(join_block_summary(claims.drop(_BUDGET), contested, [key, BLOCK]), [key], order)
-    granted = folded.where(F.col(_AMOUNT) <= F.col(AVAILABLE))
-    taken = granted.groupBy(key, BLOCK).agg(F.sum(_AMOUNT).alias("_spent"))
-    return plan.select(key, BLOCK, _BUDGET, "_spent").unionByName(taken, allowMissingColumns=True)
+    return folded.where(F.col(_AMOUNT) <= F.col(AVAILABLE)).groupBy(key, BLOCK).agg(F.sum(_AMOUNT).alias("_spent"))
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

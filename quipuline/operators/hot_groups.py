@@ -51,12 +51,15 @@ def split_hot_groups(
     sizes = sample.groupBy(key_hash.alias("hash")).agg((F.count("*") / fraction).alias("size"))
 
     all_rows, largest = sizes.agg(F.sum("size"), F.max("size")).first()
-    block_rows = max(task_rows(spark), (all_rows or 0) / (BLOCKS_PER_PARTITION * shuffle_partitions(spark)))
-    if (largest or 0) <= block_rows:
+    fair_share = (all_rows or 0) / (BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+    limit = max(task_rows(spark), fair_share)
+    if (largest or 0) <= limit:
         return SplitGroups(rows.withColumn(BLOCK, F.lit(UNSPLIT)), None)
 
-    hashes, hot_rows = sizes.where(F.col("size") > block_rows).agg(F.collect_list("hash"), F.sum("size")).first()
+    hashes, hot_rows = sizes.where(F.col("size") > limit).agg(F.collect_list("hash"), F.sum("size")).first()
     is_hot = key_hash.isin(hashes)
+    # Blocks are a fraction of a task, because several may hash to the same one.
+    block_rows = max(task_rows(spark) / BLOCKS_PER_PARTITION, fair_share)
     ranged = rows.where(is_hot).repartitionByRange(math.ceil((hot_rows or largest) / block_rows), *keys, *order)
     # Range bounds are sampled anew by each query, so the blocks are written down to fix them.
     blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "hot-blocks")

@@ -13,7 +13,7 @@ TASK_ROWS_SETTING = "spark.quipuline.taskRows"
 
 def task_rows(spark: SparkSession) -> int:
     """The size up to which a group, or the rest of an iterative problem, may stay in one task."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, "100000"))
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
