@@ -9,6 +9,21 @@ from tests.odd_tables import make_odd_tables
 from tests.support import session_settings, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-tables", action="store_true", help="repeat odd-table tests on sample and empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    """The repeats nearly double the suite's time, so they run on request."""
+
+    def is_repeat(item) -> bool:
+        return hasattr(item, "callspec") and item.callspec.params.get("any_dir", "odd_dir") != "odd_dir"
+
+    if not config.getoption("--all-tables"):
+        config.hook.pytest_deselected(items=[item for item in items if is_repeat(item)])
+        items[:] = [item for item in items if not is_repeat(item)]
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
