@@ -22,16 +22,21 @@ from quipuline.session import build_session
 LOCATION_PARAMETERS = {"data_dir", "output_dir", "before"}
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters
+    located = "spark" in parameters and not LOCATION_PARAMETERS.isdisjoint(parameters)
+    return located and function.__annotations__.get("return") is DataFrame and not function.__name__.startswith("_")
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that the ``plans`` and ``streaming`` packages define, by name."""
     jobs = {}
     for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                parameters = inspect.signature(function).parameters
-                returns_table = function.__annotations__.get("return") is DataFrame
-                if returns_table and "spark" in parameters and LOCATION_PARAMETERS & parameters.keys():
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and _is_job(function):
                     jobs[name] = function
-    return {name: job for name, job in sorted(jobs.items()) if not name.startswith("_")}
+    return dict(sorted(jobs.items()))
 
 
 class _NamedValues(argparse.Action):

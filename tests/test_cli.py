@@ -13,6 +13,12 @@ def parse(line: str) -> dict:
     return vars(cli.build_parser().parse_args(line.split()))
 
 
+def test_jobs_are_commands_and_their_helpers_are_not():
+    commands = cli.find_jobs().keys()
+    assert {"settle_transfers", "stream_match_legs", "compare_snapshots"} <= commands
+    assert commands.isdisjoint({"read_table", "stream_table", "stored_copy", "_city_customers"})
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     assert parse("top_products_by_city_month --data-dir d --since 2025-02-03")["since"] == date(2025, 2, 3)
     assert parse("big_spenders --data-dir d --above 9.99")["above"] == Decimal("9.99")
