@@ -13,9 +13,11 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quipuline.settings import session_settings
 from quipuline.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[tuple[str, str], str] = {}
 _materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -47,10 +49,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table."""
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    Nothing reads the write's shuffle files again, so Spark frees them at once.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized[table] = path
     _short_lived.get([]).append(table)

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from quipuline.session import build_session
-from quipuline.settings import TASK_ROWS_SETTING
+from quipuline.settings import TASK_ROWS_SETTING, session_settings
 from tests.odd_tables import make_odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 def pytest_addoption(parser):

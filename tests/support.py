@@ -91,21 +91,6 @@ def data_files(folder: str, pattern: str = "") -> set[str]:
     return {str(path) for path in Path(folder).rglob("part-*.parquet") if re.search(pattern, str(path))}
 
 
-@contextmanager
-def session_settings(spark, settings: Mapping[str, str]):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at_publication(number: int = 1, after: bool = False):
     """Expects the job in the block to die just before, or just ``after``, its nth publication."""

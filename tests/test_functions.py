@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quipuline.functions import money, payloads, text, times
-from tests.support import session_settings
+from quipuline.settings import session_settings
 
 
 def evaluate(spark, *columns):

@@ -14,9 +14,9 @@ from quipuline.operators.hot_groups import BLOCK, split_hot_groups
 from quipuline.operators.resubmission import resubmit_until_stable
 from quipuline.operators.running import assign_ids, exact_percentiles, highest_before, rank_descending, running_totals
 from quipuline.operators.serial import failing_transactions
-from quipuline.settings import TASK_ROWS_SETTING
+from quipuline.settings import TASK_ROWS_SETTING, session_settings
 from quipuline.sources.tables import seed_table
-from tests.support import bag, session_settings
+from tests.support import bag
 
 
 def test_a_hot_group_is_cut_into_ordered_blocks_and_the_others_stay_whole(spark, tiny_tasks):

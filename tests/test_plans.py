@@ -11,7 +11,8 @@ from quipuline.plans.bank import log_reports, network, requests, transactions
 from quipuline.plans.quality import integrity
 from quipuline.plans.retail import customer_reports, product_reports
 from quipuline.plans.sales import estimates, lookups, reports
-from tests.support import executed_plan, session_settings
+from quipuline.settings import session_settings
+from tests.support import executed_plan
 
 
 @pytest.fixture(autouse=True)
