@@ -49,8 +49,8 @@ def load(data_dir: str, table: str) -> list[dict]:
 def query(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a data folder."""
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
