@@ -53,3 +53,11 @@ def check_width(rows: DataFrame, key: str, limits: Mapping[str, int]) -> DataFra
         return width > limit, finding
 
     return explode_cases(rows, [key], (case(name, limit) for name, limit in limits.items()))
+
+
+def verify_counts(source: DataFrame, stored: DataFrame, key: str) -> None:
+    """Raise unless both tables have as many rows for each value of ``key``."""
+    signed = source.select(key, F.lit(1).alias("sign")).union(stored.select(key, F.lit(-1)))
+    missing = signed.groupBy(key).agg(F.sum("sign").alias("missing"))
+    if wrong := missing.where(F.col("missing") != 0).first():
+        raise IntegrityError(f"{key} {wrong[key]} differs from its source by {wrong['missing']} rows")

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quipuline.sources.layout import Layout, month, years
 from quipuline.sources.outputs import OutputFolder
@@ -18,15 +18,27 @@ BY_PRODUCT = "ventas_por_producto"
 YEARLY = Layout("fecha_venta", years("ventas", 2020, 2024))
 YEARLY_AND_JANUARY = YEARLY.with_ranges([*YEARLY.ranges, month(RANGED, 2025, 1)])
 CUSTOMER_BUCKETS = Layout("fecha_venta", years("ventas", 2024, 2024), bucket_key="cliente_id", buckets=4)
+YEARLY_BUCKETS = CUSTOMER_BUCKETS.with_ranges(replace(year, name=f"{year.name}_base") for year in YEARLY.ranges)
 PRODUCT_LOOKUP = replace(YEARLY, cluster_by=("producto_id", "id"), bloom_filters=("cliente_id",))
 
 
+def open_table(output_dir: str | None, name: str, layout: Layout, first_rows: DataFrame) -> PartitionedTable:
+    """A partitioned sales table of the output folder, made of ``first_rows`` if it is not there yet.
+
+    Sales outside the layout wait in the quarantine. A stored table is given the partitions of ``layout`` that
+    it lacks, unless they have expired.
+    """
+    table = PartitionedTable(OutputFolder(first_rows.sparkSession, output_dir), name)
+    if table.exists:
+        table.change_partitions(add=table.missing(layout.ranges))
+    else:
+        with table.folder.publish() as out:
+            table.rebuild(out, first_rows, layout)
+    return table
+
+
 def stored_copy(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str = RANGED, layout: Layout = YEARLY
 ) -> PartitionedTable:
-    """A partitioned sales table of the output folder. If it is not there yet, it is copied from the flat one."""
-    table = PartitionedTable(OutputFolder(spark, output_dir), name)
-    if not table.exists:
-        with table.folder.publish() as out:
-            table.rebuild(out, read_table(spark, data_dir, "ventas").where(layout.fits()), layout)
-    return table
+    """``open_table`` for a table that starts as a copy of all flat sales."""
+    return open_table(output_dir, name, layout, read_table(spark, data_dir, "ventas"))

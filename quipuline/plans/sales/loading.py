@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.money import total
 from quipuline.functions.times import instant
-from quipuline.operators.checks import IntegrityError
+from quipuline.operators.checks import IntegrityError, verify_counts
 from quipuline.operators.running import assign_ids
-from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, YEARLY, YEARLY_AND_JANUARY
+from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, YEARLY, YEARLY_AND_JANUARY, open_table
 from quipuline.sources.layout import BUCKET, PARTITION, within, years
 from quipuline.sources.outputs import REASON, OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.schemas import columns_of
+from quipuline.sources.scratch import materialize, short_lived_scratch
 from quipuline.sources.tables import read_table, seed_table
 
 # The hybrid table's price column is narrower than the flat table's.
@@ -40,28 +41,32 @@ def migrate_sales_to_ranges(spark: SparkSession, data_dir: str, output_dir: str
     table = PartitionedTable(OutputFolder(spark, output_dir), RANGED)
     with table.folder.publish() as out:
         table.rebuild(out, renumbered.unionByName(sales.where(~fits)), YEARLY)
-        verify_partition_counts(YEARLY.route(sales.where(fits)), out.read(RANGED))
+        table.record(out, renumbered=True)
+        verify_counts(YEARLY.route(sales.where(fits)), out.read(RANGED), PARTITION)
     return with_partition_name(table.scan())
 
 
-def verify_partition_counts(source: DataFrame, stored: DataFrame) -> None:
-    signed = source.select(PARTITION, F.lit(1).alias("sign")).union(stored.select(PARTITION, F.lit(-1)))
-    missing = signed.groupBy(PARTITION).agg(F.sum("sign").alias("missing"))
-    if wrong := missing.where(F.col("missing") != 0).first():
-        raise IntegrityError(f"Partition {wrong[PARTITION]} differs from its source by {wrong['missing']} rows")
+def with_width_fault(sales: DataFrame) -> DataFrame:
+    """Sales with a ``motivo`` where their price does not fit the hybrid table."""
+    return sales.withColumn(REASON, F.when(_too_wide(), "DEMASIADO_ANCHO: precio_unitario"))
+
+
+def _too_wide() -> Column:
+    price = F.col("precio_unitario")
+    return (price >= HYBRID_PRICE_LIMIT) | (price <= -HYBRID_PRICE_LIMIT)
 
 
 def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, start: date, end: date) -> PartitionedTable:
     table = PartitionedTable(OutputFolder(spark, output_dir), HYBRID)
     layout = table.layout_or(CUSTOMER_BUCKETS.with_ranges([]))
-    layout = layout.with_ranges({*layout.ranges, *years("ventas", start.year, (end - timedelta(days=1)).year)})
+    wanted = years("ventas", start.year, (end - timedelta(days=1)).year)
+    layout = layout.with_ranges([*layout.ranges, *(r for r in wanted if not layout.overlapping(r.start, r.end))])
 
     in_range = within("fecha_venta", start, end)
     sales = read_table(spark, data_dir, "ventas").where(in_range)
-    price = F.col("precio_unitario")
-    too_wide = (price >= HYBRID_PRICE_LIMIT) | (price <= -HYBRID_PRICE_LIMIT)
-    narrowed = sales.where(~too_wide).withColumn("precio_unitario", price.cast(HYBRID_PRICE))
-    refused = sales.where(too_wide).withColumn(REASON, F.lit("DEMASIADO_ANCHO: precio_unitario"))
+    price_type = dict(table.scan().dtypes)["precio_unitario"] if table.exists else HYBRID_PRICE
+    narrowed = sales.where(~_too_wide()).withColumn("precio_unitario", F.col("precio_unitario").cast(price_type))
+    refused = with_width_fault(sales.where(_too_wide()))
     refused_earlier = table.folder.read_or(TOO_WIDE_SALES, refused.limit(0)).where(~in_range)
     with table.folder.publish() as out:
         table.replace_dates(out, narrowed, layout, start, end)
@@ -95,42 +100,41 @@ def bucket_report(table: PartitionedTable) -> DataFrame:
     return table.storage_report(seed_table(table.folder.spark, expected, f"{PARTITION} string, {BUCKET} int"))
 
 
-def _recorded_in(year: int | None) -> Column:
-    recorded = F.col("created_at")
-    if year is None:
-        return recorded.isNull()
-    start = instant(date(year, 1, 1))
-    return (recorded >= start) & (recorded < start + F.make_ym_interval(F.lit(1)))
+def not_yet_stored(table: PartitionedTable, sales: DataFrame) -> DataFrame:
+    """The sales whose id the table lacks. Only the ids of their own date range are read."""
+    if table.facts.get("renumbered"):
+        raise IntegrityError(f"{table.name} was migrated under new ids, so it cannot tell which sales it has")
+    first, last = sales.agg(F.min("fecha_venta"), F.max("fecha_venta")).first()
+    return sales if first is None else sales.join(table.all_rows(first, last + timedelta(days=1)), "id", "left_anti")
 
 
-def load_sales_batch(table: PartitionedTable, batch: str, sales: DataFrame) -> bool:
-    """Append a named batch unless the table has it. The rows and the record of the batch appear together."""
-    note = f"batches of {table.name}"
-    done = table.folder.notes.get(note, [])
-    if batch in done:
-        return False
-    with table.folder.publish() as out:
-        table.append(out, sales, table.layout_or(YEARLY_AND_JANUARY))
-        out.notes[note] = [*done, batch]
-    return True
-
+def load_in_batches(table: PartitionedTable, sales: DataFrame, batch: Column) -> None:
+    """Append the sales batch by batch, in the order of the names that ``batch`` gives them.
 
+    A batch is published with its number of rows and a checksum of its ids. It is skipped while those stay
+    the same; otherwise the sales that the table lacks are added.
+    """
+    named = sales.withColumn("lote", batch)
+    summaries = named.groupBy("lote").agg(F.count("*"), F.bit_xor(F.xxhash64("id"))).collect()
+    pending = {name: mark for name, *mark in sorted(summaries) if table.facts.get("batches", {}).get(name) != mark}
+    new = not_yet_stored(table, named.where(F.col("lote").isin(list(pending))))
+    staged = materialize(new, "batches", partition_by=["lote"])
+    for name, mark in pending.items():
+        with table.folder.publish() as out:
+            table.append(out, staged.where(F.col("lote") == name).drop("lote"), table.layout)
+            table.record(out, batches={**table.facts.get("batches", {}), name: mark})
+
+
+@short_lived_scratch()
 def load_sales_incrementally(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the sales in one batch per year of recording, and total what each batch put in each partition.
 
-    A late sale joins the partition of its own date. Sales without a recording time come last. After a
-    stop, a rerun resumes at the first batch that was not published.
+    A late sale joins the partition of its own date. Sales without a recording time come last. Every id is
+    stored once: after a stop, when the input has grown, and when another job has filled the table.
     """
     sales = read_table(spark, data_dir, "ventas")
-    table = PartitionedTable(OutputFolder(spark, output_dir), RANGED)
-    batch_years = sales.agg(F.collect_set(F.year("created_at"))).first()[0]
-    for year in [*sorted(batch_years), None]:
-        load_sales_batch(table, str(year or "undated"), sales.where(_recorded_in(year)))
-
-    set_aside = table.quarantined().drop(REASON).withColumn(PARTITION, F.lit("cuarentena"))
-    return (
-        table.scan()
-        .unionByName(set_aside)
-        .groupBy(F.year("created_at").alias("lote"), PARTITION)
-        .agg(F.count("*").alias("registros"), total("total").alias("total"))
-    )
+    table = open_table(output_dir, RANGED, YEARLY_AND_JANUARY, first_rows=sales.limit(0))
+    year = F.coalesce(F.lpad(F.year("created_at").cast("string"), 4, "0"), F.lit("undated"))
+    load_in_batches(table, sales, year)
+    batches = table.all_rows().groupBy(F.year("created_at").alias("lote"), PARTITION)
+    return batches.agg(F.count("*").alias("registros"), total("total").alias("total"))

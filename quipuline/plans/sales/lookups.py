@@ -5,23 +5,16 @@ Given an ``output_dir`` that already holds the table, they only read. Otherwise
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import total
 from quipuline.operators.relational import first_rows, newest_first, stack
 from quipuline.plans.sales.layouts import BY_PRODUCT, CUSTOMER_BUCKETS, FLAT, HYBRID, PRODUCT_LOOKUP, stored_copy
-from quipuline.sources.layout import within
 from quipuline.sources.schemas import columns_of
 from quipuline.sources.tables import read_table
 
 WALK_IN_CUSTOMER = 5000
-# The questions by which layouts are compared: the first day, the day after the last, and the customer.
-USUAL_QUESTIONS = {
-    "rango_de_fechas": (date(2023, 6, 1), date(2023, 9, 1), None),
-    "un_dia": (date(2023, 12, 25), date(2023, 12, 26), None),
-    "un_cliente": (date(2024, 1, 1), date(2025, 1, 1), WALK_IN_CUSTOMER),
-}
 
 
 def sales_between(
@@ -31,9 +24,13 @@ def sales_between(
     first_day: date = date(2023, 6, 1),
     last_day: date = date(2023, 8, 31),
 ) -> DataFrame:
-    """The sales of a date range, both ends included, read from the partitions that overlap it."""
-    table = stored_copy(spark, data_dir, output_dir)
-    return table.scan(first_day, last_day + timedelta(days=1)).select(*columns_of("ventas"))
+    """The sales of a date range, both ends included, read from the partitions that overlap it.
+
+    If some of its days have no partition, their sales are read from the quarantine.
+    """
+    table, days = stored_copy(spark, data_dir, output_dir), (first_day, last_day + timedelta(days=1))
+    sales = table.scan(*days) if table.layout.covers(*days) else table.all_rows(*days)
+    return sales.select(*columns_of("ventas"))
 
 
 def sales_period_summary(
@@ -88,33 +85,3 @@ def lookup_product_sales(
     """All sales of some products, from yearly partitions sorted by product so that most files are skipped."""
     table = stored_copy(spark, data_dir, output_dir, BY_PRODUCT, PRODUCT_LOOKUP)
     return table.scan().where(F.col("producto_id").isin(list(products))).select(*columns_of("ventas"))
-
-
-def compare_sales_layouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """What partitioning saves: for each usual question, the files, bytes and rows opened, flat and partitioned.
-
-    ``filas_utiles`` counts the rows that answer the question. The figures are stored as
-    ``metricas_rendimiento``.
-    """
-    ranged = stored_copy(spark, data_dir, output_dir)
-    hybrid = stored_copy(spark, data_dir, ranged.folder.path, HYBRID, CUSTOMER_BUCKETS)
-
-    def cost(question: str, table: str, opened: DataFrame, useful: Column) -> DataFrame:
-        files = opened.groupBy("_metadata.file_path", "_metadata.file_size")
-        return files.agg(F.count("*").alias("rows"), F.count_if(useful).alias("useful")).agg(
-            F.lit(question).alias("consulta"),
-            F.lit(table).alias("tabla"),
-            F.count("*").alias("archivos"),
-            F.sum("file_size").alias("bytes"),
-            F.sum("rows").alias("filas_abiertas"),
-            F.sum("useful").alias("filas_utiles"),
-        )
-
-    costs = []
-    for question, (start, end, customer) in USUAL_QUESTIONS.items():
-        table, useful = ranged, within("fecha_venta", start, end)
-        if customer is not None:
-            table, useful = hybrid, useful & (F.col("cliente_id") == customer)
-        costs.append(cost(question, FLAT, read_table(spark, data_dir, "ventas"), useful))
-        costs.append(cost(question, table.name, table.partitions_for(start, end, customer), useful))
-    return hybrid.folder.save("metricas_rendimiento", stack(costs).fillna(0))

@@ -93,3 +93,22 @@ SELECT id, listed::DECIMAL(34, 0) * 0.01 AS importe_lista, off::DECIMAL(34, 0) *
        floor(paid / nullif(price, 0))::BIGINT AS unidades_pagadas
 FROM cents
 """
+
+HYBRID_UPKEEP_REPORT = """
+WITH placed AS (
+    SELECT total, abs(precio_unitario) < 100000000 AS loadable, year(fecha_venta) AS y,
+           if(loadable AND y BETWEEN 2020 AND 2024, 'ventas_' || y || '_base', 'cuarentena') AS old,
+           CASE WHEN loadable AND fecha_venta BETWEEN '2025-01-01' AND '2025-11-30'
+                     THEN strftime(fecha_venta, 'ventas_hibrida_%Y_%m')
+                WHEN old = 'cuarentena' OR y >= 2023 THEN old END AS new
+    FROM ventas
+), partitions(particion, accion) AS (
+    SELECT 'ventas_' || y || '_base', if(y < 2023, 'ELIMINADA', 'CONSERVADA') FROM range(2020, 2025) years(y)
+    UNION SELECT 'cuarentena', 'CONSERVADA'
+    UNION SELECT new, 'CREADA' FROM placed WHERE new <> old
+)
+SELECT particion, accion, (SELECT count(*) FROM placed WHERE old = particion) AS registros_antes,
+       (SELECT count(*) FROM placed WHERE new = particion) AS registros_despues,
+       (SELECT coalesce(sum(total), 0) FROM placed WHERE new = particion) AS total
+FROM partitions
+"""

@@ -1,6 +1,5 @@
 """Keeping up the partitioned sales tables: new months, retention, and reports on what is stored."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +7,41 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.money import or_zero
 from quipuline.operators.relational import stack
-from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, YEARLY_AND_JANUARY, stored_copy
-from quipuline.plans.sales.loading import bucket_report
+from quipuline.plans.sales import layouts
+from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, open_table, stored_copy
+from quipuline.plans.sales.loading import bucket_report, with_width_fault
 from quipuline.settings import BUSINESS_DAY
-from quipuline.sources.layout import PARTITION, DateRange, month, years
-from quipuline.sources.outputs import OutputFolder
-from quipuline.sources.partitioned import PartitionedTable
+from quipuline.sources.compaction import compact, deal_by_group, rows_with_files
+from quipuline.sources.layout import PARTITION, DateRange, Layout, month, years
+from quipuline.sources.outputs import REASON, OutputFolder
+from quipuline.sources.partitioned import NO_PARTITION, QUARANTINE, PartitionedTable
+from quipuline.sources.schemas import columns_of
 from quipuline.sources.tables import read_table, seed_table
 
 
+def _stored_or_copied(sales: DataFrame, output_dir: str | None, name: str, layout: Layout) -> PartitionedTable:
+    """A stored table as it is, or else a copy of ``sales``. Only the table by date range is held to ``layout``."""
+    table = PartitionedTable(OutputFolder(sales.sparkSession, output_dir), name)
+    return table if table.exists and name != RANGED else open_table(table.folder.path, name, layout, sales)
+
+
+def _as_stored(sales: DataFrame, table: PartitionedTable) -> DataFrame:
+    """Sales in the table's own column types. A value that does not fit stops the job."""
+    types = dict(table.scan().dtypes)
+    return sales.select(*(F.col(name).cast(types[name]) for name in sales.columns))
+
+
+def _retention_start(keep_months: int, as_of: date) -> date:
+    """The first day of the year in which the retention period begins."""
+    if keep_months < 0:
+        raise ValueError("The months to keep cannot be negative")
+    return date((as_of.year * 12 + as_of.month - 1 - keep_months) // 12, 1, 1)
+
+
 def add_month(table: PartitionedTable, sales: DataFrame, year: int, number: int) -> DataFrame:
     """Add and load the partition ``<table>_<year>_<month>`` unless it overlaps one, and report in one row."""
     partition = month(table.name, year, number)
-    created = table.add_partition(partition, sales)
+    created = table.add_partition(partition, _as_stored(sales, table))
     loaded = table.scan(partition.start, partition.end).where(F.lit(created))
     return loaded.agg(F.count("*").alias("registros"), or_zero(F.sum("total")).alias("total")).select(
         F.lit(partition.name).alias(PARTITION),
@@ -38,27 +59,24 @@ def add_month_partition(
     data_dir: str,
     output_dir: str | None = None,
     months: tuple[str, ...] = ("2025-01", "2024-12"),
+    table: str = RANGED,
 ) -> DataFrame:
-    """Add months (``yyyy-MM``) beside the yearly partitions, refusing any that overlaps, and report on each.
+    """Add months (``yyyy-MM``) to a stored sales table, refusing any that overlaps, and report on each.
 
     Stored partitions are not rewritten. A month added earlier overlaps itself, so a rerun adds nothing.
     """
     first_days = [date.fromisoformat(f"{text}-01") for text in months]
-    table = stored_copy(spark, data_dir, output_dir)
     sales = read_table(spark, data_dir, "ventas")
-    return stack([add_month(table, sales, day.year, day.month) for day in first_days])
+    stored = _stored_or_copied(sales, output_dir, table, layouts.YEARLY)
+    return stack([add_month(stored, sales, day.year, day.month) for day in first_days])
 
 
-def apply_retention(table: PartitionedTable, keep_months: int, as_of: date) -> DataFrame:
-    """Drop the partitions that lie wholly before the year of the cutoff, and report on every partition."""
-    if keep_months < 0:
-        raise ValueError("The months to keep cannot be negative")
-    cutoff_year = (as_of.year * 12 + as_of.month - 1 - keep_months) // 12
+def apply_retention(table: PartitionedTable, start: date) -> DataFrame:
+    """Drop the partitions that lie wholly before ``start``, and report on every partition."""
     declared = table.layout.ranges
-    expired = [r for r in declared if r.end <= date(cutoff_year, 1, 1)]
-
+    expired = [r for r in declared if r.end <= start]
     before = table.row_counts().withColumnRenamed("registros", "registros_antes")
-    table.drop_partitions(expired)
+    table.change_partitions(expire=expired)
     after = table.row_counts().withColumnRenamed("registros", "registros_despues")
 
     rows = [(r.name, r.start, r.end, r in expired) for r in declared]
@@ -72,25 +90,77 @@ def expire_old_partitions(
     output_dir: str | None = None,
     keep_months: int = 24,
     as_of: date = BUSINESS_DAY,
+    table: str = RANGED,
 ) -> DataFrame:
-    """Apply the retention period to the partitioned sales, and report each partition's rows before and after.
+    """Apply the retention period to a stored sales table, and report each partition's rows before and after.
 
     The year in which the period begins is kept whole. No other partition is rewritten.
     """
-    return apply_retention(stored_copy(spark, data_dir, output_dir, layout=YEARLY_AND_JANUARY), keep_months, as_of)
+    start = _retention_start(keep_months, as_of)
+    stored = _stored_or_copied(read_table(spark, data_dir, "ventas"), output_dir, table, layouts.YEARLY_AND_JANUARY)
+    return apply_retention(stored, start)
+
+
+def maintain(table: PartitionedTable, start: date, as_of: date) -> DataFrame:
+    """Add the months from ``start`` to ``as_of`` that waiting sales need, drop earlier partitions, and report."""
+    first_days = F.trunc("fecha_venta", "month")
+    waiting = table.quarantined().where((F.col(REASON) == NO_PARTITION) & first_days.between(start, as_of))
+    needed = (month(table.name, day.year, day.month) for day in waiting.agg(F.collect_set(first_days)).first()[0])
+    created, expired = table.missing(needed), [r for r in table.layout.ranges if r.end <= start]
+    actions = dict.fromkeys([QUARANTINE, *(r.name for r in table.layout.ranges)], "CONSERVADA")
+    actions |= {r.name: "CREADA" for r in created} | {r.name: "ELIMINADA" for r in expired}
+
+    before = table.all_rows().groupBy(PARTITION).agg(F.count("*").alias("registros_antes"))
+    table.change_partitions(add=created, expire=expired)
+    measures = F.count("*").alias("registros_despues"), F.sum("total").alias("total")
+    after = table.all_rows().groupBy(PARTITION).agg(*measures)
+    report = seed_table(table.folder.spark, actions.items(), f"{PARTITION} string, accion string")
+    report = report.join(before, PARTITION, "left").join(after, PARTITION, "left")
+    return report.withColumn("total", or_zero("total")).fillna(0).orderBy(PARTITION)
+
+
+def maintain_hybrid_sales(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_months: int = 24,
+    as_of: date = BUSINESS_DAY,
+    table: str = HYBRID,
+) -> DataFrame:
+    """Run unattended upkeep on a stored sales table, and report each partition's rows before and after.
+
+    Quarantined sales get the monthly partitions that they need, from the start of the retention period to the
+    month of ``as_of``, and expired partitions are dropped. Both happen in one step, so a second run changes
+    nothing. A table that is not there yet starts as five years in customer buckets.
+    """
+    start = _retention_start(keep_months, as_of)
+    sales = with_width_fault(read_table(spark, data_dir, "ventas"))
+    return maintain(_stored_or_copied(sales, output_dir, table, layouts.YEARLY_BUCKETS), start, as_of)
 
 
 def compact_sales_partitions(
-    spark: SparkSession, output_dir: str, table: str = RANGED, file_megabytes: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = RANGED,
+    small_rows: int = 250_000,
+    most_rows: int = 5_000_000,
 ) -> DataFrame:
-    """Merge the small files that streams and late sales leave in a stored table, and report on its partitions."""
-    stored = PartitionedTable(OutputFolder(spark, output_dir), table)
-    stored.compact(file_megabytes * 2**20)
-    return _storage_report(stored, stored.layout.ranges)
+    """Merge the small files that loads and streams leave in a stored sales table, and return its sales.
 
-
-def _storage_report(table: PartitionedTable, expected: Sequence[DateRange]) -> DataFrame:
-    return table.storage_report(seed_table(table.folder.spark, [(r.name,) for r in expected], f"{PARTITION} string"))
+    Each sale comes with its partition, and the file that held it before and after. A table that is not there
+    yet is first loaded in batches by month of recording, each with files of its own.
+    """
+    stored = PartitionedTable(OutputFolder(spark, output_dir), table)
+    if not stored.exists:
+        recorded = F.trunc(F.col("created_at").cast("date"), "month")
+        batches = deal_by_group(read_table(spark, data_dir, "ventas"), recorded, "id", most_rows // 2)
+        with stored.folder.publish() as out:
+            stored.append(out, batches, layouts.YEARLY_AND_JANUARY, dealt=True)
+    before = rows_with_files(stored, "archivo_antes").select("id", "archivo_antes")
+    compact(stored, small_rows, most_rows)
+    after = rows_with_files(stored, "archivo").join(before, "id")
+    return after.select(*columns_of("ventas"), PARTITION, "archivo_antes", "archivo")
 
 
 def partition_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +172,8 @@ def sales_storage_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_year: int = 2019, last_year: int = 2025
 ) -> DataFrame:
     """Verify a load: existence, rows, files and size of each expected yearly partition, from what is stored."""
-    return _storage_report(stored_copy(spark, data_dir, output_dir), years("ventas", first_year, last_year))
+    expected = seed_table(spark, [(r.name,) for r in years("ventas", first_year, last_year)], f"{PARTITION} string")
+    return stored_copy(spark, data_dir, output_dir).storage_report(expected)
 
 
 def hybrid_bucket_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -81,6 +81,11 @@ class Layout:
     def overlapping(self, start: date | None, end: date | None) -> list[DateRange]:
         return [r for r in self.ranges if r.overlaps(start, end)]
 
+    def covers(self, start: date, end: date) -> bool:
+        """Whether every day of a half-open range has a partition."""
+        days = sum((min(r.end, end) - max(r.start, start)).days for r in self.overlapping(start, end))
+        return days >= (end - start).days
+
     def fits(self) -> Column:
         """Whether a row's date has a partition, as comparisons that Parquet can skip row groups by."""
         inside = (within(self.date_column, r.start, r.end) for r in self.ranges)

@@ -8,6 +8,7 @@ overwritten or deleted. An output folder takes one writer at a time.
 """
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -17,24 +18,30 @@ from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quipuline.sources import files
-from quipuline.sources.scratch import scratch_path
+from quipuline.sources.scratch import scratch_path, short_lived_scratch
 
 REASON = "motivo"
 CONCURRENT_WRITES = 4
+STORED_FILE = r".*/(write=.*)"
 
 
 def quarantine_of(table: str) -> str:
     return f"{table}_cuarentena"
 
 
+def stored_file() -> Column:
+    """The file that holds a row of a published table, relative to the table's folder."""
+    return F.regexp_extract("_metadata.file_path", STORED_FILE, 1)
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry: a table's schema as DDL, and its Parquet folders below ``base``."""
+    """A manifest entry: a table's schema as DDL, and its Parquet folders or files below ``base``."""
 
     base: str
     schema: str
@@ -104,8 +111,11 @@ class OutputFolder(Tables):
 
     @contextmanager
     def publish(self) -> Iterator["Publication"]:
-        """Collect writes and make them visible together when the block ends without an error."""
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        """Collect writes and make them visible together when the block ends without an error.
+
+        Scratch tables made within the block end with it.
+        """
+        with short_lived_scratch(), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
             publication = Publication(self, pool)
             yield publication
             tables = publication.finish()
@@ -196,6 +206,18 @@ class Publication(Tables):
         if self.has(name):
             self._tables[name] = self._tables[name].without([f"{column}={value}" for value in values])
 
+    def drop_files(self, name: str, paths: Collection[str]) -> None:
+        """Take files, named as by ``stored_file``, out of a table. The rest of their folders is then listed by file."""
+        table, touched = self._entry(name), {str(PurePosixPath(path).parent) for path in paths}
+        found = self._load(replace(table, folders=sorted(touched.intersection(table.folders)))).inputFiles()
+        others = sorted({re.search(STORED_FILE, path)[1] for path in found}.difference(paths))
+        whole = [entry for entry in table.folders if entry not in touched and entry not in paths]
+        self._tables[name] = replace(table, folders=whole + others)
+
+    def empty(self, name: str) -> None:
+        """Take all rows out of a table."""
+        self._tables[name] = replace(self._entry(name), folders=[])
+
     def written(self, name: str) -> DataFrame:
         """The rows of the last write to a table, read back rather than computed again."""
         self._entry(name)

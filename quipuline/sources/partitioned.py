@@ -1,6 +1,6 @@
 """A stored table split by a ``Layout``: loading it, reading few of its partitions, and keeping it up."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,8 @@ from quipuline.sources.layout import BUCKET, PARTITION, DateRange, Layout, withi
 from quipuline.sources.outputs import REASON, OutputFolder, Publication, quarantine_of
 
 NO_PARTITION = "SIN_PARTICION"
+# Stands in for the partition of a quarantined row.
+QUARANTINE = "cuarentena"
 
 
 @dataclass(frozen=True)
@@ -22,35 +24,46 @@ class PartitionedTable:
     folder: OutputFolder
     name: str
 
+    @property
+    def facts(self) -> dict:
+        """What is published about the table beside its rows."""
+        return self.folder.notes.get(self._note, {})
+
     @property
     def exists(self) -> bool:
-        return self._layout_note in self.folder.notes
+        return "layout" in self.facts
 
     @property
     def layout(self) -> Layout:
         if not self.exists:
             raise KeyError(f"{self.folder.path} has no partitioned table {self.name}")
-        return Layout.from_note(self.folder.notes[self._layout_note])
+        return Layout.from_note(self.facts["layout"])
 
     def layout_or(self, initial: Layout) -> Layout:
         return self.layout if self.exists else initial
 
     @property
-    def _layout_note(self) -> str:
-        return f"layout of {self.name}"
+    def _note(self) -> str:
+        return f"table {self.name}"
+
+    def record(self, out: Publication, **facts: object) -> None:
+        out.notes[self._note] = {**out.notes.get(self._note, {}), **facts}
 
-    def append(self, out: Publication, rows: DataFrame, layout: Layout) -> None:
-        """Add rows beside the stored ones. Those that fit no partition go to the quarantine."""
-        out.append(self.name, _arrange(rows, layout), **_write_options(layout))
-        out.notes[self._layout_note] = layout.to_note()
+    def append(self, out: Publication, rows: DataFrame, layout: Layout, dealt: bool = False) -> None:
+        """Add rows beside the stored ones. Those that fit no partition or bring a ``motivo`` go to the quarantine.
+
+        Rows that are ``dealt`` to tasks already are written as they lie, so no file mixes the rows of two tasks.
+        """
+        out.append(self.name, _arrange(rows, layout, dealt), **_write_options(layout))
+        self.record(out, layout=layout.to_note())
 
     def rebuild(self, out: Publication, rows: DataFrame, layout: Layout) -> None:
-        """Make ``rows`` the whole table, and its whole quarantine."""
+        """Make ``rows`` the whole table and its whole quarantine, and forget its past."""
         out.replace(self.name, _arrange(rows, layout), **_write_options(layout))
-        out.notes[self._layout_note] = layout.to_note()
+        out.notes[self._note] = {"layout": layout.to_note()}
 
     def replace_dates(self, out: Publication, rows: DataFrame, layout: Layout, start: date, end: date) -> None:
-        """Swap the stored rows of a half-open date range for those that ``rows`` has in it."""
+        """Swap the stored rows of a half-open date range, quarantined ones too, for those that ``rows`` has in it."""
         in_range = within(layout.date_column, start, end)
         touched = layout.overlapping(start, end)
         rows = rows.where(in_range)
@@ -58,6 +71,8 @@ class PartitionedTable:
         if self.exists and partly_covered:
             kept = self.folder.read(self.name).where(F.col(PARTITION).isin(partly_covered) & ~in_range)
             rows = rows.unionByName(kept.select(*rows.columns))
+        if self.exists and not self.layout.covers(start, end):
+            rows = rows.unionByName(self._take_quarantine(out).where(~in_range), allowMissingColumns=True)
         out.drop_partitions(self.name, PARTITION, [r.name for r in touched])
         self.append(out, rows, layout)
 
@@ -66,57 +81,56 @@ class PartitionedTable:
         layout = self.layout
         if layout.overlapping(partition.start, partition.end):
             return False
-        rows = source.where(within(layout.date_column, partition.start, partition.end))
+        extended = layout.with_ranges([*layout.ranges, partition])
         with self.folder.publish() as out:
-            self.append(out, rows, layout.with_ranges([*layout.ranges, partition]))
+            self.replace_dates(out, source, extended, partition.start, partition.end)
         return True
 
-    def drop_partitions(self, partitions: Sequence[DateRange]) -> None:
-        """Take whole partitions out of the table, without reading or rewriting any row."""
-        if not partitions:
-            return
-        remaining = self.layout.with_ranges(r for r in self.layout.ranges if r not in partitions)
-        with self.folder.publish() as out:
-            out.drop_partitions(self.name, PARTITION, [r.name for r in partitions])
-            out.notes[self._layout_note] = remaining.to_note()
+    def missing(self, wanted: Iterable[DateRange]) -> list[DateRange]:
+        """The wanted partitions that overlap no declared one and have not expired."""
+        layout, expired = self.layout, self.facts.get("expired_until", "")
+        return [r for r in wanted if r.end.isoformat() > expired and not layout.overlapping(r.start, r.end)]
 
-    def compact(self, file_bytes: int) -> None:
-        """Rewrite the partitions that have over twice as many files as their size calls for."""
-        layout = self.layout
-        needed = F.ceil(F.col("bytes") / file_bytes)
-        scattered = self._stored_files(layout.partition_columns).where(F.col("archivos") > 2 * needed)
-        names = scattered.agg(F.collect_set(PARTITION)).first()[0]
-        if not names:
+    def change_partitions(self, add: Sequence[DateRange] = (), expire: Sequence[DateRange] = ()) -> None:
+        """In one step, fill new partitions from the quarantine and take expired ones out. No other is rewritten."""
+        if not add and not expire:
             return
-        rows = self.scan().where(F.col(PARTITION).isin(names))
+        layout = self.layout.with_ranges([*(r for r in self.layout.ranges if r not in expire), *add])
+        expired = max([self.facts.get("expired_until", ""), *(r.end.isoformat() for r in expire)])
         with self.folder.publish() as out:
-            out.drop_partitions(self.name, PARTITION, names)
-            # A rebalance gathers a small partition in one task and splits a large one by size.
-            self.append(out, rows if layout.cluster_by else rows.hint("rebalance", *layout.partition_columns), layout)
+            out.drop_partitions(self.name, PARTITION, [r.name for r in expire])
+            if add:
+                self.append(out, self._take_quarantine(out), layout)
+            self.record(out, layout=layout.to_note(), expired_until=expired)
 
     def scan(self, start: date | None = None, end: date | None = None, key: object = None) -> DataFrame:
-        """The rows of a half-open date range, and of one bucket key if given."""
-        layout = self.layout
-        rows = self.partitions_for(start, end, key).where(within(layout.date_column, start, end))
-        return rows if key is None else rows.where(F.col(layout.bucket_key) == key)
-
-    def partitions_for(self, start: date | None, end: date | None, key: object = None) -> DataFrame:
-        """All rows of the partitions and buckets that ``scan`` opens.
+        """The partitions' rows of a half-open date range, and of one bucket key if given.
 
         Spark prunes by partition columns only, so the dates and the key are translated into those.
         """
         layout = self.layout
         names = [r.name for r in layout.overlapping(start, end)]
-        rows = self.folder.read(self.name).where(F.col(PARTITION).isin(names))
+        rows = self.folder.read(self.name).where(F.col(PARTITION).isin(names) & within(layout.date_column, start, end))
         if key is None:
             return rows
         if not layout.bucket_key:
             raise ValueError(f"{self.name} is not bucketed by a key")
-        return rows.where(F.col(BUCKET) == layout.bucket_of(F.lit(key).cast(rows.schema[layout.bucket_key].dataType)))
+        bucket = layout.bucket_of(F.lit(key).cast(rows.schema[layout.bucket_key].dataType))
+        return rows.where((F.col(BUCKET) == bucket) & (F.col(layout.bucket_key) == key))
+
+    def all_rows(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """Like ``scan``, with the quarantined rows of the range as well."""
+        waiting = self.folder.read(quarantine_of(self.name)).where(within(self.layout.date_column, start, end))
+        return self.scan(start, end).unionByName(waiting.drop(REASON).withColumn(PARTITION, F.lit(QUARANTINE)))
 
     def quarantined(self) -> DataFrame:
         return self.folder.read(quarantine_of(self.name)).drop(*self.layout.partition_columns)
 
+    def _take_quarantine(self, out: Publication) -> DataFrame:
+        """Empty the quarantine and return its rows, to be routed again."""
+        out.empty(quarantine_of(self.name))
+        return self.quarantined().withColumn(REASON, F.nullif(REASON, F.lit(NO_PARTITION)))
+
     def row_counts(self) -> DataFrame:
         """``registros`` per partition that holds rows."""
         return self.scan().groupBy(PARTITION).agg(F.count("*").alias("registros"))
@@ -141,14 +155,18 @@ class PartitionedTable:
         )
 
 
-def _arrange(rows: DataFrame, layout: Layout) -> DataFrame:
+def _arrange(rows: DataFrame, layout: Layout, dealt: bool = False) -> DataFrame:
     """Route rows for writing.
 
-    Unless the layout asks for an order there is no shuffle: every task writes its own share of each
-    partition, so a partition with most of the rows is still written by all tasks.
+    A rebalance gathers a small partition in one task and splits a large one by size, so the number of
+    files follows the data and not the number of input files.
     """
-    routed = layout.route(rows).withColumn(REASON, F.when(F.col(PARTITION).isNull(), NO_PARTITION))
-    return clustered(routed, [*layout.partition_columns, *layout.cluster_by]) if layout.cluster_by else routed
+    given = F.col(REASON) if REASON in rows.columns else F.lit(None)
+    routed = layout.route(rows).withColumn(REASON, F.coalesce(given, F.when(F.col(PARTITION).isNull(), NO_PARTITION)))
+    order = [*layout.partition_columns, *layout.cluster_by]
+    if dealt:
+        return routed.sortWithinPartitions(*order) if layout.cluster_by else routed
+    return clustered(routed, order) if layout.cluster_by else routed.hint("rebalance", *order)
 
 
 def _write_options(layout: Layout) -> dict:

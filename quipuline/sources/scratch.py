@@ -5,9 +5,10 @@ a true size by which to choose joins.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -32,8 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quipuline-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[application]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "table", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Nothing reads the write's shuffle files again, so Spark frees them at once.
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _materialized[table] = path
     _short_lived.get([]).append(table)
@@ -73,7 +73,10 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Discard, when the block ends, the tables materialized within it."""
+    """Discard, when the block ends, the tables materialized within it.
+
+    As a decorator it suits the jobs whose result reads only published tables.
+    """
     tables = []
     token = _short_lived.set(tables)
     try:

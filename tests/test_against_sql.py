@@ -63,6 +63,7 @@ JOBS_AND_SQL = [
     (sales_loading.load_sales_incrementally, sales_sql.BATCH_TOTALS),
     (upkeep.add_month_partition, sales_sql.ADDED_MONTHS),
     (upkeep.expire_old_partitions, sales_sql.RETENTION_REPORT),
+    (upkeep.maintain_hybrid_sales, sales_sql.HYBRID_UPKEEP_REPORT),
     (upkeep.partition_row_counts, sales_sql.PARTITION_ROW_COUNTS),
     (lookups.sales_between, sales_sql.SALES_BETWEEN),
     (lookups.sales_period_summary, sales_sql.SALES_PERIOD_SUMMARY),

@@ -1,13 +1,15 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from statistics import correlation, fmean
 
 import pytest
+from pyspark.sql import functions as F
 
-from quipuline.operators.checks import IntegrityError
+from quipuline.operators.checks import IntegrityError, verify_counts
 from quipuline.plans.sales import estimates, generate, layouts, loading, lookups, sql, upkeep
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
@@ -29,6 +31,14 @@ def stored(spark, out, name=layouts.RANGED) -> PartitionedTable:
     return PartitionedTable(OutputFolder(spark, out), name)
 
 
+def stored_ids(spark, out, name=layouts.RANGED) -> Counter:
+    return bag(stored(spark, out, name).all_rows().select("id"))
+
+
+def given_ids(data_dir: str) -> Counter:
+    return bag((row["id"],) for row in load(data_dir, "ventas"))
+
+
 def test_random_sales_are_uniform_and_independent(spark):
     rows = generate.make_sales(spark, 20_000, seed=42).collect()
     draws = {name: ([row[name] for row in rows], *ends) for name, ends in generate.WHOLE_NUMBERS.items()}
@@ -69,8 +79,8 @@ def test_migration_routes_boundary_days_and_quarantines_the_rest(spark, tmp_path
 
 def test_a_partition_that_lost_a_row_fails_verification(spark):
     source = seed_table(spark, [("a",), ("a",), ("b",)], "particion string")
-    with pytest.raises(IntegrityError, match="Partition a"):
-        loading.verify_partition_counts(source, source.distinct())
+    with pytest.raises(IntegrityError, match="particion a"):
+        verify_counts(source, source.distinct(), "particion")
 
 
 def test_backfill_keeps_rows_and_quarantines_prices_that_do_not_fit(spark, any_dir, out):
@@ -113,6 +123,59 @@ def test_an_incremental_load_resumes_at_the_batch_that_stopped(spark, odd_dir, o
     assert finished and data_files(out, "write=v[12]-") == finished
 
 
+def test_an_incremental_load_of_a_grown_input_stores_every_id_once(spark, tmp_path, out):
+    sales = [sale(n, "2024-03-03", created_at=datetime(2024, 3, 4)) for n in (1, 2)] + [sale(3, "2001-01-01")]
+    for day, so_far in enumerate([sales[:1], sales, sales]):
+        loading.load_sales_incrementally(spark, write_tables(tmp_path / f"day{day}", ventas=so_far), out)
+    assert stored_ids(spark, out) == bag([(1,), (2,), (3,)])
+
+
+def test_jobs_that_share_a_folder_neither_double_nor_hide_sales(spark, odd_dir, out):
+    lookups.sales_period_summary(spark, odd_dir, out)
+    assert_matches_sql(loading.load_sales_incrementally(spark, odd_dir, out), odd_dir, sql.BATCH_TOTALS)
+    assert_matches_sql(upkeep.expire_old_partitions(spark, odd_dir, out), odd_dir, sql.RETENTION_REPORT)
+    loading.migrate_sales_to_ranges(spark, odd_dir, out)
+    with pytest.raises(IntegrityError, match="new ids"):
+        loading.load_sales_incrementally(spark, odd_dir, out)
+
+
+def test_date_ranges_beyond_the_partitions_equal_the_flat_table(spark, small_dir, out):
+    for first, last in [(date(2000, 1, 1), date(2019, 12, 31)), (date(2024, 12, 1), date(2025, 1, 31))]:
+        expected = f"FROM ventas WHERE fecha_venta BETWEEN '{first}' AND '{last}'"
+        assert sql_rows(small_dir, expected)
+        assert_matches_sql(lookups.sales_between(spark, small_dir, out, first, last), small_dir, expected)
+
+
+def test_many_input_files_give_one_file_per_small_bucket(spark, small_dir, tmp_path, out):
+    spark.read.parquet(f"{small_dir}/ventas.parquet").repartition(40).write.parquet(f"{tmp_path}/ventas.parquet")
+    loading.backfill_hybrid_sales(spark, str(tmp_path), out)
+    assert len(data_files(out, "cubeta=")) == 4
+
+
+def test_upkeep_moves_waiting_sales_once_and_then_changes_nothing(spark, tmp_path, out):
+    days = ["2019-12-31", "2022-12-31", "2023-01-01", "2025-02-01", "2025-11-30", "2025-12-01"]
+    dear = sale(9, "2025-03-03", precio_unitario=Decimal(10**8))
+    data = write_tables(tmp_path, ventas=[*(sale(*item) for item in enumerate(days)), dear])
+    with stopped_at_publication(2):
+        upkeep.maintain_hybrid_sales(spark, data, out)
+    assert upkeep.maintain_hybrid_sales(spark, data, out).collect() == [
+        ("cuarentena", "CONSERVADA", 5, 3, 30),
+        ("ventas_2020_base", "ELIMINADA", 0, 0, 0),
+        ("ventas_2021_base", "ELIMINADA", 0, 0, 0),
+        ("ventas_2022_base", "ELIMINADA", 1, 0, 0),
+        ("ventas_2023_base", "CONSERVADA", 1, 1, 10),
+        ("ventas_2024_base", "CONSERVADA", 0, 0, 0),
+        ("ventas_hibrida_2025_02", "CREADA", 0, 1, 10),
+        ("ventas_hibrida_2025_11", "CREADA", 0, 1, 10),
+    ]
+    assert {row.accion for row in upkeep.maintain_hybrid_sales(spark, data, out).collect()} == {"CONSERVADA"}
+    assert OutputFolder(spark, out).version == 2
+
+    assert upkeep.add_month_partition(spark, data, out, ("2025-12",), layouts.HYBRID).first().registros == 1
+    upkeep.expire_old_partitions(spark, data, out, keep_months=1, table=layouts.HYBRID)
+    assert stored_ids(spark, out, layouts.HYBRID) == bag(zip([0, 3, 4, 5, 9]))
+
+
 def test_a_month_is_added_once_beside_the_years_even_if_empty(spark, odd_dir, out):
     layouts.stored_copy(spark, odd_dir, out)
     yearly = data_files(out)
@@ -121,7 +184,8 @@ def test_a_month_is_added_once_beside_the_years_even_if_empty(spark, odd_dir, ou
 
     assert [row.creada for row in first + again] == [True, True, False, False]
     assert len({row.registros_tabla for row in first + again}) == 1
-    assert data_files(out) - yearly == data_files(out, "ventas_particionada_2025_01")
+    assert data_files(out, "cuarentena=false") - yearly == data_files(out, "ventas_particionada_2025_01")
+    assert stored_ids(spark, out) == given_ids(odd_dir)
 
 
 def test_retention_rewrites_nothing_and_a_second_run_drops_nothing(spark, odd_dir, out):
@@ -146,17 +210,43 @@ def test_wrong_upkeep_requests_change_nothing(spark, odd_dir, out):
     assert OutputFolder(spark, out).version == version
 
 
-def test_compaction_merges_only_scattered_partitions_and_keeps_every_row(spark, odd_dir, out):
-    table = layouts.stored_copy(spark, odd_dir, out)
-    late = table.scan(date(2024, 1, 1)).drop("particion")
-    for batch in "ab":
-        loading.load_sales_batch(table, batch, late)
-    rows, older = bag(table.scan()), data_files(out, "ventas_202[0-3]")
-
-    report = upkeep.compact_sales_partitions(spark, out)
-    assert {row.archivos for row in report.collect() if row.existe} == {1}
-    assert bag(stored(spark, out).scan()) == rows
-    assert data_files(out, "ventas_202[0-3]") == older
+def test_compaction_leaves_one_file_per_partition_and_every_sale_in_its_place(spark, any_dir):
+    sales = upkeep.compact_sales_partitions(spark, any_dir)
+    assert_matches_sql(sales.drop("particion", "archivo_antes", "archivo"), any_dir, "FROM ventas")
+    rows, placed = sales.collect(), dict(sql_rows(any_dir, f"SELECT id, particion FROM ({sql.PARTITIONED_SALES})"))
+    assert all(row.particion == placed.get(row.id, "cuarentena") for row in rows)
+    assert len({row.archivo for row in rows}) == len({row.particion for row in rows})
+    batches = {(row.archivo_antes, row.created_at and f"{row.created_at:%Y-%m}") for row in rows}
+    assert len(batches) == len({row.archivo_antes for row in rows})
+
+
+def test_compaction_keeps_to_the_limits_and_rewrites_no_large_file(spark, tmp_path, out):
+    batches = [("2024-05-05", rows) for rows in (12, *[4] * 11)] + [("2023-05-05", 3)]
+    sales = [
+        sale(100 * number + row, day, created_at=datetime(2030 + number, 1, 1))
+        for number, (day, rows) in enumerate(batches)
+        for row in range(rows)
+    ]
+    data, limits = write_tables(tmp_path, ventas=sales), {"small_rows": 8, "most_rows": 24}
+    with stopped_at_publication(2):
+        upkeep.compact_sales_partitions(spark, data, out, **limits)
+    assert stored_ids(spark, out) == given_ids(data)
+
+    rows = upkeep.compact_sales_partitions(spark, data, out, **limits).collect()
+    files = Counter((row.archivo, row.archivo == row.archivo_antes) for row in rows)
+    assert sorted((size, kept) for (_, kept), size in files.items()) == [(3, 1), (12, 0), (12, 1), (16, 0), (16, 0)]
+    again = upkeep.compact_sales_partitions(spark, data, out, **limits).collect()
+    assert bag((row.id, row.archivo) for row in again) == bag((row.id, row.archivo) for row in rows)
+
+
+def test_compaction_keeps_customer_buckets_apart(spark, small_dir, out):
+    table = layouts.stored_copy(spark, small_dir, out, layouts.HYBRID, layouts.CUSTOMER_BUCKETS)
+    with table.folder.publish() as publication:
+        table.append(publication, table.scan().withColumn("id", -F.col("id")), table.layout)
+    before = bag(table.all_rows())
+    upkeep.compact_sales_partitions(spark, small_dir, out, layouts.HYBRID)
+    assert bag(stored(spark, out, layouts.HYBRID).all_rows()) == before
+    assert files_read(stored(spark, out, layouts.HYBRID).scan()) == 4
 
 
 def test_the_storage_report_tells_what_is_on_disk(spark, any_dir, out):
@@ -184,18 +274,7 @@ def test_a_date_range_opens_only_its_partition(spark, small_dir, out):
 def test_a_customer_lookup_opens_only_one_bucket(spark, small_dir, out):
     table = layouts.stored_copy(spark, small_dir, out, layouts.HYBRID, layouts.CUSTOMER_BUCKETS)
     sales = table.scan(key=5000)
-    assert files_read(sales) == len(data_files(out, f"cubeta={sales.first().cubeta}")) < len(data_files(out))
-
-
-def test_partitioned_layouts_open_fewer_rows_for_the_same_answers(spark, any_dir):
-    costs = lookups.compare_sales_layouts(spark, any_dir).collect()
-    flat = {row.consulta: row for row in costs if row.tabla == layouts.FLAT}
-    years = Counter(row["fecha_venta"].year for row in load(any_dir, "ventas"))
-    assert len(costs) == 6 and {row.filas_abiertas for row in flat.values()} == {years.total()}
-    for row in costs:
-        assert row.filas_utiles == flat[row.consulta].filas_utiles
-        assert row.tabla != layouts.RANGED or row.filas_abiertas == years[2023]
-        assert row.tabla != layouts.HYBRID or row.filas_abiertas <= 0.7 * years[2024]
+    assert files_read(sales) == len(data_files(out, f"2024/cubeta={sales.first().cubeta}")) < len(data_files(out))
 
 
 def close_enough(estimate: int, exact: int) -> bool:
