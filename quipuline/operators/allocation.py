@@ -1,8 +1,9 @@
 """First come, first served spending of a budget.
 
 A claim is granted if what is left of the budget covers it, and a refused claim consumes nothing:
-80, 50 and 20 against 100 are granted, refused and granted. No running sum gives that, so claims are
-sorted by Spark and streamed through a small Arrow fold that holds one number at a time.
+80, 50 and 20 against 100 are granted, refused and granted. A running sum gives that up to a key's first
+refusal. Only the claims from there on are streamed through a small Arrow fold, which sees two numbers
+per claim and holds one at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,7 +11,6 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from quipuline.operators.hot_groups import BLOCK, earlier_blocks, join_block_summary, split_hot_groups
 from quipuline.operators.relational import stack
@@ -21,7 +21,6 @@ AVAILABLE = "available"
 GRANTED = "granted"
 _AMOUNT = "_amount"
 _BUDGET = "_budget"
-_FIRST = "_first"
 
 
 def allocate_in_order(
@@ -42,9 +41,8 @@ def allocate_in_order(
         opened = blocks.withColumn(_BUDGET, F.col(_BUDGET) - F.col("_spent")).drop("_spent")
         folded = folded.unionByName(_fold(opened, [key, BLOCK], order))
 
-    known = F.when(F.col(_BUDGET).isNotNull(), F.col(AVAILABLE))
-    granted = F.coalesce(F.col(_AMOUNT) <= known, F.lit(False))
-    return folded.select(*claims.columns, known.alias(AVAILABLE), granted.alias(GRANTED))
+    granted = F.coalesce(F.col(_AMOUNT) <= F.col(AVAILABLE), F.lit(False))
+    return folded.select(*claims.columns, AVAILABLE, granted.alias(GRANTED))
 
 
 def _spent_before_blocks(blocks: DataFrame, key: str, order: str) -> DataFrame:
@@ -102,24 +100,29 @@ def _fold_contested(claims: DataFrame, plan: DataFrame, key: str, order: str) ->
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    # The window is what holds a group together. Spark drops a ``repartition`` that repeats an earlier
-    # join's, and may then split that join's hot partition; a window reuses the shuffle but forbids that.
-    first = F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
-    in_order = rows.withColumn(_FIRST, first).sortWithinPartitions(*keys, order)
-    schema = StructType([*rows.schema.fields, StructField(AVAILABLE, LongType())])
-    return in_order.mapInArrow(_track_budget, schema)
-
-
-def _track_budget(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``available``. Both branches read one shuffle, whose window holds each group together and in order."""
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    amount, budget = F.coalesce(_AMOUNT, F.lit(0)), F.col(_BUDGET)
+    # A demand too large for 64 bits turns null, and so does not fit.
+    earlier = F.try_sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    summed = rows.withColumns({"_demand": earlier, "_first": F.row_number().over(in_order) == 1})
+    left = F.when(F.col("_first"), budget).when(F.col("_demand") <= budget, budget - F.col("_demand"))
+    summed = summed.withColumn(AVAILABLE, left).drop("_demand", "_first")
+
+    settled = budget.isNull() | F.coalesce(amount <= F.col(AVAILABLE), F.lit(False))
+    track = F.arrow_udf(_track_budget, "bigint").asNondeterministic()
+    contended = summed.where(~settled).withColumn(AVAILABLE, track(AVAILABLE, amount))
+    return summed.where(settled).unionByName(contended)
+
+
+def _track_budget(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """What is left before each claim. It is given for a group's first claim, and null for the others."""
     left = 0
-    for batch in batches:
-        firsts = batch[_FIRST].to_numpy(zero_copy_only=False).tolist()
-        budgets, amounts = (batch[name].fill_null(0).to_numpy().tolist() for name in (_BUDGET, _AMOUNT))
-        available = []
-        for first, budget, amount in zip(firsts, budgets, amounts):
-            if first:
-                left = budget
-            available.append(left)
+    for given, amounts in batches:
+        firsts = given.is_valid().to_numpy(zero_copy_only=False).tolist()
+        available = given.fill_null(0).to_numpy().tolist()
+        for row, (first, amount) in enumerate(zip(firsts, amounts.to_numpy().tolist())):
+            left = available[row] = available[row] if first else left
             if amount <= left:
                 left -= amount
-        yield batch.drop_columns(_FIRST).append_column(AVAILABLE, pa.array(available, pa.int64()))
+        yield pa.array(available, pa.int64())

@@ -95,5 +95,5 @@ def test_allocation_reuses_the_joins_shuffle_and_keeps_a_skewed_key_together(spa
     budgets = spark.range(1000).select(F.col("id").cast("string").alias("key"), F.lit(3).alias("budget"))
     claims = skewed.toDF("key", "turn").join(budgets, "key")
     granted = allocate_in_order(claims, "key", "turn", F.lit(1), F.col("budget")).where("granted")
-    assert executed_plan(granted).count("Exchange hashpartitioning") == 2
+    assert executed_plan(granted).count("+- Exchange hashpartitioning") == 2
     assert granted.count() == 3000
