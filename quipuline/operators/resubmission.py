@@ -1,13 +1,20 @@
-"""Resubmitting refused payments batch after batch, until the money received lets no more through."""
+"""Resubmitting refused payments batch after batch, until the money received lets no more through.
 
+Attempts run over all waiting payments in parallel. Payers who wait for each other's money form *circles*,
+which cannot affect each other. A circle that fits a task is played out there, so that a long chain does not
+cost a Spark job per link; larger ones go on attempt by attempt until they end or fall apart.
+"""
+
+import math
 from collections import Counter, defaultdict
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipuline.operators.allocation import GRANTED, allocate_in_order
+from quipuline.operators.components import connected_components
 from quipuline.operators.relational import join_summary, stack
 from quipuline.settings import task_rows
 from quipuline.sources.scratch import discard, materialize
@@ -20,7 +27,7 @@ def resubmit_until_stable(payments: DataFrame) -> DataFrame:
     ``balance``. In an attempt each payer spends its balance in ``seq`` order; what it receives can be
     spent in the next. ``payments`` is read more than once; store it first if it is costly.
     """
-    waiting, completed = payments, []
+    waiting, completed, at_last_split = payments, [], math.inf
     for attempt in count(1):
         affordable = waiting.where(F.col("amount") <= F.col("balance"))
         decided = allocate_in_order(affordable, "payer", "seq", F.col("amount"), F.col("balance"))
@@ -32,9 +39,16 @@ def resubmit_until_stable(payments: DataFrame) -> DataFrame:
         previous, waiting = waiting, materialize(_still_possible(waiting, paid), "waiting")
         if previous is not payments:
             discard(previous)
-        if waiting.count() <= task_rows(payments.sparkSession):
-            rest = waiting.groupBy().applyInPandas(_finish, "seq bigint, attempt int")
-            return stack([*completed, rest.withColumn("attempt", F.col("attempt") + attempt)])
+        # Finding the circles costs several attempts, so it waits until half of the payments have gone.
+        if (left := waiting.count()) <= at_last_split / 2:
+            circles, at_last_split = _with_circles(waiting), left
+            small = F.col("payments") <= task_rows(payments.sparkSession)
+            played = circles.where(small).groupBy("circle").applyInArrow(_play_out, "seq bigint, attempt int")
+            completed.append(materialize(played.withColumn("attempt", F.col("attempt") + attempt), "played"))
+            previous, waiting = waiting, materialize(circles.where(~small).select(*waiting.columns), "waiting")
+            discard(previous)
+            if waiting.isEmpty():
+                return stack(completed)
 
 
 def _still_possible(waiting: DataFrame, paid: DataFrame) -> DataFrame:
@@ -58,21 +72,32 @@ def _still_possible(waiting: DataFrame, paid: DataFrame) -> DataFrame:
     )
 
 
-def _finish(payments: pd.DataFrame) -> pd.DataFrame:
-    """Play out a remainder that fits a task, so that a long chain does not cost a Spark job per link."""
-    balances = dict(zip(payments["payer"], payments["balance"]))
-    queues = defaultdict(dict)
-    for payment in payments.sort_values("seq").itertuples():
-        queues[payment.payer][payment.seq] = payment
-    attempt, completed, received = 1, [], dict.fromkeys(balances, 0)
+def _with_circles(waiting: DataFrame) -> DataFrame:
+    """Add each payer's ``circle``, and the number of ``payments`` that wait in it."""
+    awaited = waiting.join(waiting.select(F.col("payer").alias("payee")).distinct(), "payee", "left_semi")
+    members = connected_components(awaited.select("payer", "payee").toDF("src", "dst"))
+    placed = waiting.join(members.select("node", "component").toDF("payer", "circle"), "payer", "left")
+    placed = placed.withColumn("circle", F.coalesce("circle", "payer"))
+    return join_summary(placed, placed.groupBy("circle").agg(F.count("*").alias("payments")), ["circle"])
+
+
+def _play_out(circle: pa.Table) -> pa.Table:
+    """All further attempts of one circle, numbered from 1. Only a payer who has received money tries again."""
+    balances, queues = {}, defaultdict(dict)
+    for payment in circle.sort_by("seq").to_pylist():
+        balances[payment["payer"]] = payment["balance"]
+        queues[payment["payer"]][payment["seq"]] = payment["payee"], payment["amount"]
+    attempt, completed, received = 1, {}, dict.fromkeys(balances, 0)
     while received:
         funded, received = received, Counter()
         for payer in funded.keys() & balances.keys():
             balances[payer] += funded[payer]
-            for payment in list(queues[payer].values()):
-                if payment.amount <= balances[payer]:
-                    balances[payer] -= payment.amount
-                    received[payment.payee] += payment.amount
-                    completed.append((queues[payer].pop(payment.seq).seq, attempt))
+            for seq, (payee, amount) in list(queues[payer].items()):
+                if amount <= balances[payer]:
+                    balances[payer] -= amount
+                    received[payee] += amount
+                    completed[seq] = attempt
+                    del queues[payer][seq]
         attempt += 1
-    return pd.DataFrame(completed, columns=["seq", "attempt"])
+    columns = pa.array(completed.keys(), pa.int64()), pa.array(completed.values(), pa.int32())
+    return pa.table(list(columns), ["seq", "attempt"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quipuline.operators.hot_groups import BLOCK, earlier_blocks, join_block_summary, split_hot_groups
 from quipuline.operators.relational import join_null_safe
 from quipuline.sources.scratch import materialize
+from quipuline.sources.tables import seed_table
 
 ID_RANGE_BITS = 18
 
@@ -107,3 +108,17 @@ def assign_ids(rows: DataFrame, order_by: str, name: str, after: int = 0) -> Dat
     starts = counted.select("_range", (F.col("_reached") - F.col("_size") + after).alias("_start"))
     position = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
     return ranged.join(starts, "_range").withColumn(name, F.col("_start") + position).drop("_range", "_start")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
+    """Number rows without gaps from ``after + 1`` in any total ``order``, with one range shuffle."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range bounds are sampled anew by each query, so the rows are written down with their places.
+    places = {BLOCK: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(places), "numbered")
+    shifts = []
+    for block, size, first in sorted(placed.groupBy(BLOCK).agg(F.count("*"), F.min(name)).collect()):
+        shifts.append((block, after + 1 - first))
+        after += size
+    shifted = join_block_summary(placed, seed_table(rows.sparkSession, shifts, f"{BLOCK} int, _shift bigint"), [BLOCK])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(BLOCK, "_shift")

@@ -1,21 +1,19 @@
 """The outcome of running transactions one at a time, computed in parallel.
 
 A transaction has legs that take from or add to balances, and fails as a whole if any balance is
-short. Its outcome can depend on any earlier transaction, so no key splits the work. Instead:
+short. A balance that covers everything ever asked of it is never short, and is set aside. The others
+form *circles*, linked by shared transactions, which cannot affect each other. Two passes then alternate:
 
-1. A balance that covers everything ever asked of it is never short, and is set aside.
-2. Every other balance is replayed in order, assuming that legs in other tasks are covered.
-3. Where that proves wrong, the balances concerned are replayed with what is now known.
+1. Each circle's next block of transactions is run in order from exact balances, and retired. That ends
+   an ordinary circle, and moves a chain of dependent transactions on by a whole block.
+2. What is left is replayed balance by balance in all tasks, assuming of legs in other tasks what was
+   last heard of them. Everything before a circle's first wrong assumption is exact, and is retired too.
 
-The earliest wrong assumption is always corrected and stays right, so this ends, and ends with
-exactly the serial outcome. A pass replays only the balances that it has to.
-
-News moves one task per pass, which is slow along a chain of dependent transactions. If passes drag on,
-each circle of balances that deal only with each other is brought together and settled at once.
+So a large circle ends as soon as its assumptions hold, and at worst after as many turns as it has blocks.
 """
 
 from collections.abc import Iterator
-from itertools import count, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,21 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipuline.operators.components import connected_components
-from quipuline.operators.hot_groups import BLOCK, BLOCKS_PER_PARTITION, UNSPLIT, earlier_blocks, split_hot_groups
-from quipuline.operators.relational import join_summary
+from quipuline.operators.hot_groups import BLOCK, UNSPLIT, earlier_blocks, split_hot_groups
+from quipuline.operators.relational import join_summary, stack
+from quipuline.operators.running import running_totals
 from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import discard, materialize
 
 # A balance, or one block of a hot balance, is the unit that is replayed.
 _UNIT = ["slot", BLOCK]
-# ``start`` is the unit's assumed first balance. ``shorts`` counts the short legs of the whole
-# transaction; ``short``, ``applied`` (both 0 or 1) and ``after`` come from the leg's last replay.
-_GIVEN = ["seq", *_UNIT, "opening", "start", "delta", "shorts", "short"]
+# ``opening`` is the exact balance after all retired legs, and ``start`` the unit's assumed first balance.
+# ``shorts`` counts the short legs of the whole transaction; ``short``, ``applied`` (both 0 or 1) and
+# ``after`` come from the leg's last replay.
+_GIVEN = ["seq", *_UNIT, "circle", "opening", "start", "delta", "shorts", "short"]
 _STATE = [*_GIVEN, "applied", "after"]
 # A replay also reports the ``change`` in ``short``.
 _REPLAYED = [*_STATE, "change"]
 _OUTPUT_BATCH_ROWS = 10_000
-PASSES_BEFORE_GATHERING = 10
 
 
 def failing_transactions(legs: DataFrame, balances: DataFrame) -> DataFrame:
@@ -46,24 +45,27 @@ def failing_transactions(legs: DataFrame, balances: DataFrame) -> DataFrame:
     ``legs`` has ``seq``, ``key`` and a whole ``delta``, negative to take; a transaction takes from a
     key at most once. ``balances`` has each ``key`` with its whole ``opening``. ``legs`` is read twice.
     """
-    contended = materialize(_contended_legs(legs, balances), "contended")
+    contended = materialize(_with_circles(materialize(_contended_legs(legs, balances), "contended")), "circles")
     groups = split_hot_groups(contended, ["slot"], ["seq"])
-    units = groups.whole if groups.blocks is None else groups.whole.unionByName(groups.blocks)
-    untried = dict.fromkeys(["shorts", "short", "applied", "after"], F.lit(0).cast("bigint"))
-    doubtful = units.withColumns({"start": F.col("opening"), **untried}).select(*_STATE)
-    state = _replay(doubtful, trusted=doubtful.limit(0), together=_UNIT)
-
-    for passes in count(1):
-        previous = state
-        stale = materialize(_stale_units(state, groups.blocks is not None), "stale")
-        if stale.isEmpty():
-            return state.where(F.col("short") == 1).select("seq").distinct()
-        if passes == PASSES_BEFORE_GATHERING:
-            circles = _small_circles(state)
-            state = _replay(state.join(circles, "slot"), state.join(circles, "slot", "left_anti"), ["circle"])
-        else:
-            state = _replay(state.drop("start").join(stale, _UNIT), state.join(stale, _UNIT, "left_anti"), _UNIT)
-        discard(previous)
+    doubtful = _untried(groups.whole if groups.blocks is None else groups.whole.unionByName(groups.blocks))
+    failing = []
+    while True:
+        block, later = _split_off_blocks(doubtful)
+        decided = _replay(_untried(block.withColumn(BLOCK, F.lit(UNSPLIT))), ["circle"])
+        failing.append(decided.where(F.col("short") == 1).select("seq"))
+        if later.isEmpty():
+            return stack(failing).distinct()
+
+        rest = _retire(later, exact=decided, assumed=block)
+        stale = materialize(_stale_units(rest).select(*_UNIT, "start"), "stale")
+        replayed = _replay(rest.drop("start").join(stale, _UNIT), _UNIT)
+        state = materialize(_share_findings(rest.join(stale, _UNIT, "left_anti"), replayed), "legs")
+        discard(doubtful, rest, stale, replayed)
+
+        proven, later = _split_at(state, _stale_units(state).groupBy("circle").agg(F.min("doubt").alias("bound")))
+        failing.append(materialize(proven.where(F.col("short") == 1).select("seq"), "failing"))
+        doubtful = _retire(later, exact=proven, assumed=proven)
+        discard(state)
 
 
 def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
@@ -75,30 +77,53 @@ def _contended_legs(legs: DataFrame, balances: DataFrame) -> DataFrame:
     return legs.join(slots, "key").select("seq", "slot", "opening", "delta")
 
 
-def _small_circles(legs: DataFrame) -> DataFrame:
-    """Each ``slot``'s ``circle``, the balances linked to it by shared transactions, where that fits a task."""
+def _with_circles(legs: DataFrame) -> DataFrame:
     firsts = legs.groupBy("seq").agg(F.min("slot").alias("dst"))
     links = join_summary(legs, firsts, ["seq"]).select(F.col("slot").alias("src"), "dst")
     members = connected_components(links).select("node", "component").toDF("slot", "circle")
-    sizes = legs.groupBy("slot").count().join(members, "slot").groupBy("circle").agg(F.sum("count").alias("legs"))
-    small = sizes.where(F.col("legs") <= task_rows(legs.sparkSession)).drop("legs")
-    return materialize(join_summary(members, small, ["circle"]), "circles")
+    return legs.join(members, "slot", "left").withColumn("circle", F.coalesce("circle", "slot"))
 
 
-def _replay(doubtful: DataFrame, trusted: DataFrame, together: list[str]) -> DataFrame:
-    """All legs after replaying the doubtful ones, of which those equal in ``together`` share a task.
+def _untried(legs: DataFrame) -> DataFrame:
+    nothing_known = dict.fromkeys(["shorts", "short", "applied", "after"], F.lit(0).cast("bigint"))
+    return legs.withColumns({"start": F.col("opening"), **nothing_known}).select(*_STATE)
 
-    Tasks are well filled, since legs that meet in one need no assumption about each other.
-    """
-    spark = doubtful.sparkSession
-    tasks = min(doubtful.count() // task_rows(spark) + 1, BLOCKS_PER_PARTITION * shuffle_partitions(spark))
+
+def _split_at(legs: DataFrame, bounds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The legs before their circle's ``bound``, all of them if it has none, and the others."""
+    bounded = join_summary(legs, bounds, ["circle"], "left")
+    early = F.col("bound").isNull() | (F.col("seq") < F.col("bound"))
+    return bounded.where(early).select(*_STATE), bounded.where(~early).select(*_STATE)
+
+
+def _split_off_blocks(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each circle's earliest transactions, as many as fill a task, and the later ones."""
+    sizes = legs.groupBy("circle", "seq").count()
+    counted = running_totals(sizes, ["circle"], ["seq"], {"reached": F.col("count")}, census=legs)
+    beyond = counted.where(F.col("reached") - F.col("count") >= task_rows(legs.sparkSession))
+    return _split_at(legs, beyond.groupBy("circle").agg(F.min("seq").alias("bound")))
+
+
+def _retire(later: DataFrame, exact: DataFrame, assumed: DataFrame) -> DataFrame:
+    """The later legs, with ``opening`` moved by what the earlier ones did and ``start`` by what was assumed of them."""
+    moved, nothing = F.col("delta") * F.col("applied"), F.lit(0)
+    moves = exact.select(*_UNIT, moved.alias("did"), nothing.alias("guess"))
+    moves = moves.union(assumed.select(*_UNIT, nothing, moved))
+    by_unit = moves.groupBy(*_UNIT).agg(F.sum("did").alias("did"), F.sum("guess").alias("guess"))
+    # Only a balance's last retired unit can have legs left.
+    by_slot = by_unit.groupBy("slot").agg(F.sum("did").alias("did"), F.max(F.struct(BLOCK, "guess")).alias("last"))
+    guess = F.when(F.col("last")[BLOCK] == F.col(BLOCK), F.col("last.guess"))
+    balances = {"opening": F.col("opening") + F.zeroifnull("did"), "start": F.col("start") + F.zeroifnull(guess)}
+    return materialize(join_summary(later, by_slot, ["slot"], "left").withColumns(balances).select(*_STATE), "legs")
+
+
+def _replay(legs: DataFrame, together: list[str]) -> DataFrame:
+    """Replay legs, of which those equal in ``together`` share a task."""
     # Spark would drop a shuffle by the columns themselves after a join on them, and might then split a unit.
-    in_order = doubtful.repartition(tasks, F.xxhash64(*together)).sortWithinPartitions("seq")
+    dealt = legs.repartition(shuffle_partitions(legs.sparkSession), F.xxhash64(*together))
     schema = ", ".join(f"{name} bigint" for name in _REPLAYED)
-    replayed = materialize(in_order.select(*_GIVEN).mapInArrow(_replay_batches, schema), "replayed")
-    state = materialize(_share_findings(trusted, replayed), "legs")
-    discard(replayed)
-    return state
+    in_order = dealt.sortWithinPartitions("seq").select(*_GIVEN)
+    return materialize(in_order.mapInArrow(_replay_batches, schema), "replayed")
 
 
 def _replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +139,7 @@ def _replay_legs(legs: Iterator[tuple]) -> Iterator[tuple]:
     for _, transaction in groupby(legs, itemgetter(0)):
         checked, changes = [], 0
         for leg in transaction:
-            _, slot, block, _, start, delta, shorts, was_short = leg
+            _, slot, block, _, _, start, delta, shorts, was_short = leg
             short = int(balances.setdefault((slot, block), start) + delta < 0 and delta < 0)
             changes += short - was_short
             checked.append((leg[:-1], (slot, block), delta, short, short - was_short))
@@ -131,17 +156,13 @@ def _share_findings(trusted: DataFrame, replayed: DataFrame) -> DataFrame:
     return legs.withColumn("shorts", F.col("shorts") + F.coalesce("change", F.lit(0))).select(*_STATE)
 
 
-def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
-    """The units whose last replay assumed something wrong, with the ``start`` to replay them from."""
+def _stale_units(state: DataFrame) -> DataFrame:
+    """The units whose last replay assumed something wrong, with their due ``start`` and first ``doubt``."""
     misjudged = (F.col("applied") == 1) != (F.col("shorts") == 0)
-    stale = state.where(misjudged & (F.col(BLOCK) == UNSPLIT)).select(*_UNIT, "start").distinct()
-    if not has_blocks:
-        return stale
-
     taken = (F.col("applied") == 1) & (F.col("delta") < 0)
-    blocks = state.where(F.col(BLOCK) != UNSPLIT).groupBy(*_UNIT, "opening", "start")
-    summary = blocks.agg(
-        F.bool_or(misjudged).alias("misjudged"),
+    summary = state.groupBy(*_UNIT, "circle", "opening", "start").agg(
+        F.min("seq").alias("first"),
+        F.min(F.when(misjudged, F.col("seq"))).alias("misjudged"),
         F.bool_or(F.col("short") == 1).alias("ran_short"),
         F.sum(F.col("delta") * F.col("applied")).alias("net"),
         F.min(F.when(taken, F.col("after"))).alias("lowest"),
@@ -155,5 +176,5 @@ def _stale_units(state: DataFrame, has_blocks: bool) -> DataFrame:
     )
     shift = F.col("due") - F.col("start")
     same_decisions = (shift == 0) | (~F.col("ran_short") & F.coalesce(F.col("lowest") + shift >= 0, F.lit(True)))
-    moved = chained.where(F.col("misjudged") | ~same_decisions)
-    return stale.unionByName(moved.select(*_UNIT, F.col("due").alias("start")))
+    doubt = F.when(same_decisions, F.col("misjudged")).otherwise(F.col("first"))
+    return chained.select(*_UNIT, "circle", F.col("due").alias("start"), doubt.alias("doubt")).dropna(subset="doubt")

@@ -1,14 +1,16 @@
 """The operators that depend on row order, against plain loops, with groups whole and split."""
 
 import random
+from collections.abc import Iterator
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quipuline.operators import serial
+from quipuline.operators import allocation, running, serial
 from quipuline.operators.allocation import allocate_in_order
 from quipuline.operators.hot_groups import BLOCK, split_hot_groups
 from quipuline.operators.resubmission import resubmit_until_stable
@@ -64,6 +66,14 @@ def test_ids_are_gapless_over_dense_and_sparse_keys(spark, any_task_size):
     assert bag(numbered) == bag((key, 2**40 + n) for n, key in enumerate(keys, 1))
 
 
+def test_rows_are_numbered_across_range_partitions(spark):
+    rows = spark.range(500).withColumn("text", F.when(F.col("id") > 0, F.col("id").cast("string")))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = running.number_rows(rows, [F.asc_nulls_last("text")], "place", after=10)
+    expected = enumerate([*sorted(map(str, range(1, 500))), None], 11)
+    assert bag(numbered.select("place", "text")) == bag(expected)
+
+
 def assert_allocation(spark, budgets: dict, claims: list[tuple]):
     left, expected = dict(budgets), []
     for n, (key, amount) in enumerate(claims):
@@ -104,6 +114,17 @@ def test_allocation_carries_budgets_across_arrow_batches(spark, budgets, claims)
         assert_allocation(spark, budgets, claims)
 
 
+def test_only_claims_from_a_first_refusal_on_reach_python(spark, monkeypatch):
+    def mark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return (pa.array([-1] * len(amounts), pa.int64()) for _, amounts in batches)
+
+    monkeypatch.setattr(allocation, "_track_budget", mark)
+    claims = [(n, key, amount) for n, amount in enumerate([80, 50, 20]) for key in (100, 150)]
+    table = seed_table(spark, claims, "n int, key int, amount int")
+    found = allocate_in_order(table, "key", "n", F.col("amount"), F.col("key"))
+    assert bag(found.where("available = -1").select("key", "n")) == bag([(100, 1), (100, 2)])
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_transactions_of_many_legs_fail_as_they_would_one_by_one(spark, any_task_size, seed):
     draw = random.Random(seed)
@@ -125,21 +146,21 @@ def test_transactions_of_many_legs_fail_as_they_would_one_by_one(spark, any_task
     assert bag(found) == bag(failing)
 
 
-def test_broken_chains_that_span_many_tasks_do_not_cost_a_pass_per_link(spark, monkeypatch):
-    links = [1000 * chain + link for chain in range(10) for link in range(400)]
-    legs = [leg for n in links for leg in [(n, n, -10), (n, n + 1, 10)]]
-    openings = [(n, 10 if n == 0 else 0) for n in range(10_000)]
+@pytest.mark.parametrize(("chains", "links", "blocks"), [(10, 400, 1), (1, 1900, 4)])
+def test_a_broken_chain_costs_at_most_two_passes_per_block(spark, monkeypatch, chains, links, blocks):
+    seqs = [2000 * chain + link for chain in range(chains) for link in range(links)]
+    legs = [leg for n in seqs for leg in [(n, n, -11 if n == 7 else -10), (n, n + 1, 10)]]
+    openings = [(n, 10 if n == 0 else 0) for n in range(20_000)]
     replay = Mock(wraps=serial._replay)
     monkeypatch.setattr(serial, "_replay", replay)
-    monkeypatch.setattr(serial, "PASSES_BEFORE_GATHERING", 2)
 
     with session_settings(spark, {TASK_ROWS_SETTING: "1000"}):
         found = failing_transactions(
             seed_table(spark, legs, "seq bigint, key int, delta bigint"),
             seed_table(spark, openings, "key int, opening bigint"),
         )
-    assert bag(found) == bag((n,) for n in links if n >= 1000)
-    assert replay.call_count == 3
+    assert bag(found) == bag((n,) for n in seqs if n >= 7)
+    assert replay.call_count <= 2 * blocks - 1
 
 
 def test_money_travels_one_link_of_a_long_chain_per_attempt(spark):
