@@ -1,27 +1,39 @@
 """Strict reading of JSON payloads.
 
-``from_json`` turns numbers into text and cannot tell an absent field from an explicit null, and
-partial updates depend on both. Payloads are therefore parsed as variants, which keep JSON's types.
+Read as plain types, numbers turn into text and an absent field looks like an explicit null, but partial
+updates depend on both. The declared fields are therefore read as variants, which keep JSON's types.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 END_MARK = "end of payload"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column) -> Column:
-    """The fields of a JSON object as a map of variants; null for any other text, or if a key repeats."""
-    # Spark's parser stops after the first value. Inside a list it has to read on to the mark, so
-    # anything trailing the object is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+def parse_object(text: Column, names: Collection[str]) -> Column:
+    """The named fields that a JSON object has, as a map of variants; null for any other text.
 
-    def fields(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == END_MARK
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "map<string,variant>"))
+    Other fields need only be well formed. Of a repeated field the last value counts.
+    """
+    # Spark's parser stops after the first value. Inside a list it has to read on to the mark, so anything
+    # trailing the object is an error. The mark is the text's checksum, which the text cannot itself hold.
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"'), F.md5(text), F.lit('"}]'))
+    declared = ", ".join(f"`{name}`: variant" for name in names)
+    schema = f"array<struct<{declared}, `{END_MARK}`: string>>"
 
-    return F.transform(F.array(listed), fields)[0]
+    def fields(parsed: Column) -> Column:
+        given, mark = F.get(parsed, 0), F.get(parsed, 1)[END_MARK]
+        values = F.map_from_arrays(F.lit(list(names)), F.array(*(given[name] for name in names)))
+        read = F.map_filter(values, lambda _, value: value.isNotNull())
+        # A field that the parser gave up on would pass for absent.
+        named = F.array_intersect(F.json_object_keys(text), F.lit(list(names)))
+        return F.when((mark == F.md5(text)) & (F.size(named) == F.size(read)), read)
+
+    return F.transform(F.array(F.from_json(listed, schema, STRICT)), fields)[0]
 
 
 def has_field(payload: Column, name: str) -> Column:

@@ -19,7 +19,7 @@ def to_payload() -> Column:
 
 def with_payload(sagas: DataFrame) -> DataFrame:
     """Stored sagas with their payload's fields in place of ``datos``; null where missing or unreadable."""
-    parsed = sagas.withColumn("datos", payloads.parse_object(F.col("datos")))
+    parsed = sagas.withColumn("datos", payloads.parse_object(F.col("datos"), PAYLOAD))
     fields = {name: payloads.field(F.col("datos"), name, kind) for name, kind in PAYLOAD.items()}
     return parsed.withColumns(fields).drop("datos")
 

@@ -29,7 +29,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     An invalid record has a ``motivo`` and keeps its payload. A removal is valid whatever it carries.
     """
     payload = F.col("_payload")
-    parsed = records.distinct().withColumn("_payload", payloads.parse_object(F.col("datos")))
+    parsed = records.distinct().withColumn("_payload", payloads.parse_object(F.col("datos"), FIELDS))
     typed = parsed.withColumns({name: payloads.field(payload, name, kind) for name, kind in FIELDS.items()})
     faults = [
         (payload.isNull(), "NO_ES_OBJETO_JSON"),
@@ -37,12 +37,8 @@ def parse_records(records: DataFrame) -> DataFrame:
         *((F.length(n) > limit, f"DEMASIADO_ANCHO: {n}") for n, limit in WIDTHS["clientes"].items()),
     ]
     checked = typed.withColumn(REASON, F.when(F.col("operacion") != REMOVAL, first_match(faults)))
-    return checked.withColumns(
-        {
-            "fields": F.array_intersect(F.map_keys(payload), F.lit(list(FIELDS))),
-            "datos": F.when(F.col(REASON).isNotNull(), F.col("datos")),
-        }
-    ).drop("_payload")
+    kept = {"fields": F.map_keys(payload), "datos": F.when(F.col(REASON).isNotNull(), F.col("datos"))}
+    return checked.withColumns(kept).drop("_payload")
 
 
 def _refused(parsed: DataFrame) -> DataFrame:

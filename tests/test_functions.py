@@ -55,13 +55,16 @@ def test_time_arithmetic_ignores_the_session_zone(spark, zone):
 def test_only_a_whole_json_object_is_a_payload(spark):
     # Corrupted payloads, made up for the test.
     broken = ["", "null", "[]", "{", '{"a": 1} x', '{"a": 1}, {"b": 2}', '{"a": 1}]', "{'a': 1}", '{"a": 1,}']
-    whole = ["{}", ' {"a": [1, {"b": null}]}\n']
-    parsed = evaluate(spark, *(payloads.parse_object(F.lit(t)).isNotNull() for t in broken + whole))
+    broken += ['{"a": 1},"end of payload"', '{"a": 1},{"end of payload": ""}]']
+    broken += ['{"x": NaN}', '{"x": [1,]}', '[{"a": 1}]']
+    whole = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "x": 1, "x": {"y": 1, "y": 2}}', '{"a": 1, "a": 2}']
+    parsed = evaluate(spark, *(payloads.parse_object(F.lit(t), ["a"]).isNotNull() for t in broken + whole))
     assert parsed == (False,) * len(broken) + (True,) * len(whole)
 
 
 def test_fields_are_read_only_as_their_own_json_type(spark):
-    payload = payloads.parse_object(F.lit('{"n": 1.005, "s": "1.5", "b": true, "z": null, "d": "2025-02-30"}'))
+    given = '{"n": 1.005, "s": "1.5", "b": true, "z": null, "d": "2025-02-30"}'
+    payload = payloads.parse_object(F.lit(given), ["n", "s", "b", "z", "d", "absent"])
     reads = [("n", "decimal(15,2)"), ("s", "decimal(15,2)"), ("b", "decimal(15,2)"), ("n", "string"), ("d", "date")]
     assert evaluate(spark, *(payloads.field(payload, *read) for read in reads)) == (Decimal("1.01"), *[None] * 4)
     presence = [payloads.has_field(payload, "z"), payloads.has_value(payload, "z"), payloads.has_field(payload, "N")]

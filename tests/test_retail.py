@@ -164,3 +164,18 @@ def test_serial_placement_equals_a_plain_loop(spark, any_dir, any_task_size, out
     outcomes, stock = one_by_one.place_serially(any_dir)
     assert bag(orders.place_orders_serially(spark, any_dir, out)) == bag(outcomes)
     assert stored_stock(spark, out) == stock
+
+
+@pytest.mark.parametrize(
+    ("job", "operation"),
+    [(customer_intake.append_new_customers, "ALTA"), (customer_intake.merge_customer_changes, "CAMBIO")],
+)
+def test_only_declared_fields_of_a_whole_object_are_judged(spark, tmp_path, job, operation):
+    # Odd and corrupted payloads, made up for the test.
+    valid = ['{"nombre":"A","x":1,"x":2}', '{"nombre":"B","x":{"y":1,"y":2}}', '{"nombre":7,"nombre":"C"}']
+    invalid = ['{"nombre":"D"},"end of payload"', '{"nombre":"E"}]', '{"nombre":"F","email":{"y":1,"y":2}}']
+    records = [
+        {"entrada_id": n, "ts": TODAY, "operacion": operation, "cliente_id": n, "datos": payload}
+        for n, payload in enumerate(valid + invalid)
+    ]
+    assert bag(job(spark, write_tables(tmp_path, clientes_entrada=records)).select("nombre")) == bag(zip("ABC"))
