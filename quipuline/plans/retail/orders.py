@@ -14,7 +14,7 @@ from quipuline.operators.serial import failing_transactions
 from quipuline.plans.retail.product_reports import line_amount
 from quipuline.sources.outputs import REASON, OutputFolder, Publication
 from quipuline.sources.schemas import columns_of
-from quipuline.sources.scratch import materialize
+from quipuline.sources.scratch import materialize, short_lived_scratch
 from quipuline.sources.tables import read_table, read_tables
 
 # An order's state before placement, and the outcomes of placing it.
@@ -88,8 +88,8 @@ def short_one_by_one(priced: PricedOrders) -> DataFrame:
     return failing_transactions(legs, stock).toDF("pedido_id")
 
 
-def _write_stock(out: Publication, table: str, products: DataFrame, lines: DataFrame, outcomes: DataFrame) -> None:
-    """Write the catalogue less the units sold, and refuse to publish it if that oversells a product."""
+def take_stock(products: DataFrame, lines: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The products with their ``stock`` less the units sold, and ``stock_inicial``, ``demandado`` and ``vendido``."""
     valid = outcomes.where(F.col("resultado").isin(CONFIRMED, NO_STOCK)).select("pedido_id", "resultado")
     units = lines.join(valid, "pedido_id").groupBy("producto_id").agg(
         F.sum("cantidad").alias("demandado"),
@@ -97,11 +97,19 @@ def _write_stock(out: Publication, table: str, products: DataFrame, lines: DataF
     )
     counted = products.join(units, "producto_id", "left").fillna(0, ["demandado", "vendido"])
     left = (F.col("stock") - F.col("vendido")).cast("int")
-    out.replace(table, counted.withColumns({"stock_inicial": F.col("stock"), "stock": left}))
-    if oversold := out.read(table).where((F.col("stock") < 0) & (F.col("vendido") > 0)).count():
+    return counted.withColumns({"stock_inicial": F.col("stock"), "stock": left})
+
+
+def refuse_overselling(stock: DataFrame) -> None:
+    if oversold := stock.where((F.col("stock") < 0) & (F.col("vendido") > 0)).count():
         raise IntegrityError(f"{oversold} products would be oversold")
 
 
+def _write_stock(out: Publication, table: str, stock: DataFrame) -> None:
+    out.replace(table, stock)
+    refuse_overselling(out.read(table))
+
+
 def read_shop(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """A data folder's orders, lines and products."""
     return read_tables(spark, data_dir, "pedidos", "detalle_pedidos", "productos")
@@ -109,17 +117,9 @@ def read_shop(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def record_placement(
     out: Publication, orders: DataFrame, lines: DataFrame, products: DataFrame, find_short: ShortageRule
-) -> None:
-    """Write the outcomes, the confirmed orders, their priced lines, the rejects and the new stock.
-
-    A batch continues from the output folder's stock and skips the orders decided there before, so a rerun
-    takes no stock twice. To resubmit a reject, enter it under a new id.
-    """
-    if out.has(OUTCOMES):
-        orders = orders.join(out.read(OUTCOMES), "pedido_id", "left_anti")
-    products = out.read_or(STOCK, products)
+) -> DataFrame:
+    """Write the outcomes, the confirmed orders, their priced lines and the rejects. Returns the stock left."""
     priced = price_orders(orders, lines, products)
-
     out.append(OUTCOMES, priced.outcomes(find_short(priced)))
     outcomes = out.written(OUTCOMES)
     confirmed = outcomes.where(F.col("resultado") == CONFIRMED).withColumnRenamed("resultado", "estado")
@@ -128,13 +128,20 @@ def record_placement(
     out.append("pedidos_confirmados", confirmed.select(*columns_of("pedidos")))
     out.append(SOLD_LINES, sold.select(*columns_of("detalle_pedidos"), "subtotal"))
     out.append("pedidos_rechazados", refused)
-    _write_stock(out, STOCK, products, priced.lines, outcomes)
+    return take_stock(products, priced.lines, outcomes)
 
 
 def _place(spark: SparkSession, data_dir: str, output_dir: str | None, find_short: ShortageRule) -> OutputFolder:
+    """Continue from the output folder's stock and skip the orders decided there, so no stock is taken twice.
+
+    To resubmit a reject, enter it under a new id.
+    """
     folder = OutputFolder(spark, output_dir)
+    orders, lines, products = read_shop(spark, data_dir)
+    if folder.has(OUTCOMES):
+        orders = orders.join(folder.read(OUTCOMES), "pedido_id", "left_anti")
     with folder.publish() as out:
-        record_placement(out, *read_shop(spark, data_dir), find_short)
+        _write_stock(out, STOCK, record_placement(out, orders, lines, folder.read_or(STOCK, products), find_short))
     return folder
 
 
@@ -168,6 +175,7 @@ def place_orders_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _place(spark, data_dir, output_dir, short_by_running_demand).read(SOLD_LINES)
 
 
+@short_lived_scratch()
 def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's demand, units sold and stock left after ``place_orders``. Writes only the stock."""
     orders, lines, products = read_shop(spark, data_dir)
@@ -175,7 +183,7 @@ def place_orders_stock(spark: SparkSession, data_dir: str, output_dir: str | Non
     outcomes = materialize(priced.outcomes(short_by_running_demand(priced)), "outcomes")
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        _write_stock(out, STOCK_AFTER_BATCH, products, priced.lines, outcomes)
+        _write_stock(out, STOCK_AFTER_BATCH, take_stock(products, priced.lines, outcomes))
     return folder.read(STOCK_AFTER_BATCH).select("producto_id", "stock_inicial", "demandado", "vendido", "stock")
 
 

@@ -65,10 +65,10 @@ class Tables:
     def has(self, name: str) -> bool:
         return self._entry(name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, without_writes: Collection[str] = ()) -> DataFrame:
         if not self.has(name):
             raise KeyError(f"{self.path} has no table {name}")
-        return self._load(self._entry(name))
+        return self._load(self._entry(name).without([f"write={write}" for write in without_writes]))
 
     def get(self, name: str) -> DataFrame | None:
         return self.read(name) if self.has(name) else None
@@ -77,9 +77,10 @@ class Tables:
         """The state a job continues from: its stored table, or ``initial`` on the first run."""
         return self.read(name).select(*initial.columns) if self.has(name) else initial
 
-    def count_writes(self, name: str) -> int:
-        """How many separate writes the table is spread over."""
-        return len({folder.split("/")[0] for folder in self._entry(name).folders}) if self.has(name) else 0
+    def writes(self, name: str) -> list[str]:
+        """The ids of the separate writes that the table is spread over, oldest first."""
+        folders = self._entry(name).folders if self.has(name) else []
+        return list(dict.fromkeys(folder.split("/")[0].removeprefix("write=") for folder in folders))
 
     def _entry(self, name: str) -> StoredTable | None:
         return self._tables.get(name)

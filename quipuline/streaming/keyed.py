@@ -16,7 +16,8 @@ WRITES_BEFORE_COMPACTION = 16
 class KeyedTable:
     """A table whose changed rows are appended with their version; the newest row of a key is the current one.
 
-    Every so many writes the current rows are written back as one snapshot, which bounds the reading cost.
+    Every so many writes are merged into one, which bounds the reading cost. The oldest write, a snapshot,
+    takes part only once the changes have grown as large as it is, which bounds the writing cost.
     """
 
     name: str
@@ -27,9 +28,9 @@ class KeyedTable:
         rows = tables.read(self.name)
         if only is not None:
             rows = join_null_safe(rows, only, only.columns, "left_semi")
-        if tables.count_writes(self.name) > 1:
-            rows = first_per_group(rows, self.key, [F.desc("_version")], 1, "_age")
-        return rows.where(~F.col("_removed")).drop("_version", "_removed", "_age")
+        if len(tables.writes(self.name)) > 1:
+            rows = self._newest(rows)
+        return rows.where(~F.col("_removed")).drop("_version", "_removed")
 
     def upsert(self, out: Publication, changed: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Store ``changed`` rows and drop the keys of ``removed``, each key at most once.
@@ -40,9 +41,20 @@ class KeyedTable:
         if removed is not None:
             gone = removed.select(*self.key, F.lit(True).alias("_removed"))
             entries = entries.unionByName(gone, allowMissingColumns=True)
-        version = F.lit(out.version).cast("bigint")
-        out.append(self.name, entries.withColumn("_version", version))
+        out.append(self.name, entries.withColumn("_version", F.lit(out.version).cast("bigint")))
         written = out.written(self.name).where(~F.col("_removed")).select(*changed.columns)
-        if out.count_writes(self.name) >= WRITES_BEFORE_COMPACTION:
-            out.replace(self.name, self.read(out).withColumns({"_removed": F.lit(False), "_version": version}))
+        if len(out.writes(self.name)) >= WRITES_BEFORE_COMPACTION:
+            self._compact(out)
         return written
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return first_per_group(entries, self.key, [F.desc("_version")], 1, "_age").drop("_age")
+
+    def _compact(self, out: Publication) -> None:
+        oldest, *later = out.writes(self.name)
+        snapshot, changes = out.read(self.name, without_writes=later), out.read(self.name, without_writes=[oldest])
+        if changes.count() >= snapshot.count():
+            out.replace(self.name, self._newest(out.read(self.name)).where(~F.col("_removed")))
+        else:
+            out.drop_partitions(self.name, "write", later)
+            out.append(self.name, self._newest(changes))

@@ -1,12 +1,33 @@
 """Live order placement."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quipuline.plans.retail.orders import OUTCOMES, record_placement, short_one_by_one, stored_outcomes
-from quipuline.sources.outputs import OutputFolder, Publication
+from quipuline.plans.retail import orders as placement
+from quipuline.plans.retail.orders import OUTCOMES
+from quipuline.sources.outputs import OutputFolder, Publication, Tables
+from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_tables, stream_table
+from quipuline.streaming.keyed import KeyedTable
 from quipuline.streaming.runner import run_stream
 
+# The stock of the products that have sold. For the others it is still the catalogue's.
+STOCK_LEFT = KeyedTable("existencias", ["producto_id"])
+
+
+def batch_inputs(stored: Tables, data_dir: str, orders: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A batch's undecided orders, the lines in its range of ids, and their products with the current stock."""
+    lines, catalogue = read_tables(stored.spark, data_dir, "detalle_pedidos", "productos")
+    in_range = F.col("pedido_id").between(*map(F.lit, orders.agg(F.min("pedido_id"), F.max("pedido_id")).first()))
+    lines = lines.where(in_range)
+    wanted = lines.select("producto_id").distinct()
+    products = catalogue.join(wanted, "producto_id", "left_semi")
+    if stored.has(OUTCOMES):
+        orders = orders.join(stored.read(OUTCOMES).where(in_range), "pedido_id", "left_anti")
+        left = STOCK_LEFT.read(stored, only=wanted).select("producto_id", F.col("stock").alias("left"))
+        products = products.join(left, "producto_id", "left").withColumn("stock", F.coalesce("left", "stock"))
+    return orders, lines, products.select(*catalogue.columns)
+
 
 def stream_place_orders(
     spark: SparkSession,
@@ -18,13 +39,15 @@ def stream_place_orders(
     """Place pending orders against the remaining stock as their headers arrive, exactly as if one by one.
 
     Headers must arrive in id order, each after its lines. The outcome is then the same wherever the stream
-    is cut. Every batch publishes what ``place_orders`` does.
+    is cut. Every batch publishes the tables of ``place_orders``, but of the stock only what has changed.
     """
 
-    def place(out: Publication, orders: DataFrame) -> None:
-        lines, products = read_tables(spark, data_dir, "detalle_pedidos", "productos")
-        record_placement(out, orders, lines, products, short_one_by_one)
+    def place(out: Publication, arrived: DataFrame) -> None:
+        orders, lines, products = batch_inputs(out, data_dir, arrived)
+        stock = placement.record_placement(out, orders, lines, materialize(products), placement.short_one_by_one)
+        sold = stock.where(F.col("vendido") > 0).select("producto_id", "stock", "vendido")
+        placement.refuse_overselling(STOCK_LEFT.upsert(out, sold))
 
     folder = OutputFolder(spark, output_dir)
     run_stream(stream_table(spark, data_dir, "pedidos", files_per_batch), folder, OUTCOMES, place, every_seconds)
-    return stored_outcomes(folder)
+    return placement.stored_outcomes(folder)

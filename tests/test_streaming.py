@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quipuline.plans.sales.sql import PARTITIONED_SALES
+from quipuline.settings import session_settings
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.tables import seed_table
 from quipuline.streaming import keyed, orders, sales, sql, transactions, transfers
@@ -100,7 +101,14 @@ def test_streamed_orders_are_placed_as_one_by_one_across_a_stop(spark, odd_dir,
 
     outcomes, stock = one_by_one.place_serially(odd_dir)
     assert bag(placed.where("resultado IN ('CONFIRMADO', 'SIN_STOCK')").drop("lineas")) == bag(outcomes)
-    assert bag(OutputFolder(spark, out).read("productos").select("producto_id", "stock")) == bag(stock.items())
+    opening = {product["producto_id"]: product["stock"] for product in load(odd_dir, "productos")}
+    folder = OutputFolder(spark, out)
+    assert bag(orders.STOCK_LEFT.read(folder).select("producto_id", "stock")) == bag(stock.items() - opening.items())
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for scan in orders.batch_inputs(folder, inbox.path, seed_table(spark, [(7,), (9,)], "pedido_id bigint"))[:2]:
+            plan = scan._jdf.queryExecution().executedPlan().toString()
+            assert "GreaterThanOrEqual(pedido_id,7), LessThanOrEqual(pedido_id,9)" in plan
 
 
 def test_a_late_request_joins_two_bursts(spark, empty_dir, tmp_path, out):
@@ -159,4 +167,14 @@ def test_compaction_keeps_current_rows_and_forgets_removed_ones(spark, out, monk
         with folder.publish() as publication:
             table.upsert(publication, rows, keys)
     assert bag(table.read(folder)) == bag([(1, "d"), (None, "b"), (3, "c")])
-    assert folder.count_writes("t") == 2
+    assert len(folder.writes("t")) == 2
+
+
+def test_small_changes_are_merged_without_rewriting_the_snapshot(spark, out, monkeypatch):
+    monkeypatch.setattr(keyed, "WRITES_BEFORE_COMPACTION", 3)
+    table, folder = keyed.KeyedTable("t", ["id"]), OutputFolder(spark, out)
+    for changed, removed in [(spark.range(50), None), (spark.range(60, 62), spark.range(2)), (spark.range(1), None)]:
+        with folder.publish() as publication:
+            table.upsert(publication, changed, removed)
+    assert bag(table.read(folder)) == bag(zip([0, *range(2, 50), 60, 61]))
+    assert [write.partition("-")[0] for write in folder.writes("t")] == ["v1", "v3"]
