@@ -9,22 +9,25 @@ from quipuline.functions.money import is_positive, to_cents
 from quipuline.functions.times import instant
 from quipuline.operators.allocation import GRANTED, allocate_in_order
 from quipuline.operators.changes import update_where
-from quipuline.plans.bank import ledger, terms
+from quipuline.plans.bank import journals, ledger, terms
 from quipuline.plans.bank.ledger import ACCOUNTS
 from quipuline.plans.bank.requests import in_named_branch, with_accounts
 from quipuline.plans.bank.saga_tables import ORDERS, STEPS, executed, step_progress, with_payload
 from quipuline.plans.bank.terms import CREDIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder, Publication
-from quipuline.sources.scratch import materialize
+from quipuline.sources.scratch import materialize, short_lived_scratch
 from quipuline.sources.tables import read_tables
 
 
-def plan_compensations(orders: DataFrame, steps: DataFrame, accounts: DataFrame) -> DataFrame:
+def plan_compensations(
+    orders: DataFrame, steps: DataFrame, accounts: DataFrame, need_origin: bool = False
+) -> DataFrame:
     """For each failed saga with a reservation or credit still standing: what can be undone, and its new state.
 
     Credits are taken back from a destination in ``orden_id`` order as far as its balance covers them.
-    A saga with anything left standing remains ``COMPENSANDO``.
+    A saga with anything left standing remains ``COMPENSANDO``. With ``need_origin``, sagas whose origin does
+    not exist are left out.
     """
     reserved, credited = executed(RESERVE_STEP), executed(CREDIT_STEP)
     broken = step_progress(steps).where(F.col("failed") & (reserved | credited))
@@ -33,6 +36,8 @@ def plan_compensations(orders: DataFrame, steps: DataFrame, accounts: DataFrame)
     claim = F.when(credited & is_positive(F.col("monto")) & in_named_branch(), to_cents(F.col("monto")))
     budget = to_cents(F.col("saldo_destino"))
     located = with_accounts(sagas, accounts)
+    if need_origin:
+        located = located.where(F.col("id_origen").isNotNull())
     decided = allocate_in_order(located, "cuenta_destino", "orden_id", claim, budget, census=sagas)
 
     released = reserved & F.col("id_origen").isNotNull()
@@ -50,7 +55,7 @@ def plan_compensations(orders: DataFrame, steps: DataFrame, accounts: DataFrame)
     )
 
 
-def _compensated_steps(steps: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
+def compensated_steps(steps: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
     step = F.col("numero_paso")
     undoing = F.when((step == RESERVE_STEP) & F.col("fondos_desbloqueados"), terms.FUNDS_RELEASED).when(
         (step == CREDIT_STEP) & F.col("credito_revertido"), terms.CREDIT_REVERSED
@@ -62,7 +67,7 @@ def _compensated_steps(steps: DataFrame, plan: DataFrame, as_of: date) -> DataFr
     ).select(*steps.columns)
 
 
-def _compensated_orders(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
+def compensated_orders(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
     state = F.col("nuevo_estado")
     return update_where(
         orders.join(plan.select("orden_id", F.col("estado").alias("nuevo_estado")), "orden_id", "left"),
@@ -71,13 +76,21 @@ def _compensated_orders(orders: DataFrame, plan: DataFrame, as_of: date) -> Data
     ).select(*orders.columns)
 
 
-def _write_compensated_accounts(out: Publication, accounts: DataFrame, plan: DataFrame, table: str) -> None:
-    """Take back credits, undo the version that each released reservation added, and list what is still owed."""
-    reversals = plan.where("credito_revertido").select("cuenta_destino", -F.col("monto"))
+def reversed_credits(plan: DataFrame) -> DataFrame:
+    """The legs that take credits back."""
+    return plan.where("credito_revertido").select("cuenta_destino", -F.col("monto")).toDF("numero_cuenta", "delta")
+
+
+def release_events(plan: DataFrame) -> DataFrame:
+    texts = {"tipo_evento": F.lit(terms.EVENT_COMPENSATED), "descripcion": F.lit(terms.RELEASE_EVENT)}
+    return plan.where("fondos_desbloqueados").select("orden_id").withColumns(texts)
+
+
+def write_released_accounts(out: Publication, accounts: DataFrame, plan: DataFrame, table: str = ACCOUNTS) -> None:
+    """Undo the version that each released reservation added, and list the credits that still stand."""
     releases = plan.where("fondos_desbloqueados").groupBy(F.col("cuenta_origen").alias("numero_cuenta")).count()
-    debited = ledger.apply_legs(accounts, reversals.toDF("numero_cuenta", "delta"))
     lowered = F.col("version") - F.coalesce("count", F.lit(0))
-    ledger.write_accounts(out, debited.join(releases, "numero_cuenta", "left").withColumn("version", lowered), table)
+    ledger.write_accounts(out, accounts.join(releases, "numero_cuenta", "left").withColumn("version", lowered), table)
     out.replace("creditos_sin_revertir", plan.where("credito_pendiente").select("orden_id", "cuenta_destino", "monto"))
 
 
@@ -86,25 +99,28 @@ def compensate_sagas(
 ) -> DataFrame:
     """Undo the steps that failed sagas left executed, and tell which sagas are now fully compensated.
 
-    Works on the output folder's tables, taking from the data folder those that it lacks, so a second
-    run moves no money. Steps, orders and accounts are published together.
+    Steps, orders, accounts and an event for each release of funds are published together. It continues from
+    the output folder's ledger, so a second run moves no money.
     """
     folder = OutputFolder(spark, output_dir)
     orders, steps, accounts = ledger.current_tables(folder, data_dir, ORDERS, STEPS, ACCOUNTS)
     plan = materialize(plan_compensations(orders, steps, accounts), "compensations")
     with folder.publish() as out:
-        out.replace(STEPS, _compensated_steps(steps, plan, as_of))
-        out.replace(ORDERS, _compensated_orders(orders, plan, as_of))
-        _write_compensated_accounts(out, accounts, plan, ACCOUNTS)
+        out.replace(STEPS, compensated_steps(steps, plan, as_of))
+        out.replace(ORDERS, compensated_orders(orders, plan, as_of))
+        write_released_accounts(out, ledger.apply_legs(accounts, reversed_credits(plan)), plan)
+        journals.append_recovery_events(out, release_events(plan), steps, as_of)
     return plan.select("orden_id", "credito_revertido", "fondos_desbloqueados", "estado")
 
 
+@short_lived_scratch()
 def compensate_sagas_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every account after ``compensate_sagas``. Writes only the accounts and the credits that still stand."""
     orders, steps, accounts = read_tables(spark, data_dir, ORDERS, STEPS, ACCOUNTS)
     plan = materialize(plan_compensations(orders, steps, accounts), "compensations")
     folder = OutputFolder(spark, output_dir)
     with folder.publish() as out:
-        _write_compensated_accounts(out, accounts, plan, ledger.ACCOUNTS_AFTER_BATCH)
+        debited = ledger.apply_legs(accounts, reversed_credits(plan))
+        write_released_accounts(out, debited, plan, ledger.ACCOUNTS_AFTER_BATCH)
     stored = folder.read(ledger.ACCOUNTS_AFTER_BATCH)
     return stored.select("numero_cuenta", F.col("debitado").alias("revertido"), "saldo", "version")

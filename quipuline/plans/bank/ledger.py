@@ -1,7 +1,8 @@
 """Account snapshots: moving money in bulk, proving that none was lost, and continuing from a stored state.
 
 An output folder is one ledger. Whichever job posts a batch to it starts from the folder's accounts and
-skips the requests that any job has decided there, so no request takes effect twice.
+skips the requests that any job has decided there, so no request takes effect twice. The ledger's history is
+what it has stored together with what the data folder gives.
 """
 
 from datetime import date
@@ -13,14 +14,24 @@ from quipuline.functions.money import TOTAL
 from quipuline.functions.times import instant
 from quipuline.operators.changes import apply_deltas, update_where
 from quipuline.operators.checks import IntegrityError
+from quipuline.operators.relational import join_null_safe, stack
+from quipuline.plans.bank import terms
+from quipuline.plans.bank.saga_tables import ORDERS, STEPS
 from quipuline.sources.outputs import OutputFolder, Publication
 from quipuline.sources.schemas import columns_of
 from quipuline.sources.scratch import materialize
-from quipuline.sources.tables import read_table
+from quipuline.sources.tables import has_table, read_table
 
 ACCOUNTS = "cuentas"
 LOG = "transacciones_log"
 CONTROL = "control_2pc"
+# What tells that a given row of the history has been stored, and perhaps changed since.
+HISTORY_KEYS = {
+    LOG: ["transaccion_id", "sucursal", "id"],
+    CONTROL: ["transaccion_id", "sucursal"],
+    ORDERS: ["orden_id"],
+    STEPS: ["orden_id", "id"],
+}
 # Jobs that only work out a batch's balances write them here, and leave the ledger as it is.
 ACCOUNTS_AFTER_BATCH = "cuentas_tras_lote"
 
@@ -38,15 +49,35 @@ FUNDS_RESERVED = "funds reserved"
 SNAPSHOT_COLUMNS = [*columns_of(ACCOUNTS), "saldo_inicial", "debitado", "acreditado", "aplicadas"]
 
 
+def given_table(folder: OutputFolder, data_dir: str, table: str) -> DataFrame | None:
+    return read_table(folder.spark, data_dir, table) if has_table(folder.spark, data_dir, table) else None
+
+
 def current_tables(folder: OutputFolder, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Tables as the output folder last left them, or else as the data folder gives them."""
-    return [folder.read_or(table, read_table(folder.spark, data_dir, table)) for table in tables]
+    """Tables as the output folder last left them, with the data folder's history that it has not stored yet."""
+
+    def current(table: str) -> DataFrame:
+        if not folder.has(table):
+            return read_table(folder.spark, data_dir, table)
+        stored = folder.read(table).select(*columns_of(table))
+        if table == ACCOUNTS or (given := given_table(folder, data_dir, table)) is None:
+            return stored
+        return stored.unionByName(join_null_safe(given, stored, HISTORY_KEYS[table], "left_anti"))
+
+    return [current(table) for table in tables]
 
 
-def resume(folder: OutputFolder, requests: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The requests that the ledger has not decided yet, and the accounts to start from."""
-    for outcomes in filter(folder.has, (POSTED, POSTED_SERIALLY, RESUBMITTED, SETTLED, PREPARED, RUN_AS_SAGAS)):
-        requests = undecided(requests, folder.read(outcomes))
+def resume(
+    folder: OutputFolder, requests: DataFrame, accounts: DataFrame, retry: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The requests that the ledger has not decided yet, and the accounts to start from.
+
+    To a ``retry``, a posting that failed for lack of funds is still undecided.
+    """
+    postings = (POSTED, POSTED_SERIALLY, RESUBMITTED)
+    for table in filter(folder.has, (*postings, SETTLED, PREPARED, RUN_AS_SAGAS)):
+        final = F.col("resultado") != terms.INSUFFICIENT_FUNDS if retry and table in postings else F.lit(True)
+        requests = undecided(requests, folder.read(table).where(final))
     if folder.notes.get(FUNDS_RESERVED) and not requests.isEmpty():
         raise IntegrityError("A prepared batch has reserved funds; confirm or recover it before the next batch")
     return requests, folder.read_or(ACCOUNTS, accounts)
@@ -59,10 +90,15 @@ def undecided(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     return materialize(requests.join(recent, "seq", "left_anti"), "undecided")
 
 
-def with_new_ids(rows: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Give rows an ``id`` above all ``existing`` ones. The ids have gaps, which spares a shuffle."""
-    highest = None if existing is None else existing.agg(F.max("id")).first()[0]
-    return rows.select((F.monotonically_increasing_id() + (highest or 0) + 1).alias("id"), "*")
+def highest_id(*tables: DataFrame | None) -> int:
+    """The highest ``id`` in those of the tables that exist, or 0."""
+    ids = [table.select("id") for table in tables if table is not None]
+    return (stack(ids).agg(F.max("id")).first()[0] or 0) if ids else 0
+
+
+def with_new_ids(rows: DataFrame, after: int) -> DataFrame:
+    """Give rows an ``id`` above ``after``. The ids have gaps, which spares a shuffle."""
+    return rows.select((F.monotonically_increasing_id() + after + 1).alias("id"), "*")
 
 
 def apply_legs(accounts: DataFrame, legs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The second phase for stored transactions: confirming, aborting, and finishing them after a stop.
 
-These jobs work on the log, control and account tables of their output folder, and take from the data
-folder those that it lacks. Final states stay final, so running one again moves no money.
+These jobs work on the ledger of their output folder, together with the data folder's history.
+Final states stay final, so running one again moves no money.
 """
 
 from datetime import date
@@ -15,7 +15,7 @@ from quipuline.plans.bank import ledger, terms, transactions
 from quipuline.plans.bank.ledger import ACCOUNTS, CONTROL, LOG
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder, Publication
-from quipuline.sources.scratch import materialize
+from quipuline.sources.scratch import materialize, short_lived_scratch
 
 CONFIRM, ABORT, REVIEW = "CONFIRMAR", "ABORTAR", "REVISAR"
 
@@ -56,6 +56,7 @@ def _same_action(decided: DataFrame, action: str) -> DataFrame:
     return materialize(decided.select("transaccion_id", F.lit(action).alias("accion")), "actions")
 
 
+@short_lived_scratch()
 def confirm_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
@@ -77,6 +78,7 @@ def confirm_transactions(
     )
 
 
+@short_lived_scratch()
 def abort_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:

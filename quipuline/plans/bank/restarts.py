@@ -10,22 +10,22 @@ from quipuline.functions.text import first_match
 from quipuline.functions.times import instant
 from quipuline.operators.allocation import GRANTED, allocate_in_order
 from quipuline.operators.changes import append_rows, update_where
-from quipuline.plans.bank import ledger, terms
-from quipuline.plans.bank.saga_tables import ALL_STEPS, ORDERS, STEPS, executed, step_progress, with_payload
+from quipuline.plans.bank import compensation, journals, ledger, saga_tables, terms
+from quipuline.plans.bank.requests import in_named_branch, with_accounts
+from quipuline.plans.bank.saga_tables import ALL_STEPS, EVENTS, ORDERS, PAYLOAD, STEPS, executed
 from quipuline.plans.bank.sagas import STEP_NAMES, step_action
-from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP
+from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
-from quipuline.sources.scratch import materialize
+from quipuline.sources.scratch import materialize, short_lived_scratch
 from quipuline.sources.tables import read_tables
 
 
 def _unfinished(orders: DataFrame, steps: DataFrame) -> DataFrame:
-    """The sagas without a final state, with their payload and the progress of their three steps."""
+    """The sagas without a final state, with their payload and the progress of their steps."""
     finished = F.col("estado").isin(terms.SAGA_COMPLETED, terms.SAGA_FAILED, terms.SAGA_COMPENSATED)
-    progress = step_progress(steps.where(F.col("numero_paso").isin(*ALL_STEPS)))
-    sagas = with_payload(orders.where(F.col("estado").isNull() | ~finished))
-    return sagas.join(progress, "orden_id", "left").fillna(False, "failed")
+    sagas = saga_tables.with_payload(orders.where(F.col("estado").isNull() | ~finished))
+    return sagas.join(saga_tables.step_progress(steps), "orden_id", "left").fillna(False, "failed")
 
 
 def _money_in_flight() -> Column:
@@ -43,52 +43,104 @@ def plan_saga_restarts(spark: SparkSession, data_dir: str, output_dir: str | Non
     next_step = F.when(F.col("failed"), to_undo).otherwise(to_run)
     action = F.when(next_step.isNull(), "CERRAR").when(F.col("failed"), "COMPENSAR").otherwise("EJECUTAR")
     in_flight = F.when(_money_in_flight(), F.col("monto")).otherwise(0)
-    restarts = _unfinished(*read_tables(spark, data_dir, ORDERS, STEPS)).select(
+    orders, steps = read_tables(spark, data_dir, ORDERS, STEPS)
+    restarts = _unfinished(orders, steps.where(F.col("numero_paso").isin(*ALL_STEPS))).select(
         "orden_id", action.alias("accion"), next_step.alias("paso"), in_flight.cast(AMOUNT).alias("monto_en_vuelo")
     )
     return OutputFolder(spark, output_dir).save("sagas_por_reanudar", restarts)
 
 
+def _decide_debits(stopped: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Whether each saga is ``paid``: its credit reached a real account, and its origin's balance covers it."""
+    owing = materialize(with_accounts(stopped.select("orden_id", *PAYLOAD), accounts), "owing")
+    claim = F.when((F.col("monto") > 0) & in_named_branch(), to_cents(F.col("monto")))
+    debits = allocate_in_order(owing, "cuenta_origen", "orden_id", claim, to_cents(F.col("saldo_origen")))
+    return materialize(debits.select("orden_id", "cuenta_origen", "monto", F.col(GRANTED).alias("paid")), "debits")
+
+
+def _new_state() -> Column:
+    return F.when(F.col("paid"), terms.SAGA_COMPLETED).otherwise(terms.SAGA_COMPENSATING)
+
+
+def _ended_orders(orders: DataFrame, debits: DataFrame, as_of: date) -> DataFrame:
+    paid = F.col("paid")
+    ending = {"estado": _new_state(), "paso_actual": DEBIT_STEP, "timestamp_final": F.when(paid, instant(as_of))}
+    return update_where(orders.join(debits, "orden_id", "left"), paid.isNotNull(), ending).select(*orders.columns)
+
+
+def _ended_steps(steps: DataFrame, debits: DataFrame, as_of: date) -> DataFrame:
+    """The steps with each debit's outcome in its saga's last record of step 3, or in a new one if it has none."""
+    paid = F.col("paid")
+    outcome = {
+        "estado": F.when(paid, terms.STEP_EXECUTED).otherwise(terms.STEP_FAILED),
+        "accion_ejecutada": F.when(paid, step_action(DEBIT_STEP)),
+        "timestamp_ejecucion": instant(as_of),
+        "error_mensaje": F.when(~paid, "el origen no cubre el monto, o falta una de las cuentas"),
+    }
+    records = steps.where(F.col("numero_paso") == DEBIT_STEP).groupBy("orden_id").agg(F.max("id").alias("id"))
+    placed = materialize(debits.join(records, "orden_id", "left"), "debit-records")
+    updated = update_where(steps.join(placed.drop("orden_id"), "id", "left"), paid.isNotNull(), outcome)
+    named = {"numero_paso": F.lit(DEBIT_STEP), "nombre_paso": F.lit(STEP_NAMES[DEBIT_STEP]), **outcome}
+    added = placed.where(F.col("id").isNull()).withColumns(named).select("orden_id", *named)
+    return append_rows(updated.select(*steps.columns), ledger.with_new_ids(added, ledger.highest_id(steps)))
+
+
+def _debit_legs(debits: DataFrame) -> DataFrame:
+    return debits.where("paid").select("cuenta_origen", -F.col("monto")).toDF("numero_cuenta", "delta")
+
+
+def _stamp_debited(accounts: DataFrame, debits: DataFrame, as_of: date) -> DataFrame:
+    marked = accounts.join(_debit_legs(debits).groupBy("numero_cuenta").count(), "numero_cuenta", "left")
+    return update_where(marked, F.col("count") > 0, {"ultima_modificacion": instant(as_of)}).drop("count")
+
+
+def _debit_events(debits: DataFrame) -> DataFrame:
+    texts = {"tipo_evento": F.lit(terms.EVENT_DONE), "descripcion": F.lit(terms.STEP_EVENTS[DEBIT_STEP])}
+    return debits.where("paid").select("orden_id").withColumns(texts)
+
+
 def finish_interrupted_sagas(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
     """Run the missing debit of the sagas that stopped after their credit, and return each one's new state.
 
-    An origin is debited in ``orden_id`` order as far as its balance reaches. Any other debit is recorded
-    as failed, which leaves its saga to ``compensate_sagas``. Works on the output folder's tables, taking
-    from the data folder those that it lacks, so a second run moves no money.
+    An origin is debited in ``orden_id`` order as far as its balance reaches, and only for a destination that
+    exists in the branch named. Any other debit is recorded as failed, which leaves its saga to
+    ``compensate_sagas``. Each debit made is journalled, and a second run moves no money.
     """
     folder = OutputFolder(spark, output_dir)
     orders, steps, accounts = ledger.current_tables(folder, data_dir, ORDERS, STEPS, ledger.ACCOUNTS)
-    stopped = _unfinished(orders, steps).where(_money_in_flight() & ~F.col("failed"))
-    origins = accounts.select(F.col("numero_cuenta").alias("cuenta_origen"), "saldo")
-    owing = stopped.select("orden_id", "cuenta_origen", "monto").join(origins, "cuenta_origen", "left")
-
-    claim, budget = F.when(F.col("monto") > 0, to_cents(F.col("monto"))), to_cents(F.col("saldo"))
-    debits = allocate_in_order(materialize(owing, "owing"), "cuenta_origen", "orden_id", claim, budget)
-    debits = materialize(debits, "debits")
-    paid, now = F.col(GRANTED), instant(as_of)
-    state = F.when(paid, terms.SAGA_COMPLETED).otherwise(terms.SAGA_COMPENSATING)
-    ending = {"estado": state, "paso_actual": DEBIT_STEP, "timestamp_final": F.when(paid, now)}
-    ended = update_where(orders.join(debits, "orden_id", "left"), paid.isNotNull(), ending)
-    legs = debits.where(paid).select("cuenta_origen", -F.col("monto")).toDF("numero_cuenta", "delta")
-    debited = update_where(ledger.apply_legs(accounts, legs), F.col("debitos") > 0, {"ultima_modificacion": now})
+    debits = _decide_debits(_unfinished(orders, steps).where(_money_in_flight() & ~F.col("failed")), accounts)
+    with folder.publish() as out:
+        out.replace(ORDERS, _ended_orders(orders, debits, as_of))
+        out.replace(STEPS, _ended_steps(steps, debits, as_of))
+        ledger.write_accounts(out, _stamp_debited(ledger.apply_legs(accounts, _debit_legs(debits)), debits, as_of))
+        journals.append_recovery_events(out, _debit_events(debits), steps, as_of)
+    return debits.withColumn("estado", _new_state()).drop("paid")
 
+
+@short_lived_scratch()
+def journal_saga_recovery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
+) -> DataFrame:
+    """Recover stopped sagas in both directions at once, and return the journal's recovery events.
+
+    A saga that reserved and credited is debited if ``finish_interrupted_sagas`` would do so, and otherwise
+    waits. Failed sagas are undone as by ``compensate_sagas``, from what those debits leave. Sagas whose origin
+    does not exist are left alone. All tables appear together, and a rerun adds no event and moves no money.
+    """
+    folder = OutputFolder(spark, output_dir)
+    orders, steps, accounts = ledger.current_tables(folder, data_dir, ORDERS, STEPS, ledger.ACCOUNTS)
+    stopped = _unfinished(orders, steps).where(executed(RESERVE_STEP) & _money_in_flight() & ~F.col("failed"))
+    debits = _decide_debits(stopped, accounts).where("paid")
+    debited = ledger.apply_legs(accounts, _debit_legs(debits))
+    plan = materialize(compensation.plan_compensations(orders, steps, debited, need_origin=True), "compensations")
+    moved = ledger.apply_legs(accounts, _debit_legs(debits).union(compensation.reversed_credits(plan)))
     with folder.publish() as out:
-        out.replace(ORDERS, ended.select(*orders.columns))
-        out.replace(STEPS, append_rows(steps, ledger.with_new_ids(_debit_records(debits, now), steps)))
-        ledger.write_accounts(out, debited)
-    return debits.select("orden_id", "cuenta_origen", "monto", state.alias("estado"))
-
-
-def _debit_records(debits: DataFrame, now: Column) -> DataFrame:
-    paid = F.col(GRANTED)
-    return debits.select(
-        "orden_id",
-        F.lit(DEBIT_STEP).alias("numero_paso"),
-        F.lit(STEP_NAMES[DEBIT_STEP]).alias("nombre_paso"),
-        F.when(paid, terms.STEP_EXECUTED).otherwise(terms.STEP_FAILED).alias("estado"),
-        F.when(paid, step_action(DEBIT_STEP)).alias("accion_ejecutada"),
-        now.alias("timestamp_ejecucion"),
-        F.when(~paid, "no se pudo cargar el monto en la cuenta de origen").alias("error_mensaje"),
-    )
+        out.replace(ORDERS, compensation.compensated_orders(_ended_orders(orders, debits, as_of), plan, as_of))
+        out.replace(STEPS, compensation.compensated_steps(_ended_steps(steps, debits, as_of), plan, as_of))
+        compensation.write_released_accounts(out, _stamp_debited(moved, debits, as_of), plan)
+        events = _debit_events(debits).union(compensation.release_events(plan))
+        journals.append_recovery_events(out, events, steps, as_of)
+    shown = ["id", "orden_id", "tipo_evento", "descripcion", "timestamp_evento"]
+    return folder.read(EVENTS).where("recuperacion").select(*shown)

@@ -11,27 +11,21 @@ from pyspark.sql import functions as F
 
 from quipuline.functions.text import first_match
 from quipuline.functions.times import instant
-from quipuline.operators.relational import children_of_latest
-from quipuline.plans.bank import ledger, terms
-from quipuline.plans.bank.requests import check_both_sides, completed_transfers, read_batch, request_id
+from quipuline.operators.relational import children_of_latest, newest_first
+from quipuline.plans.bank import journals, ledger, terms
+from quipuline.plans.bank.requests import check_both_sides, completed_transfers, not_cancelled, read_batch, request_id
 from quipuline.plans.bank.saga_tables import EVENTS, ORDERS, PAYLOAD, STEPS, to_payload
 from quipuline.plans.bank.terms import CREDIT_STEP, DEBIT_STEP, RESERVE_STEP
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.outputs import OutputFolder
+from quipuline.sources.scratch import short_lived_scratch
 
-# The texts recorded for each step: its name, its action on an amount and an account, and its event.
+# The texts recorded for each step: its name, and its action on an amount and an account.
 STEP_NAMES = {1: "Bloquear Fondos Origen", 2: "Transferir a Destino", 3: "Confirmar Débito Origen"}
 STEP_ACTIONS = {1: "Bloqueados $%s en cuenta %s", 2: "Acreditados $%s en cuenta %s", 3: "Debitados $%s de cuenta %s"}
-STEP_EVENTS = {
-    1: "Paso 1: Fondos bloqueados",
-    2: "Paso 2: Fondos acreditados en destino",
-    3: "Paso 3: Débito confirmado",
-}
 # A saga's final state and the start of its message, by the last step that it reached.
 FINAL_STATES = {1: terms.SAGA_FAILED, 2: terms.SAGA_COMPENSATED, 3: terms.SAGA_COMPLETED}
 MESSAGES = {1: "Fallo en paso 1: ", 2: "Fallo en paso 2 (compensado): ", 3: "Transferencia SAGA completada"}
-# Event types, spelled as they are stored.
-STEP_DONE, STEP_FAILED, COMPENSATED = "PASO COMPLETADO", "PASO_FALLIDO", "COMPENSACION_EJECUTADA"
 
 
 def _by_last_step(values: dict[int, Column | str]) -> Column:
@@ -123,14 +117,14 @@ def saga_events(outcomes: DataFrame, as_of: date) -> DataFrame:
     """The event trail of each saga. Its events share one time, so ``numero_evento`` gives their order."""
 
     def event(kind: str, description: str) -> Column:
-        cause = F.col("causa") if kind == STEP_FAILED else F.lit(None).cast("string")
+        cause = F.col("causa") if kind == terms.EVENT_FAILED else F.lit(None).cast("string")
         return F.struct(F.lit(kind).alias("tipo_evento"), F.lit(description).alias("descripcion"), cause.alias("causa"))
 
-    done = [event(STEP_DONE, description) for description in STEP_EVENTS.values()]
-    release = event(COMPENSATED, f"Compensación Paso 1: {terms.FUNDS_RELEASED}")
+    done = [event(terms.EVENT_DONE, description) for description in terms.STEP_EVENTS.values()]
+    release = event(terms.EVENT_COMPENSATED, terms.RELEASE_EVENT)
     trails = {
-        RESERVE_STEP: F.array(event(STEP_FAILED, "Paso 1")),
-        CREDIT_STEP: F.array(done[0], event(STEP_FAILED, "Paso 2"), release),
+        RESERVE_STEP: F.array(event(terms.EVENT_FAILED, "Paso 1")),
+        CREDIT_STEP: F.array(done[0], event(terms.EVENT_FAILED, "Paso 2"), release),
         DEBIT_STEP: F.array(*done),
     }
     return outcomes.select("orden_id", "seq", F.posexplode(_by_last_step(trails))).select(
@@ -143,16 +137,18 @@ def _accounts_after(accounts: DataFrame, completed: DataFrame, as_of: date) -> D
     return ledger.record_changes(ledger.move_money(accounts, completed), F.col("debitos"), as_of)
 
 
-def run_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None, as_of: date) -> OutputFolder:
+@short_lived_scratch()
+def run_batch(spark: SparkSession, data_dir: str, output_dir: str | None, as_of: date) -> OutputFolder:
     """Run the requests that a ledger has not seen: orders, steps, events and accounts appear together."""
-    folder = OutputFolder(requests.sparkSession, output_dir)
-    requests, accounts = ledger.resume(folder, requests, accounts)
+    folder = OutputFolder(spark, output_dir)
+    requests, accounts = ledger.resume(folder, *read_batch(spark, data_dir))
     with folder.publish() as out:
         out.append(ledger.RUN_AS_SAGAS, saga_outcomes(requests, accounts))
+        last_id = ledger.highest_id(folder.get(STEPS), ledger.given_table(folder, data_dir, STEPS))
         outcomes = out.written(ledger.RUN_AS_SAGAS)
         out.append(ORDERS, saga_orders(outcomes, as_of))
-        out.append_new(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of), out.get(STEPS)), ["orden_id"])
-        out.append_new(EVENTS, saga_events(outcomes, as_of), ["orden_id"])
+        out.append(STEPS, ledger.with_new_ids(saga_steps(outcomes, as_of).drop("seq"), last_id))
+        journals.append_entries(out, EVENTS, saga_events(outcomes, as_of).drop("seq"))
         ledger.write_conserved_accounts(out, _accounts_after(accounts, outcomes.where("exito"), as_of))
     return folder
 
@@ -164,7 +160,7 @@ def run_sagas(
 
     Orders, steps, events and the new accounts are published together, once per request and output folder.
     """
-    outcomes = run_batch(*read_batch(spark, data_dir), output_dir, as_of).read(ledger.RUN_AS_SAGAS)
+    outcomes = run_batch(spark, data_dir, output_dir, as_of).read(ledger.RUN_AS_SAGAS)
     return outcomes.select(
         "seq",
         "orden_id",
@@ -176,17 +172,32 @@ def run_sagas(
     )
 
 
-def latest_saga_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
-) -> DataFrame:
-    """The event trail of the output folder's newest saga. If it holds no sagas, the batch is run first."""
+def latest_saga_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The event trail of the output folder's newest saga. If it has none, of the batch's newest request.
+
+    Only that request's origin decides its course, so nothing is posted and no other origin's requests are read.
+    """
     folder = OutputFolder(spark, output_dir)
-    if not (folder.has(ORDERS) and folder.has(EVENTS)):
-        folder = run_batch(*read_batch(spark, data_dir), folder.path, as_of)
-    trail = children_of_latest(folder.read(ORDERS), folder.read(EVENTS), "orden_id", "timestamp_inicio")
+    if folder.has(EVENTS):
+        [orders] = ledger.current_tables(folder, data_dir, ORDERS)
+        trail = children_of_latest(orders, folder.read(EVENTS), "orden_id", "timestamp_inicio")
+    else:
+        trail = saga_events(_newest_outcome(*read_batch(spark, data_dir)), BUSINESS_DAY)
     return trail.select("orden_id", "numero_evento", "tipo_evento", "descripcion").orderBy("numero_evento")
 
 
+def _newest_outcome(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    named = requests.where(not_cancelled()).withColumn("orden_id", request_id("SAGA", seconds=True))
+    seq, origin = named.orderBy(*newest_first("ts", "orden_id")).select("seq", "cuenta_origen").first() or (None, None)
+    leading_up = requests.where(F.col("cuenta_origen").eqNullSafe(origin) & (F.col("seq") <= F.lit(seq)))
+    return saga_outcomes(leading_up, accounts).where(F.col("seq") == F.lit(seq))
+
+
+def _by_request(folder: OutputFolder, table: str) -> DataFrame:
+    """A stored table's rows for the sagas that were run here, each with its request's ``seq``."""
+    return folder.read(table).join(folder.read(ledger.RUN_AS_SAGAS).select("orden_id", "seq"), "orden_id")
+
+
 def run_sagas_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
@@ -200,21 +211,15 @@ def run_sagas_balances(
 def run_sagas_steps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
-    """The step records of ``run_sagas``, with action, compensation and error. Appends only the new steps."""
-    steps = saga_steps(saga_outcomes(*read_batch(spark, data_dir)), as_of)
-    folder = OutputFolder(spark, output_dir)
-    with folder.publish() as out:
-        out.append_new(STEPS, ledger.with_new_ids(steps, out.get(STEPS)), ["orden_id"])
+    """Run a batch as ``run_sagas`` does, and return its step records with action, compensation and error."""
+    steps = _by_request(run_batch(spark, data_dir, output_dir, as_of), STEPS)
     texts = ["accion_ejecutada", "compensacion_ejecutada", "error_mensaje"]
-    return folder.read(STEPS).select("seq", "numero_paso", "nombre_paso", "estado", *texts)
+    return steps.select("seq", "numero_paso", "nombre_paso", "estado", *texts)
 
 
 def run_sagas_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = BUSINESS_DAY
 ) -> DataFrame:
-    """The ordered event trails of ``run_sagas``. Appends only those that the event journal lacks."""
-    events = saga_events(saga_outcomes(*read_batch(spark, data_dir)), as_of)
-    folder = OutputFolder(spark, output_dir)
-    with folder.publish() as out:
-        out.append_new(EVENTS, events, ["orden_id"])
-    return folder.read(EVENTS).select("seq", "numero_evento", "tipo_evento", "descripcion", "causa")
+    """Run a batch as ``run_sagas`` does, and return the ordered event trail of each of its sagas."""
+    events = _by_request(run_batch(spark, data_dir, output_dir, as_of), EVENTS)
+    return events.select("seq", "numero_evento", "tipo_evento", "descripcion", "causa")

@@ -225,7 +225,8 @@ progress AS (
     FROM saga_pasos GROUP BY orden_id
 ),
 sagas AS (
-    SELECT orden_id, estado, timestamp_inicio, coalesce(done, []) AS executed, coalesce(broken, []) AS failed,
+    SELECT orden_id, estado, timestamp_inicio, timestamp_final,
+           coalesce(done, []) AS executed, coalesce(broken, []) AS failed,
            if(json_type(j, 'cuenta_origen') = 'VARCHAR', j ->> 'cuenta_origen', NULL) AS cuenta_origen,
            if(json_type(j, 'cuenta_destino') = 'VARCHAR', j ->> 'cuenta_destino', NULL) AS cuenta_destino,
            if(json_type(j, 'db_destino') = 'VARCHAR', lower(j ->> 'db_destino'), NULL) AS db_destino,
@@ -276,15 +277,109 @@ FROM unfinished
 FINISHED_SAGAS = f"""
 WITH RECURSIVE {_SAGAS},
 claims AS (
-    SELECT orden_id AS turn, cuenta_origen AS payer, monto, saldo AS budget, if(monto > 0, monto, NULL) AS claim
-    FROM sagas LEFT JOIN cuentas ON numero_cuenta = cuenta_origen
-    WHERE coalesce(estado, '') NOT IN ('COMPLETADA', 'FALLIDA', 'COMPENSADA') AND NOT list_has_any(failed, [1, 2, 3])
+    SELECT orden_id AS turn, cuenta_origen AS payer, monto, o.saldo AS budget,
+           if(monto > 0 AND lower(d.sucursal) = db_destino, monto, NULL) AS claim
+    FROM sagas LEFT JOIN cuentas o ON o.numero_cuenta = cuenta_origen
+               LEFT JOIN cuentas d ON d.numero_cuenta = cuenta_destino
+    WHERE coalesce(estado, '') NOT IN ('COMPLETADA', 'FALLIDA', 'COMPENSADA') AND len(failed) = 0
       AND list_contains(executed, 2) AND NOT list_contains(executed, 3)
 ),
 {_FUNDS}
 SELECT turn AS orden_id, payer AS cuenta_origen, monto, if(exito, 'COMPLETADA', 'COMPENSANDO') AS estado FROM funded
 """
 
+RECOVERY_EVENTS = f"""
+WITH RECURSIVE {_SAGAS},
+claims AS (
+    SELECT orden_id AS turn, cuenta_origen AS payer, o.saldo AS budget, monto AS claim
+    FROM sagas JOIN cuentas o ON o.numero_cuenta = cuenta_origen
+               JOIN cuentas d ON d.numero_cuenta = cuenta_destino AND lower(d.sucursal) = db_destino
+    WHERE coalesce(estado, '') NOT IN ('COMPLETADA', 'FALLIDA', 'COMPENSADA') AND len(failed) = 0
+      AND list_has_all(executed, [1, 2]) AND NOT list_contains(executed, 3) AND monto > 0
+),
+{_FUNDS},
+events(orden_id, tipo_evento, descripcion) AS (
+    SELECT turn, 'PASO COMPLETADO', 'Paso 3: Débito confirmado' FROM funded WHERE exito
+    UNION ALL
+    SELECT orden_id, 'COMPENSACION_EJECUTADA', 'Compensación Paso 1: Fondos desbloqueados'
+    FROM sagas SEMI JOIN cuentas ON numero_cuenta = cuenta_origen WHERE len(failed) > 0 AND list_contains(executed, 1)
+)
+SELECT row_number() OVER (ORDER BY orden_id) AS id, *, TIMESTAMP '2025-11-03' AS timestamp_evento FROM events
+"""
+
+SAGA_JOURNAL = """
+WITH steps AS (
+    FROM saga_pasos SEMI JOIN saga_ordenes USING (orden_id) WHERE numero_paso BETWEEN 1 AND 3
+    QUALIFY id = max(id) OVER (PARTITION BY orden_id, numero_paso)
+), events(orden_id, place, tipo_evento, descripcion, timestamp_evento) AS (
+    SELECT orden_id, numero_paso, 'PASO COMPLETADO', 'Paso ' || numero_paso || ': '
+           || ['Fondos bloqueados', 'Fondos acreditados en destino', 'Débito confirmado'][numero_paso],
+           timestamp_ejecucion
+    FROM steps WHERE estado IN ('EJECUTADO', 'COMPENSADO')
+    UNION ALL
+    SELECT orden_id, numero_paso, 'PASO_FALLIDO', 'Paso ' || numero_paso || ': ' || error_mensaje, timestamp_ejecucion
+    FROM steps WHERE estado = 'FALLIDO' AND numero_paso < 3
+    UNION ALL
+    SELECT orden_id, 4, 'COMPENSACION_EJECUTADA', 'Compensación Paso 1: Fondos desbloqueados', timestamp_compensacion
+    FROM steps WHERE estado = 'COMPENSADO' AND numero_paso = 1
+)
+SELECT row_number() OVER (ORDER BY timestamp_evento NULLS LAST, orden_id, place) AS id, orden_id,
+       row_number() OVER (PARTITION BY orden_id ORDER BY place)::INT AS numero_evento,
+       tipo_evento, descripcion, timestamp_evento
+FROM events
+"""
+
+CONSOLIDATED_MOVEMENTS = f"""
+WITH {_SAGAS}, legs AS (
+    SELECT l.*, numero_cuenta
+    FROM transacciones_log l LEFT JOIN cuentas c ON c.sucursal = l.sucursal AND c.id = cuenta_id
+    WHERE estado = 'COMMITTED' QUALIFY count(*) OVER (PARTITION BY transaccion_id) = 2
+), transfers(fuente, referencia, cuenta_origen, cuenta_destino, monto, fecha_hora) AS (
+    SELECT '2PC', transaccion_id, d.numero_cuenta, c.numero_cuenta, monto,
+           greatest(d.timestamp_final, c.timestamp_final)
+    FROM legs d JOIN legs c USING (transaccion_id, monto)
+    WHERE d.tipo_operacion = 'DEBITO' AND c.tipo_operacion = 'CREDITO'
+    UNION ALL
+    SELECT 'SAGA', orden_id, cuenta_origen, cuenta_destino, monto, timestamp_final
+    FROM sagas WHERE estado = 'COMPLETADA'
+)
+SELECT row_number() OVER (ORDER BY fecha_hora NULLS LAST, fuente, referencia) AS id, * EXCLUDE (fecha_hora),
+       'TRANSFERENCIA' AS tipo_operacion, 'Transferencia entre cuentas' AS descripcion, fecha_hora,
+       'COMPLETADO' AS estado
+FROM transfers
+WHERE monto > 0 AND monto < 10000000000
+  AND cuenta_origen IN (SELECT numero_cuenta FROM cuentas) AND cuenta_destino IN (SELECT numero_cuenta FROM cuentas)
+"""
+
+AVAILABLE_BALANCES = f"""
+WITH {_SAGAS}, prepared AS (
+    SELECT sucursal, cuenta_id AS id, sum(monto) FILTER (tipo_operacion = 'DEBITO') AS debits,
+           sum(monto) FILTER (tipo_operacion = 'CREDITO') AS credits
+    FROM transacciones_log WHERE estado = 'PREPARED' AND monto > 0 GROUP BY ALL
+), reserved AS (
+    SELECT cuenta_origen AS numero_cuenta, sum(monto) AS held FROM sagas
+    WHERE monto > 0 AND list_contains(executed, 1) AND NOT list_contains(executed, 3) GROUP BY ALL
+)
+SELECT numero_cuenta, saldo, coalesce(debits, 0) AS retenido_2pc, coalesce(held, 0) AS retenido_sagas,
+       coalesce(credits, 0) AS por_acreditar, saldo - retenido_2pc - retenido_sagas AS disponible
+FROM cuentas LEFT JOIN prepared USING (sucursal, id) LEFT JOIN reserved USING (numero_cuenta)
+"""
+
+LOOKED_UP_TRANSACTIONS = """
+WITH asked AS (FROM cuentas WHERE numero_cuenta IN ('LM-0000000001', 'CZ-0000000001')),
+legs AS (
+    SELECT l.*, numero_cuenta, titular, saldo
+    FROM transacciones_log l LEFT JOIN cuentas c ON c.sucursal = l.sucursal AND c.id = cuenta_id
+)
+SELECT transaccion_id, sucursal, id, tipo_operacion, monto, estado, numero_cuenta, titular, saldo,
+       estado_global, votos_commit, votos_abort
+FROM legs FULL JOIN control_2pc USING (transaccion_id, sucursal)
+WHERE transaccion_id IN (SELECT max(transaccion_id) FROM control_2pc
+                         UNION SELECT transaccion_id FROM legs SEMI JOIN asked USING (numero_cuenta))
+UNION ALL BY NAME
+SELECT sucursal, numero_cuenta, titular, saldo FROM asked ANTI JOIN legs USING (numero_cuenta)
+"""
+
 SAGA_MONEY_FINDINGS = f"""
 WITH {_SAGAS}
 SELECT orden_id, 'DINERO_PERDIDO' AS hallazgo, cuenta_destino, monto

@@ -51,3 +51,12 @@ STEP_COMPENSATED = "COMPENSADO"
 # How an undone reservation and an undone credit are recorded.
 FUNDS_RELEASED = "Fondos desbloqueados"
 CREDIT_REVERSED = "Crédito revertido en destino"
+
+# Types of saga event, and the texts of a completed step and of a released reservation.
+EVENT_DONE, EVENT_FAILED, EVENT_COMPENSATED = "PASO COMPLETADO", "PASO_FALLIDO", "COMPENSACION_EJECUTADA"
+STEP_EVENTS = {
+    1: "Paso 1: Fondos bloqueados",
+    2: "Paso 2: Fondos acreditados en destino",
+    3: "Paso 3: Débito confirmado",
+}
+RELEASE_EVENT = f"Compensación Paso 1: {FUNDS_RELEASED}"

@@ -7,12 +7,11 @@ from quipuline.functions.money import TOTAL, is_positive, to_cents
 from quipuline.operators.resubmission import resubmit_until_stable
 from quipuline.operators.running import running_totals
 from quipuline.operators.serial import failing_transactions
-from quipuline.plans.bank import ledger, terms
+from quipuline.plans.bank import journals, ledger, terms
 from quipuline.plans.bank.requests import TRANSFER_COLUMNS, completed_transfers, read_batch, with_accounts, with_funds
 from quipuline.sources.outputs import REASON, OutputFolder, Publication
-from quipuline.sources.scratch import materialize
+from quipuline.sources.scratch import materialize, short_lived_scratch
 
-JOURNAL = "movimientos"
 REJECTED = "solicitudes_rechazadas"
 SERIAL_BALANCES = "saldos_en_serie"
 
@@ -46,18 +45,18 @@ def record_outcomes(out: Publication, table: str, decided: DataFrame) -> DataFra
     outcomes = out.written(table)
     completed = outcomes.where(F.col("resultado") == terms.COMPLETED)
     entries = completed.select(
-        *TRANSFER_COLUMNS,
-        F.lit(terms.TRANSFER).alias("tipo_operacion"),
-        F.lit(terms.TRANSFER_DESCRIPTION).alias("descripcion"),
+        F.lit(journals.FROM_REQUEST).alias("fuente"),
+        F.col("seq").alias("referencia"),
+        *TRANSFER_COLUMNS[1:],
         F.col("ts").alias("fecha_hora"),
-        F.col("resultado").alias("estado"),
     )
     refused = outcomes.where(F.col("resultado") != terms.COMPLETED)
-    out.append(JOURNAL, entries)
+    journals.append_entries(out, journals.MOVEMENTS, entries)
     out.append(REJECTED, refused.select(*TRANSFER_COLUMNS, "ts", F.col("resultado").alias(REASON)))
     return completed
 
 
+@short_lived_scratch()
 def post_batch(requests: DataFrame, accounts: DataFrame, output_dir: str | None) -> OutputFolder:
     """Post the requests that a ledger has not seen: outcomes, journal, rejects and accounts appear together."""
     folder = OutputFolder(requests.sparkSession, output_dir)
@@ -81,8 +80,10 @@ def post_transfers(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def post_transfers_journal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Post a batch of transfers, and return the journal: one entry per completed request."""
-    return post_batch(*read_batch(spark, data_dir), output_dir).read(JOURNAL)
+    """Post a batch of transfers, and return the journal's entry for each completed request."""
+    journal = post_batch(*read_batch(spark, data_dir), output_dir).read(journals.MOVEMENTS)
+    entries = journal.where(F.col("fuente") == journals.FROM_REQUEST)
+    return entries.select(F.col("referencia").cast("bigint").alias("seq"), "*").drop("id", "fuente", "referencia")
 
 
 def post_transfers_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,6 +94,7 @@ def post_transfers_balances(spark: SparkSession, data_dir: str, output_dir: str
     return stored.select("numero_cuenta", "saldo_inicial", "debitado", "acreditado", "saldo")
 
 
+@short_lived_scratch()
 def post_transfers_serially(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Post transfers exactly as if one by one, so that money received can be spent at once.
 
@@ -139,14 +141,20 @@ def _legs(transfers: DataFrame, amount: Column) -> DataFrame:
     return transfers.select("*", F.inline(F.array(*legs)))
 
 
+@short_lived_scratch()
 def retry_transfers_until_stable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resubmit the transfers refused for lack of funds, batch after batch, until one completes nothing.
 
     Returns each valid request's success and the batch, ``ronda``, in which it completed. Publishes the
     journal and the final accounts as ``post_transfers`` does, with the requests left over among the rejects.
+    Transfers that the output folder holds as rejected for lack of funds take part as well.
     """
     folder = OutputFolder(spark, output_dir)
-    requests, accounts = ledger.resume(folder, *read_batch(spark, data_dir))
+    requests, accounts = read_batch(spark, data_dir)
+    if folder.has(REJECTED):
+        short = folder.read(REJECTED).where(F.col(REASON) == terms.INSUFFICIENT_FUNDS).drop(REASON)
+        requests = requests.unionByName(short.join(requests, "seq", "left_anti"), allowMissingColumns=True)
+    requests, accounts = ledger.resume(folder, requests, accounts, retry=True)
     screened = materialize(screen_transfers(requests, accounts), "screened")
     payments = screened.where(F.col("resultado").isNull()).select(
         "seq",
@@ -158,5 +166,8 @@ def retry_transfers_until_stable(spark: SparkSession, data_dir: str, output_dir:
     attempts = screened.join(resubmit_until_stable(payments).withColumnRenamed("attempt", "ronda"), "seq", "left")
     decided = attempts.withColumn("resultado", _final_result(F.col("ronda").isNotNull()))
     with folder.publish() as out:
+        for table, outcome in ((REJECTED, REASON), (ledger.RESUBMITTED, "resultado")):
+            if out.has(table):
+                out.replace(table, out.read(table).where(F.col(outcome) != terms.INSUFFICIENT_FUNDS))
         _post(out, ledger.RESUBMITTED, decided, accounts)
     return _valid(folder.read(ledger.RESUBMITTED)).select("seq", "exito", "ronda")

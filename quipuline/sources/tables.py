@@ -29,6 +29,10 @@ def scan_table(spark: SparkSession, path: str, schema: str | StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return files.exists(spark, table_path(data_dir, table)) or OutputFolder(spark, data_dir).has(table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder, with its declared schema."""
     path = table_path(data_dir, table)
@@ -43,9 +47,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def register_tables(spark: SparkSession, data_dir: str) -> None:
     """Make each declared table that a data folder has a temporary view, and drop the views of the others."""
-    published = OutputFolder(spark, data_dir)
     for table in COLUMNS:
-        if published.has(table) or files.exists(spark, table_path(data_dir, table)):
+        if has_table(spark, data_dir, table):
             read_table(spark, data_dir, table).createOrReplaceTempView(table)
         else:
             spark.catalog.dropTempView(table)

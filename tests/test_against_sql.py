@@ -5,6 +5,7 @@ import pytest
 from quipuline.plans.bank import (
     compensation,
     contention,
+    journals,
     log_reports,
     messages,
     network,
@@ -17,6 +18,7 @@ from quipuline.plans.bank import (
     transactions,
     transfers,
 )
+from quipuline.plans.bank import lookups as bank_lookups
 from quipuline.plans.bank import sql as bank_sql
 from quipuline.plans.quality import duplicates, integrity, profiles
 from quipuline.plans.quality import sql as quality_sql
@@ -94,6 +96,11 @@ JOBS_AND_SQL = [
     (compensation.compensate_sagas_balances, bank_sql.BALANCES_AFTER_COMPENSATION),
     (restarts.plan_saga_restarts, bank_sql.SAGA_RESTARTS),
     (restarts.finish_interrupted_sagas, bank_sql.FINISHED_SAGAS),
+    (restarts.journal_saga_recovery, bank_sql.RECOVERY_EVENTS),
+    (journals.backfill_saga_journal, bank_sql.SAGA_JOURNAL),
+    (journals.consolidate_movements, bank_sql.CONSOLIDATED_MOVEMENTS),
+    (bank_lookups.available_balances, bank_sql.AVAILABLE_BALANCES),
+    (bank_lookups.lookup_transactions, bank_sql.LOOKED_UP_TRANSACTIONS),
     (saga_reports.latest_saga_steps, bank_sql.LATEST_SAGA_STEPS),
     (saga_reports.audit_saga_money, bank_sql.SAGA_MONEY_FINDINGS),
     (saga_reports.saga_step_report, bank_sql.SAGA_STEP_REPORT),

@@ -2,6 +2,7 @@ import json
 from decimal import Decimal
 
 from quipuline.plans.bank import compensation, messages, restarts, sagas, sql
+from quipuline.settings import session_settings
 from quipuline.sources.outputs import OutputFolder
 from tests import one_by_one
 from tests.support import (
@@ -9,6 +10,7 @@ from tests.support import (
     accounts,
     assert_matches_sql,
     bag,
+    executed_plan,
     sql_rows,
     stopped_at_publication,
     transfers,
@@ -162,3 +164,29 @@ def test_a_final_debit_that_fails_is_compensated_and_no_money_stays_in_flight(sp
     )
     second = folder.read("saga_pasos").where("orden_id = 'S2'").orderBy("id")
     assert [step.estado for step in second.collect()] == ["COMPENSADO", "COMPENSADO", "FALLIDO"]
+
+
+def test_running_a_batch_does_not_hide_the_given_sagas_from_compensation(spark, small_dir, out):
+    sagas.run_sagas(spark, small_dir, out)
+    found = compensation.compensate_sagas(spark, small_dir, out).select("orden_id")
+    assert_matches_sql(found, small_dir, f"SELECT orden_id FROM ({sql.COMPENSATED_SAGAS})")
+    assert max(bag(OutputFolder(spark, out).read("saga_pasos").select("id")).values()) == 1
+
+
+def test_steps_and_events_of_a_later_batch_see_the_ledgers_balances(spark, tmp_path, out):
+    moves = transfers(("L1", "C1", 80), ("L1", "C1", 80))
+    for day, job in enumerate([sagas.run_sagas_events, sagas.run_sagas_steps], 1):
+        data = write_tables(tmp_path / f"day{day}", cuentas=accounts(L1=100, C1=0), solicitudes=moves[:day])
+        result = job(spark, data, out)
+    assert [row.estado for row in result.orderBy("seq", "numero_paso").collect()] == STEP_STATES[3] + STEP_STATES[1]
+    assert bag(sagas.run_sagas(spark, data, out).select("seq", "estado")) == bag([(1, "COMPLETADA"), (2, "FALLIDA")])
+
+
+def test_the_newest_request_is_decided_from_its_origins_requests_alone(spark, tmp_path, empty_dir):
+    moves = transfers(("L2", "C1", 1), ("L1", "C1", 80), ("L1", "C1", 80))
+    data = write_tables(tmp_path, cuentas=accounts(L1=100, L2=5, C1=0), solicitudes=moves)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        trail = sagas.latest_saga_events(spark, data)
+        assert "EqualNullSafe(cuenta_origen,L1), LessThanOrEqual(seq,3)" in executed_plan(trail)
+    assert trail.collect() == [("SAGA-20251101-093015-3", 1, *TRAILS[1][0])]
+    assert sagas.latest_saga_events(spark, empty_dir).isEmpty()

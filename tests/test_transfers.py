@@ -38,7 +38,7 @@ def test_posting_survives_a_stop_and_the_next_batch_continues_from_it(spark, tmp
     jobs.post_transfers(spark, write_tables(tmp_path / "tuesday", cuentas=opening, solicitudes=moves), out)
     assert balances(spark, out) == {"L1": 4500, "L2": 0, "L3": 5500}
     folder = OutputFolder(spark, out)
-    assert bag(folder.read(jobs.JOURNAL).select("seq", "monto")) == bag([(1, 500), (3, 3500)])
+    assert folder.read("movimientos").orderBy("id").select("referencia", "monto").collect() == [("1", 500), ("3", 3500)]
     assert bag(folder.read(jobs.REJECTED).select("seq", "motivo")) == bag([(2, "CANCELADA")])
     assert bag(folder.read(ledger.POSTED).select("disponible")) == bag([(5000,), (2000,), (3500,)])
 
@@ -96,6 +96,19 @@ def test_resubmission_equals_a_plain_loop(spark, any_dir, any_task_size, out):
     assert all(row.monto > final[row.cuenta_origen] for row in left_over)
 
 
+def test_a_retry_takes_up_a_ledgers_rejects_once(spark, tmp_path, out):
+    opening = accounts(L1=10, L2=0, L3=0)
+    moves = transfers(("L3", "L1", 4), ("L2", "L3", 10), ("L1", "L2", 10), ("L3", "L1", 7), ("L1", "L9", 1))
+    jobs.post_transfers(spark, write_tables(tmp_path / "batch", cuentas=opening, solicitudes=moves), out)
+    for requests in ([], moves):
+        data = write_tables(tmp_path / f"with{len(requests)}", cuentas=opening, solicitudes=requests)
+        assert bag(jobs.retry_transfers_until_stable(spark, data, out)) == bag([(2, 1, 1), (1, 1, 2), (4, 0, None)])
+    assert balances(spark, out) == {"L1": 4, "L2": 0, "L3": 6}
+    folder = OutputFolder(spark, out)
+    assert bag(folder.read(jobs.REJECTED).select("seq")) == bag([(4,), (5,)])
+    assert folder.read("movimientos").select("id").distinct().count() == 3
+
+
 def test_account_groups_equal_a_plain_search(spark, any_dir):
     links = [(origin, destination) for _, origin, destination, _ in one_by_one.valid_moves(any_dir)]
     alone = [(number, number) for number in one_by_one.opening_balances(any_dir)]

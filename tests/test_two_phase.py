@@ -4,7 +4,17 @@ from quipuline.operators.checks import IntegrityError
 from quipuline.plans.bank import recovery, settlement, sql, transactions
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.schemas import columns_of
-from tests.support import TODAY, accounts, bag, query, stopped_at_publication, transfers, write_tables
+from tests.support import (
+    TODAY,
+    accounts,
+    assert_matches_sql,
+    bag,
+    load,
+    query,
+    stopped_at_publication,
+    transfers,
+    write_tables,
+)
 
 
 def test_settlement_writes_control_rows_legs_and_accounts_once(spark, tmp_path, out):
@@ -52,9 +62,20 @@ def test_preparing_logs_each_yes_vote_once_and_holds_its_funds_until_confirmed(s
     assert log.select("id").distinct().count() == 4
 
 
-def test_preparing_confirming_and_aborting_give_what_settling_does(spark, odd_dir, out):
+def test_a_settled_batch_does_not_hide_the_given_history_from_recovery(spark, small_dir, out):
+    settlement.settle_transfers(spark, small_dir, out)
+    assert_matches_sql(recovery.recover_open_transactions(spark, small_dir, out), small_dir, sql.RECOVERY_PLAN)
+    own_legs = settlement.settle_transfers_log(spark, small_dir, out)
+    assert_matches_sql(own_legs, small_dir, sql.SETTLEMENT_LOG)
+    keys = bag(OutputFolder(spark, out).read("transacciones_log").select("sucursal", "id"))
+    assert len(keys) == keys.total() == len(load(small_dir, "transacciones_log")) + own_legs.count()
+
+
+def test_preparing_confirming_and_aborting_give_what_settling_does(spark, odd_dir, tmp_path, out):
+    tables = {table: load(odd_dir, table) for table in ("cuentas", "solicitudes")}
+    batch_alone = write_tables(tmp_path / "batch", **tables)
     for phase in (settlement.prepare_transfers, recovery.confirm_transactions, recovery.abort_transactions):
-        phase(spark, odd_dir, out)
+        phase(spark, batch_alone, out)
     folder = OutputFolder(spark, out)
     for table, expected in [
         ("cuentas", sql.BALANCES_AFTER_SETTLEMENT),
