@@ -10,14 +10,14 @@ from tests.support import write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--all-tables", action="store_true", help="repeat odd-table tests on sample and empty tables")
+    parser.addoption("--all-tables", action="store_true", help="repeat the tests of odd and empty tables on samples")
 
 
 def pytest_collection_modifyitems(config, items):
-    """The repeats nearly double the suite's time, so they run on request."""
+    """The repeats on the sample tables take long and find least, so they run on request."""
 
     def is_repeat(item) -> bool:
-        return hasattr(item, "callspec") and item.callspec.params.get("any_dir", "odd_dir") != "odd_dir"
+        return hasattr(item, "callspec") and item.callspec.params.get("any_dir") == "small_dir"
 
     if not config.getoption("--all-tables"):
         config.hook.pytest_deselected(items=[item for item in items if is_repeat(item)])
