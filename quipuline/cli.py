@@ -10,7 +10,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,7 @@ from quipuline.session import build_session
 
 # A public function is a job if it takes a session and names where its tables are.
 LOCATION_PARAMETERS = {"data_dir", "output_dir", "before"}
+JOB_SOURCES = (plans, streaming)
 
 
 def _is_job(function: Callable) -> bool:
@@ -28,13 +29,14 @@ def _is_job(function: Callable) -> bool:
     return located and function.__annotations__.get("return") is DataFrame and not function.__name__.startswith("_")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs that the ``plans`` and ``streaming`` packages define, by name."""
+def find_jobs(sources: Sequence[ModuleType] = JOB_SOURCES) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that some modules or packages define, by name."""
     jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and _is_job(function):
+    for source in sources:
+        below = pkgutil.walk_packages(getattr(source, "__path__", []), f"{source.__name__}.")
+        for module in [source, *(importlib.import_module(found.name) for found in below)]:
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and _is_job(function):
                     jobs[name] = function
     return dict(sorted(jobs.items()))
 
@@ -72,10 +74,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     parser.add_argument(f"--{parameter.name.replace('_', '-')}", **shape)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(sources: Sequence[ModuleType] = JOB_SOURCES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quipuline", description="Run one job and show or store its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(sources).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -86,8 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, sources: Sequence[ModuleType] = JOB_SOURCES) -> None:
+    options = vars(build_parser(sources).parse_args(arguments))
     job, result_path, shown_rows = (options.pop(name) for name in ("job", "result", "show"))
     result = job(build_session(job.__name__), **options)
     if result_path:
