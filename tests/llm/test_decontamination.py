@@ -12,7 +12,8 @@ QUESTION = "{} buys {} {} of flour and {} buys {} {} of rice. {} gives {} half o
 ORIGINAL = QUESTION.format("Alice", 12, "kg", "Bob", 5, "kg", "Alice", "Bob", 12, "kg", "Alice")
 SHORT = "Which river flows through old town?"
 PASSAGE = prose("passage", 40)
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, PASSAGE), (4, None), (5, ""), (6, "yes"), (7, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, PASSAGE), (4, None), (5, ""), (6, "yes"), (7, "1 2 3 4 5 6 7 8")]
+REWORKED = QUESTION.format("Zoë", 7.5, "pounds", "Raj", "ten", "pounds", "Zoë", "Raj", 7.5, "pounds", "Zoë")
 
 
 def passage(start: int, stop: int) -> str:
@@ -22,7 +23,7 @@ def passage(start: int, stop: int) -> str:
 # Each text with the item that it holds, and whether that was reparameterised.
 CASES = {
     "verbatim": (ORIGINAL, (1, False)),
-    "other values": (QUESTION.format("Zoë", 7.5, "pounds", "Raj", "ten", "pounds", "Zoë", "Raj", 7.5, "pounds", "Zoë"), (1, True)),
+    "other values": (REWORKED, (1, True)),
     "upper case": (ORIGINAL.upper(), (1, False)),
     "other punctuation": (ORIGINAL.lower().replace(" ", " |\n"), (1, False)),
     "slots filled at random": (QUESTION.format("Ann", 1, "g", "Ben", 2, "oz", "Cy", "Di", 3, "cups", "Ed"), None),
@@ -44,8 +45,9 @@ def benchmark(spark):
 
 def test_leaks_are_found_and_lookalikes_are_not(spark, benchmark):
     names = list(CASES)
-    rows = [(doc_id, f"{prose(name, 30)} start {CASES[name][0]} end {prose(doc_id, 30)}") for doc_id, name in enumerate(names)]
-    leaks = find_contamination(documents(spark, [*rows, rows[0], (None, ORIGINAL), *enumerate(ODD_TEXTS, 100)]), benchmark)
+    rows = list(enumerate(f"{prose(name, 30)} start {CASES[name][0]} end {prose(name, 9)}" for name in names))
+    rows += [rows[0], (None, ORIGINAL), *enumerate(ODD_TEXTS, 100)]
+    leaks = find_contamination(documents(spark, rows), benchmark)
     found = [(names[row["doc_id"]], (row["item_id"], row["reparameterised"])) for row in leaks.collect()]
     assert sorted(found) == sorted((name, leak) for name, (_, leak) in CASES.items() if leak)
     assert not uses_python(leaks)
@@ -67,4 +69,5 @@ def test_empty_tables(spark, benchmark):
 def test_job_flags_the_documents_that_quote_an_item(spark, medium_dir):
     items = [row["text"] for row in load(medium_dir, "benchmark")]
     expected = {row["doc_id"]: any(item in row["text"] for item in items) for row in load(medium_dir, "documents")}
-    assert dict(queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated").collect()) == expected
+    flags = queries.benchmark_contamination(spark, medium_dir).select("doc_id", "contaminated")
+    assert dict(flags.collect()) == expected

@@ -47,7 +47,8 @@ def test_next_byte_probabilities_add_up_to_one(mixer):
 
 def test_unseen_prose_costs_less_than_noise(spark, mixer):
     text = prose("unseen", 300)
-    texts = {1: text, 2: "".join(random.Random(0).sample(text, len(text))), 3: prose(0, 300, "ru"), 4: None, 5: " ", None: "x"}
+    shuffled = "".join(random.Random(0).sample(text, len(text)))
+    texts = {1: text, 2: shuffled, 3: prose(0, 300, "ru"), 4: None, 5: " ", None: "x"}
     rows = {row["doc_id"]: row for row in score_bits(documents(spark, texts), mixer).collect()}
     assert rows[1]["bits_per_byte"] < 2 and 4 < rows[2]["bits_per_byte"] and 6 < rows[3]["bits_per_byte"]
     assert rows[1]["score"] == pytest.approx(-rows[1]["bits_per_byte"] * (len(text) + 1) * math.log10(2))

@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, bag
 
 
 def hard_corpus() -> dict:
-    family, stream, boilerplate, long = prose("family", 120), prose("chain", 400).split(), prose("plate", 88), prose(1, 30_000)
+    family, boilerplate, long = prose("family", 120), prose("plate", 88), prose(1, 30_000)
+    stream = prose("chain", 400).split()
     borderline = [f"w{number}" for number in range(104)]
     return numbered(
         [
@@ -38,7 +39,7 @@ def test_groups_and_link_counts_equal_all_pairs(spark, width, percent, tile_sets
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
-    docs = documents(spark, [(5, text), (2, edited(text, 1, 0)), (2, edited(text, 1, 0)), (7, None), (8, None), (None, "x")])
+    docs = documents(spark, [(5, text), *[(2, edited(text, 1, 0))] * 2, (7, None), (8, None), (None, "x")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [2, 7, 8]

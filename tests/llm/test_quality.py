@@ -41,7 +41,8 @@ def test_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 21), (0, 130), (3, 130), (19, 400), (21, 500), (60, 2000), (149, 3000)]
     tails = seed_table(spark, cases, "k bigint, n bigint").select("k", "n", binomial_tail(F.col("k"), F.col("n"), 0.05))
     for k, n, tail in tails.collect():
-        assert tail == pytest.approx(float(Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)), 1e-9)
+        exact = Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)
+        assert tail == pytest.approx(float(exact), rel=1e-9)
 
 
 def test_each_stratum_gets_the_cutoffs_that_its_labels_can_certify(spark):
@@ -58,7 +59,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_can_certify(spark):
     measures = measure_quality(documents(spark, texts, {doc_id: row[0] for doc_id, row in enumerate(rows)}))
     cutoffs = calibrate_cutoffs(measures, labels(spark, [*known, *known[-35:] * 9, (0, None, 1), (None, 0, 0)]))
 
-    assert dict(cutoffs.select("stratum", "waived").collect()) == {"plain": None, None: None, "some markup": None, "code": "symbols"}
+    waived = dict(cutoffs.select("stratum", "waived").collect())
+    assert waived == {"plain": None, None: None, "some markup": None, "code": "symbols"}
     rejected = {rows[row["doc_id"]] for row in judge_quality(measures, cutoffs).where("not kept").collect()}
     # Stricter cutoffs for "some markup" would err less and reject only 4% of its good texts, but cannot be certified.
     assert rejected == {("plain", 15, 0), (None, 15, 0), ("some markup", 40, 0)}

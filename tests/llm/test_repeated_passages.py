@@ -43,7 +43,8 @@ def hard_corpus() -> dict:
 def test_equals_a_set_of_all_earlier_windows(spark, min_bytes, buckets):
     texts = hard_corpus()
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(buckets)}):
-        assert removed(documents(spark, with_odd_rows(texts)), min_bytes) == brute_force.without_repeats(texts, min_bytes)
+        found = removed(documents(spark, with_odd_rows(texts)), min_bytes)
+    assert found == brute_force.without_repeats(texts, min_bytes)
 
 
 def test_matches_stay_within_documents_and_are_judged_on_the_input(spark):

@@ -43,9 +43,10 @@ def forest(spark):
 def test_secrets_are_found_at_their_places_and_lookalikes_are_not(spark, forest):
     texts = [*(f"{HARMLESS[-1]} {template.format(value)}" for template, value in SECRETS), *HARMLESS, *ODD_TEXTS]
     findings = find_secrets(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])]), forest)
-    found = [(row["doc_id"], texts[row["doc_id"] or 0][row["start"] :][: row["length"]]) for row in findings.where("is_secret").collect()]
+    secrets = findings.where("is_secret").select("doc_id", "start", "length").collect()
+    found = [(doc_id, texts[doc_id or 0][start : start + length]) for doc_id, start, length in secrets]
     assert bag(found) == bag([*enumerate(value for _, value in SECRETS), (None, HEX)])
-    assert findings.where(F.col("doc_id").between(len(SECRETS), len(SECRETS) + 6)).select("doc_id").distinct().count() == 7
+    assert {texts[row["doc_id"] or 0] for row in findings.collect()} >= set(HARMLESS)
     assert not uses_python(findings)
 
 
@@ -54,7 +55,8 @@ def test_redaction_changes_nothing_but_the_secrets(spark, forest):
     cases = [(template.format(value), template.format("[SECRET]")) for template, value in SECRETS]
     cases += [(text, text) for text in [*HARMLESS, *ODD_TEXTS]]
     cases.append((long + f" key={KEY} commit {HEX}" * 500, long + f" key=[SECRET] commit {HEX}" * 500))
-    docs = documents(spark, [*((doc_id, text) for doc_id, (text, _) in enumerate(cases)), (0, cases[0][0]), (None, cases[0][0])])
+    texts = [text for text, _ in cases]
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
     redacted = redact_secrets(docs, forest)
     rows = redacted.collect()
     assert redacted.columns == docs.columns and len(rows) == len(cases) + 2
@@ -63,7 +65,8 @@ def test_redaction_changes_nothing_but_the_secrets(spark, forest):
 
 def test_forest_is_accurate_on_findings_that_it_never_saw(spark, forest):
     unseen = starter_findings(spark, 7000).offset(6000).select("is_secret", F.struct(*FINDING_COLUMNS).alias("finding"))
-    judged = unseen.withColumn("one", F.array(features(F.col("finding")))).withColumn("votes", forest.probabilities("one"))
+    judged = unseen.withColumn("one", F.array(features(F.col("finding"))))
+    judged = judged.withColumn("votes", forest.probabilities("one"))
     assert sum(row["is_secret"] == (row["votes"][0] >= 0.5) for row in judged.collect()) > 970
 
 
@@ -71,7 +74,8 @@ def test_own_findings_and_paths_change_the_verdict(spark):
     findings = [(f"{HEX}{n}", "id=", "", path, path == ".env") for n in range(30) for path in (".env", "poetry.lock")]
     odd = [(None, "", "", "", True), (HEX, None, None, None, None), (HEX, None, None, None, False)]
     forest = learn_secrets(seed_table(spark, findings + odd, SCHEMAS["secret_findings"]))
-    docs = seed_table(spark, [(1, f"id={HEX}7", "prod/.env"), (2, f"id={HEX}7", "yarn.lock")], "doc_id int, text string, source string")
+    files = [(1, f"id={HEX}7", "prod/.env"), (2, f"id={HEX}7", "yarn.lock")]
+    docs = seed_table(spark, files, "doc_id int, text string, source string")
     assert dict(find_secrets(docs, forest).select("doc_id", "is_secret").collect()) == {1: True, 2: False}
 
 
@@ -84,5 +88,6 @@ def test_empty_tables(spark, forest):
 
 def test_job_finds_exactly_the_tokens(spark, medium_dir):
     pattern = re.compile(r'(?i)token = "([0-9a-f]{40})"')
-    expected = [(row["doc_id"], hit.start(1)) for row in load(medium_dir, "documents") for hit in pattern.finditer(row["text"])]
+    docs = load(medium_dir, "documents")
+    expected = [(row["doc_id"], hit.start(1)) for row in docs for hit in pattern.finditer(row["text"])]
     assert bag(queries.secret_findings(spark, medium_dir).where("is_secret").select("doc_id", "start")) == bag(expected)

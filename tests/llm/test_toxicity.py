@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quipuline.llm import arrays, queries
+from quipuline.llm import arrays, queries, toxicity
 from quipuline.llm.subword_model import BUCKET_BITS, BUCKETS, NGRAM_LENGTHS, SubwordBags, probabilities
 from quipuline.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, labels, prose
@@ -21,7 +21,8 @@ def examples(spark):
     texts = {n: with_insult(n, INSULTS[n % 3]) if n % 5 == 0 else prose(n, 60) for n in range(200)}
     known = [(n, None, int(n % 5 == 0)) for n in texts]
     rows = [*texts.items(), (0, texts[0]), (300, None), (301, INSULTS[0]), (None, INSULTS[0])]
-    return documents(spark, rows), labels(spark, [*known, known[0], (300, 1, 0), (301, 1, None), (None, 1, 0), (999, 0, 1)])
+    known += [known[0], (300, 1, 0), (301, 1, None), (None, 1, 0), (999, 0, 1)]
+    return documents(spark, rows), labels(spark, known)
 
 
 @pytest.fixture(scope="module")
@@ -46,15 +47,17 @@ def test_filter_keeps_clean_rows_as_they_are(spark, model):
 
 def test_projecting_first_equals_a_softmax_on_averaged_vectors(model):
     text = with_insult("x", INSULTS[0], 400).rstrip(".")
-    buckets = np.concatenate(arrays.ngram_buckets(*arrays.code_points(pa.array(text.split())), NGRAM_LENGTHS, BUCKET_BITS))
+    characters, sizes = arrays.code_points(pa.array(text.split()))
+    buckets = np.concatenate(arrays.ngram_buckets(characters, sizes, NGRAM_LENGTHS, BUCKET_BITS))
     table = np.zeros((BUCKETS, model.embeddings.shape[1]))
     table[model.buckets] = model.embeddings
     powers = np.exp(table[buckets[buckets < BUCKETS]].mean(axis=0) @ model.output + model.bias)
-    assert probabilities(SubwordBags(pa.array([text])), *model.projected()) == pytest.approx(powers[1] / powers.sum(), 1e-4)
+    score = probabilities(SubwordBags(pa.array([text])), *model.projected())
+    assert score == pytest.approx(powers[1] / powers.sum(), rel=1e-4)
 
 
 def test_sample_bounds_are_kept_and_partitioning_does_not_matter(examples, monkeypatch):
-    monkeypatch.setattr("quipuline.llm.toxicity.fit", lambda texts, toxic, weights: (texts.to_pylist(), weights @ toxic))
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, weights: (texts.to_pylist(), weights @ toxic))
     docs, known = examples
     texts, toxic_weight = learn_toxicity(docs, known, max_texts_per_class=10)
     assert (len(texts), toxic_weight) == (20, 40)

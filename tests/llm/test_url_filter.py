@@ -23,24 +23,26 @@ USELESS_RULES = [(None, "/", "block"), ("", "", "block"), ("net", "/", None), ("
 
 def judged(spark, pages, blocked=(), rules=(), **options):
     pages = seed_table(spark, pages, "page_id bigint, url string").withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
-    return judge_urls(pages, seed_table(spark, zip(blocked), "url string"), seed_table(spark, rules, RULES_SCHEMA), **options)
+    lists = seed_table(spark, zip(blocked), "url string"), seed_table(spark, rules, RULES_SCHEMA)
+    return judge_urls(pages, *lists, **options)
 
 
 @pytest.mark.parametrize("bits_per_entry", [24, 0.01])
 def test_verdicts_equal_a_scan_of_all_entries_whatever_the_filter_lets_through(spark, bits_per_entry):
-    hosts = ["org", "example.org", "a.example.org", "badexample.org", "example.org.example.net", "example.com", "x.ads.example.net"]
+    hosts = "org example.org a.example.org badexample.org example.org.example.net example.com x.ads.example.net".split()
     paths = ["", "/", "/es", "/es/", "/ES/", "/es/okay", "/en/1", "/en/12", "/en/2", "/de/x", "/é"]
     parts = list(product(hosts, paths))
     listed = {(host, path.rstrip("/")) for host, path in parts[::5]}
     expected = []
     for page_id, (host, path) in enumerate(parts):
-        fitting = [(len(h + p), verdict, h + p) for h, p, verdict in RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        of_host = (rule for rule in RULES if f".{host}".endswith(f".{rule[0]}"))
+        fitting = [(len(name + start), says, name + start) for name, start, says in of_host if path.startswith(start)]
         is_listed = (host, path.rstrip("/")) in listed
         _, verdict, rule = max(fitting, default=(0, "block" if is_listed else "allow", None))
         expected.append((page_id, host, path, rule, verdict, is_listed))
 
     pages = [(page_id, f"HTTPS://{host.upper()}{path}#/es/") for page_id, (host, path) in enumerate(parts)]
-    blocked = [*(f"http://www.{host}{path}/" for host, path in listed), *(f"http://example.test/{n}" for n in range(2000))]
+    blocked = [f"http://www.{host}{path}/" for host, path in listed] + [f"http://example.test/{n}" for n in range(2000)]
     verdicts = judged(spark, pages, blocked, RULES * 2 + USELESS_RULES, bits_per_entry=bits_per_entry)
     assert bag(verdicts) == bag(expected)
     assert not uses_python(verdicts)
@@ -73,7 +75,8 @@ def test_canonical_urls(spark):
         "http://example.org:8080/a?referee=1": "example.org:8080/a?referee=1",
         None: "",
     }
-    assert dict(seed_table(spark, zip(cases), "url string").select("url", canonical_url(F.col("url"))).collect()) == cases
+    urls = seed_table(spark, zip(cases), "url string")
+    assert dict(urls.select("url", canonical_url(F.col("url"))).collect()) == cases
 
 
 def test_bloom_filter_passes_every_member_and_few_others(spark):
