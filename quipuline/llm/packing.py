@@ -73,13 +73,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(texts: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int, with_ids: bool) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = texts.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     schema = pa.schema(PIECES | ({"ids": pa.list_(pa.int32())} if with_ids else {}))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         tokenizer = None
         for batch in arrays.text_slices(batches):
-            tokenizer = tokenizer or WordCachingTokenizer(definition.value)
+            tokenizer = tokenizer or WordCachingTokenizer(shared.value)
             ids, sizes = tokenizer.encode(batch["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
 

@@ -20,10 +20,12 @@ VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 STOPS = ".,;:!?"
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer's JSON, by default from the folder that ``TOKENIZER_DIR`` names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
-        return file.read()
+def read_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer in a JSON file, by default from the folder that ``TOKENIZER_DIR`` names."""
+    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 def word_offsets(texts: pa.Array) -> np.ndarray:
@@ -50,10 +52,10 @@ class WordCachingTokenizer:
     words are encoded, and the first few megabytes of them remembered. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, tokenizer: Tokenizer):
+        # Spark runs a task per core already, and each thread of the library would keep a cache for good.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = tokenizer
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]

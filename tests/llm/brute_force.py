@@ -7,8 +7,6 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
-from tokenizers import Tokenizer
-
 from quipuline.llm.tokens import read_tokenizer
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -80,7 +78,7 @@ def word_scores(texts: dict, training: list) -> dict[int, tuple[int, int, float]
 
 
 def token_ids(texts: dict, path: str | None = None) -> dict[int, list[int]]:
-    tokenizer = Tokenizer.from_str(read_tokenizer(path))
+    tokenizer = read_tokenizer(path)
     return {doc_id: tokenizer.encode(text or "", add_special_tokens=False).ids for doc_id, text in texts.items()}
 
 

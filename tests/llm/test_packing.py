@@ -9,7 +9,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from quipuline.llm import queries
 from quipuline.llm.bin_packing import Pattern, best_fit_decreasing, plan_bins, reduce_by_dominance
@@ -92,7 +91,7 @@ def test_plan_for_billions_of_items_is_small():
 
 @pytest.fixture(scope="module")
 def tokenizers():
-    return WordCachingTokenizer(read_tokenizer()), Tokenizer.from_str(read_tokenizer())
+    return WordCachingTokenizer(read_tokenizer()), read_tokenizer()
 
 
 FRAGMENTS = [*"ab  \n\n\t.,!'1é漢🙂\xa0\u2003\x85", "'s", "'ll", "the", "<|endoftext|>"]
