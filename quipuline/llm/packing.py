@@ -5,7 +5,6 @@ each piece finds its place from its rank among the pieces of its length. So the
 as tight on a thousand executors as on one.
 """
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from quipuline.llm import arrays
+from quipuline.llm.arrays import binary_array
 from quipuline.llm.bin_packing import Pattern, plan_bins
 from quipuline.llm.documents import keyed_texts
 from quipuline.llm.shards import Batches
@@ -25,31 +24,53 @@ from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import seed_table
 
 SEQUENCE_TOKENS = 2048
-PIECES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 RUNS_SCHEMA = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, items int, first_offset bigint"
 
 
 def pack_documents(
-    docs: DataFrame,
-    capacity: int = SEQUENCE_TOKENS,
-    tokenizer_path: str | None = None,
-    end_id: int = 0,
-    with_ids: bool = True,
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None, end_id: int = 0
 ) -> DataFrame:
-    """One row per piece of a document, with its ``sequence_id`` and its gapless ``offset`` there.
+    """The pieces of ``cut_pieces``, placed by ``place_pieces``."""
+    return place_pieces(cut_pieces(docs, capacity, tokenizer_path, end_id), capacity)
 
-    A document is its token ids followed by ``end_id``. Only one that exceeds ``capacity`` is cut, into
-    full pieces after a first that may be shorter. A row also has the ``piece`` number, its ``start`` in
-    the document, its ``length``, the checksum ``ids_crc32`` and, unless only the plan is wanted, its ``ids``.
-    A null or empty text is the end token alone. Rows without an id are left out, and rows that share an id
-    are one document.
+
+def cut_pieces(
+    docs: DataFrame, capacity: int = SEQUENCE_TOKENS, tokenizer_path: str | None = None, end_id: int = 0
+) -> DataFrame:
+    """One row per ``piece`` of a document: its ``start`` there, its ``length``, and its ``ids``.
+
+    A document is its token ids followed by ``end_id``, stored as little-endian 32-bit numbers. Only one that
+    exceeds ``capacity`` is cut, into full pieces after a first that may be shorter. A null or empty text is
+    the end token alone. Rows without an id are left out, and rows that share an id are one document.
     """
-    pieces = materialize(_cut_pieces(keyed_texts(docs), capacity, tokenizer_path, end_id, with_ids), "pieces")
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+
+    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
+        tokenizer = None
+        for batch in arrays.text_slices(batches):
+            tokenizer = tokenizer or WordCachingTokenizer(shared.value)
+            ids, sizes = tokenizer.encode(batch["text"])
+            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
+
+            n_pieces = -(-sizes // capacity)
+            rows, numbers = np.repeat(np.arange(len(batch)), n_pieces), arrays.ranges(0, n_pieces)
+            ends = sizes[rows] - (n_pieces[rows] - 1 - numbers) * capacity
+            lengths = np.minimum(ends, capacity)
+            places = {"piece": numbers.astype(np.int32), "start": ends - lengths, "length": lengths}
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **places, "ids": binary_array(ids, lengths)})
+
+    return keyed_texts(docs).mapInArrow(cut, PIECES_SCHEMA)
+
+
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Add each piece's ``sequence_id`` and its gapless ``offset`` there. Equal pieces are placed in a fixed order."""
+    pieces = materialize(pieces, "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count
     # A plan has a few patterns per length, and a pattern at most sqrt(2 * capacity) runs.
-    runs = F.broadcast(seed_table(docs.sparkSession, _number_runs(plan_bins(counts)), RUNS_SCHEMA))
+    runs = F.broadcast(seed_table(pieces.sparkSession, _number_runs(plan_bins(counts)), RUNS_SCHEMA))
 
     rank = F.col("rank")
     in_run = (F.col("length") == F.col("size")) & (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
@@ -66,34 +87,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return pieces.groupBy("sequence_id").agg(in_order).select(
         "sequence_id",
-        F.flatten("pieces.ids").alias("ids"),
+        F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
     )
 
 
-def _cut_pieces(texts: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int, with_ids: bool) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    schema = pa.schema(PIECES | ({"ids": pa.list_(pa.int32())} if with_ids else {}))
-
-    def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
-        for batch in arrays.text_slices(batches):
-            tokenizer = tokenizer or WordCachingTokenizer(shared.value)
-            ids, sizes = tokenizer.encode(batch["text"])
-            ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
-
-            n_pieces = -(-sizes // capacity)
-            rows, numbers = np.repeat(np.arange(len(batch)), n_pieces), arrays.ranges(0, n_pieces)
-            ends = sizes[rows] - (n_pieces[rows] - 1 - numbers) * capacity
-            lengths = np.minimum(ends, capacity)
-            checksums = [zlib.crc32(piece) for piece in np.split(ids.astype("<u4"), np.cumsum(lengths)[:-1])]
-            columns = [batch["doc_id"].take(rows), numbers, ends - lengths, lengths, checksums]
-            yield pa.record_batch([*columns, arrays.list_array(ids, lengths)] if with_ids else columns, schema)
-
-    return texts.mapInArrow(cut, from_arrow_schema(schema))
-
-
 def _number_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """Give each run of each pattern its range of sequences, and its range of ranks among equal pieces."""
     next_rank, sequence = Counter(), 0

@@ -11,7 +11,7 @@ from quipuline.llm import language_id, language_model, quality, secret_scan, tox
 from quipuline.llm.decontamination import find_contamination
 from quipuline.llm.documents import in_fold, keyed_texts
 from quipuline.llm.near_duplicates import near_duplicate_groups
-from quipuline.llm.packing import pack_documents
+from quipuline.llm.packing import cut_pieces, place_pieces
 from quipuline.llm.repeated_passages import remove_repeated_passages
 from quipuline.llm.secret_examples import starter_findings
 from quipuline.llm.subword_model import SubwordModel
@@ -59,8 +59,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Place every piece of every document in a training sequence of 2,048 tokens."""
-    return pack_documents(read_documents(spark, data_dir), tokenizer_path=tokenizer_path, with_ids=False)
+    """Place every piece of every document in a training sequence of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_path=tokenizer_path)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

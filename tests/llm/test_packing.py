@@ -16,6 +16,7 @@ from quipuline.llm.packing import assemble_sequences, pack_documents
 from quipuline.llm.tokens import WordCachingTokenizer, read_tokenizer
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_odd_rows
+from tests.support import load
 
 CAPACITY = 20
 SIZES = st.lists(st.integers(1, CAPACITY), max_size=9) | st.lists(st.integers(4, 11), max_size=9)
@@ -33,14 +34,14 @@ def test_sequences_give_back_every_document(spark):
     texts = numbered([*ODD_TEXTS, *[prose(0, 9)] * 40, *(prose(n, n) for n in range(60)), prose(1, 20_000), " a" * 127])
     expected = {doc_id: [*ids, 0] for doc_id, ids in brute_force.token_ids(texts).items()}
     pieces = pack_documents(documents(spark, with_odd_rows(texts)), capacity=64)
-    sequences = {row["sequence_id"]: row["ids"] for row in assemble_sequences(pieces).collect()}
+    rows = assemble_sequences(pieces).collect()
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in rows}
 
     rebuilt = {doc_id: [] for doc_id in texts}
     for piece in pieces.orderBy("doc_id", "piece").collect():
         ids = sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
         assert piece["start"] == len(rebuilt[piece["doc_id"]])
         assert piece["piece"] == 0 or piece["length"] == 64
-        assert piece["ids_crc32"] == zlib.crc32(np.array(ids, "<u4"))
         rebuilt[piece["doc_id"]] += ids
     tokens = sum(map(len, expected.values()))
     assert rebuilt == expected
@@ -52,8 +53,11 @@ def test_no_documents(spark):
     assert pack_documents(documents(spark, {})).collect() == []
 
 
-def test_job_wastes_almost_nothing(spark, medium_dir):
-    loads = dict(queries.packing_plan(spark, medium_dir).groupBy("sequence_id").sum("length").collect())
+def test_job_gives_true_checksums_and_wastes_almost_nothing(spark, medium_dir):
+    ids, loads = brute_force.token_ids({row["doc_id"]: row["text"] for row in load(medium_dir, "documents")}), Counter()
+    for doc_id, _, start, length, checksum, sequence_id, _ in queries.packing_plan(spark, medium_dir).collect():
+        assert checksum == zlib.crc32(np.array([*ids[doc_id], 0][start : start + length], "<u4"))
+        loads[sequence_id] += length
     assert max(loads.values()) == 2048
     assert len(loads) <= 1.005 * sum(loads.values()) / 2048
 
