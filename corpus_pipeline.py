@@ -1,4 +1,4 @@
-"""From raw documents to a packing plan: drop what must not be trained on, redact secrets, pack the rest.
+"""From raw documents to training sequences: drop what must not be trained on, redact secrets, pack the rest.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. From the data folder it takes only
 what it learns from or compares with. All stages but the last return the columns that they were given.
@@ -12,9 +12,10 @@ from quipuline.llm.decontamination import drop_contaminated
 from quipuline.llm.near_duplicates import drop_near_duplicates
 from quipuline.llm.packing import pack_documents
 from quipuline.llm.queries import secret_forest, toxicity_model
-from quipuline.llm.secret_scan import redact_secrets
+from quipuline.llm.secret_scan import REDACTION, redact_secrets
 from quipuline.llm.tables import read_documents, read_table
 from quipuline.llm.toxicity import drop_toxic
+from quipuline.operators.changes import update_where
 from quipuline.sources.scratch import discard, materialize
 
 
@@ -34,14 +35,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials redacted and ``n_chars`` counted anew."""
+    """Keep every row, with its credentials redacted and its ``n_chars`` corrected for that."""
     redacted = redact_secrets(docs, secret_forest(spark, sf_dir))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    return update_where(redacted, F.col("text").contains(REDACTION), {"n_chars": F.length("text")})
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence. Each id is packed once."""
-    return pack_documents(docs, with_ids=False)
+    """One row per piece of a document, with its token ids and its place in a sequence. Each id is packed once."""
+    return pack_documents(docs)
 
 
 STAGES = [
