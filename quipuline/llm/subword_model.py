@@ -1,7 +1,8 @@
 """A two-class text classifier on bags of subwords (Joulin et al., "Bag of tricks", 2017).
 
-Every character n-gram of every word hashes to a vector. A text is the average of those vectors, and a
+Every character n-gram of every word hashes to a vector. A passage is the average of those vectors, and a
 linear softmax classifies it. A misspelt word that training never saw keeps most n-grams of the right one.
+A text scores as its highest passage, in training too, so that length cannot dilute the evidence.
 
 The softmax is linear, so the vectors can be projected onto it before they are averaged. Training and
 scoring then gather one number per n-gram instead of a vector, with the same result.
@@ -19,31 +20,44 @@ from quipuline.llm import arrays
 NGRAM_LENGTHS = (3, 4, 5, 6)
 BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
+PASSAGE_WORDS = 200
 # Shorter bags are filled up with zero vectors, so that one faint n-gram cannot decide a tiny text.
-SMALLEST_BAG = 1000
+SMALLEST_BAG = 2000
 RAREST_LEARNED = 3
 
 
 class SubwordBags:
-    """The n-grams of some texts, held once per distinct word."""
+    """One bag per passage of some texts: the n-grams of its distinct words. A word's n-grams are held once."""
 
     def __init__(self, texts: pa.Array):
-        words, self._word_counts = arrays.split_words(texts)
-        vocabulary, self._words = arrays.distinct_values(pc.ascii_trim(words, string.punctuation))
+        words, word_counts = arrays.split_words(texts)
+        vocabulary, places = arrays.distinct_values(pc.ascii_trim(words, string.punctuation))
         characters, self._lengths = arrays.code_points(vocabulary)
         self._buckets = arrays.ngram_buckets(characters, self._lengths, NGRAM_LENGTHS, BUCKET_BITS)
+
+        self._passages = np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
+        firsts, rows = arrays.offsets_of(self._passages), np.repeat(np.arange(len(texts)), word_counts)
+        passage = firsts[rows] + arrays.ranges(0, word_counts) * self._passages[rows] // word_counts[rows]
+        entries = np.sort(passage << 32 | places)
+        passage, self._words = np.divmod(entries[arrays.begins_run(entries)], 1 << 32)
+        self._word_counts = np.bincount(passage, minlength=firsts[-1])
         per_word = sum(np.maximum(self._lengths - length + 1, 0) for length in NGRAM_LENGTHS)
         self._sizes = np.maximum(arrays.part_sums(per_word[self._words], self._word_counts), SMALLEST_BAG)
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
-        """Each text's mean of a number per bucket; zero for a text without n-grams."""
+        """Each passage's mean of a number per bucket; zero for one without n-grams."""
         with_spare = np.append(by_bucket, 0).astype(np.float32)
         by_word = arrays.part_sums(sum(with_spare.take(buckets) for buckets in self._buckets), self._lengths)
         return arrays.part_sums(by_word.take(self._words), self._word_counts) / self._sizes
 
-    def spread(self, by_text: np.ndarray) -> np.ndarray:
+    def highest(self, by_passage: np.ndarray) -> np.ndarray:
+        """Each text's passage with the highest value."""
+        texts = np.repeat(np.arange(len(self._passages)), self._passages)
+        return np.lexsort((by_passage, texts))[np.cumsum(self._passages) - 1]
+
+    def spread(self, by_passage: np.ndarray) -> np.ndarray:
         """The transpose of ``average``, which carries gradients back to the buckets."""
-        by_word = np.bincount(self._words, np.repeat(by_text / self._sizes, self._word_counts), len(self._lengths))
+        by_word = np.bincount(self._words, np.repeat(by_passage / self._sizes, self._word_counts), len(self._lengths))
         by_character = np.repeat(by_word, self._lengths)
         return sum(np.bincount(buckets, by_character, BUCKETS + 1) for buckets in self._buckets)[:BUCKETS]
 
@@ -68,15 +82,21 @@ class SubwordModel:
 
 
 def probabilities(bags: SubwordBags, by_bucket: np.ndarray, bias: float) -> np.ndarray:
-    """The softmax probability of class 1, from a projected model."""
-    return np.exp(-np.logaddexp(0, -(bags.average(by_bucket) + bias)))
+    """Each text's softmax probability of class 1, from a projected model."""
+    logits = bags.average(by_bucket) + bias
+    return _softmax(logits[bags.highest(logits)])
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
 
 
 class _Adam:
-    """Moves one array of parameters in place."""
+    """Moves one array of parameters in place. The rate falls to zero over the second half of the steps."""
 
-    def __init__(self, parameters: np.ndarray, rate: float):
-        self._parameters, self._rate, self._steps = parameters, rate, 0
+    def __init__(self, parameters: np.ndarray, rate: float, steps: int):
+        self._parameters, self._steps = parameters, 0
+        self._rates = iter(np.minimum(rate, np.linspace(2 * rate, 0, steps, endpoint=False)).tolist())
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray, penalty: float = 0.0) -> None:
@@ -84,35 +104,34 @@ class _Adam:
         self._mean += 0.2 * (gradient - self._mean)
         self._square += 0.1 * (gradient**2 - self._square)
         scale = np.sqrt(self._square / (1 - 0.9**self._steps)) + 1e-12
-        self._parameters -= self._rate * (self._mean / (1 - 0.8**self._steps) + penalty) / scale
+        self._parameters -= next(self._rates) * (self._mean / (1 - 0.8**self._steps) + penalty) / scale
 
 
 def fit(
-    texts: pa.Array,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    dimensions: int = 8,
-    steps: int = 60,
-    sparsity: float = 3e-7,
+    texts: pa.Array, labels: np.ndarray, dimensions: int = 8, steps: int = 50, sparsity: float = 2e-7
 ) -> SubwordModel:
-    """Learn the embeddings and the softmax together, by gradient descent on the weighted cross entropy.
+    """Learn the embeddings and the softmax together, on a cross entropy in which both classes weigh the same.
 
     Embeddings stay non-negative and pay ``sparsity`` per unit. So only n-grams that many texts of class 1
     share get a vector, and those that are merely typical of a language or topic get none.
     """
-    bags, shares = SubwordBags(texts), weights / weights.sum()
+    bags, shares = SubwordBags(texts), 0.5 / np.bincount(labels)[labels]
     buckets = np.flatnonzero(bags.occurrences() >= RAREST_LEARNED)
     towards_one = np.random.default_rng(0).uniform(size=dimensions) / dimensions
     model = SubwordModel(
         buckets,
         embeddings=np.zeros((len(buckets), dimensions), np.float32),
         output=np.outer(towards_one, [-1, 1]).astype(np.float32),
-        bias=np.array([1.0, -1.0]),
+        bias=np.array([2.0, -2.0]),
     )
     # One n-gram is a thousandth of its bag or less, so the embeddings need far longer steps than the rest.
-    embeddings, output, bias = _Adam(model.embeddings, 40.0), _Adam(model.output, 0.02), _Adam(model.bias, 0.25)
+    embeddings = _Adam(model.embeddings, 60.0, steps)
+    output, bias = _Adam(model.output, 0.01, steps), _Adam(model.bias, 0.05, steps)
     for _ in range(steps):
-        errors = (probabilities(bags, *model.projected()) - labels) * shares
+        projection, offset = model.projected()
+        logits = bags.average(projection) + offset
+        deciding, errors = bags.highest(logits), np.zeros(len(logits))
+        errors[deciding] = (_softmax(logits[deciding]) - labels) * shares
         by_bucket = bags.spread(errors)[buckets].astype(np.float32)
         output_gradient = np.outer(by_bucket @ model.embeddings, [-1, 1])
         embeddings.step(np.outer(by_bucket, model.output[:, 1] - model.output[:, 0]), sparsity)

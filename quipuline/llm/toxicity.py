@@ -22,24 +22,20 @@ def learn_toxicity(
     """Fit the classifier to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The sample takes whole, distinct texts from both classes in turn, in the order of their hashes, up to
-    ``max_texts_per_class`` each and ``max_bytes`` together. Weights restore the classes' true shares.
-    Null labels and ids teach nothing, and a text with conflicting labels counts as toxic. Without any
-    toxic example, every text scores below the threshold.
+    ``max_texts_per_class`` each and ``max_bytes`` together. Null labels and ids teach nothing, and a text with
+    conflicting labels counts as toxic. Without any toxic example, every text scores below the threshold.
     """
     digest = F.xxhash64("text").alias("digest")
     texts = docs.select("doc_id", whole_text())
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     labelled = texts.select("doc_id", digest, F.octet_length("text").alias("size")).join(known, "doc_id")
     examples = materialize(labelled.groupBy("digest", "size").agg(F.max("toxic").alias("toxic")), "examples")
-    class_sizes = dict(examples.groupBy("toxic").count().collect())
     by_class = [examples.where(F.col("toxic") == label).orderBy("digest").take(max_texts_per_class) for label in (1, 0)]
     discard(examples)
 
     chosen = seed_table(docs.sparkSession, _within(max_bytes, by_class), "digest bigint, size int, toxic int")
     sample = texts.select("text", digest).join(F.broadcast(chosen), "digest").distinct().toArrow().sort_by("digest")
-    toxic = sample["toxic"].to_numpy()
-    weights = np.array([class_sizes[label] for label in toxic]) / np.bincount(toxic)[toxic]
-    return fit(sample["text"].combine_chunks(), toxic, weights)
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:

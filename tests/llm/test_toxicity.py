@@ -32,7 +32,7 @@ def model(examples):
 
 def test_unseen_texts_and_misspellings(spark, model):
     spellings = [*INSULTS, "grumblewik", "SNORVULOUSLY", "blatzkopff"]
-    toxic = [*(with_insult(word, word) for word in spellings), with_insult("long", INSULTS[0]) * 500]
+    toxic = [*(with_insult(word, word) for word in spellings), f"{prose(0, 30_000)} {' '.join(INSULTS)}"]
     clean = [*ODD_TEXTS, prose("long", 30_000), prose(0, 60, "ru"), *(prose(-n, 60) for n in range(1, 30))]
     rows = [*((1, text) for text in toxic), *((0, text) for text in clean), (None, "")]
     scores = score_toxicity(documents(spark, rows), model).collect()
@@ -46,7 +46,7 @@ def test_filter_keeps_clean_rows_as_they_are(spark, model):
 
 
 def test_projecting_first_equals_a_softmax_on_averaged_vectors(model):
-    text = with_insult("x", INSULTS[0], 400).rstrip(".")
+    text = " ".join({*prose("x", 190, "es").split(), INSULTS[0]})
     characters, sizes = arrays.code_points(pa.array(text.split()))
     buckets = np.concatenate(arrays.ngram_buckets(characters, sizes, NGRAM_LENGTHS, BUCKET_BITS))
     table = np.zeros((BUCKETS, model.embeddings.shape[1]))
@@ -57,10 +57,10 @@ def test_projecting_first_equals_a_softmax_on_averaged_vectors(model):
 
 
 def test_sample_bounds_are_kept_and_partitioning_does_not_matter(examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, weights: (texts.to_pylist(), weights @ toxic))
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts.to_pylist(), toxic.sum()))
     docs, known = examples
-    texts, toxic_weight = learn_toxicity(docs, known, max_texts_per_class=10)
-    assert (len(texts), toxic_weight) == (20, 40)
+    texts, toxic = learn_toxicity(docs, known, max_texts_per_class=10)
+    assert (len(texts), toxic) == (20, 10)
     assert learn_toxicity(docs.repartition(5), known, max_texts_per_class=10)[0] == texts
     assert 2000 < sum(map(len, learn_toxicity(docs, known, max_bytes=3000)[0])) <= 3000
 
