@@ -81,8 +81,8 @@ def eight_byte_windows(data: np.ndarray) -> np.ndarray:
 
 
 def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
-    """Stretches of whole texts. Each has less than ``size`` bytes before its last text."""
-    starts, _ = runs(string_bytes(texts)[1][:-1] // size)
+    """Stretches of whole texts. Each has less than ``size`` bytes before its last text, counting two for a row."""
+    starts, _ = runs((string_bytes(texts)[1][:-1] + 2 * np.arange(len(texts))) // size)
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)])]
 
 

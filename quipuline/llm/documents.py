@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quipuline.settings import shuffle_partitions
 
+SHARD_RECORDS_SETTING = "spark.quipuline.shardRecords"
+
 
 def whole_text() -> Column:
     """The text as tasks expect it: never null, and valid UTF-8."""
@@ -39,7 +41,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), whole_text()))
 
 
-def shard_count(texts: DataFrame, bytes_per_shard: int) -> int:
-    """Into how many shards to cut work that grows with the texts, so that each fits a task's memory."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(shuffle_partitions(texts.sparkSession), math.ceil(total / bytes_per_shard))
+def shard_count(texts: DataFrame, bytes_per_record: int) -> int:
+    """Into how many shards to cut the records that the texts give, so that each fits a task's memory."""
+    spark = texts.sparkSession
+    records = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_record
+    return max(shuffle_partitions(spark), math.ceil(records / int(spark.conf.get(SHARD_RECORDS_SETTING, "2097152"))))

@@ -28,7 +28,7 @@ from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import discard, materialize
 
 SHORTEST_WINDOW = 16
-TEXT_BYTES_PER_SHARD = 16 << 20
+TEXT_BYTES_PER_ANCHOR = 8
 # Several numbers are kept for every byte of a slice.
 SLICE_BYTES = 1 << 20
 # Marks an anchor's place where its own slice has shown the seed to repeat.
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 def _repeated_anchors(texts: DataFrame, geometry: Geometry) -> DataFrame:
     """Per document, the ``places`` of the anchors whose seed may occur twice. A slice sends each seed once."""
-    shards = shard_count(texts, TEXT_BYTES_PER_SHARD)
+    shards = shard_count(texts, TEXT_BYTES_PER_ANCHOR)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches, SLICE_BYTES):

@@ -22,7 +22,7 @@ from quipuline.llm.documents import shard_count
 from quipuline.llm.shards import Batches, pack, unpack
 from quipuline.sources.scratch import materialize
 
-TEXT_BYTES_PER_SHARD = 8 << 20
+TEXT_BYTES_PER_SHINGLE = 4
 # A record is a shingle's hash with the club's number in its low bits. Even numbers are clubs of one.
 CLUB_MASK = np.uint64(arrays.SLICE_BYTES - 1)
 
@@ -34,7 +34,7 @@ MATCHED = pa.schema({"bundle": pa.int64(), **_MEMBER})
 
 def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Every document's ``(doc_id, n_shingles)``, and its bundles as ``(doc_id, n_shingles, bundle, weight)``."""
-    shards = shard_count(texts, TEXT_BYTES_PER_SHARD)
+    shards = shard_count(texts, TEXT_BYTES_PER_SHINGLE)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):

@@ -60,9 +60,9 @@ def numbered(texts: Iterable[str | None]) -> dict[int, str | None]:
 def documents(spark: SparkSession, texts: dict | Iterable[tuple], languages: dict | None = None) -> DataFrame:
     """A documents table in several partitions, with extra columns whose names clash with the operators' own."""
     pairs = texts.items() if isinstance(texts, dict) else texts
-    rows = [(doc_id, text, (languages or {}).get(doc_id), None, text and len(text) or None) for doc_id, text in pairs]
+    rows = [(doc_id, text, (languages or {}).get(doc_id), None, None) for doc_id, text in pairs]
     table = seed_table(spark, rows, SCHEMAS["documents"]).repartition(3, "doc_id")
-    return table.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return table.withColumns({"n_chars": F.length("text").cast("bigint"), **dict.fromkeys(CLASHING, F.lit("extra"))})
 
 
 def with_odd_rows(texts: dict) -> list[tuple]:
