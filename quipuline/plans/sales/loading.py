@@ -105,7 +105,9 @@ def not_yet_stored(table: PartitionedTable, sales: DataFrame) -> DataFrame:
     if table.facts.get("renumbered"):
         raise IntegrityError(f"{table.name} was migrated under new ids, so it cannot tell which sales it has")
     first, last = sales.agg(F.min("fecha_venta"), F.max("fecha_venta")).first()
-    return sales if first is None else sales.join(table.all_rows(first, last + timedelta(days=1)), "id", "left_anti")
+    if first is None:
+        return sales
+    return sales.join(table.all_rows(first, None if last == date.max else last + timedelta(days=1)), "id", "left_anti")
 
 
 def load_in_batches(table: PartitionedTable, sales: DataFrame, batch: Column) -> None:
