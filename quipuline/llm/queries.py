@@ -15,7 +15,9 @@ from quipuline.llm.packing import cut_pieces, place_pieces
 from quipuline.llm.repeated_passages import remove_repeated_passages
 from quipuline.llm.secret_examples import starter_findings
 from quipuline.llm.subword_model import SubwordModel
-from quipuline.llm.tables import has_table, read_documents, read_table
+from quipuline.llm.tables import read_documents, read_table
+from quipuline.llm.url_filter import judge_urls
+from quipuline.sources.tables import has_table
 
 # The held-out fold of each job, and the number of folds.
 LANGUAGE_FOLD = (1, 3)
@@ -58,6 +60,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.find_secrets(read_documents(spark, data_dir), secret_forest(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page by the folder's ``blocked_urls`` and ``url_rules``."""
+    return judge_urls(*(read_table(spark, data_dir, table) for table in ("pages", "blocked_urls", "url_rules")))
+
+
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Place every piece of every document in a training sequence of 2,048 tokens, with a checksum of its ids."""
     pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_path=tokenizer_path)

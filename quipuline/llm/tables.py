@@ -10,15 +10,13 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "blocked_urls": "url string",
+    "url_rules": "host string, path string, verdict string",
     "secret_findings": "value string, before string, after string, path string, is_secret boolean",
 }
 SMALL_TABLE_BYTES = 64 << 20
 
 
-def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return files.exists(spark, table_path(data_dir, table))
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, table), SCHEMAS[table])
 

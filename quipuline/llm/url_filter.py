@@ -15,7 +15,6 @@ from quipuline.operators.relational import join_null_safe
 from quipuline.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
-RULES_SCHEMA = "host string, path string, verdict string"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # Query parameters that tell where a visitor came from rather than which page is meant.
 TRACKING_PARAMETER = r"(?i)^(utm_\w*|ref|gclid|fbclid|msclkid)(=|$)"

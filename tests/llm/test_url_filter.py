@@ -3,8 +3,10 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from quipuline.llm import queries
 from quipuline.llm.bloom import BlockedBloomFilter
-from quipuline.llm.url_filter import RULES_SCHEMA, canonical_url, judge_urls
+from quipuline.llm.tables import SCHEMAS
+from quipuline.llm.url_filter import canonical_url, judge_urls
 from quipuline.sources.tables import seed_table
 from tests.llm.corpora import CLASHING, uses_python
 from tests.support import bag
@@ -23,7 +25,7 @@ USELESS_RULES = [(None, "/", "block"), ("", "", "block"), ("net", "/", None), ("
 
 def judged(spark, pages, blocked=(), rules=(), **options):
     pages = seed_table(spark, pages, "page_id bigint, url string").withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
-    lists = seed_table(spark, zip(blocked), "url string"), seed_table(spark, rules, RULES_SCHEMA)
+    lists = seed_table(spark, zip(blocked), "url string"), seed_table(spark, rules, SCHEMAS["url_rules"])
     return judge_urls(pages, *lists, **options)
 
 
@@ -68,6 +70,15 @@ def test_empty_tables(spark):
     assert judged(spark, [(1, "http://example.org")]).collect() == [(1, "example.org", "", None, "allow", False)]
 
 
+def test_job_reads_the_folders_lists_and_a_rule_overrides_them(spark, tmp_path):
+    urls = ["http://a.example.net/", "http://b.example.org/", "http://c.example.net/"]
+    pages = [(page_id, url, None) for page_id, url in enumerate(urls)]
+    for table, rows in {"pages": pages, "blocked_urls": zip(urls[:2]), "url_rules": RULES}.items():
+        seed_table(spark, rows, SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    verdicts = queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict")
+    assert dict(verdicts.collect()) == {0: "block", 1: "allow", 2: "allow"}
+
+
 def test_canonical_urls(spark):
     cases = {
         "HTTPS://user@WWW.Example.org.:443/A/?utm_source=x&b=2&a=1&ref=y#top": "example.org/A?a=1&b=2",
