@@ -15,6 +15,7 @@ from quipuline.llm.arrays import binary_array, runs, string_bytes
 from quipuline.settings import shuffle_partitions
 
 Batches = Iterable[pa.RecordBatch]
+NUMBERS_PER_BATCH = 1 << 20
 
 
 def pack(shards: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
@@ -40,12 +41,10 @@ def sum_over_tasks(rows: DataFrame, tally: Callable[[Batches], np.ndarray], size
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         vector = tally(batches)
-        for shard in range(shards):
-            values = vector[shard * stretch : (shard + 1) * stretch]
-            places = np.flatnonzero(values).astype(np.uint32)
-            if len(places):
-                packed = {"places": [places.tobytes()], "values": [values[places].astype(np.float32).tobytes()]}
-                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **packed})
+        for start in range(0, size, NUMBERS_PER_BATCH):
+            places = start + np.flatnonzero(vector[start : start + NUMBERS_PER_BATCH]).astype(np.uint32)
+            values = vector[places].astype(np.float32)
+            yield pa.record_batch(pack(places // stretch, places=places % stretch, values=values))
 
     def add(batches: Batches) -> Iterator[pa.RecordBatch]:
         sums, shard = np.zeros(stretch), None
