@@ -1,5 +1,7 @@
 """Answering a teller's questions: what an account can spend, and what became of a transaction."""
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from quipuline.sources.outputs import OutputFolder
 
 LOG_BY_TRANSACTION = f"{LOG}_por_transaccion"
 CONTROL_BY_TRANSACTION = f"{CONTROL}_por_transaccion"
-# A note with the version of the folder that published those two copies.
-LAID_OUT = "version laid out by transaction"
+# A note that tells what those two copies were made from.
+SOURCES_NOTE = "sources laid out by transaction"
 
 
 def available_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,16 +45,18 @@ def available_balances(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _laid_out_by_transaction(folder: OutputFolder, data_dir: str) -> list[DataFrame]:
-    """The log and the control rows sorted by transaction, written anew if the folder has changed since."""
-    copies = [LOG_BY_TRANSACTION, CONTROL_BY_TRANSACTION]
-    if folder.notes.get(LAID_OUT) != folder.version:
-        log, control = ledger.current_tables(folder, data_dir, LOG, CONTROL)
+    """The log and the control rows sorted by transaction, written anew once their files or sizes have changed."""
+    log, control = ledger.current_tables(folder, data_dir, LOG, CONTROL)
+    given = (ledger.given_table(folder, data_dir, table) for table in (LOG, CONTROL))
+    paths = sha256(repr(sorted([*log.inputFiles(), *control.inputFiles()])).encode()).hexdigest()
+    sources = [paths, *(table.count() for table in given if table is not None)]
+    if folder.notes.get(SOURCES_NOTE) != sources:
         with folder.publish() as out:
             in_order = clustered(log, ["transaccion_id", "sucursal", "id"])
             out.replace(LOG_BY_TRANSACTION, in_order, **bloom_filter_options(["cuenta_id"]))
             out.replace(CONTROL_BY_TRANSACTION, clustered(control, ["transaccion_id", "sucursal"]))
-            out.notes[LAID_OUT] = out.version
-    return [folder.read(name) for name in copies]
+            out.notes[SOURCES_NOTE] = sources
+    return [folder.read(LOG_BY_TRANSACTION), folder.read(CONTROL_BY_TRANSACTION)]
 
 
 def lookup_transactions(

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import total
-from quipuline.functions.times import instant
 from quipuline.operators.checks import IntegrityError, verify_counts
 from quipuline.operators.running import assign_ids
 from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, YEARLY, YEARLY_AND_JANUARY, open_table
@@ -29,6 +28,7 @@ def with_partition_name(sales: DataFrame) -> DataFrame:
     return sales.select(key, PARTITION, *others)
 
 
+@short_lived_scratch()
 def migrate_sales_to_ranges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the flat sales into yearly partitions under new, gapless ids, and return the new table.
 
@@ -124,7 +124,7 @@ def load_in_batches(table: PartitionedTable, sales: DataFrame, batch: Column) ->
     for name, mark in pending.items():
         with table.folder.publish() as out:
             table.append(out, staged.where(F.col("lote") == name).drop("lote"), table.layout)
-            table.record(out, batches={**table.facts.get("batches", {}), name: mark})
+            table.record(out, batches={**table.facts.get("batches", {}), name: mark}, only_streamed=False)
 
 
 @short_lived_scratch()

@@ -12,7 +12,7 @@ from quipuline.plans.sales.layouts import CUSTOMER_BUCKETS, HYBRID, RANGED, open
 from quipuline.plans.sales.loading import bucket_report, with_width_fault
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.compaction import compact, deal_by_group, rows_with_files
-from quipuline.sources.layout import PARTITION, DateRange, Layout, month, years
+from quipuline.sources.layout import PARTITION, Layout, month, years
 from quipuline.sources.outputs import REASON, OutputFolder
 from quipuline.sources.partitioned import NO_PARTITION, QUARANTINE, PartitionedTable
 from quipuline.sources.schemas import columns_of

@@ -26,28 +26,32 @@ class PartitionedTable:
 
     @property
     def facts(self) -> dict:
-        """What is published about the table beside its rows."""
-        return self.folder.notes.get(self._note, {})
+        """What jobs have recorded about the table's past."""
+        return self.folder.notes.get(self._facts_note, {})
 
     @property
     def exists(self) -> bool:
-        return "layout" in self.facts
+        return self._layout_note in self.folder.notes
 
     @property
     def layout(self) -> Layout:
         if not self.exists:
             raise KeyError(f"{self.folder.path} has no partitioned table {self.name}")
-        return Layout.from_note(self.facts["layout"])
+        return Layout.from_note(self.folder.notes[self._layout_note])
 
     def layout_or(self, initial: Layout) -> Layout:
         return self.layout if self.exists else initial
 
     @property
-    def _note(self) -> str:
-        return f"table {self.name}"
+    def _layout_note(self) -> str:
+        return f"layout of {self.name}"
+
+    @property
+    def _facts_note(self) -> str:
+        return f"facts about {self.name}"
 
     def record(self, out: Publication, **facts: object) -> None:
-        out.notes[self._note] = {**out.notes.get(self._note, {}), **facts}
+        out.notes[self._facts_note] = {**out.notes.get(self._facts_note, {}), **facts}
 
     def append(self, out: Publication, rows: DataFrame, layout: Layout, dealt: bool = False) -> None:
         """Add rows beside the stored ones. Those that fit no partition or bring a ``motivo`` go to the quarantine.
@@ -55,12 +59,12 @@ class PartitionedTable:
         Rows that are ``dealt`` to tasks already are written as they lie, so no file mixes the rows of two tasks.
         """
         out.append(self.name, _arrange(rows, layout, dealt), **_write_options(layout))
-        self.record(out, layout=layout.to_note())
+        out.notes[self._layout_note] = layout.to_note()
 
     def rebuild(self, out: Publication, rows: DataFrame, layout: Layout) -> None:
         """Make ``rows`` the whole table and its whole quarantine, and forget its past."""
         out.replace(self.name, _arrange(rows, layout), **_write_options(layout))
-        out.notes[self._note] = {"layout": layout.to_note()}
+        out.notes |= {self._layout_note: layout.to_note(), self._facts_note: {}}
 
     def replace_dates(self, out: Publication, rows: DataFrame, layout: Layout, start: date, end: date) -> None:
         """Swap the stored rows of a half-open date range, quarantined ones too, for those that ``rows`` has in it."""
@@ -75,6 +79,7 @@ class PartitionedTable:
             rows = rows.unionByName(self._take_quarantine(out).where(~in_range), allowMissingColumns=True)
         out.drop_partitions(self.name, PARTITION, [r.name for r in touched])
         self.append(out, rows, layout)
+        self.record(out, only_streamed=False)
 
     def add_partition(self, partition: DateRange, source: DataFrame) -> bool:
         """Declare a partition and load its rows from ``source``, unless it overlaps a declared one."""
@@ -101,7 +106,8 @@ class PartitionedTable:
             out.drop_partitions(self.name, PARTITION, [r.name for r in expire])
             if add:
                 self.append(out, self._take_quarantine(out), layout)
-            self.record(out, layout=layout.to_note(), expired_until=expired)
+            out.notes[self._layout_note] = layout.to_note()
+            self.record(out, expired_until=expired)
 
     def scan(self, start: date | None = None, end: date | None = None, key: object = None) -> DataFrame:
         """The partitions' rows of a half-open date range, and of one bucket key if given.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quipuline.functions.money import total
 from quipuline.plans.retail import product_reports
 from quipuline.plans.sales.layouts import RANGED, YEARLY_AND_JANUARY
-from quipuline.plans.sales.loading import with_partition_name
+from quipuline.plans.sales.loading import not_yet_stored, with_partition_name
 from quipuline.sources.outputs import OutputFolder, Publication
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.scratch import materialize
@@ -28,11 +28,16 @@ def stream_sales_into_partitions(
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> DataFrame:
-    """Route arriving sales into the partitioned table, or its quarantine if their date fits no partition."""
+    """Route arriving sales into the partitioned table, or its quarantine if their date fits no partition.
+
+    Once another job has loaded the table too, each sale is first looked up, so that none is stored twice.
+    """
     table = PartitionedTable(OutputFolder(spark, output_dir), RANGED)
+    only_streamed = table.facts.get("only_streamed", not table.exists)
 
     def append(out: Publication, sales: DataFrame) -> None:
-        table.append(out, sales, table.layout_or(YEARLY_AND_JANUARY))
+        table.append(out, sales if only_streamed else not_yet_stored(table, sales), table.layout_or(YEARLY_AND_JANUARY))
+        table.record(out, only_streamed=only_streamed)
 
     run_stream(stream_table(spark, data_dir, "ventas", files_per_batch), table.folder, RANGED, append, every_seconds)
     return with_partition_name(table.scan())

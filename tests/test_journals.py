@@ -143,3 +143,10 @@ def test_a_lookup_shows_legs_lone_control_rows_and_idle_accounts(spark, bank, ou
     scans = [line for line in plan.splitlines() if "FileScan" in line and "por_transaccion" in line]
     assert len(scans) == 2 and all("In(transaccion_id, [T1,T9])" in scan for scan in scans)
     assert OutputFolder(spark, out).version == 1
+
+
+def test_a_lookup_sees_a_log_that_has_grown(spark, tmp_path, out):
+    for legs in (1, 2):
+        log = [{"id": n, "sucursal": "Lima", "transaccion_id": "T"} for n in range(legs)]
+        data = write_tables(tmp_path / "extract", transacciones_log=log)
+        assert lookups.lookup_transactions(spark, data, out, transactions=("T",)).count() == legs

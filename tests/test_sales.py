@@ -14,6 +14,7 @@ from quipuline.plans.sales import estimates, generate, layouts, loading, lookups
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.tables import seed_table
+from quipuline.streaming.sales import stream_sales_into_partitions
 from tests.support import (
     assert_matches_sql,
     bag,
@@ -132,6 +133,7 @@ def test_an_incremental_load_of_a_grown_input_stores_every_id_once(spark, tmp_pa
 
 def test_jobs_that_share_a_folder_neither_double_nor_hide_sales(spark, odd_dir, out):
     lookups.sales_period_summary(spark, odd_dir, out)
+    stream_sales_into_partitions(spark, odd_dir, out)
     assert_matches_sql(loading.load_sales_incrementally(spark, odd_dir, out), odd_dir, sql.BATCH_TOTALS)
     assert_matches_sql(upkeep.expire_old_partitions(spark, odd_dir, out), odd_dir, sql.RETENTION_REPORT)
     loading.migrate_sales_to_ranges(spark, odd_dir, out)

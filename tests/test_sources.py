@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from quipuline.plans.bank.transfers import post_transfers_serially
 from quipuline.sources import scratch
 from quipuline.sources.layout import DateRange, Layout, month, years
 from quipuline.sources.outputs import OutputFolder
@@ -103,6 +104,13 @@ def test_short_lived_scratch_ends_with_its_block(spark):
     assert ids(lasting) == [0, 1, 2]
 
 
+def test_a_job_that_publishes_its_result_leaves_no_scratch_behind(spark, odd_dir, out):
+    own_folder = Path(urlparse(scratch.scratch_path(spark, "probe")).path).parent
+    before = set(own_folder.iterdir())
+    assert post_transfers_serially(spark, odd_dir, out).count()
+    assert set(own_folder.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
