@@ -32,6 +32,7 @@ PSEUDO_COUNT = np.float32(0.3)
 LEARNING_RATE = 0.05
 EVENTS_PER_STEP = 2048
 FIRST_STRETCH = 256
+MEMO_BITS = 21
 END = "\n"
 
 
@@ -153,6 +154,23 @@ class Learner:
             np.add.at(self.mixer.counts.ravel(), 2 * slots + decisions.bits, repeats)
 
 
+class Scorer:
+    """``Mixer.bits_needed`` for one stream of events, remembering the code lengths of recent ones."""
+
+    def __init__(self, mixer: Mixer):
+        self._mixer = mixer
+        # An event's lowest byte is unused, so 1 marks a free cell.
+        self._events = np.ones(1 << MEMO_BITS, np.uint64)
+        self._costs = np.zeros(1 << MEMO_BITS, np.float32)
+
+    def bits_needed(self, events: np.ndarray) -> np.ndarray:
+        cells = ((events * arrays.MULTIPLIER) >> (64 - MEMO_BITS)).view(np.int64)
+        costs, new = self._costs.take(cells), np.flatnonzero(self._events.take(cells) != events)
+        costs[new] = self._mixer.bits_needed(events[new])
+        self._events[cells[new]], self._costs[cells[new]] = events[new], costs[new]
+        return costs
+
+
 def _squash(logits: np.ndarray) -> np.ndarray:
     return (np.tanh(logits / 2) + 1) / 2
 

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quipuline.llm import arrays
-from quipuline.llm.context_mixing import MODEL_SIZE, Learner, Mixer, events_of
+from quipuline.llm.context_mixing import MODEL_SIZE, Learner, Mixer, Scorer, events_of
 from quipuline.llm.documents import keyed_texts, whole_text
 from quipuline.llm.shards import Batches, sum_over_tasks
 from quipuline.sources.scratch import materialize
 
 SMOOTHING = 0.1
+SCORED_SLICE_BYTES = 1 << 19
 # Together these bound the broadcast part of the vocabulary at 25 MB.
 FREQUENT_WORDS = 1 << 19
 FREQUENT_WORD_BYTES = 32
@@ -61,9 +62,10 @@ def score_bits(docs: DataFrame, mixer: Mixer) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast(vars(mixer))
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches):
+        scorer = Scorer(Mixer(**tables.value))
+        for batch in arrays.text_slices(batches, SCORED_SLICE_BYTES):
             events, sizes = events_of(*arrays.split_words(batch["text"]))
-            bits = arrays.part_sums(Mixer(**tables.value).bits_needed(events), sizes)
+            bits = arrays.part_sums(scorer.bits_needed(events), sizes)
             yield pa.record_batch({"doc_id": batch["doc_id"], "bits": bits, "bits_per_byte": bits / sizes})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())

@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quipuline.llm import arrays, queries
-from quipuline.llm.context_mixing import ORDERS, Learner, Mixer, events_of
+from quipuline.llm import arrays, context_mixing, queries
+from quipuline.llm.context_mixing import ORDERS, Learner, Mixer, Scorer, events_of
 from quipuline.llm.language_model import count_words, learn_mixer, score_bits, score_words
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_odd_rows
@@ -60,6 +60,13 @@ def test_a_score_does_not_depend_on_neighbouring_texts(mixer):
     assert among[-len(alone) :] == pytest.approx(alone)
 
 
+def test_remembered_code_lengths_equal_fresh_ones_even_when_cells_collide(mixer, monkeypatch):
+    monkeypatch.setattr(context_mixing, "MEMO_BITS", 8)
+    scorer = Scorer(mixer)
+    for stretch in (events(prose(number, 500)) for number in range(4)):
+        assert scorer.bits_needed(stretch) == pytest.approx(mixer.bits_needed(stretch))
+
+
 def test_learned_weights_beat_fixed_ones():
     learner, unseen = Learner(), events(prose("unseen", 2000))
     learner.learn(events(prose("seen", 20_000)))
