@@ -87,11 +87,18 @@ def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         for rows in slices_of(batch["text"], size):
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and neither allocator can use what the other has kept."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, cut at ASCII white space and with A-Z lower-cased, and how many each text has."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))

@@ -2,11 +2,12 @@
 
 import math
 import string
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.settings import shuffle_partitions
+from quipuline.settings import session_settings, shuffle_partitions
 
 SHARD_RECORDS_SETTING = "spark.quipuline.shardRecords"
 
@@ -41,6 +42,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), whole_text()))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tasks get texts a few megabytes at a time. Both the JVM and Python hold copies of a batch."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+
+
 def shard_count(texts: DataFrame, bytes_per_record: int) -> int:
     """Into how many shards to cut the records that the texts give, so that each fits a task's memory."""
     spark = texts.sparkSession

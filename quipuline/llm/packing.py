@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quipuline.llm import arrays
 from quipuline.llm.arrays import binary_array
 from quipuline.llm.bin_packing import Pattern, plan_bins
-from quipuline.llm.documents import keyed_texts
+from quipuline.llm.documents import keyed_texts, small_batches
 from quipuline.llm.shards import Batches
 from quipuline.llm.tokens import WordCachingTokenizer, read_tokenizer
 from quipuline.settings import shuffle_partitions
@@ -24,6 +24,7 @@ from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import seed_table
 
 SEQUENCE_TOKENS = 2048
+SLICE_BYTES = 2 << 20
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 RUNS_SCHEMA = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, items int, first_offset bigint"
 
@@ -48,7 +49,7 @@ def cut_pieces(
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         tokenizer = None
-        for batch in arrays.text_slices(batches):
+        for batch in arrays.text_slices(batches, SLICE_BYTES):
             tokenizer = tokenizer or WordCachingTokenizer(shared.value)
             ids, sizes = tokenizer.encode(batch["text"])
             ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
@@ -65,7 +66,8 @@ def cut_pieces(
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its gapless ``offset`` there. Equal pieces are placed in a fixed order."""
-    pieces = materialize(pieces, "pieces")
+    with small_batches(pieces.sparkSession):
+        pieces = materialize(pieces, "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count

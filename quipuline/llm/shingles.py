@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quipuline.llm import arrays
-from quipuline.llm.documents import shard_count
+from quipuline.llm.documents import shard_count, small_batches
 from quipuline.llm.shards import Batches, pack, unpack
 from quipuline.sources.scratch import materialize
 
@@ -43,7 +43,8 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     # Sorted, a task that runs again forms the same slices and clubs as the first time.
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, from_arrow_schema(SENT))
     matched = sent.repartitionById(shards, "shard").mapInArrow(_match_shard, from_arrow_schema(MATCHED))
-    table = materialize(matched.groupBy(*MATCHED.names).agg(F.count("*").alias("weight")), "bundles")
+    with small_batches(texts.sparkSession):
+        table = materialize(matched.groupBy(*MATCHED.names).agg(F.count("*").alias("weight")), "bundles")
 
     members = table.where(F.col("doc_id").isNotNull()).select(*_MEMBER)
     bundles = table.where(F.col("bundle").isNotNull()).select("slice", "club", "bundle", "weight")

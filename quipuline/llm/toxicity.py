@@ -1,5 +1,7 @@
 """Toxicity scores from a subword classifier, fitted on a bounded sample and applied to every text."""
 
+import pickle
+from collections.abc import Iterator
 from itertools import zip_longest
 
 import numpy as np
@@ -9,21 +11,27 @@ from pyspark.sql import functions as F
 
 from quipuline.llm import arrays
 from quipuline.llm.documents import whole_text
+from quipuline.llm.shards import Batches
 from quipuline.llm.subword_model import SubwordBags, SubwordModel, fit, probabilities
 from quipuline.sources.scratch import discard, materialize
 from quipuline.sources.tables import seed_table
 
 THRESHOLD = 0.3
+SAMPLE = pa.schema({"text": pa.string(), "toxic": pa.int32()})
 
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, max_texts_per_class: int = 4000, max_bytes: int = 12 << 20
 ) -> SubwordModel:
-    """Fit the classifier to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
+    """Fit the classifier to a ``training_sample``. Without any toxic example, no text reaches the threshold."""
+    return _fit_on_executor(training_sample(docs, labels, max_texts_per_class, max_bytes))
 
-    The sample takes whole, distinct texts from both classes in turn, in the order of their hashes, up to
-    ``max_texts_per_class`` each and ``max_bytes`` together. Null labels and ids teach nothing, and a text with
-    conflicting labels counts as toxic. Without any toxic example, every text scores below the threshold.
+
+def training_sample(docs: DataFrame, labels: DataFrame, max_texts_per_class: int, max_bytes: int) -> DataFrame:
+    """Whole, distinct texts that ``labels`` marks as ``toxic`` (1) or not (0).
+
+    They are taken from both classes in turn, in the order of their hashes, up to ``max_texts_per_class`` each and
+    ``max_bytes`` together. Null labels and ids teach nothing, and a text with conflicting labels counts as toxic.
     """
     digest = F.xxhash64("text").alias("digest")
     texts = docs.select("doc_id", whole_text())
@@ -34,8 +42,7 @@ def learn_toxicity(
     discard(examples)
 
     chosen = seed_table(docs.sparkSession, _within(max_bytes, by_class), "digest bigint, size int, toxic int")
-    sample = texts.select("text", digest).join(F.broadcast(chosen), "digest").distinct().toArrow().sort_by("digest")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+    return texts.select("text", digest).join(F.broadcast(chosen), "digest").select(*SAMPLE.names).distinct()
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -62,6 +69,21 @@ def _within(max_bytes: int, by_class: list[list[Row]]) -> list[Row]:
     return chosen
 
 
+def _fit_on_executor(sample: DataFrame) -> SubwordModel:
+    """Training takes some twenty times the sample's size in memory, so only the small model is collected."""
+
+    def train(batches: Batches) -> Iterator[pa.RecordBatch]:
+        examples = pa.Table.from_batches((batch.cast(SAMPLE) for batch in batches), SAMPLE).sort_by("text")
+        model = fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
+        arrays.release_memory()
+        yield pa.record_batch({"arrays": [pickle.dumps(vars(model))]})
+
+    trained = sample.repartition(1).mapInArrow(train, "arrays binary").collect()
+    if not trained:
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
+    return SubwordModel(**pickle.loads(trained[0]["arrays"]))
+
+
 def _score(spark: SparkSession, model: SubwordModel) -> Column:
     projected = spark.sparkContext.broadcast(model.projected())
 

@@ -2,11 +2,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quipuline.llm import arrays, queries, toxicity
+from quipuline.llm import arrays, queries
 from quipuline.llm.subword_model import BUCKET_BITS, BUCKETS, NGRAM_LENGTHS, SubwordBags, probabilities
-from quipuline.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from quipuline.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity, training_sample
 from tests.llm.corpora import ODD_TEXTS, documents, labels, prose
-from tests.support import load
+from tests.support import bag, load
 
 # Insults made up for the test.
 INSULTS = ["grumblewick", "snorvulous", "blatzkopf"]
@@ -56,13 +56,12 @@ def test_projecting_first_equals_a_softmax_on_averaged_vectors(model):
     assert score == pytest.approx(powers[1] / powers.sum(), rel=1e-4)
 
 
-def test_sample_bounds_are_kept_and_partitioning_does_not_matter(examples, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (texts.to_pylist(), toxic.sum()))
+def test_sample_bounds_are_kept_and_partitioning_does_not_matter(examples):
     docs, known = examples
-    texts, toxic = learn_toxicity(docs, known, max_texts_per_class=10)
-    assert (len(texts), toxic) == (20, 10)
-    assert learn_toxicity(docs.repartition(5), known, max_texts_per_class=10)[0] == texts
-    assert 2000 < sum(map(len, learn_toxicity(docs, known, max_bytes=3000)[0])) <= 3000
+    sample = training_sample(docs, known, 10, 10**6).collect()
+    assert sorted(row["toxic"] for row in sample) == [0] * 10 + [1] * 10
+    assert bag(training_sample(docs.repartition(5), known, 10, 10**6)) == bag(sample)
+    assert 2000 < sum(len(row["text"]) for row in training_sample(docs, known, 100, 3000).collect()) <= 3000
 
 
 def test_nothing_to_learn_from(spark, model):
