@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from quipuline.operators.allocation import allocate_in_order
 from quipuline.operators.relational import join_summary
 from quipuline.plans.bank import log_reports, network, requests, transactions
+from quipuline.plans.learning import recommendations
 from quipuline.plans.quality import integrity
 from quipuline.plans.retail import customer_reports, product_reports
 from quipuline.plans.sales import estimates, lookups, reports
 from quipuline.settings import session_settings
-from tests.support import executed_plan
+from tests.support import executed_plan, sale, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -97,3 +98,11 @@ def test_allocation_reuses_the_joins_shuffle_and_keeps_a_skewed_key_together(spa
     granted = allocate_in_order(claims, "key", "turn", F.lit(1), F.col("budget")).where("granted")
     assert executed_plan(granted).count("+- Exchange hashpartitioning") == 2
     assert granted.count() == 3000
+
+
+def test_the_top_of_a_shelf_that_every_customer_browses_is_split(spark, tmp_path):
+    bought = [sale(n, "2023-01-01", cliente_id=n * 7919 % 20_011, producto_id=n % 5) for n in range(20_000)]
+    suggested = recommendations.recommend_products(spark, write_tables(tmp_path, ventas=bought), suggestions=1)
+    # A partition is split between the tasks that wrote it, so these must not be merged into one.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert executed_plan(suggested).count("skew=true) [shelf") == 2
