@@ -40,7 +40,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         | (shape.isin("hexadecimal", "uuid") & configured)
         | ((shape == "password") & (lead == "credential"))
     )
-    return spark.range(rows, numPartitions=1).withColumns(kinds).select(
+    return spark.range(rows, numPartitions=1).withColumns(kinds | _materials()).select(
         _by_kind(shape, values).alias("value"),
         _by_kind(lead, {kind: _pick("before", texts) for kind, texts in LEADS.items()}).alias("before"),
         _pick("after", TAILS).alias("after"),
@@ -49,18 +49,25 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     )
 
 
-def _values() -> dict[str, Column]:
+def _materials() -> dict[str, Column]:
+    """The random texts that a row's value is cut from."""
     hexadecimal = F.sha2(F.col("id").cast("string"), 512)
-    base64 = F.left(F.base64(F.unhex(hexadecimal)), F.lit(64))
-    alphanumeric = F.left(F.translate(base64, "+/", "xY"), 20 + _draw("length", 40))
-    words = F.slice(F.array(*(_pick(f"word{place}", DICTIONARY) for place in range(5))), 1, 2 + _draw("words", 4))
-    syllables = F.array(*(_pick(f"syllable{place}", SYLLABLES) for place in range(12)))
-    long_word = F.array_join(F.slice(syllables, 1, 4 + _draw("syllables", 9)), "")
+    return {
+        "hexadecimal": hexadecimal,
+        "base64": F.left(F.base64(F.unhex(hexadecimal)), 20 + _draw("length", 44)),
+        "words": _picks("word", DICTIONARY, 2 + _draw("words", 4)),
+        "long_word": F.array_join(_picks("syllable", SYLLABLES, 4 + _draw("syllables", 9)), ""),
+    }
+
+
+def _values() -> dict[str, Column]:
+    hexadecimal, base64, words, long_word = map(F.col, ("hexadecimal", "base64", "words", "long_word"))
+    alphanumeric = F.translate(base64, "+/", "xY")
     snake_case, camel_case = F.concat_ws("_", words), F.replace(F.initcap(F.concat_ws(" ", words)), F.lit(" "))
     ending = F.concat(_draw("digits", 9999).cast("string"), _pick("sign", ["", "!", "#x"]))
     return {
         "prefixed key": F.concat(_pick("prefix", ["sk-", "pat_", "key_live_", "tok-1-"]), alphanumeric),
-        "random key": _pick_column("alphabet", [alphanumeric, F.left(base64, 24 + _draw("length", 40))]),
+        "random key": _pick_column("alphabet", [alphanumeric, base64]),
         "capital key": F.upper(alphanumeric),
         "hexadecimal": F.left(_pick_column("case", [hexadecimal, F.upper(hexadecimal)]), 24 + 8 * _draw("length", 6)),
         "uuid": F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
@@ -73,12 +80,16 @@ def _values() -> dict[str, Column]:
     }
 
 
-def _draw(purpose: str, choices: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(choices)).cast("int")
+def _draw(purpose: str, choices: int, *salt: Column) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(purpose), *salt), F.lit(choices)).cast("int")
+
+
+def _pick(purpose: str, options: Sequence[str], *salt: Column) -> Column:
+    return F.split(F.lit("|".join(options)), r"\|")[_draw(purpose, len(options), *salt)]
 
 
-def _pick(purpose: str, options: Sequence[str]) -> Column:
-    return F.split(F.lit("|".join(options)), r"\|")[_draw(purpose, len(options))]
+def _picks(purpose: str, options: Sequence[str], count: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), count), lambda place: _pick(purpose, options, place))
 
 
 def _pick_column(purpose: str, options: Sequence[Column]) -> Column:

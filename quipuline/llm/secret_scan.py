@@ -1,10 +1,11 @@
 """Finding and redacting credentials, with a random forest that removes a pattern's false positives.
 
 A loose pattern proposes candidates. A forest, trained on labelled findings, judges each by the features
-in ``secret_features``. Its trees become ``CASE`` expressions, so a scan uses built-in functions alone and
-redaction shuffles nothing.
+in ``secret_features``. Its trees become a literal array that built-in functions walk, so a scan runs no
+Python and redaction shuffles nothing.
 """
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -19,17 +20,28 @@ from quipuline.sources.scratch import discard, materialize
 THRESHOLD = 0.5
 REDACTION = "[SECRET]"
 FINDING_COLUMNS = ("value", "before", "after", "path")
+TREES_SCHEMA = "array<array<struct<feature: int, bound: double, right: int, share: double>>>"
 
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Each tree as SQL that gives the share of secrets in the leaf of the features ``f``."""
+    """A leaf of a tree has its ``share`` of secrets. Any other node is followed by its left child."""
 
-    trees: tuple[str, ...]
+    trees: list[list[dict]]
+    depth: int
 
-    def probabilities(self, feature_lists: str) -> Column:
-        """The forest's vote on each element of a column that holds an array of feature arrays."""
-        return F.expr(f"transform({feature_lists}, f -> ({' + '.join(self.trees)}) / {len(self.trees)})")
+    def probability(self, measured: Column) -> Column:
+        """The mean share of secrets in the leaves that an array of features reaches."""
+        trees = F.from_json(F.lit(json.dumps(self.trees)), TREES_SCHEMA)
+
+        def share(tree: Column) -> Column:
+            def descend(at: Column, _: Column) -> Column:
+                goes_left = measured[tree[at]["feature"]] <= tree[at]["bound"]
+                return F.when(goes_left, at + 1).otherwise(F.coalesce(tree[at]["right"], at))
+
+            return tree[F.aggregate(F.sequence(F.lit(0), F.lit(self.depth)), F.lit(0), descend)]["share"]
+
+        return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + share(tree)) / len(self.trees)
 
 
 def learn_secrets(findings: DataFrame, trees: int = 20, depth: int = 9, max_findings: int = 100_000) -> SecretForest:
@@ -43,12 +55,12 @@ def learn_secrets(findings: DataFrame, trees: int = 20, depth: int = 9, max_find
     label = F.col("is_secret").cast("double").alias("label")
     examples = materialize(sample.select(features(F.struct(*FINDING_COLUMNS)).alias("features"), label), "findings")
     if examples.isEmpty():
-        return SecretForest(("1D",))
+        return SecretForest([[{"share": 1.0}]], 0)
     # On labels of 0 and 1, regression trees split as classification trees do, and their leaves are shares.
     trainer = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=0)
     forest = trainer.setMinInstancesPerNode(3).fit(examples.withColumn("features", array_to_vector("features")))
     discard(examples)
-    return SecretForest(tuple(_tree_sql(tree.toDebugString) for tree in forest.trees))
+    return SecretForest([_nodes(tree.toDebugString) for tree in forest.trees], depth)
 
 
 def find_secrets(
@@ -99,21 +111,23 @@ def _scan(docs: DataFrame, forest: SecretForest, path: str, prefix: str) -> Data
         after = F.left(gaps[number + 1], F.lit(CONTEXT_CHARACTERS)).alias("after")
         return F.struct(value.alias("value"), before, after, F.col(path).cast("string").alias("path"))
 
+    measured = F.transform(F.transform(values, finding), features)
     return (
         docs.withColumn(f"{prefix}values", F.regexp_extract_all("text", F.lit(CANDIDATE), 0))
         .withColumn(f"{prefix}gaps", F.when(F.size(values) == 0, F.array("text")).otherwise(F.split("text", CANDIDATE)))
-        .withColumn(f"{prefix}features", F.transform(F.transform(values, finding), features))
-        .withColumn(f"{prefix}probabilities", forest.probabilities(f"{prefix}features"))
-        .drop(f"{prefix}features")
+        .withColumn(f"{prefix}probabilities", F.transform(measured, forest.probability))
     )
 
 
-def _tree_sql(description: str) -> str:
-    """Rewrite Spark's listing of a tree, whose nodes come in the order node, left, right."""
-    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", description)
-
-    def subtree() -> str:
-        feature, bound, share = next(nodes).groups()
-        return f"{share}D" if share else f"CASE WHEN f[{feature}] <= {bound}D THEN {subtree()} ELSE {subtree()} END"
-
-    return subtree()
+def _nodes(listing: str) -> list[dict]:
+    """Read Spark's listing of a tree, in which an ``Else`` opens the right child of the last open ``If``."""
+    nodes, unfinished = [], []
+    for feature, bound, share in re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)|Else", listing):
+        if feature:
+            nodes.append({"feature": int(feature), "bound": float(bound)})
+            unfinished.append(nodes[-1])
+        elif share:
+            nodes.append({"share": float(share)})
+        else:
+            unfinished.pop()["right"] = len(nodes)
+    return nodes

@@ -9,6 +9,7 @@ from quipuline.llm.secret_examples import starter_findings
 from quipuline.llm.secret_features import features
 from quipuline.llm.secret_scan import FINDING_COLUMNS, find_secrets, learn_secrets, redact_secrets
 from quipuline.llm.tables import SCHEMAS
+from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import seed_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, uses_python
 from tests.support import bag, load
@@ -65,9 +66,8 @@ def test_redaction_changes_nothing_but_the_secrets(spark, forest):
 
 def test_forest_is_accurate_on_findings_that_it_never_saw(spark, forest):
     unseen = starter_findings(spark, 7000).offset(6000).select("is_secret", F.struct(*FINDING_COLUMNS).alias("finding"))
-    judged = unseen.withColumn("one", F.array(features(F.col("finding"))))
-    judged = judged.withColumn("votes", forest.probabilities("one"))
-    assert sum(row["is_secret"] == (row["votes"][0] >= 0.5) for row in judged.collect()) > 970
+    measured = materialize(unseen.withColumn("features", features(F.col("finding"))))
+    assert measured.where(F.col("is_secret") == (forest.probability(F.col("features")) >= 0.5)).count() > 970
 
 
 def test_own_findings_and_paths_change_the_verdict(spark):
