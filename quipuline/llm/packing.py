@@ -24,7 +24,9 @@ from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import seed_table
 
 SEQUENCE_TOKENS = 2048
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Several salts hash to one task, so each is a fraction of a task's share.
+SALTS_PER_PARTITION = 8
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 RUNS_SCHEMA = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, items int, first_offset bigint"
 
@@ -46,6 +48,7 @@ def cut_pieces(
     the end token alone. Rows without an id are left out, and rows that share an id are one document.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    arrays.release_memory()
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         tokenizer = None
@@ -109,8 +112,8 @@ def _number_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0. Full pieces alone may be most rows, so every length is salted."""
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces.sparkSession)))
-    salted = pieces.withColumn("salt", salt)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     firsts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
     position = F.row_number().over(Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))

@@ -12,7 +12,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from quipuline.llm import arrays
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_BYTES = 3 << 20
+REMEMBERED_BYTES = 3 << 19
 BYTES_PER_CALL = 1 << 13
 
 # First bytes of characters that are never white space. Unicode's spaces start with C2 or E1 to E3.
