@@ -91,6 +91,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     for batch in batches:
         for rows in slices_of(batch["text"], size):
             yield batch[rows]
+    release_memory()
 
 
 def release_memory() -> None:

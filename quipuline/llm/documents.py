@@ -2,14 +2,14 @@
 
 import math
 import string
-from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quipuline.settings import session_settings, shuffle_partitions
+from quipuline.settings import shuffle_partitions
 
 SHARD_RECORDS_SETTING = "spark.quipuline.shardRecords"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -42,9 +42,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), whole_text()))
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tasks get texts a few megabytes at a time. Both the JVM and Python hold copies of a batch."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"})
+def use_small_batches(spark: SparkSession) -> None:
+    """Have tasks get 2 MB at a time, unless the session names a size. The JVM and Python both copy a batch.
+
+    Results are computed after their operator has returned, so the setting stays. It changes no row.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "2m")
 
 
 def shard_count(texts: DataFrame, bytes_per_record: int) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quipuline.llm import arrays
 from quipuline.llm.arrays import binary_array
 from quipuline.llm.bin_packing import Pattern, plan_bins
-from quipuline.llm.documents import keyed_texts, small_batches
+from quipuline.llm.documents import keyed_texts, use_small_batches
 from quipuline.llm.shards import Batches
 from quipuline.llm.tokens import WordCachingTokenizer, read_tokenizer
 from quipuline.settings import shuffle_partitions
@@ -47,6 +47,7 @@ def cut_pieces(
     exceeds ``capacity`` is cut, into full pieces after a first that may be shorter. A null or empty text is
     the end token alone. Rows without an id are left out, and rows that share an id are one document.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     arrays.release_memory()
 
@@ -69,8 +70,7 @@ def cut_pieces(
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add each piece's ``sequence_id`` and its gapless ``offset`` there. Equal pieces are placed in a fixed order."""
-    with small_batches(pieces.sparkSession):
-        pieces = materialize(pieces, "pieces")
+    pieces = materialize(pieces, "pieces")
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count

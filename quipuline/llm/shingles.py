@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quipuline.llm import arrays
-from quipuline.llm.documents import shard_count, small_batches
+from quipuline.llm.documents import shard_count, use_small_batches
 from quipuline.llm.shards import Batches, pack, unpack
 from quipuline.sources.scratch import materialize
 
@@ -34,6 +34,7 @@ MATCHED = pa.schema({"bundle": pa.int64(), **_MEMBER})
 
 def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Every document's ``(doc_id, n_shingles)``, and its bundles as ``(doc_id, n_shingles, bundle, weight)``."""
+    use_small_batches(texts.sparkSession)
     shards = shard_count(texts, TEXT_BYTES_PER_SHINGLE)
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -43,8 +44,7 @@ def shared_shingles(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]
     # Sorted, a task that runs again forms the same slices and clubs as the first time.
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, from_arrow_schema(SENT))
     matched = sent.repartitionById(shards, "shard").mapInArrow(_match_shard, from_arrow_schema(MATCHED))
-    with small_batches(texts.sparkSession):
-        table = materialize(matched.groupBy(*MATCHED.names).agg(F.count("*").alias("weight")), "bundles")
+    table = materialize(matched.groupBy(*MATCHED.names).agg(F.count("*").alias("weight")), "bundles")
 
     members = table.where(F.col("doc_id").isNotNull()).select(*_MEMBER)
     bundles = table.where(F.col("bundle").isNotNull()).select("slice", "club", "bundle", "weight")
@@ -105,15 +105,18 @@ def _send_slice(batch: pa.RecordBatch, width: int, shards: int) -> Iterator[pa.R
 
 
 def _match_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """A row for each record of a shingle that several documents have. Its clubs' hashes name its bundle."""
     packed = []
     for batch in batches:
         members = batch.filter(batch["doc_id"].is_valid())
         yield _with_nulls(MATCHED, **{name: members[name] for name in _MEMBER})
         packed.append(batch.filter(batch["doc_id"].is_null()))
-    if not packed:
-        return
+    if packed:
+        yield _shared_records(packed)
+    arrays.release_memory()
+
 
+def _shared_records(packed: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """A row for each record of a shingle that several documents have. Its clubs' hashes name its bundle."""
     records = unpack(packed, "records", np.uint64)
     table = pa.Table.from_batches(packed)
     slices = np.repeat(table["slice"].to_numpy(), pc.binary_length(table["records"]).to_numpy() // records.itemsize)
@@ -125,4 +128,4 @@ def _match_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
     starts, sizes = arrays.runs(records & ~CLUB_MASK)
     clubs = records & CLUB_MASK
     bundles = arrays.mix(np.add.reduceat(arrays.mix(arrays.mix(slices) + clubs), starts))
-    yield _with_nulls(MATCHED, bundle=np.repeat(bundles, sizes).view(np.int64), slice=slices, club=clubs)
+    return _with_nulls(MATCHED, bundle=np.repeat(bundles, sizes).view(np.int64), slice=slices, club=clubs)

@@ -24,23 +24,34 @@ PASSAGE_WORDS = 200
 # Shorter bags are filled up with zero vectors, so that one faint n-gram cannot decide a tiny text.
 SMALLEST_BAG = 2000
 RAREST_LEARNED = 3
+SLICE_BYTES = 1 << 20
+
+
+def _passages_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """A vocabulary, all passages' distinct words in it, their number per passage, and the passages per text."""
+    words, word_counts = arrays.split_words(texts)
+    vocabulary, places = arrays.distinct_values(pc.ascii_trim(words, string.punctuation))
+    passages = np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
+    firsts, rows = arrays.offsets_of(passages), np.repeat(np.arange(len(texts)), word_counts)
+    passage = firsts[rows] + arrays.ranges(0, word_counts) * passages[rows] // word_counts[rows]
+    entries = np.sort(passage << 32 | places)
+    entries = entries[arrays.begins_run(entries)]
+    return vocabulary, entries.astype(np.int32), np.bincount(entries >> 32, minlength=firsts[-1]), passages
 
 
 class SubwordBags:
     """One bag per passage of some texts: the n-grams of its distinct words. A word's n-grams are held once."""
 
     def __init__(self, texts: pa.Array):
-        words, word_counts = arrays.split_words(texts)
-        vocabulary, places = arrays.distinct_values(pc.ascii_trim(words, string.punctuation))
+        parts = [_passages_of(texts[rows]) for rows in arrays.slices_of(texts, SLICE_BYTES) or [slice(0)]]
+        vocabularies, words, word_counts, passages = zip(*parts)
+        vocabulary, places = arrays.distinct_values(pa.concat_arrays(vocabularies))
+        firsts = arrays.offsets_of([len(part) for part in vocabularies])
+        self._words = np.concatenate([places[first + part] for first, part in zip(firsts, words)])
+        self._word_counts, self._passages = np.concatenate(word_counts), np.concatenate(passages)
+
         characters, self._lengths = arrays.code_points(vocabulary)
         self._buckets = arrays.ngram_buckets(characters, self._lengths, NGRAM_LENGTHS, BUCKET_BITS)
-
-        self._passages = np.maximum(-(-word_counts // PASSAGE_WORDS), 1)
-        firsts, rows = arrays.offsets_of(self._passages), np.repeat(np.arange(len(texts)), word_counts)
-        passage = firsts[rows] + arrays.ranges(0, word_counts) * self._passages[rows] // word_counts[rows]
-        entries = np.sort(passage << 32 | places)
-        passage, self._words = np.divmod(entries[arrays.begins_run(entries)], 1 << 32)
-        self._word_counts = np.bincount(passage, minlength=firsts[-1])
         per_word = sum(np.maximum(self._lengths - length + 1, 0) for length in NGRAM_LENGTHS)
         self._sizes = np.maximum(arrays.part_sums(per_word[self._words], self._word_counts), SMALLEST_BAG)
 

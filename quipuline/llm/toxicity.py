@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quipuline.llm import arrays
-from quipuline.llm.documents import whole_text
+from quipuline.llm.documents import use_small_batches, whole_text
 from quipuline.llm.shards import Batches
 from quipuline.llm.subword_model import SubwordBags, SubwordModel, fit, probabilities
 from quipuline.sources.scratch import discard, materialize
@@ -70,9 +70,10 @@ def _within(max_bytes: int, by_class: list[list[Row]]) -> list[Row]:
 
 
 def _fit_on_executor(sample: DataFrame) -> SubwordModel:
-    """Training takes some twenty times the sample's size in memory, so only the small model is collected."""
+    """Training takes some ten times the sample's size in memory, so only the small model is collected."""
 
     def train(batches: Batches) -> Iterator[pa.RecordBatch]:
+        arrays.release_memory()
         examples = pa.Table.from_batches((batch.cast(SAMPLE) for batch in batches), SAMPLE).sort_by("text")
         model = fit(examples["text"].combine_chunks(), examples["toxic"].to_numpy())
         arrays.release_memory()
@@ -85,6 +86,7 @@ def _fit_on_executor(sample: DataFrame) -> SubwordModel:
 
 
 def _score(spark: SparkSession, model: SubwordModel) -> Column:
+    use_small_batches(spark)
     projected = spark.sparkContext.broadcast(model.projected())
 
     @F.arrow_udf("double")
