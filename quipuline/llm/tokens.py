@@ -28,7 +28,7 @@ def read_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def word_offsets(texts: pa.Array) -> np.ndarray:
+def word_offsets(texts: pa.Array, visible: bytes) -> np.ndarray:
     """Offsets that cut the texts into words, only where the byte-level split pattern is sure to cut as well."""
     data, offsets = arrays.string_bytes(texts)
     raw = data.tobytes()
@@ -38,7 +38,7 @@ def word_offsets(texts: pa.Array) -> np.ndarray:
 
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
-    before_visible = among(VISIBLE)[1:] & ~is_cut[1:-1]
+    before_visible = among(visible)[1:] & ~is_cut[1:-1]
     line_break = (data[:-1] == ord("\n")) & before_visible
     is_cut[1:-1] |= line_break | (among(string.ascii_letters.encode())[:-1] & among(STOPS.encode())[1:])
     is_cut[:-2] |= line_break | ((data[:-1] == ord(" ")) & before_visible)
@@ -60,6 +60,9 @@ class WordCachingTokenizer:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._by_word = self._keeps_words_apart() and vocabulary.keys() >= set(ByteLevel.alphabet())
+        # An added token ends the text before it, so white space there is not cut as it is before a word.
+        openers = b"".join(token.content.encode()[:1] for token in tokenizer.get_added_tokens_decoder().values())
+        self._visible = VISIBLE.translate(None, openers)
         self._words = pa.array([], pa.binary())
         self._ids, self._sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
@@ -68,7 +71,7 @@ class WordCachingTokenizer:
         if not self._by_word:
             return self._encode_whole(texts)
         data, offsets = arrays.string_bytes(texts)
-        cuts = word_offsets(texts)
+        cuts = word_offsets(texts, self._visible)
         known = len(self._words)
         words = pa.concat_arrays([self._words, arrays.binary_array(data, np.diff(cuts))])
         words, places = arrays.distinct_values(words)
@@ -96,7 +99,7 @@ class WordCachingTokenizer:
         data, offsets = arrays.string_bytes(words)
         starts = offsets[:-1]
         spaced = (data[starts] == ord(" ")) & (np.diff(offsets) > 1)
-        spaced[spaced] = np.isin(data[starts[spaced] + 1], list(VISIBLE))
+        spaced[spaced] = np.isin(data[starts[spaced] + 1], list(self._visible))
         cuts = np.union1d(starts[~spaced], [0, len(data)])
         ids, _ = self._encode_whole(arrays.binary_array(data, np.diff(cuts)))
         return ids, np.diff(np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from quipuline.llm import queries
@@ -103,6 +103,7 @@ FRAGMENTS = [*"ab  \n\n\t.,!'1é漢🙂\xa0\u2003\x85", "'s", "'ll", "the", "<|e
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
+@example(["\n\n<|endoftext|>"])
 def test_encoding_by_word_equals_encoding_whole_texts(tokenizers, texts):
     cached, plain = tokenizers
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
