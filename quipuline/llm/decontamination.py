@@ -122,10 +122,14 @@ def _windows(templates: DataFrame, widest: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as written, and in lower case for documents in which names cannot be told."""
+    """The windows of each item as written, and in lower case for documents in which names cannot be told.
+
+    Capitals do not always lead back to the same letters (ß becomes SS), so that spelling is indexed as well.
+    """
     items = benchmark.select("item_id", whole_text())
-    variants = items.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text")).distinct()
-    templates = _templates(variants.withColumn("variant", F.xxhash64("text")))
+    spellings = F.array("text", F.lower("text"), F.upper("text"))
+    variants = _templates(items.select("item_id", F.explode(spellings).alias("text"))).distinct()
+    templates = variants.withColumn("variant", F.xxhash64("words", "template"))
     templates = templates.withColumns({"n_tokens": F.size("words"), "width": F.least(F.size("words"), F.lit(window))})
     fixed_words = F.size(F.filter("template", lambda token: ~_is_slot(token)))
     windows = _windows(templates.where(F.col("n_tokens") >= FEWEST_TOKENS), window)

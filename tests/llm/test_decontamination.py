@@ -53,6 +53,13 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, benchmark):
     assert not uses_python(leaks)
 
 
+def test_capitals_that_change_the_spelling_still_match(spark):
+    item = "wie groß ist die straße vor dem weißen schloß am fluß"
+    benchmark = seed_table(spark, [(1, item)], SCHEMAS["benchmark"])
+    leaks = find_contamination(documents(spark, {1: item, 2: item.upper()}), benchmark)
+    assert sorted(leaks.select("doc_id", "coverage", "reparameterised").collect()) == [(1, 1, False), (2, 1, False)]
+
+
 def test_filter_reads_long_texts_to_their_end(spark, benchmark):
     long = prose("long", 60_000) + " 1," * 20_000
     docs = documents(spark, [(1, f"{long} {PASSAGE}"), (2, long), (3, None), (3, None)])
