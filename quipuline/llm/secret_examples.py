@@ -38,7 +38,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         (shape == "prefixed key")
         | (shape.isin("random key", "capital key") & (configured | ((lead != "identifier") & (place != "harmless"))))
         | (shape.isin("hexadecimal", "uuid") & configured)
-        | ((shape == "password") & (lead == "credential"))
+        | (shape.isin("password", "short code") & (lead == "credential"))
     )
     return spark.range(rows, numPartitions=1).withColumns(kinds | _materials()).select(
         _by_kind(shape, values).alias("value"),
@@ -72,6 +72,7 @@ def _values() -> dict[str, Column]:
         "hexadecimal": F.left(_pick_column("case", [hexadecimal, F.upper(hexadecimal)]), 24 + 8 * _draw("length", 6)),
         "uuid": F.regexp_replace(hexadecimal, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "password": F.concat(F.initcap(F.left(long_word, F.lit(7))), ending),
+        "short code": F.left(alphanumeric, 8 + _draw("length", 7)),
         "identifier": _pick_column("style", [snake_case, camel_case]),
         "reference": _pick_column("style", [F.concat_ws("/", words), F.concat(F.lit("$"), F.upper(snake_case))]),
         "mask": F.repeat(_pick("filler", ["x", "*", "0", "X"]), 8 + _draw("length", 32)),

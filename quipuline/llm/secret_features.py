@@ -3,11 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A value assigned with = or :, or any long run of the characters that keys are written in.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9])"
-    r"""(?:(?<=[=:] ?["']?)(?!//)[\p{Graph}&&[^"'`,;]]{8,}|[A-Za-z0-9+/_-]{16,}={0,2})"""
+URL_USER = r"://[\w.%-]{0,32}:"
+URL_PASSWORD = rf"(?<=:)(?<={URL_USER})[\p{{Graph}}&&[^@/]]++(?=@)"
+# Follows =, : or =>, and ends before a URL's next parameter. The colon of a scheme or a port assigns nothing.
+ASSIGNED_VALUE = (
+    r"""(?<=[=:]>?[ \t]{0,8}["']?)(?!>|//|(?<=:)\d{1,5}/)"""
+    r"""(?:(?!&\w+=)[\p{Graph}&&[^"'`,;]]){8,}+"""
 )
+KEY_CHARACTERS = r"[A-Za-z0-9+/_-]{16,}={0,2}"
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{URL_PASSWORD}|{ASSIGNED_VALUE}|{KEY_CHARACTERS})"
 CONTEXT_CHARACTERS = 48
 
 # Words that identifiers, paths and placeholders are made of, and random keys are not.
@@ -51,7 +55,7 @@ def features(finding: Column) -> Column:
         share("(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))),
         finding["path"].rlike(SETTINGS_PATH),
         finding["path"].rlike(HARMLESS_PATH),
-        announced_by(CREDENTIAL_WORDS),
+        announced_by(CREDENTIAL_WORDS) | (before.rlike(f"{URL_USER}$") & after.startswith("@")),
         announced_by(IDENTIFIER_WORDS),
         before.rlike(r"""[=:] ?["']?$"""),
         F.concat_ws(" ", before, after).rlike("|".join(ILLUSTRATION_WORDS)),

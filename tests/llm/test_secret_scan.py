@@ -24,6 +24,11 @@ SECRETS = [
     ("🙂 é Authorization: Bearer {}", KEY),
     ("someone pasted {} into the chat", f"sk-{KEY}"),
     ("db_password: '{}'", "Vorlam4821!"),
+    ("password    =    {}", "Vorlam4821!"),
+    ("password:\t{}", "Vorlam4821!"),
+    ("'password' => '{}'", "Vorlam4821!"),
+    ("postgres://app:{}@db.example.org:5432/shop", KEY[:12]),
+    ("https://api.example.org/v1?user=someone&api_key={}&page=2", KEY),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}.",
@@ -31,6 +36,7 @@ HARMLESS = [
     'api_key = "your_api_key_here"',
     "password: xxxxxxxxxxxxxxxx",
     "token = $SERVICE_ACCESS_TOKEN",
+    f"https://example.org/watch?v={KEY[:11]}",
     "see DefaultConnectionManagerFactory in src/main/resource/handler",
     "Donaudampfschifffahrtsgesellschaft 4000123412341234 https://example.org/a/b",
 ]
@@ -56,6 +62,7 @@ def test_redaction_changes_nothing_but_the_secrets(spark, forest):
     cases = [(template.format(value), template.format("[SECRET]")) for template, value in SECRETS]
     cases += [(text, text) for text in [*HARMLESS, *ODD_TEXTS]]
     cases.append((long + f" key={KEY} commit {HEX}" * 500, long + f" key=[SECRET] commit {HEX}" * 500))
+    cases.append((f"key={KEY * 5000} end", "key=[SECRET] end"))
     texts = [text for text, _ in cases]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
     redacted = redact_secrets(docs, forest)
