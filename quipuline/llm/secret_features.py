@@ -11,7 +11,9 @@ ASSIGNED_VALUE = (
     r"""(?:(?!&\w+=)[\p{Graph}&&[^"'`,;]]){8,}+"""
 )
 KEY_CHARACTERS = r"[A-Za-z0-9+/_-]{16,}={0,2}"
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{URL_PASSWORD}|{ASSIGNED_VALUE}|{KEY_CHARACTERS})"
+# Looking back for an assignment is costly. These two tests spare it for short words and those that follow prose.
+LONG_ENOUGH, NOT_IN_PROSE = r"(?=[!-~]{8})", r"(?<![^=:> \t] )"
+CANDIDATE = rf"(?<![A-Za-z0-9])(?:{URL_PASSWORD}|{LONG_ENOUGH}(?:{NOT_IN_PROSE}{ASSIGNED_VALUE}|{KEY_CHARACTERS}))"
 CONTEXT_CHARACTERS = 48
 
 # Words that identifiers, paths and placeholders are made of, and random keys are not.
