@@ -163,6 +163,54 @@ def test_a_broken_chain_costs_at_most_two_passes_per_block(spark, monkeypatch, c
     assert replay.call_count <= 2 * blocks - 1
 
 
+def assert_serial_outcome(spark, openings: dict, transactions: list[list[tuple]], task_rows: int):
+    balances, failing = dict(openings), []
+    for seq, transaction in enumerate(transactions):
+        if all(delta >= 0 or balances[key] + delta >= 0 for key, delta in transaction):
+            for key, delta in transaction:
+                balances[key] += delta
+        else:
+            failing.append((seq,))
+
+    legs = [(seq, *leg) for seq, transaction in enumerate(transactions) for leg in transaction]
+    with session_settings(spark, {TASK_ROWS_SETTING: str(task_rows)}):
+        found = failing_transactions(
+            seed_table(spark, legs, "seq bigint, key int, delta bigint"),
+            seed_table(spark, openings.items(), "key int, opening bigint"),
+        )
+    assert bag(found) == bag(failing)
+
+
+@pytest.mark.parametrize("accounts", [1000, 4000])
+def test_a_growing_web_of_transfers_takes_no_more_turns(spark, monkeypatch, accounts):
+    draw = random.Random(1)
+    openings = {key: draw.choice([-5, 0, 60, 150, 1000]) for key in range(accounts)} | {0: 20 * accounts}
+    transfers = []
+    for _ in range(6 * accounts):
+        origin = 0 if draw.random() < 0.1 else draw.randrange(accounts)
+        destination = origin if draw.random() < 0.05 else draw.randrange(accounts)
+        amount = draw.randint(1, 100)
+        transfers.append([(origin, -amount), (destination, amount)])
+    replay = Mock(wraps=serial._replay)
+    monkeypatch.setattr(serial, "_replay", replay)
+
+    assert_serial_outcome(spark, openings, transfers, task_rows=1000)
+    assert replay.call_count == 1
+
+
+def test_a_chain_left_in_doubt_spends_what_settled_transactions_brought(spark):
+    transactions = []
+    for link in range(60):
+        gift, fee, handover = [(link % 7, 4 if link == 50 else 5)], [(link % 7, -2)], [((link + 1) % 7, 10)]
+        transactions += [gift, fee, [(link % 7, -13), *handover]]
+    assert_serial_outcome(spark, dict.fromkeys(range(7), 0) | {0: 10}, transactions, task_rows=40)
+
+
+def test_doubtful_transfers_may_add_up_to_more_than_64_bits(spark):
+    transfers = [[(0, -amount), (1, amount)] for amount in [2**62, 1] * 30] + [[(1, -20)], [(1, -1)]]
+    assert_serial_outcome(spark, {0: 20, 1: 0}, transfers, task_rows=20)
+
+
 def test_money_travels_one_link_of_a_long_chain_per_attempt(spark):
     chain = [(-n, n, n + 1, 10, 0 if n else 10) for n in range(2000)]
     payments = seed_table(spark, chain, "seq bigint, payer int, payee int, amount bigint, balance bigint")
