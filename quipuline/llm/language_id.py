Stop sorting every text's n-grams in document_languages

Symptom: document_languages took 288 CPU seconds per GB, nine tenths of them in the Python workers.
Evidence: Learning and scoring both sorted all n-grams only to merge a text's repeats, which was over half of a profile of the scoring loop. On 0.51 GB the two stages took 56 and 88 task seconds.
Fix: Learning adds each occurrence straight into its counters. Scoring looks each one up for four languages at a time, and merges repeats first only with more than eight languages, where the sort pays off. The model and the sums are the same.
Effect: at 0.6 GB of input CPU 626 -> 304 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4306 -> 1251 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 60 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 341 -> 203 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -23,6 +23,10 @@ BUCKETS = 1 << BUCKET_BITS
 # Bounds the broadcast matrix at 128 MB.
 MAX_LANGUAGES = 256
 SLICE_BYTES = 1 << 17
+# Up to this many languages, looking up every occurrence of an n-gram costs less than sorting the repeats together.
+FEW_LANGUAGES = 8
+LANGUAGES_PER_LOOKUP = 4
+CHARACTERS_PER_LOOKUP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -42,17 +46,19 @@ def learn_languages(examples: DataFrame, smoothing: float = 0.1) -> LanguageProf
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
     if not sizes:
         return LanguageProfiles([], np.zeros(0), np.zeros((0, BUCKETS), np.float32))
-    languages = list(sizes)
+    languages, with_spare = list(sizes), BUCKETS + 1
 
     def tally(batches: Batches) -> np.ndarray:
-        matrix = np.zeros(len(languages) * BUCKETS, np.uint32)
+        matrix = np.zeros(len(languages) * with_spare, np.uint32)
         for batch in arrays.text_slices(batches, SLICE_BYTES):
-            row_sizes, buckets, counts = count_ngrams(batch["text"])
-            language = np.repeat(pc.index_in(batch["lang"], pa.array(languages)).to_numpy(), row_sizes)
-            np.add.at(matrix, language * BUCKETS + buckets, counts.astype(np.uint32))
+            row_sizes, by_length = count_ngrams(batch["text"])
+            language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.intp)
+            firsts = np.repeat(language * with_spare, row_sizes)
+            for buckets in by_length:
+                np.add.at(matrix, firsts + buckets, np.uint32(1))
         return matrix
 
-    counts = sum_over_tasks(examples, tally, len(languages) * BUCKETS).reshape(-1, BUCKETS)
+    counts = sum_over_tasks(examples, tally, len(languages) * with_spare).reshape(-1, with_spare)[:, :BUCKETS]
     seen = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True) + smoothing * max(int(seen.sum()), 1)
     # An n-gram that no language has shown says nothing; smoothed, it would favour the smallest language.
@@ -68,16 +74,18 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     """
     if not profiles.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    matrix = docs.sparkSession.sparkContext.broadcast(profiles.log_probabilities)
     languages, log_priors = profiles.languages, profiles.log_priors
+    if len(languages) <= FEW_LANGUAGES:
+        add_evidence, weights = _add_by_occurrence, _lookup_tables(profiles.log_probabilities)
+    else:
+        add_evidence, weights = _add_by_bucket, profiles.log_probabilities
+    matrix = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         evidence = np.zeros((len(texts), len(languages)))
         for rows in arrays.slices_of(texts, SLICE_BYTES):
-            row_sizes, buckets, counts = count_ngrams(texts[rows])
-            for language, log_probabilities in enumerate(matrix.value):
-                evidence[rows, language] = arrays.part_sums(log_probabilities[buckets] * counts, row_sizes)
+            add_evidence(evidence[rows], texts[rows], matrix.value)
         evidence += log_priors
         certainty = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
@@ -87,8 +95,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.select("doc_id", predict(whole_text()).alias("language")).select("doc_id", "language.*")
 
 
-def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of texts by buckets: the entries in each row, and each entry's bucket and count.
+def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The sparse matrix of texts by buckets, in which every occurrence of an n-gram is an entry that counts one.
+
+    It comes as the characters in each row and, per n-gram length, the bucket of the n-gram at each character.
+    One that would run past the end of its text has the spare bucket ``BUCKETS``, which counts for nothing.
 
     ASCII digits, punctuation and white space tell nothing of a language, so each run of them is one space.
     """
@@ -98,9 +109,43 @@ def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kept = telling | np.roll(telling, 1)
     kept[firsts] = True
     characters, sizes = np.where(telling, characters, ord(" "))[kept], np.add.reduceat(kept, firsts, dtype=np.int64)
+    return sizes, arrays.ngram_buckets(characters, sizes, NGRAM_LENGTHS, BUCKET_BITS)
+
+
+def _lookup_tables(log_probabilities: np.ndarray) -> list[np.ndarray]:
+    """Tables of buckets by a few languages each, so that one lookup serves them all. The spare bucket has zeros."""
+    groups = np.split(log_probabilities, range(LANGUAGES_PER_LOOKUP, len(log_probabilities), LANGUAGES_PER_LOOKUP))
+    return [np.ascontiguousarray(np.pad(group, [(0, 0), (0, 1)]).T) for group in groups]
 
-    rows = np.repeat(np.arange(len(texts), dtype=np.min_scalar_type(len(texts) * BUCKETS)) * BUCKETS, sizes)
-    by_length = arrays.ngram_buckets(characters, sizes, NGRAM_LENGTHS, BUCKET_BITS)
+
+def _add_by_occurrence(evidence: np.ndarray, texts: pa.Array, tables: list[np.ndarray]) -> None:
+    """Add the n-grams' log probabilities to the ``evidence`` of texts by languages, looking up every occurrence.
+
+    It takes a block of characters at a time, so that a long text needs no more memory for this than a short one.
+    """
+    sizes, by_length = count_ngrams(texts)
+    offsets = arrays.offsets_of(sizes)
+    for start in range(0, offsets[-1], CHARACTERS_PER_LOOKUP):
+        stop = start + CHARACTERS_PER_LOOKUP
+        block_sizes = np.diff(offsets.clip(start, stop))
+        for group, table in enumerate(tables):
+            by_character = table.take(by_length[0][start:stop], axis=0).astype(np.float64)
+            for buckets in by_length[1:]:
+                by_character += table.take(buckets[start:stop], axis=0)
+            for language, values in enumerate(by_character.T, group * LANGUAGES_PER_LOOKUP):
+                evidence[:, language] += arrays.part_sums(values, block_sizes)
+
+
+def _add_by_bucket(evidence: np.ndarray, texts: pa.Array, matrix: np.ndarray) -> None:
+    """Add the same sums, looking up each of a text's buckets once and multiplying by its count."""
+    row_sizes, buckets, counts = _merge_repeats(*count_ngrams(texts))
+    for language, log_probabilities in enumerate(matrix):
+        evidence[:, language] += arrays.part_sums(log_probabilities[buckets] * counts, row_sizes)
+
+
+def _merge_repeats(sizes: np.ndarray, by_length: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix with one entry per cell: the entries in each row, and each entry's bucket and count."""
+    rows = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes) * BUCKETS)) * BUCKETS, sizes)
     cells = np.concatenate([(rows + buckets)[buckets < BUCKETS] for buckets in by_length])
     cells, counts = np.unique(cells, return_counts=True)
-    return np.bincount(cells >> BUCKET_BITS, minlength=len(texts)), (cells % BUCKETS).astype(np.int64), counts
+    return np.bincount(cells >> BUCKET_BITS, minlength=len(sizes)), (cells % BUCKETS).astype(np.int64), counts

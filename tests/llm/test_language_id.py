@@ -1,12 +1,16 @@
 import math
+import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from quipuline.llm import queries
-from quipuline.llm.language_id import identify_languages, learn_languages
+from quipuline.llm import arrays, language_id, queries
+from quipuline.llm.language_id import BUCKETS, LanguageProfiles, count_ngrams, identify_languages, learn_languages
 from tests.llm import brute_force
-from tests.llm.corpora import SYLLABLES, documents, prose
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose
 from tests.support import load
 
 
@@ -16,6 +20,14 @@ def examples(spark, rows: list[tuple]):
     return documents(spark, dict(enumerate(texts)), dict(enumerate(languages)))
 
 
+def bucket_counts(text: str | None) -> np.ndarray:
+    """How often each bucket occurs in one text."""
+    plain = re.sub(r"[^a-z\x80-\U0010ffff]+", " ", f" {text or ''} ".lower())
+    characters, sizes = np.array([*map(ord, plain)], np.uint32), np.array([len(plain)])
+    by_length = arrays.ngram_buckets(characters, sizes, language_id.NGRAM_LENGTHS, language_id.BUCKET_BITS)
+    return np.bincount(np.concatenate(by_length), minlength=BUCKETS)[:BUCKETS]
+
+
 def test_unseen_and_odd_texts(spark):
     training = [(language, prose(number, 50, language)) for language in SYLLABLES for number in range(10)]
     profiles = learn_languages(examples(spark, [*training, (None, prose(0, 5000, "ru")), ("en", None), ("es", "")]))
@@ -47,6 +59,41 @@ def test_score_is_the_posterior_of_plain_naive_bayes(spark):
     assert score == pytest.approx(max(odds, 1) / (odds + 1), abs=1e-5)
 
 
+def test_learning_counts_null_odd_and_repeated_examples(spark):
+    rows = [("ab"[number % 2], text) for number, text in enumerate(ODD_TEXTS)]
+    rows += [*rows[:5], (None, "no language")]
+    counts = np.array([sum(bucket_counts(text) for language, text in rows if language == name) for name in "ab"])
+    seen = counts.any(axis=0)
+    expected = np.log((counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * seen.sum())) * seen
+    np.testing.assert_allclose(learn_languages(examples(spark, rows)).log_probabilities, expected, rtol=1e-6)
+
+
+@pytest.mark.parametrize("languages", [1, 4, 5, language_id.FEW_LANGUAGES + 1])
+def test_every_ngram_counts_for_its_own_text_however_many_languages_there_are(spark, languages):
+    # Languages this alike leave even a long text in doubt, so that each n-gram shows in the score.
+    matrix = np.random.default_rng(0).uniform(-9.001, -9, (languages, BUCKETS)).astype(np.float32)
+    profiles = LanguageProfiles([f"l{number}" for number in range(languages)], np.zeros(languages), matrix)
+    texts = [*ODD_TEXTS, prose(0, 30_000, "es"), *ODD_TEXTS]
+    docs = documents(spark, [(number % 3 or None, text) for number, text in enumerate(texts)]).coalesce(1)
+    for doc, found in zip(docs.collect(), identify_languages(docs, profiles).collect(), strict=True):
+        evidence = matrix @ bucket_counts(doc["text"])
+        best = (f"l{evidence.argmax()}", pytest.approx(1 / np.exp(evidence - evidence.max()).sum(), rel=1e-12))
+        assert found == (doc["doc_id"], *(best if any(map(str.isalpha, doc["text"] or "")) else ("und", 0)))
+
+
+def test_counting_makes_no_sorted_copy_of_a_long_texts_ngrams():
+    text = prose(0, 100_000)
+    texts = pa.array([text])
+    count_ngrams(pa.array(["loads what the first call needs"]))
+    tracemalloc.start()
+    try:
+        count_ngrams(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * len(text)
+
+
 def test_ties_and_empty_tables(spark):
     nothing, docs = documents(spark, {}), documents(spark, {1: "same"})
     tied = learn_languages(examples(spark, [("b", "same"), ("a", "same")]))
