Count the buyers of all sales_rollup levels from one shuffle

Symptom: sales_rollup wrote and read 224 MB of shuffle for 0.05 GB of input.
Evidence: The rollup copied each sale once per level and the distinct count kept the copies apart by customer, so 2.4 million sales left the join stage as 5.4 million rows and 169 MB.
Fix: Shuffle the sales once by customer, flag a buyer's first sale in each group, and roll the flags up as sums. Hot and null customers skip that shuffle so that they cannot fill a task, which costs a second scan of the sales and a scan of their customer column. The products are not broadcast, as they grow with the data.
Effect: at 1 GB of input CPU 382 -> 290 s, shuffle 1.20 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.44 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 596 -> 235 MB; at 6 GB of input CPU 3042 -> 948 s, shuffle 13.41 -> 6.19 GB, spill 10.05 -> 0.00 GB, read 1.17 -> 2.64 GB, longest task 63 -> 12 s, peak JVM execution memory of a task 1950 -> 436 MB; with hot keys, at 1 GB of input CPU 370 -> 303 s, shuffle 1.06 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.42 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 562 -> 235 MB.

@@ -16,6 +16,7 @@ from quipuline.settings import shuffle_partitions, task_rows
 from quipuline.sources.scratch import materialize
 
 BLOCK = "_block"
+WEIGHT = "_weight"
 UNSPLIT = -1
 BLOCKS_PER_PARTITION = 4
 SAMPLED_ROWS_PER_TASK = 1000
@@ -66,6 +67,24 @@ def split_hot_groups(
     return SplitGroups(rows.where(~is_hot).withColumn(BLOCK, F.lit(UNSPLIT)), blocks)
 
 
+def sample_for_sizes(rows: DataFrame) -> DataFrame:
+    """Enough rows to tell which groups are hot, each with the number of rows that it stands for as ``_weight``."""
+    fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows(rows.sparkSession))
+    return rows.sample(fraction, seed=0).withColumn(WEIGHT, F.lit(1 / fraction))
+
+
+def hot_key_hashes(sample: DataFrame, key: str, more_than: int = 0) -> list[int]:
+    """The ``xxhash64`` of the keys, null included, that a ``sample_for_sizes`` shows to be hot.
+
+    Such a key exceeds both ``more_than`` rows and a quarter of an average shuffle partition, so there are at
+    most four per partition.
+    """
+    sizes = sample.groupBy(F.xxhash64(key).alias("hash")).agg(F.sum(WEIGHT).alias("size"))
+    all_rows = sizes.agg(F.sum("size")).scalar()
+    fair_share = all_rows / (BLOCKS_PER_PARTITION * shuffle_partitions(sample.sparkSession))
+    return [row["hash"] for row in sizes.where(F.col("size") > F.greatest(fair_share, F.lit(more_than))).collect()]
+
+
 def earlier_blocks(*keys: str) -> WindowSpec:
     """The blocks before the current one, in a table with one row per hot group and block."""
     return Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,33 +1,58 @@
 """Reports over the whole flat sales table."""
 
+import operator
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quipuline.functions.money import TOTAL, total
+from quipuline.operators.hot_groups import hot_key_hashes, sample_for_sizes
 from quipuline.operators.relational import first_per_group, newest_first
 from quipuline.settings import BUSINESS_DAY
 from quipuline.sources.tables import read_table, read_tables
 
 ROLLUP_LEVELS = ["anio", "sucursal_id", "categoria"]
+FIRST_AT_LEVEL = [f"first_at_{level}" for level in range(len(ROLLUP_LEVELS) + 1)]
+
+
+def _flag_first_purchases(sales: DataFrame) -> DataFrame:
+    """Flag, for each level of the rollup, one sale of every buyer in every group. No ``cliente_id`` may be null."""
+    in_order = Window.partitionBy("cliente_id").orderBy(*ROLLUP_LEVELS)
+    changed = (~F.lag(key).over(in_order).eqNullSafe(F.col(key)) for key in ["cliente_id", *ROLLUP_LEVELS])
+    return sales.withColumns(dict(zip(FIRST_AT_LEVEL, accumulate(changed, operator.or_))))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, totals and exact distinct buyers by year, store and category, with every subtotal.
 
     ``nivel`` is the number of columns that a row is grouped by: 3 down to 0 for the grand total.
+
+    A distinct count would shuffle every sale once per level. So one shuffle by customer flags each buyer's
+    first sale in a group, and the flags add up like any amount. The few customers with too many sales for one
+    task skip that shuffle and are counted by id. Which ones they are decides where the work runs, never its result.
     """
     sales, products = read_tables(spark, data_dir, "ventas", "productos")
     labelled = sales.join(products, "producto_id", "left").withColumn("anio", F.year("fecha_venta"))
+    is_hot = F.xxhash64("cliente_id").isin(hot_key_hashes(sample_for_sizes(sales), "cliente_id"))
+    hot_or_null = is_hot | F.col("cliente_id").isNull()
+    flagged = _flag_first_purchases(labelled.where(~hot_or_null))
+    unflagged = labelled.where(hot_or_null).withColumn("hot_buyer", F.col("cliente_id"))
+    finest = flagged.unionByName(unflagged, allowMissingColumns=True).groupBy(*ROLLUP_LEVELS, "hot_buyer").agg(
+        F.count("*").alias("registros"),
+        F.sum("cantidad").alias("unidades"),
+        total("total").alias("total"),
+        *(F.count_if(flag).alias(flag) for flag in FIRST_AT_LEVEL),
+    )
+    level = len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())
     measures = {
-        "registros": F.count("*"),
-        "unidades": F.sum("cantidad"),
+        "registros": F.sum("registros"),
+        "unidades": F.sum("unidades"),
         "total": total("total"),
-        "clientes_unicos": F.count_distinct("cliente_id"),
+        "clientes_unicos": F.array(*map(F.sum, FIRST_AT_LEVEL))[level] + F.count_distinct("hot_buyer"),
     }
-    level = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("nivel")
-    rolled = labelled.rollup(*ROLLUP_LEVELS).agg(level, *(m.alias(name) for name, m in measures.items()))
+    rolled = finest.rollup(*ROLLUP_LEVELS).agg(level.alias("nivel"), *(m.alias(name) for name, m in measures.items()))
     return rolled.select("nivel", *ROLLUP_LEVELS, *measures)
 
 

@@ -87,6 +87,22 @@ def files_read(result: DataFrame) -> int:
     return result._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
+def shuffles(result: DataFrame) -> list[tuple[int, list[int]]]:
+    """For each shuffle that a result needed: its rows, and the bytes of each of its partitions."""
+    result.collect()
+    found, pending = {}, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            output = node.mapStats().get()
+            rows = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            found[output.shuffleId()] = (rows, list(output.bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(number) for number in range(node.children().size())]
+    return list(found.values())
+
+
 def data_files(folder: str, pattern: str = "") -> set[str]:
     return {str(path) for path in Path(folder).rglob("part-*.parquet") if re.search(pattern, str(path))}
 

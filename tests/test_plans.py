@@ -13,7 +13,7 @@ from quipuline.plans.quality import integrity
 from quipuline.plans.retail import customer_reports, product_reports
 from quipuline.plans.sales import estimates, lookups, reports
 from quipuline.settings import session_settings
-from tests.support import executed_plan, sale, write_tables
+from tests.support import executed_plan, sale, shuffles, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -76,6 +76,15 @@ def test_a_forced_join_method_is_used_for_all_three_joins(spark, small_dir, meth
     assert executed_plan(customer_reports.order_line_report(spark, small_dir, join_method=method)).count(operator) == 3
 
 
+@pytest.mark.parametrize("hot_customer", [-1, None])
+def test_the_rollup_shuffles_a_sale_once_for_all_levels_and_spreads_a_hot_customer(spark, tmp_path, hot_customer):
+    sales = [sale(n, "2024-01-01", cliente_id=n if n % 3 else hot_customer, producto_id=n) for n in range(6000)]
+    data = write_tables(tmp_path, ventas=sales, productos=[{"producto_id": 1, "categoria": "Hogar"}])
+    moved = shuffles(reports.sales_rollup(spark, data))
+    assert sum(rows for rows, _ in moved) < 2.1 * len(sales)
+    assert all(max(sizes) < 2 * min(sizes) for rows, sizes in moved if rows >= len(sales))
+
+
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")

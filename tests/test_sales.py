@@ -1,4 +1,5 @@
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, datetime
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quipuline.operators.checks import IntegrityError, verify_counts
-from quipuline.plans.sales import estimates, generate, layouts, loading, lookups, sql, upkeep
+from quipuline.plans.sales import estimates, generate, layouts, loading, lookups, reports, sql, upkeep
 from quipuline.sources.outputs import OutputFolder
 from quipuline.sources.partitioned import PartitionedTable
 from quipuline.sources.tables import seed_table
@@ -335,3 +336,21 @@ def test_trailing_buyers_span_calendar_months_with_or_without_sales(spark, any_d
         assert row.registros == rows
         assert close_enough(row.clientes_mes, in_month) and close_enough(row.clientes_12_meses, in_year)
     assert not found
+
+
+def test_the_rollup_is_exact_with_nulls_in_any_column_and_repeated_ids(spark, tmp_path, any_task_size):
+    draw = random.Random(1)
+    choices = {
+        "fecha_venta": [None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 6, 1)],
+        "cliente_id": [*[None, -1, 2**40] * 10, *range(60)],
+        "producto_id": [None, 1, 2, 3, 4],
+        "sucursal_id": [None, 1, 2],
+        "cantidad": [None, -1, 2],
+        "total": [None, Decimal("-0.01"), Decimal("9999999999.99")],
+    }
+    sales = [{"id": n, **{name: draw.choice(values) for name, values in choices.items()}} for n in range(400)]
+    sales += [*sales[:40], {"id": 400, "fecha_venta": date(2000, 1, 1)}]
+    categories = [(1, "Hogar"), (1, "hogar"), (2, "Hogar"), (2, "Hogar"), (3, None), (None, "Cocina")]
+    products = [{"producto_id": product, "categoria": category} for product, category in categories]
+    data = write_tables(tmp_path, ventas=sales, productos=products)
+    assert_matches_sql(reports.sales_rollup(spark, data), data, sql.SALES_ROLLUP)
