@@ -2,18 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quipuline.functions.money import total
+from quipuline.functions.money import TOTAL, total
 from quipuline.operators.cooccurrence import repeated_pairs
+from quipuline.operators.hot_groups import hot_key_hashes, sample_for_sizes
 from quipuline.operators.relational import first_per_group
+from quipuline.settings import task_rows
 from quipuline.sources.scratch import materialize
 from quipuline.sources.tables import read_tables
 
 COMPLETED = "Completado"
 REPORT_START = date(2024, 1, 1)
 PRODUCT_MONTH = ["ciudad", "nombre_producto", "mes"]
+# No more hot products than this are broadcast, however large the catalogue is.
+BROADCAST_PRODUCTS = 10_000
 
 
 def line_amount() -> Column:
@@ -36,23 +40,56 @@ def best_sellers(monthly: DataFrame, ranks: int) -> DataFrame:
     return ranked.select("ciudad", "mes", F.col("rank_ventas").cast("bigint"), "nombre_producto", *measures)
 
 
+def _split_hot_products(products: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products whose name has too many lines for one task, and the others. No name is in both.
+
+    The estimate decides only where the work runs, never its result.
+    """
+    sample = sample_for_sizes(lines).join(products, "producto_id")
+    hashes = hot_key_hashes(sample, "nombre_producto", more_than=task_rows(lines.sparkSession))
+    by_name = F.xxhash64("nombre_producto").isin(hashes)
+    ids = products.where(by_name).select("producto_id").dropna().take(BROADCAST_PRODUCTS + 1)
+    if len(ids) <= BROADCAST_PRODUCTS:
+        # Spark carries a filter on the id over to the scan of the lines, so each part shuffles only its own.
+        # Ids will not do if one of them is also listed under another name.
+        by_id = F.col("producto_id").isin([row["producto_id"] for row in ids])
+        if products.where(by_id & ~by_name).isEmpty():
+            return F.broadcast(products.where(by_id)), products.where(~by_id)
+    return products.where(by_name), products.where(~by_name)
+
+
+def _sum_in_buyer_order(sold: DataFrame) -> DataFrame:
+    """Each group's sales and distinct buyers: the running sum and the buyer's rank on its last line."""
+    by_buyer = Window.partitionBy(*PRODUCT_MONTH).orderBy("cliente_id")
+    so_far = by_buyer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = sold.select(
+        *PRODUCT_MONTH,
+        F.sum(line_amount()).over(so_far).cast(TOTAL).alias("total_ventas"),
+        F.dense_rank().over(by_buyer).cast("bigint").alias("clientes_unicos"),
+        F.lead("cliente_id").over(by_buyer).isNull().alias("is_last"),
+    )
+    return running.where("is_last").drop("is_last")
+
+
 def monthly_product_sales(
     spark: SparkSession, data_dir: str, since: date = REPORT_START, state: str = COMPLETED
 ) -> DataFrame:
     """Sales and distinct buyers per city, product name and month.
 
-    Products that share a name count as one. Buyers are counted exactly: Spark first groups by buyer as
-    well, which also spreads the best seller of the largest city over all tasks.
+    Products that share a name count as one. Buyers are counted exactly. Grouping by buyer first merges
+    few lines and costs a second shuffle, so only hot products take that way, which spreads them over all tasks.
     """
     customers, orders, lines, products = read_tables(
         spark, data_dir, "clientes", "pedidos", "detalle_pedidos", "productos"
     )
-    return (
-        lines.join(reported_orders(orders, customers, since, state), "pedido_id")
-        .join(products, "producto_id")
+    sold = lines.join(reported_orders(orders, customers, since, state), "pedido_id")
+    hot_products, other_products = _split_hot_products(products, lines)
+    hot = (
+        sold.join(hot_products, "producto_id")
         .groupBy(*PRODUCT_MONTH)
         .agg(total(line_amount()).alias("total_ventas"), F.count_distinct("cliente_id").alias("clientes_unicos"))
     )
+    return _sum_in_buyer_order(sold.join(other_products, "producto_id")).unionByName(hot)
 
 
 def top_products_by_city_month(

@@ -1,6 +1,7 @@
 """Physical plans: what is pushed down, and what keeps a hot key from landing in one task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from quipuline.plans.learning import recommendations
 from quipuline.plans.quality import integrity
 from quipuline.plans.retail import customer_reports, product_reports
 from quipuline.plans.sales import estimates, lookups, reports
-from quipuline.settings import session_settings
+from quipuline.settings import TASK_ROWS_SETTING, session_settings
 from tests.support import executed_plan, sale, shuffles, write_tables
 
 
@@ -85,6 +86,38 @@ def test_the_rollup_shuffles_a_sale_once_for_all_levels_and_spreads_a_hot_custom
     assert all(max(sizes) < 2 * min(sizes) for rows, sizes in moved if rows >= len(sales))
 
 
+def one_line_orders(folder, products: list[int]) -> str:
+    """A data folder in which each of the given products is ordered by another customer, all in one city and month."""
+    order = {"fecha_pedido": date(2024, 1, 1), "estado": "Completado"}
+    line = {"cantidad": 1, "precio_unitario": 5}
+    return write_tables(
+        folder,
+        clientes=[{"cliente_id": n, "ciudad": "Lima"} for n in range(len(products))],
+        pedidos=[{"pedido_id": n, "cliente_id": n, **order} for n in range(len(products))],
+        detalle_pedidos=[{"detalle_id": n, "pedido_id": n, "producto_id": p, **line} for n, p in enumerate(products)],
+        productos=[{"producto_id": p, "nombre_producto": f"Producto {p}"} for p in set(products)],
+    )
+
+
+def test_the_main_report_shuffles_the_joined_lines_once(spark, small_dir):
+    plan = executed_plan(product_reports.top_products_by_city_month(spark, small_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*nombre_producto", plan)) == 1
+
+
+@pytest.mark.parametrize("broadcast_products", [0, 1])
+def test_the_buyers_of_a_hot_product_are_spread_over_all_tasks(spark, tmp_path, monkeypatch, broadcast_products):
+    monkeypatch.setattr(product_reports, "BROADCAST_PRODUCTS", broadcast_products)
+    data = one_line_orders(tmp_path, [n if n % 3 else 0 for n in range(3000)])
+    with session_settings(spark, {TASK_ROWS_SETTING: "500"}):
+        report = product_reports.monthly_product_sales(spark, data)
+    plan = executed_plan(report)
+    assert re.search(r"Exchange hashpartitioning\(.*nombre_producto.*cliente_id", plan)
+    assert plan.count("BroadcastHashJoin") == broadcast_products
+    if broadcast_products:
+        assert all(max(sizes) < 2 * min(sizes) for rows, sizes in shuffles(report) if rows >= 1000)
+        assert re.search(r"PushedFilters: .*Not\(EqualTo\(producto_id,0\)\).*struct<pedido_id", plan)
+
+
 @pytest.fixture
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string")

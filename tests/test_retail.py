@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from datetime import date
 from decimal import Decimal
@@ -47,6 +48,33 @@ def test_the_best_seller_report_follows_its_parameters_and_is_sorted(spark, gene
     assert min(month for _, month, _ in keys) == date(2025, 10, 1)
 
 
+@pytest.mark.parametrize("second_name", ["Olla", "Vaso 5"], ids=["an id twice", "an id with two names"])
+def test_product_sales_are_exact_with_nulls_shared_names_and_repeated_ids(spark, tmp_path, any_task_size, second_name):
+    draw = random.Random(1)
+    cities = [(1, "Lima"), (2, "Lima"), (2, "Lima"), (3, "Lima"), (3, "lima"), (4, None), (None, "Cusco")]
+    names = [(1, "Olla"), (2, None), (3, "Olla"), (4, None), (5, "Olla"), (5, second_name), (None, "Olla")]
+    names += [(product, f"Vaso {product // 2}") for product in range(10, 60)]
+    headers = [
+        dict(pedido_id=n, cliente_id=n % 6 or None, fecha_pedido=date(2024, 1 + n // 12, 5), estado="Completado")
+        for n in [*range(24), 1]
+    ]
+    choices = {
+        "pedido_id": [None, *range(25)],
+        "producto_id": [None, *[1, 2] * 15, *range(3, 6), *range(10, 62)],
+        "cantidad": [None, -1, 1, 1, 2],
+        "precio_unitario": [None, *[Decimal("0.10"), Decimal("99999999.99")] * 3],
+    }
+    data = write_tables(
+        tmp_path,
+        clientes=[{"cliente_id": customer, "ciudad": city} for customer, city in cities],
+        pedidos=headers,
+        detalle_pedidos=[{name: draw.choice(values) for name, values in choices.items()} for _ in range(200)],
+        productos=[{"producto_id": product, "nombre_producto": name} for product, name in names],
+    )
+    assert_matches_sql(product_reports.monthly_product_sales(spark, data), data, sql.MONTHLY_PRODUCT_SALES)
+    assert_matches_sql(product_reports.top_products_by_city_month(spark, data), data, sql.TOP_PRODUCTS_BY_CITY_MONTH)
+
+
 @pytest.mark.parametrize("method", customer_reports.JOIN_METHODS)
 def test_the_join_method_changes_no_row(spark, odd_dir, method):
     report = customer_reports.order_line_report(spark, odd_dir, join_method=method)
